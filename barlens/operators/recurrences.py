@@ -1,0 +1,123 @@
+"""Running sums and exponential smoothing over each key's whole history.
+
+Both have the form ``y = decay * previous y + term``. The value at the end of a segment is therefore
+a weighted sum of the segment's terms, which is a plain aggregate, plus the decayed value at the end
+of the segment before. Solving that short series of segment ends first gives every segment its exact
+starting value, and all segments of a hot key can then be scanned at the same time.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from barlens.functions.numeric import zero_if_null
+from barlens.kernels.decay import decaying_sums
+from barlens.operators.segments import POSITION, SEGMENT, Segments
+
+_RESTART = "_restart"
+
+
+@dataclass(frozen=True)
+class Recurrence:
+    """``y = decay * previous y + term``, from zero and without decay up to step ``seed_step``."""
+
+    term: Column
+    decay: float = 1.0
+    seed_step: int = 0
+
+    def fading(self, start: Column, end: Column) -> Column:
+        """The share of a value held at step ``start`` that is left at step ``end``."""
+        seed = F.lit(self.seed_step)
+        return F.pow(self.decay, F.greatest(end, seed) - F.greatest(start, seed))
+
+
+Layer = Mapping[str, Recurrence]
+
+
+def solve(segments: Segments, layers: Sequence[Layer], step: str = POSITION) -> Segments:
+    """Add a column for each recurrence to ordered segments.
+
+    The first layer's terms may use any column; a later layer's only ``step`` and the results of
+    earlier layers. Plain sums in the first layer stay in the JVM.
+    """
+    if not layers:
+        return segments
+    segments = segments.without_overlap().with_columns(_terms(layers[0]))
+    inherited = _inherited_values(segments, layers, step) if segments.is_split else []
+    return _scan(segments, layers, step, inherited)
+
+
+def _terms(layer: Layer) -> dict[str, Column]:
+    return {name: zero_if_null(each.term).cast("double") for name, each in layer.items()}
+
+
+def _inherited(name: str) -> str:
+    return f"_inherited_{name}"
+
+
+def _inherited_values(segments: Segments, layers: Sequence[Layer], step: str) -> list[DataFrame]:
+    """For each layer, the values that every hot segment starts from."""
+    hot = segments.hot_only()
+    needed = dict.fromkeys([hot.key, *hot.order, SEGMENT, POSITION, step, *layers[0]])
+    hot = hot.with_rows(hot.rows.select(*needed)).with_columns(
+        {"_final_step": F.max(step).over(Window.partitionBy(hot.key, SEGMENT))}
+    )
+    inherited = []
+    for depth, layer in enumerate(layers):
+        terms = hot
+        if depth:
+            terms = _scan(hot, layers[:depth], step, inherited).with_columns(_terms(layer))
+        own_shares = {
+            _inherited(name): F.sum(F.col(name) * each.fading(F.col(step), F.col("_final_step")))
+            for name, each in layer.items()
+        }
+        across_segments = {
+            _inherited(name): Recurrence(F.col(_inherited(name)), each.decay, each.seed_step)
+            for name, each in layer.items()
+        }
+        summaries = terms.summaries({"_end_step": F.max(step), **own_shares})
+        ends = solve(summaries, [across_segments], "_end_step")
+        inherited.append(ends.with_rows(ends.rows.drop("_end_step")).handed_on())
+    return inherited
+
+
+def _scan(
+    segments: Segments, layers: Sequence[Layer], step: str, inherited: Sequence[DataFrame]
+) -> Segments:
+    """Solve every segment on its own. The first layer's terms are in place already."""
+    first_position = F.greatest(F.col(SEGMENT), F.lit(0)) * segments.size + 1
+    rows = segments.rows.withColumn(_RESTART, F.col(POSITION) == first_position)
+    for values in inherited:
+        rows = rows.join(values, [segments.key, SEGMENT], "left")
+    so_far = segments.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_sorted = False
+    for depth, layer in enumerate(layers):
+        if depth:
+            rows = rows.withColumns(_terms(layer))
+        if inherited:
+            rows = _start_from_inherited(rows, layer, step)
+        plain_sums = [name for name, each in layer.items() if each.decay == 1 and not is_sorted]
+        rows = rows.withColumns({name: F.sum(name).over(so_far) for name in plain_sums})
+        if fading := {name: each for name, each in layer.items() if name not in plain_sums}:
+            rows = _fade(rows if is_sorted else segments.with_rows(rows).sorted_rows(), fading, step)
+            is_sorted = True
+    return segments.with_rows(rows.drop(_RESTART))
+
+
+def _start_from_inherited(rows: DataFrame, layer: Layer, step: str) -> DataFrame:
+    terms = {}
+    for name, each in layer.items():
+        left_over = F.col(_inherited(name)) * each.fading(F.col(step) - 1, F.col(step))
+        terms[name] = F.col(name) + zero_if_null(F.when(F.col(_RESTART), left_over))
+    return rows.withColumns(terms).drop(*map(_inherited, layer))
+
+
+def _fade(sorted_rows: DataFrame, layer: Layer, step: str) -> DataFrame:
+    decays = {name: (each.decay, each.seed_step) for name, each in layer.items()}
+    return sorted_rows.mapInArrow(
+        lambda batches: decaying_sums(batches, decays, step, _RESTART), sorted_rows.schema
+    )
