@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barlens.functions.numeric import is_near
+from barlens.functions.numeric import is_near, zero_if_null
 
 # Fibonacci retracements, as shares of a price range measured down from its top.
 RETRACEMENTS = {"fib_382": 0.382, "fib_500": 0.5, "fib_618": 0.618}
@@ -36,19 +36,28 @@ def retracement_levels(top: Column, bottom: Column) -> dict[str, Column]:
     return {name: top - share * (top - bottom) for name, share in RETRACEMENTS.items()}
 
 
-def ranked_clusters(prices: Column, tolerance: float = CLUSTER_TOLERANCE) -> Column:
-    """Group a short sorted array of positive prices into levels, the most touched first.
+def cluster_ends(prices: Column, tolerance: float = CLUSTER_TOLERANCE) -> Column:
+    """The places in a short sorted array of positive prices after which a cluster ends.
 
-    A cluster ends where the step to the next price reaches ``tolerance``. Each element has the
-    cluster's mean ``level``, its ``members``, and its ``touches``: the prices of any cluster within
-    ``tolerance`` of the level. The sort is stable, so equal touches go to the lower level.
+    That is wherever the relative step to the next price reaches ``tolerance``.
     """
 
-    def end_of_cluster(price: Column, index: Column) -> Column:
+    def place_if_end(price: Column, index: Column) -> Column:
         joins_next = (F.get(prices, index + 1) - price) / price < tolerance
-        return F.when(~F.coalesce(joins_next, F.lit(False)), index + 1)
+        return F.when(~joins_next.eqNullSafe(True), index + 1)
 
-    def mean_of(start: Column, end: Column) -> Column:
+    return F.array_compact(F.transform(prices, place_if_end))
+
+
+def ranked_clusters(prices: Column, ends: Column, tolerance: float = CLUSTER_TOLERANCE) -> Column:
+    """The clusters that ``cluster_ends`` found, the most touched first.
+
+    Each has its mean ``level``, its ``members``, and its ``touches``: the prices of any cluster
+    within ``tolerance`` of the level. The sort is stable, so ties go to the lower level.
+    """
+
+    def mean_of(end: Column, index: Column) -> Column:
+        start = zero_if_null(F.get(ends, index - 1))
         members = end - start
         total = F.aggregate(F.slice(prices, start + 1, members), F.lit(0.0), lambda a, b: a + b)
         return F.struct((total / members).alias("level"), members.alias("members"))
@@ -57,7 +66,5 @@ def ranked_clusters(prices: Column, tolerance: float = CLUSTER_TOLERANCE) -> Col
         touching = F.filter(prices, lambda price: is_near(price, cluster["level"], tolerance))
         return cluster.withField("touches", F.size(touching))
 
-    ends = F.array_compact(F.transform(prices, end_of_cluster))
-    starts = F.slice(F.array_prepend(ends, 0), 1, F.size(ends))
-    clusters = F.transform(F.zip_with(starts, ends, mean_of), with_touches)
+    clusters = F.transform(F.transform(ends, mean_of), with_touches)
     return F.array_sort(clusters, lambda one, other: other["touches"] - one["touches"])

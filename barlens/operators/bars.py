@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlens.functions.numeric import all_finite, is_finite, zero_if_null
@@ -62,9 +62,9 @@ def salted_bars(bars: DataFrame) -> Segments:
     return Segments.salted(bars, "symbol", ["bar_ts"], *_versions(bars))
 
 
-def recent_bars(bars: DataFrame, count: int) -> DataFrame:
-    """Each symbol's last ``count`` bars, with ``recency`` 1 on the latest."""
-    return most_recent(bars, "symbol", "bar_ts", count, _versions(bars)).drop(VERSION)
+def recent_bars(bars: DataFrame, count: int, per: Sequence[str] = ()) -> DataFrame:
+    """The last ``count`` bars of each symbol and ``per`` group, with ``recency`` 1 on the latest."""
+    return most_recent(bars, ["symbol", *per], "bar_ts", count, _versions(bars)).drop(VERSION)
 
 
 def recent_history(bars: DataFrame, at_least: int) -> DataFrame:

@@ -17,7 +17,8 @@ from barlens.functions.times import day_of
 from barlens.operators import indicators, swings, volume_profile
 from barlens.operators.bars import BAR_KEY, ordered_bars, salted_bars
 from barlens.operators.levels import COMPOSITES, all_levels
-from barlens.operators.pivots import WEEKLY_LEVELS, with_weekly_pivots
+from barlens.operators.pivots import WEEKLY_LEVELS, latest_weekly_pivots, with_weekly_pivots
+from barlens.operators.segments import Segments
 from barlens.operators.sentiment import with_known_sentiment
 from barlens.operators.studies import Study, earlier, evaluate, last_bar_flag, only_last
 from barlens.sources.tables import OHLCV
@@ -28,6 +29,8 @@ LABEL_HORIZON = 5
 LABEL_THRESHOLD = 0.005
 TRADING_DAYS = 5
 
+SYMBOL_LEVELS = (*swings.SWING_LEVELS, *volume_profile.VOLUME_LEVELS, *COMPOSITES)
+
 
 def zero_filled(study: Study) -> Study:
     """The same study with 0 in place of null."""
@@ -83,37 +86,52 @@ def level_positions(bars: DataFrame) -> DataFrame:
     """Where every close stands between its symbol's present composite levels."""
     series = salted_bars(bars)
     composites = ("composite_support", "composite_resistance")
-    levels = all_levels(bars, volume_profile.profiles(series)).select("symbol", *composites)
+    levels = _levels(bars, series).select("symbol", *composites)
     positions = _level_positions()
     placed = series.attach(levels).result().fillna(0.0, composites).withColumns(positions)
     return placed.select(*BAR_KEY, *composites, *positions)
 
 
-def indicator_table(bars: DataFrame, extra: Study | None = None) -> DataFrame:
-    """Every bar with all indicators and levels, and the outputs of ``extra``.
+def indicator_table(bars: DataFrame) -> DataFrame:
+    """Every bar with all indicators and levels.
 
     Weekly, swing, volume and composite levels are those known today, so on older bars they look
     ahead. ``barlens.ml.dataset`` selects the columns that are safe to train on.
     """
-    ranges = swings.retracements()
-    ranges = replace(ranges, outputs={name: ranges.outputs[name] for name in RETRACEMENTS})
-    per_symbol = [*swings.SWING_LEVELS, *volume_profile.VOLUME_LEVELS, *COMPOSITES]
-    attached = Study({name: F.col(name) for name in (*WEEKLY_LEVELS, *per_symbol)})
-    per_bar = Study(pivot_levels()) + swings.swing_points() + ranges
-    study = zero_filled(indicators.all_indicators() + per_bar + attached) + (extra or Study({}))
-    series = ordered_bars(bars, study.before, study.after)
-    levels = all_levels(bars, volume_profile.profiles(series)).select("symbol", *per_symbol)
-    return evaluate(with_weekly_pivots(series).attach(levels), study, keep=OHLCV)
+    return _wide_table(bars, _per_bar())
 
 
 def feature_table(bars: DataFrame, sentiment: DataFrame) -> DataFrame:
-    """``indicator_table`` with all derived features, labels, and the sentiment known at each bar."""
-    return _with_context(indicator_table(bars, _derived()), sentiment)
+    """``indicator_table`` with derived features, labels, and the sentiment known at each bar."""
+    return _with_context(_wide_table(bars, _per_bar() + _derived()), sentiment)
 
 
 def latest_features(bars: DataFrame, sentiment: DataFrame) -> DataFrame:
-    """Each symbol's last row of ``feature_table``."""
-    return _with_context(only_last(indicator_table(bars, _derived() + last_bar_flag())), sentiment)
+    """Each symbol's last row of ``feature_table``, without putting levels on the other rows."""
+    study = _per_bar() + _derived() + last_bar_flag()
+    series = ordered_bars(bars, study.before, study.after)
+    last = only_last(evaluate(series, study, keep=OHLCV))
+    rows = last.join(latest_weekly_pivots(bars), "symbol").join(_levels(bars, series), "symbol")
+    return _with_context(rows.fillna(0.0, [*WEEKLY_LEVELS, *SYMBOL_LEVELS]), sentiment)
+
+
+def _wide_table(bars: DataFrame, study: Study) -> DataFrame:
+    series = ordered_bars(bars, study.before, study.after)
+    attached = [*WEEKLY_LEVELS, *SYMBOL_LEVELS]
+    with_levels = with_weekly_pivots(series).attach(_levels(bars, series))
+    rows = evaluate(with_levels, study, keep=[*OHLCV, *attached]).fillna(0.0, attached)
+    return rows.select(*BAR_KEY, *OHLCV, *study.outputs, *attached)
+
+
+def _levels(bars: DataFrame, series: Segments) -> DataFrame:
+    return all_levels(bars, volume_profile.profiles(series)).select("symbol", *SYMBOL_LEVELS)
+
+
+def _per_bar() -> Study:
+    ranges = swings.retracements()
+    ranges = replace(ranges, outputs={name: ranges.outputs[name] for name in RETRACEMENTS})
+    levels = Study(pivot_levels()) + swings.swing_points() + ranges
+    return zero_filled(indicators.all_indicators() + levels)
 
 
 def _derived() -> Study:

@@ -21,19 +21,26 @@ from barlens.operators.studies import BAR_NO, Study, earlier, from_bar, smoothed
 AVERAGE_PERIODS = (5, 10, 20, 50, 100, 200)
 
 # Spark adds up a sliding frame anew for every row, so long sums are built from blocks of this size.
-_BLOCK = 10
+_BLOCK = 25
 
 
 def sma(periods: Sequence[int] = AVERAGE_PERIODS) -> Study:
     """``sma_<n>``: the mean of the last n closes."""
-    blocks, totals = {}, {}
-    for period in periods:
-        sizes = {offset: min(_BLOCK, period - offset) for offset in range(0, period, _BLOCK)}
-        blocks |= {f"_block_{n}": F.sum("close").over(trailing(n)) for n in set(sizes.values())}
-        parts = (earlier(f"_block_{size}", offset) for offset, size in sizes.items() if offset)
-        totals[f"_total_{period}"] = add_up([F.col(f"_block_{sizes[0]}"), *parts])
+
+    def last_closes(count: int) -> Column:
+        return F.sum("close").over(trailing(count))
+
+    def total(period: int) -> Column:
+        if period <= 2 * _BLOCK:
+            return last_closes(period)
+        rest = period % _BLOCK
+        blocks = [earlier("_block", offset) for offset in range(rest, period, _BLOCK)]
+        return add_up([last_closes(rest), *blocks] if rest else blocks)
+
+    blocks = [{"_block": last_closes(_BLOCK)}] if max(periods) > 2 * _BLOCK else []
+    totals = {f"_total_{n}": total(n) for n in periods}
     outputs = {f"sma_{n}": from_bar(n, F.col(f"_total_{n}") / n) for n in periods}
-    return Study(outputs, [blocks, totals], before=max(periods) - 1)
+    return Study(outputs, [*blocks, totals], before=max(periods) - 1)
 
 
 def ema(periods: Sequence[int] = AVERAGE_PERIODS) -> Study:
@@ -55,13 +62,13 @@ def crosses(fast: int = 10, slow: int = 20) -> Study:
 
 def rsi(period: int = 14) -> Study:
     """``rsi``: smoothed gains as a percentage of smoothed gains and losses; 0 without either."""
-    change = F.col("_change")
+    change = _change()
     averages = {
         "_gain": _wilder(F.greatest(change, F.lit(0.0)), period, period + 1),
         "_loss": _wilder(F.greatest(-change, F.lit(0.0)), period, period + 1),
     }
     strength = 100 * ratio_or_zero("_gain", F.col("_gain") + F.col("_loss"))
-    return Study({"rsi": from_bar(period + 1, strength)}, [_change()], [averages], before=1)
+    return Study({"rsi": from_bar(period + 1, strength)}, recurrences=[averages], before=1)
 
 
 def macd(fast: int = 12, slow: int = 26, signal: int = 9) -> Study:
@@ -90,9 +97,9 @@ def momentum(period: int = 10) -> Study:
 
 def obv() -> Study:
     """``obv``: running volume, signed by the direction of the close."""
-    direction = F.when(F.col(BAR_NO) == 1, 1.0).otherwise(F.signum("_change"))
+    direction = F.when(F.col(BAR_NO) == 1, 1.0).otherwise(F.signum(_change()))
     running = {"_obv": Recurrence(direction * F.col("volume"))}
-    return Study({"obv": F.col("_obv")}, [_change()], [running], before=1)
+    return Study({"obv": F.col("_obv")}, recurrences=[running], before=1)
 
 
 def accumulation() -> Study:
@@ -104,12 +111,12 @@ def accumulation() -> Study:
 
 def atr(period: int = 14) -> Study:
     """``atr``, the smoothed true range, and ``natr``, the same as a percentage of the close."""
-    average = {"_atr": _wilder(F.col("_true_range"), period, period + 1)}
+    average = {"_atr": _wilder(_true_range(), period, period + 1)}
     outputs = {
         "atr": from_bar(period + 1, F.col("_atr")),
         "natr": from_bar(period + 1, ratio_or_zero(100 * F.col("_atr"), "close")),
     }
-    return Study(outputs, [_true_range()], [average], before=1)
+    return Study(outputs, recurrences=[average], before=1)
 
 
 def adx(period: int = 14) -> Study:
@@ -118,22 +125,18 @@ def adx(period: int = 14) -> Study:
     The imbalance is undefined only until prices first move, when its average is still 0. Counting
     it as 0 is thus the same as skipping it.
     """
-    up, down = F.col("_up"), F.col("_down")
-    moves = {"_up": F.col("high") - earlier("high"), "_down": earlier("low") - F.col("low")}
+    up, down = F.col("high") - earlier("high"), earlier("low") - F.col("low")
     terms = {
         "_plus": F.when((up > down) & (up > 0), up),
         "_minus": F.when((down > up) & (down > 0), down),
-        "_ranges": F.col("_true_range"),
+        "_ranges": _true_range(),
     }
     sums = {name: Recurrence(term, 1 - 1 / period, period) for name, term in terms.items()}
     plus, minus = F.col("_plus"), F.col("_minus")
     imbalance = F.when(F.col("_ranges") != 0, 100 * F.try_divide(F.abs(plus - minus), plus + minus))
-    return Study(
-        {"adx": from_bar(2 * period, F.col("_adx"))},
-        [moves | _true_range()],
-        [sums, {"_adx": _wilder(imbalance, period, 2 * period)}],
-        before=1,
-    )
+    average = {"_adx": _wilder(imbalance, period, 2 * period)}
+    outputs = {"adx": from_bar(2 * period, F.col("_adx"))}
+    return Study(outputs, recurrences=[sums, average], before=1)
 
 
 def cci(period: int = 14) -> Study:
@@ -144,11 +147,14 @@ def cci(period: int = 14) -> Study:
         "_typical": typical_price(),
         "_typical_mean": F.sum(typical_price()).over(trailing(period)) / period,
     }
-    deviations = {"_deviation": add_up(F.abs(each - mean) for each in prices) / period}
-    deviation = F.col("_deviation")
-    index = F.when(deviation > NOISE * F.abs(mean), (price - mean) / (0.015 * deviation))
-    outputs = {"cci": from_bar(period, index.otherwise(0.0))}
-    return Study(outputs, [means, deviations], before=period - 1)
+    spreads = {
+        "_cci_mean": mean,
+        "_cci_distance": price - mean,
+        "_cci_deviation": add_up(F.abs(each - mean) for each in prices) / period,
+    }
+    level, distance, deviation = map(F.col, spreads)
+    index = F.when(deviation > NOISE * F.abs(level), distance / (0.015 * deviation)).otherwise(0.0)
+    return Study({"cci": from_bar(period, index)}, [means, spreads], before=period - 1)
 
 
 def bollinger(period: int = 20, deviations: float = 2.0) -> Study:
@@ -208,11 +214,10 @@ def _wilder(value: Column, period: int, seed_bar: int) -> Recurrence:
     return smoothed(value, period, 1 / period, seed_bar)
 
 
-def _change() -> dict[str, Column]:
-    return {"_change": F.col("close") - earlier("close")}
+def _change() -> Column:
+    return F.col("close") - earlier("close")
 
 
-def _true_range() -> dict[str, Column]:
+def _true_range() -> Column:
     high, low, last_close = F.col("high"), F.col("low"), earlier("close")
-    widest = F.greatest(high - low, F.abs(high - last_close), F.abs(low - last_close))
-    return {"_true_range": from_bar(2, widest)}
+    return from_bar(2, F.greatest(high - low, F.abs(high - last_close), F.abs(low - last_close)))

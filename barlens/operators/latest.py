@@ -11,24 +11,28 @@ from pyspark.sql import functions as F
 def latest_per(rows: DataFrame, keys: Sequence[str], newest: Sequence[str]) -> DataFrame:
     """One row per key: the one with the greatest ``newest`` columns, compared in order.
 
-    Rows that tie must be copies. This is an aggregate rather than a ranking window, so each task
-    sends on one row per key, however many rows a key has.
+    Those are never null, and rows that tie must be copies. This is an aggregate rather than a
+    ranking window, so each task sends on one row per key, however many rows a key has.
     """
-    rank = F.struct(*newest) if len(newest) > 1 else F.col(newest[0])
-    values = [F.max_by(name, rank).alias(name) for name in rows.columns if name not in keys]
+    values = [name for name in rows.columns if name not in keys]
     if not values:
         return rows.distinct()
-    return rows.groupBy(*keys).agg(*values).select(*rows.columns)
+    if len(newest) == 1:
+        # Separate aggregates can be pruned, and over numbers they need no sort.
+        picks = (F.max_by(name, newest[0]).alias(name) for name in values)
+        return rows.groupBy(*keys).agg(*picks).select(*rows.columns)
+    pick = F.max_by(F.struct(*values), F.struct(*newest)).alias("_pick")
+    return rows.groupBy(*keys).agg(pick).select(*keys, "_pick.*").select(*rows.columns)
 
 
 def most_recent(
-    rows: DataFrame, key: str, time: str, count: int, newest: Sequence[str] = ()
+    rows: DataFrame, keys: Sequence[str], time: str, count: int, newest: Sequence[str] = ()
 ) -> DataFrame:
     """The rows of each key's last ``count`` times, with ``recency`` 1 on the latest.
 
     ``newest`` chooses among rows of one time. Spark applies a rank filter before the shuffle too,
     so older rows never leave the task that read them.
     """
-    recency = F.dense_rank().over(Window.partitionBy(key).orderBy(F.desc(time)))
+    recency = F.dense_rank().over(Window.partitionBy(*keys).orderBy(F.desc(time)))
     recent = rows.withColumn("recency", recency).where(F.col("recency") <= count)
-    return latest_per(recent, [key, time], newest) if newest else recent
+    return latest_per(recent, [*keys, time], newest) if newest else recent

@@ -38,21 +38,28 @@ class Recurrence:
 Layer = Mapping[str, Recurrence]
 
 
+def terms_of(layer: Layer) -> dict[str, Column]:
+    """A column of terms for each recurrence; a null term adds nothing."""
+    return {name: zero_if_null(each.term).cast("double") for name, each in layer.items()}
+
+
 def solve(segments: Segments, layers: Sequence[Layer], step: str = POSITION) -> Segments:
-    """Add a column for each recurrence to ordered segments.
+    """Compute each recurrence's running value on the own rows of ordered segments.
 
-    The first layer's terms may use any column; a later layer's only ``step`` and the results of
-    earlier layers. Plain sums in the first layer stay in the JVM.
+    The rows bring the ``terms_of`` the first layer. A later layer's terms may use only ``step``
+    and the results of earlier layers. Plain sums in the first layer stay in the JVM.
     """
+    segments = segments.without_overlap()
     if not layers:
         return segments
-    segments = segments.without_overlap().with_columns(_terms(layers[0]))
     inherited = _inherited_values(segments, layers, step) if segments.is_split else []
     return _scan(segments, layers, step, inherited)
 
 
-def _terms(layer: Layer) -> dict[str, Column]:
-    return {name: zero_if_null(each.term).cast("double") for name, each in layer.items()}
+def running_sum(segments: Segments, name: str, term: Column) -> Segments:
+    """Add the sum of ``term`` over each key's rows so far."""
+    layer = {name: Recurrence(term)}
+    return solve(segments.with_columns(terms_of(layer)), [layer])
 
 
 def _inherited(name: str) -> str:
@@ -61,16 +68,14 @@ def _inherited(name: str) -> str:
 
 def _inherited_values(segments: Segments, layers: Sequence[Layer], step: str) -> list[DataFrame]:
     """For each layer, the values that every hot segment starts from."""
-    hot = segments.hot_only()
-    needed = dict.fromkeys([hot.key, *hot.order, SEGMENT, POSITION, step, *layers[0]])
-    hot = hot.with_rows(hot.rows.select(*needed)).with_columns(
-        {"_final_step": F.max(step).over(Window.partitionBy(hot.key, SEGMENT))}
-    )
+    final_step = F.max(step).over(Window.partitionBy(segments.key, SEGMENT))
+    hot = segments.hot_only().narrowed_to(step, *layers[0])
+    hot = hot.with_columns({"_final_step": final_step})
     inherited = []
     for depth, layer in enumerate(layers):
         terms = hot
         if depth:
-            terms = _scan(hot, layers[:depth], step, inherited).with_columns(_terms(layer))
+            terms = _scan(hot, layers[:depth], step, inherited).with_columns(terms_of(layer))
         own_shares = {
             _inherited(name): F.sum(F.col(name) * each.fading(F.col(step), F.col("_final_step")))
             for name, each in layer.items()
@@ -97,14 +102,14 @@ def _scan(
     is_sorted = False
     for depth, layer in enumerate(layers):
         if depth:
-            rows = rows.withColumns(_terms(layer))
+            rows = rows.withColumns(terms_of(layer))
         if inherited:
             rows = _start_from_inherited(rows, layer, step)
         plain_sums = [name for name, each in layer.items() if each.decay == 1 and not is_sorted]
         rows = rows.withColumns({name: F.sum(name).over(so_far) for name in plain_sums})
         if fading := {name: each for name, each in layer.items() if name not in plain_sums}:
-            rows = _fade(rows if is_sorted else segments.with_rows(rows).sorted_rows(), fading, step)
-            is_sorted = True
+            in_order = rows if is_sorted else segments.with_rows(rows).sorted_rows()
+            rows, is_sorted = _fade(in_order, fading, step), True
     return segments.with_rows(rows.drop(_RESTART))
 
 

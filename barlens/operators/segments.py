@@ -71,6 +71,7 @@ class Segments:
         """Scatter hot keys' rows by hash, for work that does not need neighbouring rows."""
 
         def scatter(hot_rows: DataFrame) -> DataFrame:
+            hot_rows = pin(hot_rows) if version else hot_rows
             return hot_rows.withColumn(SEGMENT, F.pmod(F.xxhash64(*order), F.col(_SEGMENT_COUNT)))
 
         return cls._cut(rows, key, tuple(order), version, scatter)
@@ -99,7 +100,7 @@ class Segments:
             return numbered.withColumn(SEGMENT, F.explode(F.sequence(first, last)))
 
         segments = cls._cut(rows, key, tuple(order), version, slice_up)
-        position = F.row_number().over(segments.window).cast("long")
+        position = F.row_number().over(segments.window)
         if segments.is_split:
             position = F.coalesce(POSITION, position)
         overlapping = segments.is_split and before + after > 0
@@ -154,6 +155,11 @@ class Segments:
         """Add or replace columns."""
         return self.with_rows(self.rows.withColumns(dict(columns))) if columns else self
 
+    def narrowed_to(self, *names: str) -> Segments:
+        """Keep these columns, and the ones that place a row in ordered segments."""
+        kept = dict.fromkeys([self.key, *self.order, SEGMENT, POSITION, *names])
+        return self.with_rows(self.rows.select(*kept))
+
     def without_overlap(self) -> Segments:
         """Drop the copies of neighbouring rows, once no window needs them any more."""
         if not self.overlapping:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from barlens.operators.bars import BAR_KEY, ordered_bars
-from barlens.operators.recurrences import Layer, Recurrence, solve
+from barlens.operators.recurrences import Layer, Recurrence, solve, terms_of
 from barlens.operators.segments import POSITION, Segments, segment_window
 
 BAR_NO = "bar_no"
@@ -21,9 +21,10 @@ class Study:
     """Columns to compute for every bar.
 
     ``windows`` are evaluated first, layer by layer, and reach at most ``before`` bars back and
-    ``after`` bars ahead. ``recurrences`` follow, and ``outputs`` are row-wise formulas over both.
-    All may use ``BAR_NO``, the bar's number within its symbol. Studies that give a helper column
-    the same name share it.
+    ``after`` bars ahead. ``recurrences`` follow; the terms of their first layer may be window
+    expressions too. ``outputs`` are row-wise formulas over the last window layer, the recurrences
+    and ``close``. All may use ``BAR_NO``, the bar's number within its symbol. Studies that give a
+    helper column the same name share it.
     """
 
     outputs: Mapping[str, Column]
@@ -35,7 +36,7 @@ class Study:
     def __add__(self, other: Study) -> Study:
         return Study(
             {**self.outputs, **other.outputs},
-            _merge_layers(self.windows, other.windows),
+            _merge_layers(self.windows[::-1], other.windows[::-1])[::-1],
             _merge_layers(self.recurrences, other.recurrences),
             max(self.before, other.before),
             max(self.after, other.after),
@@ -70,8 +71,8 @@ def from_bar(first: int, value: Column) -> Column:
 def smoothed(value: Column, period: int, weight: float, seed_bar: int) -> Recurrence:
     """The mean of the last ``period`` values at ``seed_bar``, then moved by ``weight`` per bar."""
     bar_no = F.col(BAR_NO)
-    term = F.when(bar_no > seed_bar, value * weight).when(bar_no > seed_bar - period, value / period)
-    return Recurrence(term, 1 - weight, seed_bar)
+    share = F.when(bar_no > seed_bar, weight).when(bar_no > seed_bar - period, 1 / period)
+    return Recurrence(value * share, 1 - weight, seed_bar)
 
 
 def compute(bars: DataFrame, study: Study, keep: Sequence[str] = ()) -> DataFrame:
@@ -99,9 +100,13 @@ def evaluate(series: Segments, study: Study, keep: Sequence[str] = ()) -> DataFr
     """``compute`` on bars that are already ordered, with at least the study's reach."""
     if BAR_NO not in series.rows.columns:
         series = series.with_columns({BAR_NO: F.col(POSITION)})
-    for layer in study.windows:
+    *helpers, last = study.windows or [{}]
+    last = {**last, **terms_of(study.recurrences[0])} if study.recurrences else last
+    for layer in (*helpers, last):
         series = series.with_columns(layer)
-    rows = solve(series, study.recurrences, BAR_NO).without_overlap().rows
+    # Catalyst cannot prune what passes through Python, so spent columns are left behind here.
+    series = series.narrowed_to(BAR_NO, "close", *keep, *last)
+    rows = solve(series, study.recurrences, BAR_NO).rows
     outputs = (value.alias(name) for name, value in study.outputs.items())
     return rows.select(*BAR_KEY, *keep, *outputs)
 

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barlens.functions.price_levels import ranked_clusters, retracement_levels
+from barlens.functions.price_levels import cluster_ends, ranked_clusters, retracement_levels
 from barlens.functions.times import day_of
 from barlens.operators.bars import BAR_KEY, recent_bars
-from barlens.operators.segments import POSITION, Segments, segment_window
-from barlens.operators.studies import Study, by_bar, earlier, from_bar, trailing
+from barlens.operators.studies import Study, by_bar, from_bar, trailing
 
 # A swing stands out from this many bars on either side.
 SWING_REACH = 2
@@ -35,7 +34,7 @@ def swing_points() -> Study:
 
 def retracements(period: int = RETRACEMENT_PERIOD) -> Study:
     """The trailing ``highest_high`` and ``lowest_low``, and the retracements between them."""
-    extremes = _trailing_extremes(period)
+    extremes = _extremes(trailing(period))
     outputs = {name: from_bar(period, F.col(name)) for name in extremes}
     return Study(outputs | retracement_levels(*outputs.values()), [extremes], before=period - 1)
 
@@ -62,43 +61,59 @@ def price_action(bars: DataFrame) -> DataFrame:
     )
 
 
-def daily_price_action(series: Segments) -> DataFrame:
-    """``price_action`` as it stood after each day's last bar, knowing nothing of later bars.
+def daily_price_action(bars: DataFrame) -> DataFrame:
+    """``price_action`` as it stood at the end of each ``trade_day``, knowing no later bar.
 
-    ``series`` must reach ``PRICE_ACTION_BARS`` back and ``SWING_REACH`` ahead.
+    A bar that is not among the last ``PRICE_ACTION_BARS`` of its own day is too old at the end of
+    every day. Without such bars, a symbol's rows are bounded by the calendar, however dense it is.
     """
-    has_range = F.col(POSITION) >= RETRACEMENT_PERIOD
-    ranges = {name: F.when(has_range, value) for name, value in _trailing_extremes().items()}
-    ends_day = ~earlier(day_of("bar_ts"), -1).eqNullSafe(day_of("bar_ts"))
-    marked = series.rows.withColumns(_swings(by_bar()) | ranges | {"_ends_day": ends_day})
-    notable = marked.where(F.col("_ends_day") | (F.greatest(*SWINGS_OF_SIDE.values()) > 0))
-    confirmed = segment_window("symbol", POSITION).rangeBetween(1 - SWING_LOOKBACK, -SWING_REACH)
+    dated = bars.withColumn("trade_day", day_of("bar_ts"))
+    recent = recent_bars(dated, PRICE_ACTION_BARS, per=["trade_day"])
+    in_order = Window.partitionBy("symbol").orderBy("bar_ts")
+    place = F.row_number().over(in_order)
+    extremes = _extremes(in_order.rowsBetween(1 - RETRACEMENT_PERIOD, 0))
+    ranges = {name: F.when(place >= RETRACEMENT_PERIOD, value) for name, value in extremes.items()}
+    ends_day = F.col("recency") == 1
+    by_place = Window.partitionBy("symbol").orderBy("place")
+    confirmed = by_place.rangeBetween(1 - SWING_LOOKBACK, -SWING_REACH)
     swings = {
         f"{side}_swings": F.sort_array(_swing_list(side).over(confirmed)) for side in SWINGS_OF_SIDE
     }
-    day_ends = series.with_rows(notable.withColumns(swings).where("_ends_day")).result()
-    return day_ends.select(*BAR_KEY, "high", "low", "close", *ranges, *swings)
+    return (
+        recent.withColumns(_swings(in_order) | ranges | {"place": place})
+        .where(ends_day | (F.greatest(*SWINGS_OF_SIDE.values()) > 0))
+        .withColumns(swings)
+        .where(ends_day)
+        .select(*BAR_KEY, "trade_day", "high", "low", "close", *ranges, *swings)
+    )
 
 
 def level_clusters(action: DataFrame) -> DataFrame:
-    """One row per symbol, side and cluster of the swings in ``price_action``, ranked by ``place``."""
-    sides = F.create_map(*(c for side in SWINGS_OF_SIDE for c in (F.lit(side), f"{side}_swings")))
-    ranked = F.posexplode(ranked_clusters(F.col("prices"))).alias("index", "cluster")
+    """One row per symbol, side and cluster of the swings in ``price_action``, with its rank."""
+    sides = F.map_from_arrays(F.lit(list(SWINGS_OF_SIDE)), F.array(*SWINGS_OF_SIDE))
     return (
-        action.select("symbol", F.explode(sides).alias("side", "prices"))
-        .select("symbol", "side", ranked)
+        _with_clusters(action)
+        .select("symbol", F.explode(sides).alias("side", "clusters"))
+        .select("symbol", "side", F.posexplode("clusters").alias("index", "cluster"))
         .select("symbol", "side", (F.col("index") + 1).alias("place"), "cluster.*")
     )
 
 
 def with_swing_levels(action: DataFrame) -> DataFrame:
     """Replace the swing prices of ``price_action`` by the most touched levels of each side."""
-    clusters = {f"_{side}": ranked_clusters(F.col(f"{side}_swings")) for side in SWINGS_OF_SIDE}
-    levels = {
-        name: F.get(f"_{side}", place - 1)["level"] for name, (side, place) in SWING_LEVELS.items()
-    }
-    spent = [*clusters, *(f"{side}_swings" for side in SWINGS_OF_SIDE)]
-    return action.withColumns(clusters).withColumns(levels).drop(*spent)
+    levels = {name: F.get(side, place - 1)["level"] for name, (side, place) in SWING_LEVELS.items()}
+    return _with_clusters(action).withColumns(levels).drop(*SWINGS_OF_SIDE)
+
+
+def _with_clusters(action: DataFrame) -> DataFrame:
+    for side in SWINGS_OF_SIDE:
+        prices = F.col(f"{side}_swings")
+        action = (
+            action.withColumn("_ends", cluster_ends(prices))
+            .withColumn(side, ranked_clusters(prices, F.col("_ends")))
+            .drop("_ends", f"{side}_swings")
+        )
+    return action
 
 
 def _swings(in_order: WindowSpec) -> dict[str, Column]:
@@ -118,8 +133,5 @@ def _swing_list(side: str) -> Column:
     return F.collect_list(F.when(price > 0, price))
 
 
-def _trailing_extremes(period: int = RETRACEMENT_PERIOD) -> dict[str, Column]:
-    return {
-        "highest_high": F.max("high").over(trailing(period)),
-        "lowest_low": F.min("low").over(trailing(period)),
-    }
+def _extremes(frame: WindowSpec) -> dict[str, Column]:
+    return {"highest_high": F.max("high").over(frame), "lowest_low": F.min("low").over(frame)}

@@ -52,6 +52,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a scan out over all cores, if it has too few partitions to occupy them.
+
+    Text compresses so well that one file split can hold minutes of parsing.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def is_small(pinned: DataFrame) -> bool:
     """Whether the rows are few enough to broadcast."""
     return pinned.count() <= broadcast_rows(pinned.sparkSession)

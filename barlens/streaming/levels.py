@@ -60,7 +60,7 @@ class LiveLevels:
             profiles = self._updated_profiles(new, symbols, state.select(*_PROFILE))
         else:
             candidates, profiles = new, volume_profile.profiles(salted_bars(new.drop(VERSION)))
-        recent = most_recent(candidates, "symbol", "bar_ts", PRICE_ACTION_BARS, [VERSION])
+        recent = most_recent(candidates, ["symbol"], "bar_ts", PRICE_ACTION_BARS, [VERSION])
         recent = pin(recent.drop("recency"))
         packed = recent.groupBy("symbol").agg(F.collect_list(F.struct(*new.columns)).alias("recent"))
         profiles = pin(profiles)
