@@ -1 +1 @@
-"""Column expressions for numbers, times, text and price levels."""
+"""Row-wise expressions for numbers, times, text, JSON and price levels."""

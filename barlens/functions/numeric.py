@@ -1,54 +1,17 @@
-"""Arithmetic that stays defined on nulls, NaN, infinity and zero divisors."""
+"""Tell real numbers from null, NaN and infinity."""
 
 from __future__ import annotations
 
-import math
-import operator
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Relative differences below this are floating-point noise.
-NOISE = 1e-9
-
-
-def is_finite(value: Column | str) -> Column:
-    """True for a real number, false for NaN and infinity, null for null."""
-    return F.abs(value) < math.inf
-
 
-def all_finite(values: Iterable[Column | str]) -> Column:
-    """True if every value is a real number; never null."""
-    return F.coalesce(reduce(operator.and_, map(is_finite, values)), F.lit(False))
+def is_finite(*names: str) -> Column:
+    """Whether all of these columns hold real numbers; never null."""
+    checks = " AND ".join(f"abs({name}) < double('inf')" for name in names)
+    return F.expr(f"({checks}) IS TRUE")
 
 
 def finite_or(name: str, default: float | None = None) -> Column:
     """The column's value if it is a real number, else ``default``."""
     return F.when(is_finite(name), F.col(name)).otherwise(default)
-
-
-def zero_if_null(value: Column | str) -> Column:
-    """The value, with null as a zero of the same type."""
-    return F.coalesce(value, F.lit(0))
-
-
-def ratio_or_zero(dividend: Column | str, divisor: Column | str) -> Column:
-    """The quotient, or 0 where it is undefined."""
-    return zero_if_null(F.try_divide(dividend, divisor))
-
-
-def add_up(terms: Iterable[Column]) -> Column:
-    """The sum of the terms, from left to right."""
-    return reduce(operator.add, terms)
-
-
-def above_sign(value: Column, base: Column) -> Column:
-    """1 if ``value`` exceeds ``base`` by more than noise, else -1, also when either is null."""
-    return F.when(value - base > NOISE * F.abs(base), 1).otherwise(-1)
-
-
-def is_near(value: Column, level: Column, tolerance: float) -> Column:
-    """Whether ``value`` lies within a relative ``tolerance`` of ``level``; null if that is 0."""
-    return F.abs(F.try_divide(value, level) - 1) < tolerance

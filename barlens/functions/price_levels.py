@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from barlens.functions.numeric import is_near, zero_if_null
+from barlens.functions.formulas import is_near
 
 # Fibonacci retracements, as shares of a price range measured down from its top.
 RETRACEMENTS = {"fib_382": 0.382, "fib_500": 0.5, "fib_618": 0.618}
@@ -14,57 +11,49 @@ RETRACEMENTS = {"fib_382": 0.382, "fib_500": 0.5, "fib_618": 0.618}
 CLUSTER_TOLERANCE = 0.003
 
 
-def typical_price(high: str = "high", low: str = "low", close: str = "close") -> Column:
+def typical_price(high: str = "high", low: str = "low", close: str = "close") -> str:
     """The mean of high, low and close."""
-    return (F.col(high) + F.col(low) + F.col(close)) / 3
+    return f"(({high} + {low} + {close}) / 3)"
 
 
-def pivot_levels(high: str = "high", low: str = "low", close: str = "close") -> dict[str, Column]:
+def pivot_levels(high: str = "high", low: str = "low", close: str = "close") -> dict[str, str]:
     """The classic floor pivot of a period, with two supports and two resistances."""
-    pivot, spread = typical_price(high, low, close), F.col(high) - F.col(low)
+    pivot = typical_price(high, low, close)
     return {
         "pivot_point": pivot,
-        "support1": 2 * pivot - F.col(high),
-        "resistance1": 2 * pivot - F.col(low),
-        "support2": pivot - spread,
-        "resistance2": pivot + spread,
+        "support1": f"2 * {pivot} - {high}",
+        "resistance1": f"2 * {pivot} - {low}",
+        "support2": f"{pivot} - ({high} - {low})",
+        "resistance2": f"{pivot} + ({high} - {low})",
     }
 
 
-def retracement_levels(top: Column, bottom: Column) -> dict[str, Column]:
+def retracement_levels(top: str = "highest_high", bottom: str = "lowest_low") -> dict[str, str]:
     """The Fibonacci retracements of a price range."""
-    return {name: top - share * (top - bottom) for name, share in RETRACEMENTS.items()}
+    return {name: f"{top} - {share} * ({top} - {bottom})" for name, share in RETRACEMENTS.items()}
 
 
-def cluster_ends(prices: Column, tolerance: float = CLUSTER_TOLERANCE) -> Column:
+def cluster_ends(prices: str, tolerance: float = CLUSTER_TOLERANCE) -> str:
     """The places in a short sorted array of positive prices after which a cluster ends.
 
     That is wherever the relative step to the next price reaches ``tolerance``.
     """
-
-    def place_if_end(price: Column, index: Column) -> Column:
-        joins_next = (F.get(prices, index + 1) - price) / price < tolerance
-        return F.when(~joins_next.eqNullSafe(True), index + 1)
-
-    return F.array_compact(F.transform(prices, place_if_end))
+    joins_next = f"(get({prices}, i + 1) - price) / price < {tolerance}"
+    return f"array_compact(transform({prices}, (price, i) -> if({joins_next}, NULL, i + 1)))"
 
 
-def ranked_clusters(prices: Column, ends: Column, tolerance: float = CLUSTER_TOLERANCE) -> Column:
+def ranked_clusters(prices: str, ends: str, tolerance: float = CLUSTER_TOLERANCE) -> str:
     """The clusters that ``cluster_ends`` found, the most touched first.
 
     Each has its mean ``level``, its ``members``, and its ``touches``: the prices of any cluster
     within ``tolerance`` of the level. The sort is stable, so ties go to the lower level.
     """
-
-    def mean_of(end: Column, index: Column) -> Column:
-        start = zero_if_null(F.get(ends, index - 1))
-        members = end - start
-        total = F.aggregate(F.slice(prices, start + 1, members), F.lit(0.0), lambda a, b: a + b)
-        return F.struct((total / members).alias("level"), members.alias("members"))
-
-    def with_touches(cluster: Column) -> Column:
-        touching = F.filter(prices, lambda price: is_near(price, cluster["level"], tolerance))
-        return cluster.withField("touches", F.size(touching))
-
-    clusters = F.transform(F.transform(ends, mean_of), with_touches)
-    return F.array_sort(clusters, lambda one, other: other["touches"] - one["touches"])
+    skipped = f"coalesce(get({ends}, i - 1), 0)"
+    groups = f"transform({ends}, (place, i) -> slice({prices}, {skipped} + 1, place - {skipped}))"
+    means = f"""transform({groups}, members -> named_struct(
+        'level', aggregate(members, 0D, (total, price) -> total + price) / size(members),
+        'members', size(members)))"""
+    touching = f"filter({prices}, price -> {is_near('price', 'mean.level', tolerance)})"
+    clusters = f"""transform({means}, mean -> named_struct(
+        'level', mean.level, 'members', mean.members, 'touches', size({touching})))"""
+    return f"array_sort({clusters}, (one, other) -> other.touches - one.touches)"

@@ -10,13 +10,13 @@ _NOT_SPACE = r"\P{IsWhite_Space}"
 _PUNCTUATION = r"[^\p{L}\p{N}\p{IsWhite_Space}]"
 
 
-def plain_words(text: Column) -> Column:
-    """The pieces between white space that are all letters and numbers, but for outer punctuation."""
-    pattern = f"(?<!{_NOT_SPACE}){_PUNCTUATION}*+({_ALPHANUMERIC}++){_PUNCTUATION}*+(?!{_NOT_SPACE})"
-    return F.regexp_extract_all(text, F.lit(pattern), 1)
+def plain_words(text: Column | str) -> Column:
+    """The pieces between white space that are all letters and numbers within their punctuation."""
+    piece = f"{_PUNCTUATION}*+({_ALPHANUMERIC}++){_PUNCTUATION}*+"
+    return F.regexp_extract_all(text, F.lit(f"(?<!{_NOT_SPACE}){piece}(?!{_NOT_SPACE})"), 1)
 
 
-def written_words(text: Column) -> Column:
+def written_words(text: Column | str) -> Column:
     """Like ``plain_words``, but words with inner punctuation, such as "don't", are kept."""
     pattern = f"{_ALPHANUMERIC}(?:{_NOT_SPACE}*{_ALPHANUMERIC})?"
     return F.regexp_extract_all(text, F.lit(pattern), 0)

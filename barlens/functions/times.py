@@ -14,7 +14,8 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
-_EPOCH = datetime(1970, 1, 1)
+_EXACT_SECONDS = "decimal(18, 6)"
+
 _CLOCK = r"\d\d(?::\d\d(?::[0-5]\d(?:[.,]\d+)?)?|\d\d(?:[0-5]\d(?:[.,]\d+)?)?)?"
 _ZONE = r"Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?"
 _ISO = rf"\A(?:\d{{4}}-\d\d-\d\d|\d{{8}})(?:[T ]{_CLOCK}(?:{_ZONE})?)?\z"
@@ -24,21 +25,17 @@ _LOCAL_PARTS = r"\A(\d{4})-?(\d\d)-?(\d\d)[T ]?(\d\d)?:?(\d\d)?:?(\d\d)?[.,]?(\d
 
 def time_literal(moment: datetime) -> Column:
     """A naive ``datetime`` as a ``timestamp_ntz`` constant."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
-def hours(count: float) -> Column:
+def hours(count: int) -> Column:
     """An interval of so many hours."""
-    return F.make_dt_interval(secs=F.lit(count * 3_600))
-
-
-def _exact_seconds(start: Column, end: Column) -> Column:
-    return (end - start).cast("decimal(18, 6)")
+    return F.expr(f"INTERVAL {count:d} HOURS")
 
 
 def seconds_between(start: Column, end: Column) -> Column:
     """Seconds from ``start`` to ``end``, with fractions."""
-    return _exact_seconds(start, end).cast("double")
+    return (end - start).cast(_EXACT_SECONDS).cast("double")
 
 
 def hours_between(start: Column, end: Column) -> Column:
@@ -46,29 +43,29 @@ def hours_between(start: Column, end: Column) -> Column:
     return seconds_between(start, end) / 3_600
 
 
-def epoch_seconds(time: Column) -> Column:
-    """Whole seconds since 1970-01-01, towards the past."""
-    return F.floor(_exact_seconds(time_literal(_EPOCH), time)).cast("long")
+def epoch_seconds(name: str) -> Column:
+    """Whole seconds from 1970-01-01 to a time column, towards the past."""
+    return F.expr(f"bigint(floor({_since_epoch(name)}))")
 
 
-def epoch_micros(time: Column) -> Column:
-    """Microseconds since 1970-01-01."""
-    return (_exact_seconds(time_literal(_EPOCH), time) * MICROS_PER_SECOND).cast("long")
+def epoch_micros(name: str) -> Column:
+    """Microseconds from 1970-01-01 to a time column."""
+    return F.expr(f"bigint({_since_epoch(name)} * {MICROS_PER_SECOND})")
 
 
 def day_of(name: str) -> Column:
     """The calendar day of a time column."""
-    return F.col(name).cast("date")
+    return F.expr(f"date({name})")
 
 
 def week_of(name: str) -> Column:
     """The Monday that starts the week of a time or date column."""
-    return F.date_sub(day_of(name), F.weekday(day_of(name)))
+    return F.expr(f"date_sub(date({name}), weekday(date({name})))")
 
 
 def hour_of(name: str) -> Column:
     """The start of the clock hour of a time column."""
-    return day_of(name).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(name))
+    return F.expr(f"cast(date({name}) AS timestamp_ntz) + make_dt_interval(0, hour({name}))")
 
 
 def parse_iso_time(text: Column) -> Column:
@@ -78,12 +75,15 @@ def parse_iso_time(text: Column) -> Column:
     """
     spelled_out = F.regexp_replace(text, _LOCAL_PARTS, "$1-$2-$3 $4:$5:$6.$7")
     local = F.regexp_replace(spelled_out, r"[ :.]+\z", "").try_cast("timestamp_ntz")
-    return F.when(text.rlike(_PLAIN_UTC), text.try_cast("timestamp_ntz")).when(
-        text.rlike(_ISO), local - _utc_offset(text)
-    )
+    common_form = F.when(text.rlike(_PLAIN_UTC), text.try_cast("timestamp_ntz"))
+    return common_form.when(text.rlike(_ISO), local - _utc_offset(text))
 
 
 def _utc_offset(text: Column) -> Column:
     offset = F.translate(F.regexp_extract(text, r"[T ].*([+-][\d:]+)", 1), ":", "")
     signed_hhmm = F.rpad(offset, 5, "0").try_cast("int")
     return F.make_dt_interval(hours=(signed_hhmm / 100).cast("int"), mins=signed_hhmm % 100)
+
+
+def _since_epoch(name: str) -> str:
+    return f"cast({name} - TIMESTAMP_NTZ '1970-01-01' AS {_EXACT_SECONDS})"

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from barlens.functions.formulas import aggregate
 from barlens.operators.bars import BAR_KEY, VERSION, delivery_problem, usable_bars
 from barlens.sources.stored import KeyedTable, Table, within_span_of
 from barlens.sources.tables import BAR_SCHEMA, OHLCV, SCHEMAS
@@ -22,22 +22,21 @@ class BarHistory:
         )
         self.ledger = Table(spark, f"{store}/bar_ledger", f"{BAR_SCHEMA}, load_id bigint")
         self.rejects = KeyedTable(
-            spark, f"{store}/rejected_bars", f"{SCHEMAS['price_bars']}, problem string", keys=[VERSION]
+            spark,
+            f"{store}/rejected_bars",
+            f"{SCHEMAS['price_bars']}, problem string",
+            keys=[VERSION],
         )
 
     def merge(self, deliveries: DataFrame) -> None:
         """Take in a load. The bars that it touches are derived anew from all their deliveries."""
         checked = deliveries.withColumn("problem", delivery_problem())
-        self.rejects.upsert(checked.where(F.col("problem").isNotNull()).distinct())
+        self.rejects.upsert(checked.where("problem IS NOT NULL").distinct())
         had_loads = self.ledger.exists()
         versions = load = self.ledger.append(usable_bars(deliveries))
         if had_loads:
             nearby = self.ledger.read().where(within_span_of(load, "bar_ts"))
             versions = nearby.join(load.select(*BAR_KEY).distinct(), list(BAR_KEY), "left_semi")
-        self.bars.upsert(
-            versions.groupBy(*BAR_KEY).agg(
-                *(F.max_by(name, VERSION).alias(name) for name in OHLCV),
-                F.max(VERSION).alias(VERSION),
-                F.count_distinct(VERSION).alias("versions"),
-            )
-        )
+        newest = {name: f"max_by({name}, {VERSION})" for name in OHLCV}
+        counts = {VERSION: f"max({VERSION})", "versions": f"count(DISTINCT {VERSION})"}
+        self.bars.upsert(aggregate(versions, BAR_KEY, newest | counts))

@@ -15,15 +15,15 @@ def running_band_volumes(trades: pa.Table, days: pa.Table, bands: int, noise: fl
     trades, days = trades.sort_by("trade_day"), days.sort_by("trade_day")
     close, volume = trades["close"].to_numpy(), trades["volume"].to_numpy()
     ends = np.searchsorted(trades["trade_day"].to_numpy(), days["trade_day"].to_numpy(), "right")
-    grids = list(zip(days["floor"].to_pylist(), days["width"].to_pylist()))
+    grids = list(zip(days["base"].to_pylist(), days["width"].to_pylist()))
     totals = np.zeros((len(grids), bands))
-    for day, (floor, width) in enumerate(grids):
+    for day, (base, width) in enumerate(grids):
         start = 0
         if day and grids[day] == grids[day - 1]:
             start, totals[day] = ends[day - 1], totals[day - 1]
         if start < ends[day]:
             new = slice(start, ends[day])
-            band = np.fmin(np.fmax(np.ceil((close[new] - floor) / width - noise), 1), bands) - 1
+            band = np.fmin(np.fmax(np.ceil((close[new] - base) / width - noise), 1), bands) - 1
             totals[day] += np.bincount(band.astype(int), volume[new], bands)
     volumes = pa.FixedSizeListArray.from_arrays(totals.ravel(), bands).cast(pa.list_(pa.float64()))
-    return days.select(["symbol", "trade_day", "floor", "width"]).append_column("volumes", volumes)
+    return days.select(["symbol", "trade_day", "base", "width"]).append_column("volumes", volumes)

@@ -14,22 +14,20 @@ def decaying_sums(
     step_column: str,
     restart_column: str,
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each column in ``decays`` by its running sum, which fades with every step.
+    """Replace each column in ``decays`` by its running sum, which fades with every row.
 
-    ``decays`` maps a column to its factor per step and to the step after which fading begins.
+    ``decays`` maps a column to its factor per row and to the step after which fading begins.
     A sum starts anew on rows that have ``restart_column`` set. One batch is held at a time.
     """
-    last_step, last_sums = 0, dict.fromkeys(decays, 0.0)
+    carried = dict.fromkeys(decays, 0.0)
     for batch in filter(len, batches):
-        steps = np.concatenate(([last_step], batch[step_column].to_numpy()))
+        steps = batch[step_column].to_numpy()
         continues = ~batch[restart_column].to_numpy(zero_copy_only=False)
         columns = dict(zip(batch.schema.names, batch.columns))
         for name, (decay, seed_step) in decays.items():
-            factors = continues * decay ** np.diff(np.maximum(steps, seed_step)).clip(min=0)
-            terms = batch[name].to_numpy(zero_copy_only=False)
-            sums = linear_scan(factors, terms, last_sums[name])
-            columns[name], last_sums[name] = pa.array(sums), sums[-1]
-        last_step = steps[-1]
+            factors = continues * np.where(steps > seed_step, decay, 1.0)
+            sums = linear_scan(factors, batch[name].to_numpy(), carried[name])
+            columns[name], carried[name] = pa.array(sums), sums[-1]
         yield pa.RecordBatch.from_pydict(columns, schema=batch.schema)
 
 

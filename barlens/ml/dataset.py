@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlens.functions.numeric import add_up
+from barlens.functions.formulas import aggregate
 from barlens.functions.times import time_literal
 from barlens.operators import indicators
 from barlens.operators.bars import BAR_KEY
-from barlens.operators.features import forward_targets, zero_filled
+from barlens.operators.features import forward_targets
 from barlens.operators.model_inputs import DEFAULT_FEATURES
 from barlens.operators.ranks import TimeOrder
 from barlens.operators.sentiment import with_known_sentiment
@@ -30,15 +30,16 @@ def price_inputs() -> Study:
     """The default model inputs that come from prices. None of them looks ahead."""
     oscillators = indicators.rsi() + indicators.macd() + indicators.momentum() + indicators.obv()
     ranges = indicators.atr() + indicators.adx() + indicators.bollinger()
-    study = zero_filled(oscillators + ranges + indicators.sma([20, 50]))
-    wanted = {name: value for name, value in study.outputs.items() if name in DEFAULT_FEATURES}
-    return replace(study, outputs=wanted)
+    study = oscillators + ranges + indicators.sma([20, 50])
+    return study.only(*(name for name in DEFAULT_FEATURES if name in study.outputs)).zero_filled()
 
 
-def labelled_bars(bars: DataFrame, study: Study | None = None, keep: Sequence[str] = ()) -> DataFrame:
+def labelled_bars(
+    bars: DataFrame, study: Study | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """The bars whose future return is known, with their labels and the study's outputs."""
     rows = compute(bars, (study or Study({})) + forward_targets(), keep)
-    return rows.where(F.col("future_return").isNotNull()).drop("future_return")
+    return rows.where("future_return IS NOT NULL").drop("future_return")
 
 
 def training_cut(rows: DataFrame) -> datetime:
@@ -66,39 +67,37 @@ def with_blocks(train: DataFrame, folds: int = FOLDS) -> DataFrame:
     if not block_rows:
         return train.withColumn("block", F.lit(0)).limit(0)
     ends = order.keys_at([order.size - block_rows * later for later in range(folds, 0, -1)])
-    time, symbol = F.col("bar_ts"), F.col("symbol")
-    is_past = (
-        (time > time_literal(end)) | ((time == time_literal(end)) & (symbol > last_symbol))
-        for end, last_symbol in ends
-    )
-    return train.withColumn("block", add_up(flag.cast("int") for flag in is_past))
+    place = F.struct("bar_ts", "symbol")
+    ends_passed = (place > F.struct(time_literal(time), F.lit(symbol)) for time, symbol in ends)
+    return train.withColumn("block", sum(passed.cast("int") for passed in ends_passed))
 
 
 def fold_rows(blocks: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:
     """A fold's fitting rows and its validation rows."""
-    return blocks.where(F.col("block") < fold), blocks.where(F.col("block") == fold)
+    return blocks.where(f"block < {fold}"), blocks.where(f"block = {fold}")
 
 
 def describe_folds(blocks: DataFrame) -> DataFrame:
     """Each fold's sizes, positive labels and time bounds."""
-    sizes = blocks.groupBy(F.col("block").alias("fold")).agg(
-        F.count("*").alias("validation_rows"),
-        F.sum("target").alias("validation_positives"),
-        F.min("bar_ts").alias("validation_start"),
-        F.max("bar_ts").alias("validation_end"),
-    )
+    of_block = {
+        "size": "count(*)",
+        "positives": "sum(target)",
+        "first_ts": "min(bar_ts)",
+        "last_ts": "max(bar_ts)",
+    }
     # This window sees one row per block.
-    earlier_blocks = Window.orderBy("fold").rowsBetween(Window.unboundedPreceding, -1)
-    return sizes.select(
-        "fold",
-        F.sum("validation_rows").over(earlier_blocks).alias("fit_rows"),
-        "validation_rows",
-        F.sum("validation_positives").over(earlier_blocks).alias("fit_positives"),
-        "validation_positives",
-        F.max("validation_end").over(earlier_blocks).alias("fit_end"),
-        "validation_start",
-        "validation_end",
-    ).where("fold > 0")
+    earlier_blocks = "OVER (ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    folds = aggregate(blocks, ["block"], of_block).selectExpr(
+        "block AS fold",
+        f"sum(size) {earlier_blocks} AS fit_rows",
+        "size AS validation_rows",
+        f"sum(positives) {earlier_blocks} AS fit_positives",
+        "positives AS validation_positives",
+        f"max(last_ts) {earlier_blocks} AS fit_end",
+        "first_ts AS validation_start",
+        "last_ts AS validation_end",
+    )
+    return folds.where("fold > 0")
 
 
 @dataclass(frozen=True)
@@ -149,8 +148,9 @@ class TrainingSet:
 
 
 def _rows_table(spark: SparkSession, path: str, features: Sequence[str]) -> Table:
-    columns = [f"{name} double" for name in features] + [f"{name} int" for name in LABELS]
-    return Table(spark, f"{path}/rows", f"symbol string, bar_ts timestamp_ntz, {', '.join(columns)}")
+    columns = ["symbol string", "bar_ts timestamp_ntz"]
+    columns += [f"{name} double" for name in features] + [f"{name} int" for name in LABELS]
+    return Table(spark, f"{path}/rows", ", ".join(columns))
 
 
 def _manifest_table(spark: SparkSession, path: str) -> Table:

@@ -1,8 +1,8 @@
 """News articles: cleaning, tone and weight.
 
 Tone follows the lexicon method of Hutto and Gilbert (2014). Words are rows that are joined to the
-lexicon, which Spark broadcasts if its files are small. Searches are shuffled once, to drop copies,
-and all the per-article windows and aggregates reuse that partitioning.
+lexicon, which should come through ``skew.broadcast_if_small``. Searches are shuffled once, to drop
+copies, and all the per-article windows and aggregates reuse that partitioning.
 """
 
 from __future__ import annotations
@@ -11,19 +11,24 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlens.functions.numeric import finite_or, zero_if_null
+from barlens.functions.formulas import aggregate, derive
+from barlens.functions.numeric import finite_or
 from barlens.functions.text import plain_words
 from barlens.functions.times import hours_between, parse_iso_time
 from barlens.sources.tables import FIRST_ERROR_STATUS
 
 ARTICLE_KEY = ("fetch_id", "article_no")
+IN_ARTICLE = "PARTITION BY fetch_id, article_no ORDER BY word_no"
+
+# Whether a search succeeded and found something. Counting a small field lets Parquet skip texts.
+HAS_ARTICLES = f"http_status < {FIRST_ERROR_STATUS} AND array_size(articles.published_at) > 0"
 
 # The method's constants: a booster's strength 1, 2 and 3 words before the word that it modifies,
 # the factor of a negation, and the constant that squeezes a sum of valences into [-1, 1].
-BOOST_BY_DISTANCE = (1.0, 0.95, 0.9)
+BOOST_BY_DISTANCE = {1: 1.0, 2: 0.95, 3: 0.9}
 NEGATION = -0.74
 SATURATION = 15
 
@@ -36,111 +41,91 @@ MARKET_TERMS = ("nifty", "market")
 MARKET_RELEVANCE = 1.5
 
 
-def has_articles() -> Column:
-    """Whether a news search succeeded and found something."""
-    # Counting one small field lets Parquet skip the texts.
-    found = F.array_size("articles.published_at") > 0
-    return ((F.col("http_status") < FIRST_ERROR_STATUS) & found).eqNullSafe(True)
-
-
 def usable_searches(fetches: DataFrame) -> DataFrame:
     """Each search that has articles, once."""
-    return fetches.where(has_articles()).dropDuplicates(["fetch_id"])
+    return fetches.where(HAS_ARTICLES).dropDuplicates(["fetch_id"])
 
 
 def described_articles(searches: DataFrame) -> DataFrame:
     """One row per article with a description, numbered from 1 by its place in the search."""
     return (
-        searches.select("fetch_id", "run_at", F.posexplode("articles").alias("index", "article"))
-        .select("fetch_id", (F.col("index") + 1).alias("article_no"), "run_at", "article.*")
-        .where(F.col("description") != "")
+        searches.selectExpr("fetch_id", "run_at", "posexplode(articles) AS (index, article)")
+        .selectExpr("fetch_id", "index + 1 AS article_no", "run_at", "article.*")
+        .where("description != ''")
     )
 
 
 def with_weights(articles: DataFrame, terms: Sequence[str] = MARKET_TERMS) -> DataFrame:
     """Add ``recency``, ``relevance`` and their product, ``weight``."""
-    age = hours_between(F.col("_published"), F.col("run_at"))
-    faded = F.greatest(F.lit(MIN_RECENCY), F.least(F.lit(1.0), 1 - age / FADE_HOURS))
-    on_topic = reduce(operator.or_, map(F.lower("title").contains, terms), F.lit(False))
+    facts = {
+        "age": hours_between(parse_iso_time(F.col("published_at")), F.col("run_at")),
+        "is_on_topic": reduce(operator.or_, map(F.lower("title").contains, terms), F.lit(False)),
+    }
+    faded = f"greatest({MIN_RECENCY}, least(1, 1 - age / {FADE_HOURS}))"
     factors = {
-        "recency": F.when(F.col("_published").isNull(), UNDATED_RECENCY).otherwise(faded),
-        "relevance": F.when(on_topic, MARKET_RELEVANCE).otherwise(1.0),
+        "recency": f"if(age IS NULL, {UNDATED_RECENCY}, {faded})",
+        "relevance": f"if(is_on_topic, {MARKET_RELEVANCE}, 1D)",
     }
-    return (
-        articles.withColumn("_published", parse_iso_time(F.col("published_at")))
-        .withColumns(factors)
-        .withColumn("weight", F.col("recency") * F.col("relevance"))
-        .drop("_published")
-    )
+    weighted = derive(articles.withColumns(facts), factors, {"weight": "recency * relevance"})
+    return weighted.drop(*facts)
 
 
 def clean_texts(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each description as base words without stop words: the list ``tokens`` and ``clean_text``."""
-    placed = F.when(F.col("token").isNotNull(), F.struct("word_no", "token"))
-    return (
-        _tokens(articles, lexicon)
-        .groupBy(*ARTICLE_KEY)
-        .agg(F.sort_array(F.collect_list(placed))["token"].alias("tokens"))
-        .withColumn("clean_text", F.array_join("tokens", " "))
-    )
+    placed = "collect_list(struct(word_no, token)) FILTER (WHERE token IS NOT NULL)"
+    in_order = {"tokens": f"sort_array({placed}).token"}
+    lists = aggregate(_tokens(articles, lexicon), ARTICLE_KEY, in_order)
+    return derive(lists, {"clean_text": "array_join(tokens, ' ')"})
 
 
 def tones(articles: DataFrame, lexicon: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Each article's ``compound`` tone, from -1 to 1, and its number of ``scored_words``.
-
-    A word's valence is changed by the boosters and negations among the three tokens before it.
-    """
-    is_modifier = valence().isNull()
-    meanings = lexicon.select(
-        F.col("word").alias("token"),
-        valence().alias("valence"),
-        F.when(is_modifier, finite_or("boost")).alias("boost"),
-        F.when(is_modifier & F.col("negates"), NEGATION).alias("factor"),
-    )
-    distances = range(1, len(BOOST_BY_DISTANCE) + 1)
-    context = {f"{name}_{n}": word_before(name, n) for name in ("boost", "factor") for n in distances}
-    words = _tokens(articles, lexicon, keep).join(meanings, "token", "left").withColumns(context)
-    for distance in distances:
-        modified = modify(distance, F.col(f"boost_{distance}"), F.col(f"factor_{distance}"))
-        words = words.withColumn("valence", modified)
-    return words.groupBy(*ARTICLE_KEY, *keep).agg(
-        F.count("valence").cast("int").alias("scored_words"),
-        compound(zero_if_null(F.sum("valence"))).alias("compound"),
+    """Each article's ``compound`` tone, from -1 to 1, and its number of ``scored_words``."""
+    meanings = usable_entries(lexicon).selectExpr(
+        "word AS token", "valence", "boost", f"if(negates, {NEGATION}, 1D) AS factor"
     )
+    words = with_modifiers(_tokens(articles, lexicon, keep).join(meanings, "token", "left"))
+    totals = {
+        "scored_words": "int(count(valence))",
+        "compound": compound("coalesce(sum(valence), 0)"),
+    }
+    return aggregate(words, [*ARTICLE_KEY, *keep], totals)
 
 
-def valence() -> Column:
-    """A lexicon row's valence if it is finite and not 0, else null."""
-    return F.nullif(finite_or("valence"), F.lit(0.0))
-
-
-def in_article() -> WindowSpec:
-    """The words of one article, in reading order."""
-    return Window.partitionBy(*ARTICLE_KEY).orderBy("word_no")
-
+def usable_entries(lexicon: DataFrame) -> DataFrame:
+    """The lexicon, with null for a valence of 0 and for any number that is not finite."""
+    numbers = {"valence": F.nullifzero(finite_or("valence")), "boost": finite_or("boost")}
+    return lexicon.withColumns(numbers)
 
-def word_before(name: str, distance: int) -> Column:
-    """A column of the word so many places earlier in the article, or later if negative."""
-    return F.lag(name, distance).over(in_article())
 
+def with_modifiers(words: DataFrame) -> DataFrame:
+    """Let the unscored ones among the three words before it act on each word's ``valence``.
 
-def modify(distance: int, boost: Column, factor: Column) -> Column:
-    """``valence`` pushed away from 0 by a booster at that distance, then scaled; nulls do nothing."""
-    value, push = F.col("valence"), zero_if_null(boost) * BOOST_BY_DISTANCE[distance - 1]
-    return F.when(value < 0, value - push).otherwise(value + push) * F.coalesce(factor, F.lit(1.0))
+    The nearest acts first. Its ``boost`` pushes the value away from 0, then its ``factor`` applies.
+    """
+    modifiers = {
+        "boost": "if(valence IS NULL, coalesce(boost, 0), 0)",
+        "factor": "if(valence IS NULL, coalesce(factor, 1), 1)",
+    }
+    context, steps = {}, []
+    for distance, share in BOOST_BY_DISTANCE.items():
+        boost, factor = f"boost_{distance}", f"factor_{distance}"
+        context[boost] = f"lag(boost, {distance}, 0) OVER ({IN_ARTICLE}) * {share}"
+        context[factor] = f"lag(factor, {distance}, 1) OVER ({IN_ARTICLE})"
+        steps.append({"valence": f"(valence + if(valence < 0, -{boost}, {boost})) * {factor}"})
+    return derive(words, modifiers, context, *steps)
 
 
-def compound(total: Column) -> Column:
+def compound(total: str) -> str:
     """A sum of valences squeezed into [-1, 1]."""
-    return total / F.hypot(total, F.sqrt(F.lit(SATURATION)))
+    return f"({total}) / hypot({total}, sqrt({SATURATION}))"
 
 
 def _tokens(articles: DataFrame, lexicon: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per kept word, and a leading row without a token so that no article is lost."""
-    words = F.array_prepend(plain_words(F.lower("description")), F.lit(None).cast("string"))
+    words = F.array_prepend(plain_words(F.lower("description")), F.expr("string(NULL)"))
     return (
         articles.select(*ARTICLE_KEY, *keep, F.posexplode(words).alias("word_no", "word"))
         .join(lexicon.select("word", "is_stop", "lemma"), "word", "left")
-        .where(~F.col("is_stop").eqNullSafe(True))
-        .select(*ARTICLE_KEY, *keep, "word_no", F.coalesce("lemma", "word").alias("token"))
+        .where("is_stop IS NOT TRUE")
+        .selectExpr(*ARTICLE_KEY, *keep, "word_no", "coalesce(lemma, word) AS token")
     )

@@ -1,124 +1,122 @@
 """Bars: validation, corrections, repair and resampling.
 
-A bar frame has ``symbol``, ``bar_ts`` and five finite OHLCV values. If it also has ``load_id`` it
-may hold several deliveries of one bar, and the highest ``load_id`` counts. Operators accept both
-forms and resolve corrections inside a shuffle that they need anyway.
+Operators take bars as they were delivered. A row counts only if it has a ``bar_ts`` and five finite
+OHLCV values. If the frame has a ``load_id`` it may hold several versions of one bar, of which the
+highest counts; they are resolved inside a shuffle that the operator needs anyway.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlens.functions.numeric import all_finite, is_finite, zero_if_null
+from barlens.functions.formulas import aggregate, derive
+from barlens.functions.numeric import is_finite
 from barlens.functions.times import day_of, hour_of, week_of
 from barlens.operators.latest import latest_per, most_recent
-from barlens.operators.segments import Segments, find_hot_keys
+from barlens.operators.segments import Segments
+from barlens.operators.skew import HotKeys
 from barlens.sources.tables import OHLCV
+from barlens.sources.workspace import pin
 
 BAR_KEY = ("symbol", "bar_ts")
 BAR_COLUMNS = (*BAR_KEY, *OHLCV)
 VERSION = "load_id"
 
-# The default of spark.sql.optimizer.windowGroupLimitThreshold.
-_LANE_BARS = 1_000
+# Aggregates for a period's highest high, lowest low and last close.
+PERIOD_PRICES = {"high": "max(high)", "low": "min(low)", "close": "max_by(close, bar_ts)"}
 
-
-def require_columns(rows: DataFrame, names: Sequence[str] = BAR_COLUMNS) -> None:
-    """Raise ``ValueError`` naming the columns that the frame lacks."""
-    if missing := [name for name in names if name not in rows.columns]:
-        raise ValueError(f"bars lack these columns: {', '.join(missing)}")
+# Distinct times hashed into Spark's fixed-size bitmap: a count that can only be too low.
+_BARS_AT_LEAST = "bitmap_count(bitmap_construct_agg(pmod(xxhash64(bar_ts), 32768)))"
 
 
 def delivery_problem() -> Column:
     """Why a delivered row is not a bar; null if it is one."""
-    return F.when(F.col("bar_ts").isNull(), "no_time").when(~all_finite(OHLCV), "bad_number")
+    return F.when(F.isnull("bar_ts"), "no_time").when(~is_finite(*OHLCV), "bad_number")
+
 
+def usable_bars(bars: DataFrame) -> DataFrame:
+    """The rows with a time and five finite values. A broken correction thus changes nothing.
 
-def usable_bars(deliveries: DataFrame) -> DataFrame:
-    """The deliveries with a time and five finite values. A broken correction thus changes nothing."""
-    require_columns(deliveries)
-    usable = deliveries.where(F.col("bar_ts").isNotNull() & all_finite(OHLCV))
-    return usable.select(*BAR_COLUMNS, *_versions(deliveries))
+    Raises ``ValueError`` if the frame lacks any of the columns of a bar.
+    """
+    if missing := [name for name in BAR_COLUMNS if name not in bars.columns]:
+        raise ValueError(f"bars lack these columns: {', '.join(missing)}")
+    return bars.where(F.isnotnull("bar_ts") & is_finite(*OHLCV))
 
 
 def current_bars(bars: DataFrame) -> DataFrame:
     """One row per symbol and time, with corrections applied."""
-    return latest_per(bars, BAR_KEY, [VERSION]).drop(VERSION) if _versions(bars) else bars
+    usable = usable_bars(bars)
+    return latest_per(usable, BAR_KEY, [VERSION]).drop(VERSION) if _version(bars) else usable
 
 
-def ordered_bars(bars: DataFrame, before: int = 0, after: int = 0) -> Segments:
-    """The current bars in time order per symbol, ready for windows of the given reach."""
-    require_columns(bars)
-    return Segments.ordered(bars, "symbol", ["bar_ts"], *_versions(bars), before=before, after=after)
+def bar_times(bars: DataFrame) -> DataFrame:
+    """The symbol and time of every bar, once."""
+    return usable_bars(bars).select(*BAR_KEY).distinct()
 
 
-def salted_bars(bars: DataFrame) -> Segments:
-    """The current bars, ready for per-symbol totals and lookups."""
-    require_columns(bars)
-    return Segments.salted(bars, "symbol", ["bar_ts"], *_versions(bars))
+def hot_symbols(bars: DataFrame, overlap: int = 0) -> HotKeys:
+    """The symbols that are too long for one task."""
+    return HotKeys.find(bars, "symbol", overlap)
 
 
-def recent_bars(bars: DataFrame, count: int, per: Sequence[str] = ()) -> DataFrame:
-    """The last ``count`` bars of each symbol and ``per`` group, with ``recency`` 1 on the latest."""
-    return most_recent(bars, ["symbol", *per], "bar_ts", count, _versions(bars)).drop(VERSION)
+def ordered_bars(
+    bars: DataFrame, hot: HotKeys, columns: Collection[str], before: int = 0, after: int = 0
+) -> Segments:
+    """Some ``columns`` of the current bars in time order, ready for windows of the given reach."""
+    return Segments.ordered(_narrowed(bars, columns), hot, ["bar_ts"], _version(bars), before, after)
 
 
-def recent_history(bars: DataFrame, at_least: int) -> DataFrame:
-    """All bars of ordinary symbols, but of hot symbols little more than the last ``at_least``.
+def salted_bars(bars: DataFrame, hot: HotKeys, columns: Collection[str]) -> Segments:
+    """Some ``columns`` of the current bars, ready for per-symbol totals and lookups."""
+    return Segments.salted(_narrowed(bars, columns), hot, ["bar_ts"], _version(bars))
 
-    Hot bars are dealt into lanes by hash, each short enough for Spark to rank before the shuffle.
-    From the earliest time at which a lane is full, all lanes together hold enough bars.
-    """
-    hot_symbols = find_hot_keys(bars, "symbol")
-    if hot_symbols is None:
-        return bars
-    lanes = math.ceil(at_least / _LANE_BARS)
-    recency = F.dense_rank().over(Window.partitionBy("symbol", "lane").orderBy(F.desc("bar_ts")))
-    starts = (
-        bars.join(hot_symbols, "symbol", "left_semi")
-        .select(*BAR_KEY, F.pmod(F.xxhash64("bar_ts"), F.lit(lanes)).alias("lane"))
-        .withColumn("recency", recency)
-        .where(F.col("recency") == _LANE_BARS)
-        .groupBy("symbol")
-        .agg(F.when(F.count_distinct("lane") == lanes, F.min("bar_ts")).alias("start"))
+
+def recent_bars(
+    bars: DataFrame, count: int, hot: HotKeys | None = None, per: Collection[str] = ()
+) -> DataFrame:
+    """The last ``count`` bars of each symbol and ``per`` group; ``recency`` is 1 on the latest."""
+    hot = hot or hot_symbols(bars)
+    return most_recent(usable_bars(bars), hot, "bar_ts", count, _version(bars), per).drop(VERSION)
+
+
+def recent_history(bars: DataFrame, hot: HotKeys, at_least: int) -> DataFrame:
+    """Leave out the days of hot symbols that are followed by ``at_least`` so many bars."""
+    dated = usable_bars(bars).where(hot.is_hot()).withColumn("day", day_of("bar_ts"))
+    days = aggregate(dated, ["symbol", "day"], {"bars": _BARS_AT_LEAST})
+    later_bars = "sum(bars) OVER (PARTITION BY symbol ORDER BY day DESC) - bars"
+    needed = derive(days, {"later_bars": later_bars}).where(f"later_bars < {at_least}")
+    first_days = F.broadcast(pin(aggregate(needed, ["symbol"], {"first_day": "min(day)"})))
+    return (
+        bars.join(first_days, "symbol", "left")
+        .where("first_day IS NULL OR date(bar_ts) >= first_day")
+        .drop("first_day")
     )
-    # At most one row per hot symbol.
-    trimmed = bars.join(F.broadcast(starts), "symbol", "left")
-    return trimmed.where("start is null or bar_ts >= start").drop("start")
 
 
 def last_bars(bars: DataFrame) -> DataFrame:
     """Each symbol's latest bar."""
-    return latest_per(bars, ["symbol"], ["bar_ts", *_versions(bars)]).drop(VERSION)
+    newest = ["bar_ts", VERSION] if _version(bars) else ["bar_ts"]
+    return latest_per(usable_bars(bars), ["symbol"], newest)
 
 
 def repair_ranges(bars: DataFrame) -> DataFrame:
     """Widen high and low until they enclose open and close; ``repaired`` marks the changed bars."""
-    high, low = F.greatest("high", "open", "close"), F.least("low", "open", "close")
-    repaired = (high != F.col("high")) | (low != F.col("low"))
-    return current_bars(bars).withColumns({"high": high, "low": low, "repaired": repaired})
-
-
-def period_extremes() -> dict[str, Column]:
-    """Aggregates for a period's highest high, lowest low and last close."""
-    return {"high": F.max("high"), "low": F.min("low"), "close": F.max_by("close", "bar_ts")}
+    repairs = {
+        "high": "greatest(high, open, close)",
+        "low": "least(low, open, close)",
+        "repaired": "high < greatest(open, close) OR low > least(open, close)",
+    }
+    return derive(current_bars(bars), repairs).select(*BAR_COLUMNS, "repaired")
 
 
 def resample(bars: DataFrame, period_start: Column) -> DataFrame:
-    """High, low, close, last bar time and bar count of each symbol and period."""
-    return (
-        current_bars(bars)
-        .groupBy("symbol", period_start.alias("period_start"))
-        .agg(
-            *(aggregate.alias(name) for name, aggregate in period_extremes().items()),
-            F.max("bar_ts").alias("bar_ts"),
-            F.count("*").alias("bars"),
-        )
-    )
+    """The ``PERIOD_PRICES`` and the number of ``bars`` of each symbol and ``period_start``."""
+    periods = current_bars(bars).withColumn("period_start", period_start)
+    return aggregate(periods, ["symbol", "period_start"], PERIOD_PRICES | {"bars": "count(*)"})
 
 
 def daily_bars(bars: DataFrame) -> DataFrame:
@@ -128,18 +126,17 @@ def daily_bars(bars: DataFrame) -> DataFrame:
 
 def weekly_bars(bars: DataFrame) -> DataFrame:
     """``resample`` by ISO week, with the week's ``iso_year`` and ``iso_week``."""
-    return resample(bars, week_of("bar_ts")).withColumns(
-        {
-            "iso_year": F.extract(F.lit("yearofweek"), "period_start"),
-            "iso_week": F.weekofyear("period_start"),
-        }
-    )
+    names = {
+        "iso_year": "extract(YEAROFWEEK FROM period_start)",
+        "iso_week": "weekofyear(period_start)",
+    }
+    return derive(resample(bars, week_of("bar_ts")), names)
 
 
 def usable_ticks(ticks: DataFrame) -> DataFrame:
     """Each trade that has a time and a finite price, once, with the hour it falls in."""
     return (
-        ticks.where(F.col("tick_ts").isNotNull() & is_finite("price"))
+        ticks.where(F.isnotnull("tick_ts") & is_finite("price"))
         .select("tick_id", "symbol", "tick_ts", "price", "quantity")
         .distinct()
         .withColumn("bar_start", hour_of("tick_ts"))
@@ -148,16 +145,22 @@ def usable_ticks(ticks: DataFrame) -> DataFrame:
 
 def hourly_bars(ticks: DataFrame) -> DataFrame:
     """Aggregate the output of ``usable_ticks`` into OHLCV bars."""
-    sequence = F.struct("tick_ts", "tick_id")
-    return ticks.groupBy("symbol", "bar_start").agg(
-        F.min_by("price", sequence).alias("open"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.max_by("price", sequence).alias("close"),
-        F.sum(zero_if_null("quantity")).alias("volume"),
-        F.count("*").alias("ticks"),
-    )
+    values = {
+        "open": "min_by(price, struct(tick_ts, tick_id))",
+        "high": "max(price)",
+        "low": "min(price)",
+        "close": "max_by(price, struct(tick_ts, tick_id))",
+        "volume": "sum(coalesce(quantity, 0))",
+        "ticks": "count(*)",
+    }
+    return aggregate(ticks, ["symbol", "bar_start"], values)
+
+
+def _version(bars: DataFrame) -> str | None:
+    return VERSION if VERSION in bars.columns else None
 
 
-def _versions(bars: DataFrame) -> list[str]:
-    return [VERSION] if VERSION in bars.columns else []
+def _narrowed(bars: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Hot symbols' rows are checkpointed, which Catalyst cannot prune columns through."""
+    wanted = {*BAR_KEY, VERSION, *columns}
+    return usable_bars(bars).selectExpr(*(name for name in bars.columns if name in wanted))

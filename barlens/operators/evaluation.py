@@ -1,75 +1,76 @@
-"""Classification metrics and the drift flag."""
+"""How well models predict: classification metrics, the drift flag and calibration."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from barlens.functions.numeric import ratio_or_zero
-from barlens.functions.times import day_of
+from barlens.functions.formulas import aggregate, derive, ratio_or_zero
 from barlens.settings import DEFAULT_RULES, TradingRules
 
 DECISION_THRESHOLD = 0.5
-
-# The cells of the confusion matrix, by prediction and target.
-CELLS = {"tp": (1, 1), "fp": (1, 0), "fn": (0, 1), "tn": (0, 0)}
-METRICS = (*CELLS, "accuracy", "precision", "recall", "f1", "model_drift")
+CALIBRATION_BINS = 10
+
+# The cells of the confusion matrix.
+CELLS = {
+    "tp": "prediction = 1 AND target = 1",
+    "fp": "prediction = 1 AND target = 0",
+    "fn": "prediction = 0 AND target = 1",
+    "tn": "prediction = 0 AND target = 0",
+}
+RATES = {
+    "accuracy": ratio_or_zero("tp + tn", "tp + fp + fn + tn"),
+    "precision": ratio_or_zero("tp", "tp + fp"),
+    "recall": ratio_or_zero("tp", "tp + fn"),
+    "f1": ratio_or_zero("2 * tp", "2 * tp + fp + fn"),
+}
+METRICS = (*CELLS, *RATES, "model_drift")
 METRICS_SCHEMA = ", ".join(f"{name} {'bigint' if name in CELLS else 'double'}" for name in METRICS)
 
 
 def valid_scores(scores: DataFrame) -> DataFrame:
-    """The scores with two or three proper probabilities, with their ``down_prob`` and ``up_prob``."""
-    down, middle, up = (F.try_element_at("probs", F.lit(place)) for place in (1, 2, -1))
-    in_range = down.between(0, 1) & middle.between(0, 1) & up.between(0, 1)
-    valid = scores.where(F.array_size("probs").between(2, 3) & in_range)
-    return valid.withColumns({"down_prob": down, "up_prob": up}).drop("probs")
+    """The scores with two or three proper probabilities, as ``down_prob`` and ``up_prob``."""
+    down, second, up = (f"try_element_at(probs, {place})" for place in (1, 2, -1))
+    in_range = " AND ".join(f"{each} >= 0 AND {each} <= 1" for each in (down, second, up))
+    valid = scores.where(f"array_size(probs) IN (2, 3) AND {in_range}")
+    return derive(valid, {"down_prob": down, "up_prob": up}).drop("probs")
 
 
-def predicted_class(threshold: float = DECISION_THRESHOLD) -> Column:
-    """1 if ``up_prob`` reaches the threshold, else 0."""
-    return (F.col("up_prob") >= threshold).cast("int")
+def with_prediction(rows: DataFrame, threshold: float = DECISION_THRESHOLD) -> DataFrame:
+    """Add ``prediction``: 1 if ``up_prob`` reaches the threshold, else 0."""
+    return derive(rows, {"prediction": f"int(up_prob >= {threshold})"})
 
 
 def settled_predictions(scores: DataFrame, threshold: float = DECISION_THRESHOLD) -> DataFrame:
-    """The ``prediction`` and ``target`` of each valid score whose outcome is known, once."""
-    return (
-        valid_scores(scores)
-        .where(F.col("outcome").isin(0, 1))
-        .select(
-            "score_id",
-            "model_id",
-            day_of("scored_at").alias("score_day"),
-            predicted_class(threshold).alias("prediction"),
-            F.col("outcome").alias("target"),
-        )
-        .distinct()
+    """Each valid score whose outcome is known, once, with its ``prediction`` and ``target``."""
+    settled = valid_scores(scores.where("outcome IN (0, 1)")).selectExpr(
+        "score_id", "model_id", "date(scored_at) AS score_day", "up_prob", "outcome AS target"
     )
+    return with_prediction(settled.distinct(), threshold)
 
 
 def confusion_counts(predictions: DataFrame, *keys: str) -> DataFrame:
     """True and false positives and negatives for each key."""
-    cells = (
-        F.count_if((F.col("prediction") == prediction) & (F.col("target") == target)).alias(name)
-        for name, (prediction, target) in CELLS.items()
-    )
-    return predictions.groupBy(*keys).agg(*cells)
+    return aggregate(predictions, keys, {name: f"count_if({cell})" for name, cell in CELLS.items()})
 
 
 def with_metrics(counts: DataFrame, rules: TradingRules = DEFAULT_RULES) -> DataFrame:
     """Add accuracy, precision, recall and F1 (0 where undefined), and flag a low F1 as drift."""
-    tp, fp, fn, tn = map(F.col, CELLS)
-    f1 = ratio_or_zero(2 * tp, 2 * tp + fp + fn)
-    return counts.withColumns(
-        {
-            "accuracy": ratio_or_zero(tp + tn, tp + fp + fn + tn),
-            "precision": ratio_or_zero(tp, tp + fp),
-            "recall": ratio_or_zero(tp, tp + fn),
-            "f1": f1,
-            "model_drift": (f1 < rules.min_f1).cast("double"),
-        }
-    )
+    return derive(counts, RATES, {"model_drift": f"double(f1 < {rules.min_f1})"})
 
 
 def evaluate_models(scores: DataFrame, rules: TradingRules = DEFAULT_RULES) -> DataFrame:
     """The ``METRICS`` of every model that has settled scores."""
     return with_metrics(confusion_counts(settled_predictions(scores), "model_id"), rules)
+
+
+def calibration(scores: DataFrame, bins: int = CALIBRATION_BINS) -> DataFrame:
+    """For each model and ``bin`` of its up probability, what it promised and what happened."""
+    place = f"least(int(up_prob * {bins}), {bins - 1})"
+    results = {
+        "scores": "count(*)",
+        "mean_prob": "avg(up_prob)",
+        "up_rate": "avg(target)",
+        "brier_score": "avg(pow(up_prob - target, 2))",
+    }
+    binned = derive(settled_predictions(scores), {"bin": place})
+    return aggregate(binned, ["model_id", "bin"], results)

@@ -5,22 +5,16 @@ In the wide tables a missing value is 0, and derived features are computed from
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import replace
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from barlens.functions.numeric import ratio_or_zero, zero_if_null
+from barlens.functions.formulas import derive, named, ratio_or_zero
 from barlens.functions.price_levels import RETRACEMENTS, pivot_levels
-from barlens.functions.times import day_of
 from barlens.operators import indicators, swings, volume_profile
-from barlens.operators.bars import BAR_KEY, ordered_bars, salted_bars
+from barlens.operators.bars import BAR_KEY, hot_symbols, salted_bars
 from barlens.operators.levels import COMPOSITES, all_levels
-from barlens.operators.pivots import WEEKLY_LEVELS, latest_weekly_pivots, with_weekly_pivots
-from barlens.operators.segments import Segments
+from barlens.operators.pivots import WEEKLY_LEVELS, with_weekly_pivots
 from barlens.operators.sentiment import with_known_sentiment
-from barlens.operators.studies import Study, earlier, evaluate, last_bar_flag, only_last
+from barlens.operators.studies import LAST_BAR, Study, earlier, evaluate, series_for
 from barlens.sources.tables import OHLCV
 
 # Added to divisors that may well be 0.
@@ -31,65 +25,62 @@ TRADING_DAYS = 5
 
 SYMBOL_LEVELS = (*swings.SWING_LEVELS, *volume_profile.VOLUME_LEVELS, *COMPOSITES)
 
+# The bar's weekday (Monday is 0) and hour, and a flag for each trading weekday.
+CALENDAR_FEATURES = {
+    "day_of_week": "weekday(date(bar_ts))",
+    "hour_of_day": "hour(bar_ts)",
+    **{f"day_{day}": f"int(weekday(date(bar_ts)) = {day})" for day in range(TRADING_DAYS)},
+}
 
-def zero_filled(study: Study) -> Study:
-    """The same study with 0 in place of null."""
-    return replace(study, outputs={name: zero_if_null(v) for name, v in study.outputs.items()})
+# Where the close stands between the composite levels, and how far it is from each.
+LEVEL_POSITIONS = {
+    "sr_position": ratio_or_zero(
+        "close - composite_support", f"(composite_resistance - composite_support) + {EPSILON}"
+    ),
+    "dist_to_support": ratio_or_zero("close - composite_support", "close"),
+    "dist_to_resistance": ratio_or_zero("composite_resistance - close", "close"),
+}
 
 
 def interactions() -> Study:
     """Products of indicators, and momentum in units of the average true range."""
-    inputs = indicators.rsi() + indicators.momentum() + indicators.obv()
-    inputs = zero_filled(inputs + indicators.bollinger() + indicators.atr())
-    value = inputs.outputs
-    outputs = {
-        "rsi_mom": value["rsi"] * value["mom"],
-        "obv_rsi": value["obv"] * value["rsi"],
-        "bb_width_atr": value["bb_width"] * value["atr"],
-        "norm_momentum": value["mom"] / (value["atr"] + EPSILON),
+    oscillators = indicators.rsi() + indicators.momentum() + indicators.obv()
+    products = {
+        "rsi_mom": "$rsi * $mom",
+        "obv_rsi": "$obv * $rsi",
+        "bb_width_atr": "$bb_width * $atr",
+        "norm_momentum": f"$mom / ($atr + {EPSILON})",
     }
-    return replace(inputs, outputs=outputs)
+    return (oscillators + indicators.bollinger() + indicators.atr()).zero_filled().then(products)
 
 
 def trend_distances() -> Study:
     """The close's relative distance from three averages, and one of them weighted by ADX."""
     periods = (20, 50, 200)
-    inputs = zero_filled(indicators.sma(periods) + indicators.adx())
-    value, close = inputs.outputs, F.col("close")
-    outputs = {
-        f"close_sma{n}_dist": ratio_or_zero(close - value[f"sma_{n}"], close) for n in periods
-    }
-    outputs["trend_confirm"] = value["adx"] * outputs["close_sma50_dist"]
-    return replace(inputs, outputs=outputs)
+    outputs = {f"close_sma{n}_dist": ratio_or_zero(f"close - $sma_{n}", "close") for n in periods}
+    outputs["trend_confirm"] = f"$adx * {outputs['close_sma50_dist']}"
+    return (indicators.sma(periods) + indicators.adx()).zero_filled().then(outputs)
 
 
 def forward_targets(horizon: int = LABEL_HORIZON, threshold: float = LABEL_THRESHOLD) -> Study:
     """The return over the next bars, labelled up (1) or not, and down (0), flat (1) or up (2)."""
-    change = F.col("_future_return")
+    change = f"_return_over_{horizon}"
+    rises, falls = f"{change} > {threshold}", f"{change} < {-threshold}"
     outputs = {
         "future_return": change,
-        "target": F.when(change > threshold, 1).otherwise(0),
-        "target_multiclass": F.when(change > threshold, 2).when(change < -threshold, 0).otherwise(1),
+        "target": f"if({rises}, 1, 0)",
+        "target_multiclass": f"CASE WHEN {rises} THEN 2 WHEN {falls} THEN 0 ELSE 1 END",
     }
-    ahead = {"_future_return": F.try_divide(earlier("close", -horizon), "close") - 1}
+    ahead = {change: f"try_divide({earlier('close', -horizon)}, close) - 1"}
     return Study(outputs, [ahead], after=horizon)
 
 
-def calendar_features() -> dict[str, Column]:
-    """The bar's weekday (Monday is 0) and hour, and a flag for each trading weekday."""
-    weekday = F.weekday(day_of("bar_ts"))
-    flags = {f"day_{day}": (weekday == day).cast("int") for day in range(TRADING_DAYS)}
-    return {"day_of_week": weekday, "hour_of_day": F.hour("bar_ts"), **flags}
-
-
 def level_positions(bars: DataFrame) -> DataFrame:
     """Where every close stands between its symbol's present composite levels."""
-    series = salted_bars(bars)
-    composites = ("composite_support", "composite_resistance")
-    levels = _levels(bars, series).select("symbol", *composites)
-    positions = _level_positions()
-    placed = series.attach(levels).result().fillna(0.0, composites).withColumns(positions)
-    return placed.select(*BAR_KEY, *composites, *positions)
+    hot, composites = hot_symbols(bars), ["composite_support", "composite_resistance"]
+    levels = all_levels(bars, hot).select("symbol", *composites).fillna(0.0)
+    placed = salted_bars(bars, hot, ["close"]).attach(levels).rows()
+    return placed.selectExpr(*BAR_KEY, *composites, *named(LEVEL_POSITIONS))
 
 
 def indicator_table(bars: DataFrame) -> DataFrame:
@@ -107,47 +98,30 @@ def feature_table(bars: DataFrame, sentiment: DataFrame) -> DataFrame:
 
 
 def latest_features(bars: DataFrame, sentiment: DataFrame) -> DataFrame:
-    """Each symbol's last row of ``feature_table``, without putting levels on the other rows."""
-    study = _per_bar() + _derived() + last_bar_flag()
-    series = ordered_bars(bars, study.before, study.after)
-    last = only_last(evaluate(series, study, keep=OHLCV))
-    rows = last.join(latest_weekly_pivots(bars), "symbol").join(_levels(bars, series), "symbol")
-    return _with_context(rows.fillna(0.0, [*WEEKLY_LEVELS, *SYMBOL_LEVELS]), sentiment)
+    """Each symbol's last row of ``feature_table``."""
+    rows = _wide_table(bars, _per_bar() + _derived() + LAST_BAR)
+    return _with_context(rows.where("is_last").drop("is_last"), sentiment)
 
 
 def _wide_table(bars: DataFrame, study: Study) -> DataFrame:
-    series = ordered_bars(bars, study.before, study.after)
-    attached = [*WEEKLY_LEVELS, *SYMBOL_LEVELS]
-    with_levels = with_weekly_pivots(series).attach(_levels(bars, series))
-    rows = evaluate(with_levels, study, keep=[*OHLCV, *attached]).fillna(0.0, attached)
-    return rows.select(*BAR_KEY, *OHLCV, *study.outputs, *attached)
-
-
-def _levels(bars: DataFrame, series: Segments) -> DataFrame:
-    return all_levels(bars, volume_profile.profiles(series)).select("symbol", *SYMBOL_LEVELS)
+    """Levels are joined while the bars are narrow and still partitioned by symbol."""
+    hot = hot_symbols(bars, study.history + study.after)
+    levels = all_levels(bars, hot).selectExpr("symbol", *SYMBOL_LEVELS)
+    series = with_weekly_pivots(series_for(bars, study, OHLCV, hot)).attach(levels)
+    attached = Study({name: name for name in (*WEEKLY_LEVELS, *SYMBOL_LEVELS)})
+    return evaluate(series, study + attached.zero_filled(), keep=OHLCV)
 
 
 def _per_bar() -> Study:
-    ranges = swings.retracements()
-    ranges = replace(ranges, outputs={name: ranges.outputs[name] for name in RETRACEMENTS})
+    ranges = swings.retracements().only(*RETRACEMENTS)
     levels = Study(pivot_levels()) + swings.swing_points() + ranges
-    return zero_filled(indicators.all_indicators() + levels)
+    return (indicators.all_indicators() + levels).zero_filled()
 
 
 def _derived() -> Study:
-    filled = zero_filled(indicators.volume_trend() + forward_targets())
-    return interactions() + trend_distances() + filled + Study(calendar_features())
+    filled = (indicators.volume_trend() + forward_targets()).zero_filled()
+    return interactions() + trend_distances() + filled + Study(CALENDAR_FEATURES)
 
 
 def _with_context(rows: DataFrame, sentiment: DataFrame) -> DataFrame:
-    return with_known_sentiment(rows.withColumns(_level_positions()), sentiment).drop("computed_at")
-
-
-def _level_positions() -> Mapping[str, Column]:
-    close = F.col("close")
-    support, resistance = F.col("composite_support"), F.col("composite_resistance")
-    return {
-        "sr_position": ratio_or_zero(close - support, (resistance - support) + EPSILON),
-        "dist_to_support": ratio_or_zero(close - support, close),
-        "dist_to_resistance": ratio_or_zero(resistance - close, close),
-    }
+    return with_known_sentiment(derive(rows, LEVEL_POSITIONS), sentiment).drop("computed_at")

@@ -2,121 +2,116 @@
 
 Periods count bars, not time, and an indicator is null until it has warmed up. The definitions are
 those of Wilder (RSI, ATR, ADX), Appel (MACD), Lambert (CCI), Granville (OBV), Chaikin (A/D) and
-Bollinger.
+Bollinger. Helper columns carry their period in their name, so different periods can be mixed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from barlens.functions.numeric import NOISE, above_sign, add_up, ratio_or_zero, zero_if_null
+from barlens.functions.formulas import NOISE, above_sign, ratio_or_zero
 from barlens.functions.price_levels import typical_price
-from barlens.operators.recurrences import Recurrence
-from barlens.operators.studies import BAR_NO, Study, earlier, from_bar, smoothed, trailing
+from barlens.operators.studies import BAR_NO, Smoothing, Study, earlier, from_bar, trailing
 
 AVERAGE_PERIODS = (5, 10, 20, 50, 100, 200)
 
 # Spark adds up a sliding frame anew for every row, so long sums are built from blocks of this size.
-_BLOCK = 25
+_BLOCK = 20
+
+_LAST_CLOSE = earlier("close")
+_TRUE_RANGE = from_bar(
+    2, f"greatest(high - low, abs(high - {_LAST_CLOSE}), abs(low - {_LAST_CLOSE}))"
+)
 
 
 def sma(periods: Sequence[int] = AVERAGE_PERIODS) -> Study:
     """``sma_<n>``: the mean of the last n closes."""
+    short_sums, long_sums = {}, {}
 
-    def last_closes(count: int) -> Column:
-        return F.sum("close").over(trailing(count))
-
-    def total(period: int) -> Column:
-        if period <= 2 * _BLOCK:
-            return last_closes(period)
-        rest = period % _BLOCK
-        blocks = [earlier("_block", offset) for offset in range(rest, period, _BLOCK)]
-        return add_up([last_closes(rest), *blocks] if rest else blocks)
+    def short_sum(count: int) -> str:
+        short_sums[f"_sum_{count}"] = trailing("sum(close)", count)
+        return f"_sum_{count}"
 
-    blocks = [{"_block": last_closes(_BLOCK)}] if max(periods) > 2 * _BLOCK else []
-    totals = {f"_total_{n}": total(n) for n in periods}
-    outputs = {f"sma_{n}": from_bar(n, F.col(f"_total_{n}") / n) for n in periods}
-    return Study(outputs, [*blocks, totals], before=max(periods) - 1)
+    for period in periods:
+        newest = period % _BLOCK or _BLOCK
+        parts = [short_sum(newest)]
+        parts += (earlier(short_sum(_BLOCK), back) for back in range(newest, period, _BLOCK))
+        if period > _BLOCK:
+            long_sums[f"_sum_{period}"] = " + ".join(parts)
+    outputs = {f"sma_{n}": from_bar(n, f"_sum_{n} / {n}") for n in periods}
+    return Study(outputs, [short_sums, long_sums], before=max(periods) - 1)
 
 
 def ema(periods: Sequence[int] = AVERAGE_PERIODS) -> Study:
     """``ema_<n>``: the simple average at bar n, then moved by 2/(n+1) towards each close."""
-    averages = {f"_ema_{n}": _exponential(F.col("close"), n, n) for n in periods}
-    outputs = {f"ema_{n}": from_bar(n, F.col(f"_ema_{n}")) for n in periods}
-    return Study(outputs, recurrences=[averages])
+    averages = {f"_ema_{n}": _exponential("close", n, n) for n in periods}
+    return Study({f"ema_{n}": from_bar(n, f"_ema_{n}") for n in periods}, smoothings=[averages])
 
 
 def crosses(fast: int = 10, slow: int = 20) -> Study:
     """``sma_cross`` and ``ema_cross``: 1 while the fast average is above the slow one, else -1."""
-    averages = sma([fast, slow]) + ema([fast, slow])
     flags = {
-        f"{kind}_cross": above_sign(*(averages.outputs[f"{kind}_{n}"] for n in (fast, slow)))
+        f"{kind}_cross": above_sign(f"${kind}_{fast}", f"${kind}_{slow}")
         for kind in ("sma", "ema")
     }
-    return replace(averages, outputs=flags)
+    return (sma([fast, slow]) + ema([fast, slow])).then(flags)
 
 
 def rsi(period: int = 14) -> Study:
     """``rsi``: smoothed gains as a percentage of smoothed gains and losses; 0 without either."""
-    change = _change()
+    gain, loss = f"_gain_{period}", f"_loss_{period}"
     averages = {
-        "_gain": _wilder(F.greatest(change, F.lit(0.0)), period, period + 1),
-        "_loss": _wilder(F.greatest(-change, F.lit(0.0)), period, period + 1),
+        gain: _wilder(f"greatest(close - {_LAST_CLOSE}, 0)", period, period + 1),
+        loss: _wilder(f"greatest({_LAST_CLOSE} - close, 0)", period, period + 1),
     }
-    strength = 100 * ratio_or_zero("_gain", F.col("_gain") + F.col("_loss"))
-    return Study({"rsi": from_bar(period + 1, strength)}, recurrences=[averages], before=1)
+    share = ratio_or_zero(gain, f"{gain} + {loss}")
+    return Study({"rsi": from_bar(period + 1, f"100 * {share}")}, smoothings=[averages], before=1)
 
 
 def macd(fast: int = 12, slow: int = 26, signal: int = 9) -> Study:
     """``macd``, ``macd_signal`` and ``macd_hist``. Both averages start at bar ``slow``."""
-    line, first_bar = F.col("_macd_fast") - F.col("_macd_slow"), slow + signal - 1
-    averages = {
-        "_macd_fast": _exponential(F.col("close"), fast, slow),
-        "_macd_slow": _exponential(F.col("close"), slow, slow),
-    }
-    outputs = {
-        "macd": from_bar(first_bar, line),
-        "macd_signal": from_bar(first_bar, F.col("_macd_signal")),
-        "macd_hist": from_bar(first_bar, line - F.col("_macd_signal")),
-    }
-    signal_line = {"_macd_signal": _exponential(line, signal, first_bar)}
-    return Study(outputs, recurrences=[averages, signal_line])
+    quick, steady = f"_ema_{fast}_from_{slow}", f"_ema_{slow}"
+    line, trigger = f"{quick} - {steady}", f"_macd_signal_{fast}_{slow}_{signal}"
+    first_bar = slow + signal - 1
+    layers = [
+        {quick: _exponential("close", fast, slow), steady: _exponential("close", slow, slow)},
+        {trigger: _exponential(line, signal, first_bar)},
+    ]
+    values = {"macd": line, "macd_signal": trigger, "macd_hist": f"{line} - {trigger}"}
+    return Study({name: from_bar(first_bar, v) for name, v in values.items()}, smoothings=layers)
 
 
 def momentum(period: int = 10) -> Study:
     """``mom`` and ``roc``: the change of the close over the period, in points and in percent."""
-    close, past = F.col("close"), F.col("_past_close")
-    rate = zero_if_null((F.try_divide(close, past) - 1) * 100)
-    outputs = {"mom": close - past, "roc": from_bar(period + 1, rate)}
-    return Study(outputs, [{"_past_close": earlier("close", period)}], before=period)
+    past = f"_close_{period}_ago"
+    outputs = {
+        "mom": f"close - {past}",
+        "roc": from_bar(period + 1, f"coalesce((try_divide(close, {past}) - 1) * 100, 0)"),
+    }
+    return Study(outputs, [{past: earlier("close", period)}], before=period)
 
 
 def obv() -> Study:
     """``obv``: running volume, signed by the direction of the close."""
-    direction = F.when(F.col(BAR_NO) == 1, 1.0).otherwise(F.signum(_change()))
-    running = {"_obv": Recurrence(direction * F.col("volume"))}
-    return Study({"obv": F.col("_obv")}, recurrences=[running], before=1)
+    flow = f"volume * if({BAR_NO} = 1, 1, sign(close - {_LAST_CLOSE}))"
+    return Study({"obv": "_obv"}, totals={"_obv": flow}, before=1)
 
 
 def accumulation() -> Study:
     """``ad``: running volume, weighted from -1 to 1 by where the close lies in its bar's range."""
-    high, low, close = F.col("high"), F.col("low"), F.col("close")
-    flow = F.when(high > low, F.col("volume") * ((close - low) - (high - close)) / (high - low))
-    return Study({"ad": F.col("_ad")}, recurrences=[{"_ad": Recurrence(flow)}])
+    flow = "if(high > low, volume * ((close - low) - (high - close)) / (high - low), 0)"
+    return Study({"ad": "_ad"}, totals={"_ad": flow})
 
 
 def atr(period: int = 14) -> Study:
     """``atr``, the smoothed true range, and ``natr``, the same as a percentage of the close."""
-    average = {"_atr": _wilder(_true_range(), period, period + 1)}
+    average = f"_atr_{period}"
     outputs = {
-        "atr": from_bar(period + 1, F.col("_atr")),
-        "natr": from_bar(period + 1, ratio_or_zero(100 * F.col("_atr"), "close")),
+        "atr": from_bar(period + 1, average),
+        "natr": from_bar(period + 1, ratio_or_zero(f"100 * {average}", "close")),
     }
-    return Study(outputs, recurrences=[average], before=1)
+    layer = {average: _wilder(_TRUE_RANGE, period, period + 1)}
+    return Study(outputs, smoothings=[layer], before=1)
 
 
 def adx(period: int = 14) -> Study:
@@ -125,59 +120,54 @@ def adx(period: int = 14) -> Study:
     The imbalance is undefined only until prices first move, when its average is still 0. Counting
     it as 0 is thus the same as skipping it.
     """
-    up, down = F.col("high") - earlier("high"), earlier("low") - F.col("low")
-    terms = {
-        "_plus": F.when((up > down) & (up > 0), up),
-        "_minus": F.when((down > up) & (down > 0), down),
-        "_ranges": _true_range(),
+    plus, minus, ranges, index = (f"_{part}_{period}" for part in ("plus", "minus", "range", "adx"))
+    up, down = f"high - {earlier('high')}", f"{earlier('low')} - low"
+    moves = {
+        plus: f"if({up} > greatest({down}, 0), {up}, 0)",
+        minus: f"if({down} > greatest({up}, 0), {down}, 0)",
+        ranges: _TRUE_RANGE,
     }
-    sums = {name: Recurrence(term, 1 - 1 / period, period) for name, term in terms.items()}
-    plus, minus = F.col("_plus"), F.col("_minus")
-    imbalance = F.when(F.col("_ranges") != 0, 100 * F.try_divide(F.abs(plus - minus), plus + minus))
-    average = {"_adx": _wilder(imbalance, period, 2 * period)}
-    outputs = {"adx": from_bar(2 * period, F.col("_adx"))}
-    return Study(outputs, recurrences=[sums, average], before=1)
+    imbalance = f"if({ranges} != 0, 100 * try_divide(abs({plus} - {minus}), {plus} + {minus}), 0)"
+    layers = [
+        {name: Smoothing(move, 1 - 1 / period, period) for name, move in moves.items()},
+        {index: _wilder(imbalance, period, 2 * period)},
+    ]
+    return Study({"adx": from_bar(2 * period, index)}, smoothings=layers, before=1)
 
 
 def cci(period: int = 14) -> Study:
     """``cci``: the typical price's distance from its mean, in units of 0.015 mean deviations."""
-    price, mean = F.col("_typical"), F.col("_typical_mean")
-    prices = [price, *(earlier(price, back) for back in range(1, period))]
-    means = {
-        "_typical": typical_price(),
-        "_typical_mean": F.sum(typical_price()).over(trailing(period)) / period,
-    }
-    spreads = {
-        "_cci_mean": mean,
-        "_cci_distance": price - mean,
-        "_cci_deviation": add_up(F.abs(each - mean) for each in prices) / period,
-    }
-    level, distance, deviation = map(F.col, spreads)
-    index = F.when(deviation > NOISE * F.abs(level), distance / (0.015 * deviation)).otherwise(0.0)
-    return Study({"cci": from_bar(period, index)}, [means, spreads], before=period - 1)
+    mean, deviation = f"_typical_mean_{period}", f"_typical_deviation_{period}"
+    prices = ["_typical", *(earlier("_typical", back) for back in range(1, period))]
+    distances = " + ".join(f"abs({price} - {mean})" for price in prices)
+    layers = [
+        {"_typical": typical_price(), mean: trailing(f"avg({typical_price()})", period)},
+        {deviation: f"({distances}) / {period}"},
+    ]
+    is_flat = f"{deviation} <= {NOISE} * abs({mean})"
+    index = f"if({is_flat}, 0, try_divide(_typical - {mean}, 0.015 * {deviation}))"
+    return Study({"cci": from_bar(period, index)}, layers, before=period - 1)
 
 
 def bollinger(period: int = 20, deviations: float = 2.0) -> Study:
     """``bb_upper``, ``bb_middle``, ``bb_lower`` and the bands' relative ``bb_width``."""
-    moments = {
-        "_band_mean": from_bar(period, F.avg("close").over(trailing(period))),
-        "_band_deviation": F.stddev_pop("close").over(trailing(period)),
-    }
-    middle, reach = F.col("_band_mean"), deviations * F.col("_band_deviation")
-    outputs = {
-        "bb_upper": middle + reach,
+    deviation = f"_deviation_{period}"
+    spread = Study({}, [{deviation: trailing("stddev_pop(close)", period)}], before=period - 1)
+    middle, reach = f"$sma_{period}", f"{deviations} * {deviation}"
+    bands = {
+        "bb_upper": f"{middle} + {reach}",
         "bb_middle": middle,
-        "bb_lower": middle - reach,
-        "bb_width": F.try_divide(2 * reach, middle),
+        "bb_lower": f"{middle} - {reach}",
+        "bb_width": f"try_divide(2 * {reach}, {middle})",
     }
-    return Study(outputs, [moments], before=period - 1)
+    return (sma([period]) + spread).then(bands)
 
 
 def volume_trend(period: int = 20) -> Study:
     """``volume_trend``: volume relative to its trailing mean; null where that is 0."""
-    mean = {"_mean_volume": F.avg("volume").over(trailing(period))}
-    relative = from_bar(period, F.try_divide("volume", "_mean_volume"))
-    return Study({"volume_trend": relative}, [mean], before=period - 1)
+    mean = f"_mean_volume_{period}"
+    outputs = {"volume_trend": from_bar(period, f"try_divide(volume, {mean})")}
+    return Study(outputs, [{mean: trailing("avg(volume)", period)}], before=period - 1)
 
 
 def market_conditions(strong_trend_adx: float = 30.0) -> Study:
@@ -186,17 +176,13 @@ def market_conditions(strong_trend_adx: float = 30.0) -> Study:
     The trend's strength comes from ADX and its sign from the 20-bar and 50-bar averages. A
     symbol's very first bar is taken as calm.
     """
-    inputs = atr() + adx() + sma([20, 50])
-    values, is_first = inputs.outputs, F.col(BAR_NO) == 1
-    strength = F.when(values["adx"] >= strong_trend_adx, 1.0).otherwise(
-        values["adx"] / strong_trend_adx
-    )
-    direction = above_sign(values["sma_20"], values["sma_50"])
-    outputs = {
-        "volatility": F.when(is_first, 0.0).otherwise(F.try_divide(values["atr"], "close")),
-        "trend": F.when(is_first, 0.0).otherwise(direction * strength),
+    strength = f"if($adx >= {strong_trend_adx}, 1, $adx / {strong_trend_adx})"
+    direction = above_sign("$sma_20", "$sma_50")
+    conditions = {
+        "volatility": f"if({BAR_NO} = 1, 0, try_divide($atr, close))",
+        "trend": f"if({BAR_NO} = 1, 0, {direction} * {strength})",
     }
-    return replace(inputs, outputs=outputs)
+    return (atr() + adx() + sma([20, 50])).then(conditions)
 
 
 def all_indicators() -> Study:
@@ -206,18 +192,9 @@ def all_indicators() -> Study:
     return oscillators + obv() + accumulation() + atr() + adx() + averages
 
 
-def _exponential(value: Column, period: int, seed_bar: int) -> Recurrence:
-    return smoothed(value, period, 2 / (period + 1), seed_bar)
-
-
-def _wilder(value: Column, period: int, seed_bar: int) -> Recurrence:
-    return smoothed(value, period, 1 / period, seed_bar)
-
-
-def _change() -> Column:
-    return F.col("close") - earlier("close")
+def _exponential(value: str, period: int, seed_bar: int) -> Smoothing:
+    return Smoothing.average(value, period, 2 / (period + 1), seed_bar)
 
 
-def _true_range() -> Column:
-    high, low, last_close = F.col("high"), F.col("low"), earlier("close")
-    return from_bar(2, F.greatest(high - low, F.abs(high - last_close), F.abs(low - last_close)))
+def _wilder(value: str, period: int, seed_bar: int) -> Smoothing:
+    return Smoothing.average(value, period, 1 / period, seed_bar)

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlens.functions.formulas import aggregate, derive
+from barlens.operators.skew import HotKeys
+
 
 def latest_per(rows: DataFrame, keys: Sequence[str], newest: Sequence[str]) -> DataFrame:
     """One row per key: the one with the greatest ``newest`` columns, compared in order.
@@ -19,20 +22,35 @@ def latest_per(rows: DataFrame, keys: Sequence[str], newest: Sequence[str]) -> D
         return rows.distinct()
     if len(newest) == 1:
         # Separate aggregates can be pruned, and over numbers they need no sort.
-        picks = (F.max_by(name, newest[0]).alias(name) for name in values)
-        return rows.groupBy(*keys).agg(*picks).select(*rows.columns)
-    pick = F.max_by(F.struct(*values), F.struct(*newest)).alias("_pick")
-    return rows.groupBy(*keys).agg(pick).select(*keys, "_pick.*").select(*rows.columns)
+        picked = aggregate(rows, keys, {name: f"max_by({name}, {newest[0]})" for name in values})
+    else:
+        pick = f"max_by(struct({', '.join(values)}), struct({', '.join(newest)}))"
+        picked = aggregate(rows, keys, {"_pick": pick}).selectExpr(*keys, "_pick.*")
+    return picked.selectExpr(*rows.columns)
 
 
 def most_recent(
-    rows: DataFrame, keys: Sequence[str], time: str, count: int, newest: Sequence[str] = ()
+    rows: DataFrame,
+    hot_keys: HotKeys,
+    time: str,
+    count: int,
+    version: str | None = None,
+    per: Sequence[str] = (),
 ) -> DataFrame:
-    """The rows of each key's last ``count`` times, with ``recency`` 1 on the latest.
+    """The last ``count`` rows of each key and ``per`` group, with ``recency`` 1 on the latest.
 
-    ``newest`` chooses among rows of one time. Spark applies a rank filter before the shuffle too,
-    so older rows never leave the task that read them.
+    Of the rows that share a time, the highest ``version`` counts. Spark applies a rank filter
+    before the shuffle too, so older rows never leave the task that read them. Hot keys are first
+    ranked task by task, which also thins out any number of copies before they meet.
     """
-    recency = F.dense_rank().over(Window.partitionBy(*keys).orderBy(F.desc(time)))
-    recent = rows.withColumn("recency", recency).where(F.col("recency") <= count)
-    return latest_per(recent, [*keys, time], newest) if newest else recent
+
+    def last_of(candidates: DataFrame, group: Sequence[str]) -> DataFrame:
+        recency = f"dense_rank() OVER (PARTITION BY {', '.join(group)} ORDER BY {time} DESC)"
+        recent = derive(candidates, {"recency": recency}).where(f"recency <= {count}")
+        return latest_per(recent, [*group, time], [version]) if version else recent
+
+    keys = [hot_keys.column, *per]
+    if hot_keys.segments:
+        by_task = rows.withColumn("_task", F.when(hot_keys.is_hot(), F.spark_partition_id()))
+        rows = last_of(by_task, [*keys, "_task"]).drop("_task", "recency")
+    return last_of(rows, keys)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from barlens.functions.formulas import derive
 from barlens.functions.json_values import json_text, parse_json_strictly
-from barlens.functions.numeric import zero_if_null
-from barlens.operators.segments import join_lookup
+from barlens.operators.skew import join_lookup
 
 # The inputs assumed for a model that names none, and for one whose list is unreadable.
 DEFAULT_FEATURES = (
@@ -31,7 +31,7 @@ MINIMAL_FEATURES = ("rsi", "macd", "atr", "sma_20", "sma_50")
 
 def feature_lists(registry: DataFrame) -> DataFrame:
     """Each model's ordered ``features``, and the ``origin`` of that list."""
-    names = F.transform(parse_json_strictly(F.col("features_json"), "array<variant>"), json_text)
+    names = F.transform(parse_json_strictly("features_json", "array<variant>"), json_text)
     from_file = F.col("from_file")
     candidates = {
         "model": F.col("feature_names"),
@@ -50,8 +50,8 @@ def feature_lists(registry: DataFrame) -> DataFrame:
 
 def one_row_per_feature(lists: DataFrame) -> DataFrame:
     """Unfold ``features`` into ``feature_no``, from 1, and ``feature``."""
-    unfolded = lists.select("*", F.posexplode("features").alias("feature_no", "feature"))
-    return unfolded.withColumn("feature_no", F.col("feature_no") + 1).drop("features")
+    unfolded = lists.selectExpr("*", "posexplode(features) AS (feature_no, feature)")
+    return derive(unfolded, {"feature_no": "feature_no + 1"}).drop("features")
 
 
 def aligned_inputs(registry: DataFrame, scores: DataFrame, latest: DataFrame) -> DataFrame:
@@ -60,23 +60,17 @@ def aligned_inputs(registry: DataFrame, scores: DataFrame, latest: DataFrame) ->
     Names must match a numeric column exactly, case included; any other input is 0.
     """
     numeric = [field.name for field in latest.schema if isinstance(field.dataType, NumericType)]
-    vectors = latest.select("symbol", "bar_ts", F.array(*numeric).alias("values"))
+    entries = ", ".join(f"'{name}', double({name})" for name in numeric)
+    vectors = latest.selectExpr("symbol", "bar_ts", f"map({entries}) AS inputs")
     pairs = scores.select("model_id", "symbol").distinct()
     wanted = join_lookup(pairs, feature_lists(registry), "model_id", ["symbol"], how="inner")
     offered = join_lookup(wanted, vectors, "symbol", ["model_id"], how="inner")
-    index = F.array_position(F.lit(numeric), F.col("feature")).cast("int") - 1
-    return one_row_per_feature(offered).select(
-        "model_id",
-        "symbol",
-        "feature_no",
-        "feature",
-        "bar_ts",
-        zero_if_null(F.get("values", index)).cast("double").alias("input_value"),
-    )
+    value = "coalesce(try_element_at(inputs, feature), 0) AS input_value"
+    rows = one_row_per_feature(offered)
+    return rows.selectExpr("model_id", "symbol", "feature_no", "feature", "bar_ts", value)
 
 
 def with_inputs(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Make sure that every feature is a column without nulls, using 0 for what is missing."""
-    return rows.withColumns(
-        {name: zero_if_null(name) if name in rows.columns else F.lit(0.0) for name in features}
-    )
+    present = {name: f"coalesce({name}, 0)" for name in features if name in rows.columns}
+    return derive(rows, dict.fromkeys(features, "0D") | present)

@@ -8,15 +8,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlens.functions.times import day_of, seconds_between
-from barlens.operators.bars import BAR_KEY
+from barlens.functions.times import day_of
+from barlens.operators.bars import BAR_KEY, bar_times
 from barlens.operators.segments import POSITION, Segments
+from barlens.operators.skew import HotKeys
 
 # Approximate percentiles are off by at most the row count divided by this.
 PERCENTILE_ACCURACY = 10_000
-LAG_PERCENTILES = {"lag_p50": 0.5, "lag_p95": 0.95, "lag_p99": 0.99}
-# Distinct counts use 2**14 registers, for a standard error below 1%.
-SKETCH_BITS = 14
 
 
 class TimeOrder:
@@ -34,8 +32,8 @@ class TimeOrder:
         """The time and symbol of the rows with these ranks, which count from 1."""
         places = [self._locate(rank) for rank in ranks]
         days, positions = zip(*places)
-        candidates = self._keys.where(F.col("day").isin(*days))
-        numbered = Segments.ordered(candidates, "day", ["bar_ts", "symbol"]).rows
+        rows = self._keys.where(F.col("day").isin(*days))
+        numbered = Segments.ordered(rows, HotKeys.find(rows, "day"), ["bar_ts", "symbol"]).rows()
         found = {
             (row["day"], row[POSITION]): (row["bar_ts"], row["symbol"])
             for row in numbered.where(F.col(POSITION).isin(*positions)).collect()
@@ -54,32 +52,12 @@ class TimeOrder:
 def approximate_cuts(bars: DataFrame, cuts: int) -> DataFrame:
     """Bar times that divide all bars into ``cuts + 1`` periods of nearly equal size."""
     shares = [cut / (cuts + 1) for cut in range(1, cuts + 1)]
-    summary = (
-        bars.select(*BAR_KEY)
-        .distinct()
+    return (
+        bar_times(bars)
         .agg(
             F.count("*").alias("total_bars"),
             F.percentile_approx("bar_ts", shares, PERCENTILE_ACCURACY).alias("cuts"),
         )
+        .selectExpr("total_bars", "posexplode(cuts) AS (index, cut_ts)")
+        .selectExpr("index + 1 AS fold", "total_bars", "cut_ts")
     )
-    return summary.select("total_bars", F.posexplode("cuts").alias("index", "cut_ts")).select(
-        (F.col("index") + 1).alias("fold"), "total_bars", "cut_ts"
-    )
-
-
-def approximate_feed_lag(deliveries: DataFrame) -> DataFrame:
-    """Per load day: deliveries, an estimate of the symbols, and percentiles of the lag in seconds."""
-    lag = seconds_between(F.col("bar_ts"), F.col("loaded_at"))
-    shares = list(LAG_PERCENTILES.values())
-    daily = (
-        deliveries.where(F.col("bar_ts").isNotNull())
-        .select(day_of("loaded_at").alias("load_day"), "symbol", lag.alias("lag"))
-        .groupBy("load_day")
-        .agg(
-            F.count("*").alias("deliveries"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("symbol"), SKETCH_BITS)).alias("symbols"),
-            F.percentile_approx("lag", shares, PERCENTILE_ACCURACY).alias("lags"),
-        )
-    )
-    lags = (F.col("lags")[index].alias(name) for index, name in enumerate(LAG_PERCENTILES))
-    return daily.select("load_day", "deliveries", "symbols", *lags)

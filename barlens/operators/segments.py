@@ -1,86 +1,85 @@
 """Per-key windows that stay parallel when a few keys hold most of the rows.
 
-A window partitioned by symbol sends a symbol's whole history to one task. ``Segments`` cuts the
-rows of oversized ("hot") keys into segments of bounded size and leaves all other keys whole, so
-that windows can be partitioned by key and segment. What a segment needs to know about the rest of
-its key reaches it as copies of the neighbouring rows or as a small summary. Results never depend
-on whether, or where, a key was cut.
+A window partitioned by symbol sends a symbol's whole history to one task. ``Segments`` leaves
+ordinary keys whole and cuts hot keys into segments, so that windows can be partitioned by key and
+segment. What a segment needs to know about the rest of its key reaches it as rows borrowed from its
+neighbours, or as one broadcast summary row. Results do not depend on whether or where a key is cut.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlens.functions.formulas import Formulas, aggregate, derive
 from barlens.operators.latest import latest_per
-from barlens.settings import segment_rows
-from barlens.sources.workspace import broadcast_if_small, is_small, pin
+from barlens.operators.skew import SEGMENT, HotKeys, broadcast_if_small
+from barlens.sources.workspace import pin
 
-SEGMENT = "_segment"
 POSITION = "_position"
-WHOLE = -1
-
-# The list of hot keys is broadcast, hence this bound. A key that misses the list holds less than
-# one in 100,000 rows and is processed whole.
-MAX_HOT_KEYS = 100_000
-
-_SEGMENT_COUNT = "_segment_count"
-_SUMMARY_OF = "_summary_of"
-
-
-def find_hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
-    """The keys with more rows than two segments hold, marked for broadcast; None without any."""
-    size = segment_rows(rows.sparkSession)
-    hot = (
-        rows.groupBy(key)
-        .agg(F.ceil(F.count("*") / size).alias(_SEGMENT_COUNT))
-        .where(F.col(_SEGMENT_COUNT) > 2)
-        .orderBy(F.desc(_SEGMENT_COUNT), key)
-        .limit(MAX_HOT_KEYS)
-        .toArrow()
-    )
-    return F.broadcast(rows.sparkSession.createDataFrame(hot)) if hot.num_rows else None
+BORROWED = "_borrowed"
+
+_SO_FAR = "ROWS UNBOUNDED PRECEDING"
+_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+
+class _Running(NamedTuple):
+    """A running aggregate: over a window, over a whole segment, and across two stretches."""
+
+    in_window: Callable[[str], str]
+    summary: Callable[[str], str]
+    merge: Callable[[str, str], str]
 
 
-def segment_window(key: str, *order: str | Column) -> WindowSpec:
-    """The ordered window over one segment of one key."""
-    return Window.partitionBy(key, SEGMENT).orderBy(*order)
+_SUM = _Running(
+    in_window=lambda name: f"sum({name})",
+    summary=lambda name: f"sum({name})",
+    merge=lambda earlier, own: f"coalesce({earlier}, 0) + {own}",
+)
+_LAST_VALUE = _Running(
+    in_window=lambda name: f"last({name}) IGNORE NULLS",
+    summary=lambda name: f"max_by({name}, {POSITION}) FILTER (WHERE {name} IS NOT NULL)",
+    merge=lambda earlier, own: f"coalesce({own}, {earlier})",
+)
+
+
+def segment_window(key: str, *order: str) -> str:
+    """The SQL window specification for one segment of one key."""
+    return f"PARTITION BY {key}, {SEGMENT} ORDER BY {', '.join(order)}"
 
 
 @dataclass(frozen=True)
 class Segments:
-    """Rows labelled with a segment of their key: 0, 1, ... for hot keys and ``WHOLE`` otherwise.
+    """The rows of the keys left ``whole``, and those of the ``hot`` keys if there are any.
 
     Keys are never null, and ``order`` identifies a row within its key. Both constructors take an
     optional ``version`` column for input that repeats rows: the highest version is kept.
     """
 
-    rows: DataFrame
-    key: str
+    whole: DataFrame
+    hot: DataFrame | None
+    hot_keys: HotKeys
     order: tuple[str, ...]
-    hot_keys: DataFrame | None
-    overlapping: bool = False
 
     @classmethod
     def salted(
-        cls, rows: DataFrame, key: str, order: Sequence[str], version: str | None = None
+        cls, rows: DataFrame, hot_keys: HotKeys, order: Sequence[str], version: str | None = None
     ) -> Segments:
         """Scatter hot keys' rows by hash, for work that does not need neighbouring rows."""
-
-        def scatter(hot_rows: DataFrame) -> DataFrame:
-            hot_rows = pin(hot_rows) if version else hot_rows
-            return hot_rows.withColumn(SEGMENT, F.pmod(F.xxhash64(*order), F.col(_SEGMENT_COUNT)))
-
-        return cls._cut(rows, key, tuple(order), version, scatter)
+        whole, hot = _separate(rows, hot_keys, order, version)
+        if hot is not None:
+            hot = pin(hot_keys.salt(hot, order))
+        return cls(whole, hot, hot_keys, tuple(order))
 
     @classmethod
     def ordered(
         cls,
         rows: DataFrame,
-        key: str,
+        hot_keys: HotKeys,
         order: Sequence[str],
         version: str | None = None,
         before: int = 0,
@@ -88,198 +87,153 @@ class Segments:
     ) -> Segments:
         """Cut hot keys into consecutive runs, and number every key's rows from 1 in ``POSITION``.
 
-        Each segment also gets copies of the ``before`` rows that precede it and the ``after`` rows
-        that follow it, so window frames that reach no further are exact on its own rows.
+        Each segment borrows the ``before`` rows that precede it and the ``after`` rows that follow
+        it, so window frames that reach no further are exact on its own rows.
         """
-        size = segment_rows(rows.sparkSession)
+        key = hot_keys.column
+        whole, hot = _separate(rows, hot_keys, order, version)
+        whole = derive(whole, {POSITION: f"row_number() OVER ({segment_window(key, *order)})"})
+        if hot is not None:
+            hot = _slice(_number(hot, key, order), hot_keys.segment_rows, before, after)
+        return cls(whole, hot, hot_keys, tuple(order))
 
-        def slice_up(hot_rows: DataFrame) -> DataFrame:
-            first = F.greatest(_segment_at(F.col(POSITION) - after, size), F.lit(0))
-            last = _segment_at(F.col(POSITION) + before, size)
-            numbered = _number_rows(hot_rows.drop(_SEGMENT_COUNT), key, order)
-            return numbered.withColumn(SEGMENT, F.explode(F.sequence(first, last)))
+    @property
+    def key(self) -> str:
+        """The column whose values the rows belong to."""
+        return self.hot_keys.column
 
-        segments = cls._cut(rows, key, tuple(order), version, slice_up)
-        position = F.row_number().over(segments.window)
-        if segments.is_split:
-            position = F.coalesce(POSITION, position)
-        overlapping = segments.is_split and before + after > 0
-        return replace(segments.with_columns({POSITION: position}), overlapping=overlapping)
+    def map(self, step: Callable[[DataFrame], DataFrame]) -> Segments:
+        """Apply a step that works row by row, or segment by segment."""
+        hot = None if self.hot is None else step(self.hot)
+        return replace(self, whole=step(self.whole), hot=hot)
 
-    @classmethod
-    def _cut(
-        cls,
-        rows: DataFrame,
-        key: str,
-        order: tuple[str, ...],
-        version: str | None,
-        label: Callable[[DataFrame], DataFrame],
-    ) -> Segments:
-        hot_keys = find_hot_keys(rows, key)
-        labelled = rows.withColumn(SEGMENT, F.lit(WHOLE).cast("long"))
-        if hot_keys is not None:
-            hot_rows = rows.join(hot_keys, key)
-            if version:
-                hot_rows = latest_per(hot_rows, [key, *order], [version])
-            labelled = labelled.join(hot_keys, key, "left_anti").unionByName(
-                label(hot_rows).drop(_SEGMENT_COUNT), allowMissingColumns=True
-            )
-        if version:
-            # Sharing the shuffle and sort of the windows that follow makes this step nearly free.
-            identity = F.struct(*order) if len(order) > 1 else F.col(order[0])
-            previous = F.lag(identity).over(segment_window(key, *order, F.desc(version)))
-            marked = labelled.withColumn("_superseded", previous.eqNullSafe(identity))
-            labelled = marked.where(~F.col("_superseded")).drop("_superseded")
-        return cls(labelled, key, order, hot_keys)
+    def derive(self, *layers: Formulas) -> Segments:
+        """Add or replace columns; windows must be over ``segment_window``."""
+        return self.map(lambda rows: derive(rows, *layers))
 
-    @property
-    def is_split(self) -> bool:
-        """Whether any key was cut."""
-        return self.hot_keys is not None
+    def in_order(self) -> Segments:
+        """Lay out each segment as one sorted stretch of one partition, to be scanned in Python.
 
-    @property
-    def size(self) -> int:
-        """Rows per segment of a hot key."""
-        return segment_rows(self.rows.sparkSession)
+        After a window over the segments they lie that way already, and Spark skips both steps.
+        """
 
-    @property
-    def window(self) -> WindowSpec:
-        """The ordered window over one segment."""
-        return segment_window(self.key, *self.order)
-
-    def with_rows(self, rows: DataFrame) -> Segments:
-        """The same segments, holding rows that were derived from the present ones."""
-        return replace(self, rows=rows)
-
-    def with_columns(self, columns: Mapping[str, Column]) -> Segments:
-        """Add or replace columns."""
-        return self.with_rows(self.rows.withColumns(dict(columns))) if columns else self
-
-    def narrowed_to(self, *names: str) -> Segments:
-        """Keep these columns, and the ones that place a row in ordered segments."""
-        kept = dict.fromkeys([self.key, *self.order, SEGMENT, POSITION, *names])
-        return self.with_rows(self.rows.select(*kept))
-
-    def without_overlap(self) -> Segments:
-        """Drop the copies of neighbouring rows, once no window needs them any more."""
-        if not self.overlapping:
-            return self
-        own = F.col(SEGMENT).isin(WHOLE, _segment_at(F.col(POSITION), self.size))
-        return replace(self, rows=self.rows.where(own), overlapping=False)
-
-    def hot_only(self) -> Segments:
-        """The hot keys' own rows. Catalyst prunes the other keys' branch from this plan."""
-        return self.with_rows(self.rows.where(F.col(SEGMENT) != WHOLE)).without_overlap()
-
-    def sorted_rows(self) -> DataFrame:
-        """The rows, laid out so that each segment is one ordered stretch of one partition."""
-        group = [self.key, SEGMENT] if self.is_split else [self.key]
-        return self.rows.repartition(*group).sortWithinPartitions(*group, *self.order)
-
-    def result(self) -> DataFrame:
-        """Every row once, without the bookkeeping columns."""
-        return self.without_overlap().rows.drop(SEGMENT, POSITION)
-
-    def copy_to_segments(self, per_key: DataFrame) -> DataFrame:
-        """Repeat rows that describe a key once for each of that key's segments."""
-        if not self.is_split:
-            return per_key.withColumn(SEGMENT, F.lit(WHOLE).cast("long"))
-        numbers = F.coalesce(F.sequence(F.lit(0), F.col(_SEGMENT_COUNT) - 1), F.lit([WHOLE]))
-        counted = per_key.join(self.hot_keys, self.key, "left")
-        return counted.withColumn(SEGMENT, F.explode(numbers)).drop(_SEGMENT_COUNT)
-
-    def attach(self, lookup: DataFrame, how: str = "left") -> Segments:
-        """Join a lookup table of any size on the key, without gathering a hot key in one task."""
-        if not self.is_split:
-            return self.with_rows(self.rows.join(lookup, self.key, how))
-        copies = broadcast_if_small(self.copy_to_segments(lookup))
-        return self.with_rows(self.rows.join(copies, [self.key, SEGMENT], how))
-
-    def with_totals(self, aggregates: Mapping[str, Column], by: Sequence[str] = ()) -> Segments:
+        def lay_out(rows: DataFrame, *group: str) -> DataFrame:
+            return rows.repartition(*group).sortWithinPartitions(*group, *self.order)
+
+        hot = None if self.hot is None else lay_out(self.hot, self.key, SEGMENT)
+        return replace(self, whole=lay_out(self.whole, self.key), hot=hot)
+
+    def rows(self) -> DataFrame:
+        """Every row once, with its ``SEGMENT``."""
+        return self.whole if self.hot is None else self.whole.unionByName(self._own_hot_rows())
+
+    def attach(self, lookup: DataFrame) -> Segments:
+        """Left-join a table of any size that has at most one row per key."""
+        if self.hot is None:
+            return replace(self, whole=self.whole.join(lookup, self.key, "left"))
+        lookup = pin(lookup)
+        of_hot_keys = F.broadcast(lookup.where(self.hot_keys.is_hot()))
+        return replace(
+            self,
+            whole=self.whole.join(lookup, self.key, "left"),
+            hot=self.hot.join(of_hot_keys, self.key, "left"),
+        )
+
+    def with_totals(self, aggregates: Formulas, by: Sequence[str] = ()) -> Segments:
         """Put on every row aggregates over all rows that share its key and ``by`` columns."""
-        group = [self.key, SEGMENT, *by]
-        whole_group = Window.partitionBy(*group)
-        local = self.with_columns({name: a.over(whole_group) for name, a in aggregates.items()})
-        if not self.is_split:
-            return local
-        totals = F.struct(*(a.alias(name) for name, a in aggregates.items())).alias("_totals")
-        of_hot_keys = self.hot_only().rows.groupBy(self.key, *by).agg(totals)
-        copies = broadcast_if_small(self.copy_to_segments(of_hot_keys))
-        is_whole = F.col(SEGMENT) == WHOLE
-        merged = {
-            name: F.when(is_whole, F.col(name)).otherwise(F.col("_totals")[name])
-            for name in aggregates
-        }
-        joined = local.rows.join(copies, group, "left")
-        return self.with_rows(joined.withColumns(merged).drop("_totals"))
+        group = [self.key, *by]
+        over_group = f"OVER (PARTITION BY {', '.join(group)})"
+        whole = derive(self.whole, {name: f"{a} {over_group}" for name, a in aggregates.items()})
+        if self.hot is None:
+            return replace(self, whole=whole)
+        totals = aggregate(self._own_hot_rows(), group, aggregates)
+        totals = broadcast_if_small(pin(totals)) if by else F.broadcast(totals)
+        return replace(self, whole=whole, hot=self.hot.join(totals, group, "left"))
+
+    def accumulate(self, names: Collection[str]) -> Segments:
+        """Replace columns without nulls by their running sums (ordered segments only)."""
+        own_terms = {name: f"if({BORROWED}, 0, {name})" for name in names}
+        terms = self if self.hot is None else replace(self, hot=derive(self.hot, own_terms))
+        return terms._running(_SUM, names)
 
     def fill_forward(self, name: str) -> Segments:
-        """Replace each null in a column by the key's closest earlier value (ordered segments)."""
-        own = self.without_overlap()
-        so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local = own.with_columns({name: F.last(name, ignorenulls=True).over(so_far)})
-        if not self.is_split:
-            return local
-        last_value = F.max_by(name, F.when(F.col(name).isNotNull(), F.col(POSITION)))
-        ends = own.summaries({"_inherited": last_value}).fill_forward("_inherited")
-        filled = local.inherit(ends).with_columns({name: F.coalesce(name, "_inherited")})
-        return filled.with_rows(filled.rows.drop("_inherited"))
-
-    def summaries(self, aggregates: Mapping[str, Column]) -> Segments:
-        """One row of aggregates per hot segment, as a much shorter series of the same keys."""
-        rows = (
-            self.hot_only()
-            .rows.groupBy(self.key, F.col(SEGMENT).alias(_SUMMARY_OF))
-            .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-        )
-        return Segments.ordered(pin(rows), self.key, [_SUMMARY_OF])
+        """Replace a column's nulls by the key's closest earlier value (ordered segments only)."""
+        return self._running(_LAST_VALUE, [name])
 
-    def handed_on(self) -> DataFrame:
-        """These summaries, each labelled with the segment after the one it describes."""
-        shifted = self.result().withColumn(SEGMENT, F.col(_SUMMARY_OF) + 1)
-        return broadcast_if_small(shifted.drop(_SUMMARY_OF))
+    def _running(self, kind: _Running, names: Collection[str]) -> Segments:
+        """Run an aggregate within each segment, and merge it with that of the earlier segments.
 
-    def inherit(self, summaries: Segments) -> Segments:
-        """Give every row the summary of the segment before its own; nulls if there is none."""
-        return self.with_rows(self.rows.join(summaries.handed_on(), [self.key, SEGMENT], "left"))
+        Theirs is the same aggregate, run over one summary row for each.
+        """
+        so_far = f"OVER ({segment_window(self.key, *self.order)} {_SO_FAR})"
+        local = self.derive({name: f"{kind.in_window(name)} {so_far}" for name in names})
+        if self.hot is None or not names:
+            return local
+        group, carries = [self.key, SEGMENT], {f"_before_{name}": name for name in names}
+        earlier = f"OVER (PARTITION BY {self.key} ORDER BY {SEGMENT} {_BEFORE})"
+        summaries = {carry: kind.summary(name) for carry, name in carries.items()}
+        carried = derive(
+            aggregate(self._own_hot_rows(), group, summaries),
+            {carry: f"{kind.in_window(carry)} {earlier}" for carry in carries},
+        )
+        merged = {name: kind.merge(carry, name) for carry, name in carries.items()}
+        hot = derive(local.hot.join(F.broadcast(carried), group, "left"), merged)
+        return replace(local, hot=hot.drop(*carries))
+
+    def _own_hot_rows(self) -> DataFrame:
+        if BORROWED in self.hot.columns:
+            return self.hot.where(f"NOT {BORROWED}").drop(BORROWED)
+        return self.hot
+
+
+def _separate(
+    rows: DataFrame, hot_keys: HotKeys, order: Sequence[str], version: str | None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys and those of hot keys, each in their highest version."""
+    key, whole, hot = hot_keys.column, rows, None
+    if hot_keys.segments:
+        whole, hot = rows.where(~hot_keys.is_hot()), rows.where(hot_keys.is_hot())
+        if version:
+            hot = latest_per(hot, [key, *order], [version])
+    whole = derive(whole, {SEGMENT: "0L"})
+    if version:
+        # This window shares its shuffle and its sort with the windows that follow.
+        window = segment_window(key, *order, f"{version} DESC")
+        same = " AND ".join(f"lag({name}) OVER ({window}) <=> {name}" for name in order)
+        whole = derive(whole, {"_superseded": same}).where("NOT _superseded").drop("_superseded")
+    return whole, hot
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Join on ``key``: by broadcast if the lookup is small, else with hot keys of ``rows`` salted.
+def _number(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add ``POSITION`` and the key's ``_length``, from range partitions rather than a window.
 
-    The ``spread_by`` columns should differ among the rows of a hot key.
+    Range bounds are sampled, so the partitions are pinned before they are counted. The offsets
+    have at most one row per partition plus one per hot key.
     """
-    lookup = pin(lookup)
-    if is_small(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
-    return Segments.salted(rows, key, spread_by).attach(lookup, how).result()
-
+    in_ranges = rows.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
+    marks = {"_range": "spark_partition_id()", "_serial": "monotonically_increasing_id()"}
+    marked = pin(derive(in_ranges, marks))
+    sizes = aggregate(marked, [key, "_range"], {"size": "count(*)", "last_serial": "max(_serial)"})
+    offsets = sizes.selectExpr(
+        key,
+        "_range",
+        f"sum(size) OVER (PARTITION BY {key} ORDER BY _range) - last_serial AS _offset",
+        f"sum(size) OVER (PARTITION BY {key}) AS _length",
+    )
+    placed = marked.join(F.broadcast(offsets), [key, "_range"])
+    return derive(placed, {POSITION: "_serial + _offset"}).drop(*marks, "_offset")
 
-def _segment_at(position: Column, size: int) -> Column:
-    return F.floor((position - 1) / size)
 
+def _slice(numbered: DataFrame, size: int, before: int, after: int) -> DataFrame:
+    """Put each row into its own segment and into those that borrow it."""
 
-def _number_rows(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """``row_number`` per key, computed on range partitions rather than in one task per key.
+    def segment_at(position: str) -> str:
+        return f"({position} - 1) DIV {size}"
 
-    Range bounds are sampled, so the partitions are pinned before they are counted. The offsets
-    have at most one row per partition plus one per hot key, which makes them safe to broadcast.
-    """
-    ranged = pin(
-        rows.repartitionByRange(key, *order)
-        .sortWithinPartitions(key, *order)
-        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
-    rows_so_far = F.sum("_rows").over(Window.partitionBy(key).orderBy("_range"))
-    offsets = (
-        ranged.groupBy(key, "_range")
-        .agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
-        .select(key, "_range", (rows_so_far - F.col("_last")).alias("_offset"))
-    )
-    return (
-        ranged.join(F.broadcast(offsets), [key, "_range"])
-        .withColumn(POSITION, F.col("_serial") + F.col("_offset"))
-        .drop("_range", "_serial", "_offset")
-    )
+    first = segment_at(f"greatest({POSITION} - {after}, 1)")
+    last = segment_at(f"least({POSITION} + {before}, _length)")
+    return derive(
+        numbered,
+        {SEGMENT: f"explode(sequence({first}, {last}))"},
+        {BORROWED: f"{SEGMENT} != {segment_at(POSITION)}"},
+    ).drop("_length")

@@ -1,20 +1,22 @@
-"""From article tones to one cached sentiment for the whole market."""
+"""From article tones to one cached sentiment for the whole market.
+
+The cache is refilled at most once in ``CACHE_HOURS``. Its history therefore has no more than four
+rows per calendar day, however much news there is, which is what makes it safe to broadcast.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlens.functions.numeric import zero_if_null
-from barlens.functions.times import MICROS_PER_HOUR, day_of, epoch_micros, hours, time_literal
+from barlens.functions.formulas import aggregate
+from barlens.functions.times import MICROS_PER_HOUR, epoch_micros, hours, time_literal
 from barlens.kernels.gates import Gate
 from barlens.operators import articles
-from barlens.operators.segments import join_lookup
 from barlens.operators.throttle import admitted_rows
-from barlens.sources.workspace import broadcast_if_small
 
 # A sentiment value is reused until it is this old.
 CACHE_HOURS = 6
@@ -24,23 +26,25 @@ def search_sentiment(fetches: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The weighted mean tone of each search that has articles; 0 if none has a description."""
     searches = articles.usable_searches(fetches)
     weighted = articles.with_weights(articles.described_articles(searches))
-    means = (
-        articles.tones(weighted, lexicon, keep=["weight"])
-        .groupBy("fetch_id")
-        .agg(
-            F.count("*").cast("int").alias("scored_articles"),
-            (F.sum(F.col("compound") * F.col("weight")) / F.sum("weight")).alias("sentiment"),
-        )
-    )
-    scored = searches.select("fetch_id", "run_at", "keyword", "source").join(means, "fetch_id", "left")
-    return scored.fillna(0, ["scored_articles", "sentiment"])
+    totals = {
+        "scored_articles": "int(count(*))",
+        "sentiment": "sum(compound * weight) / sum(weight)",
+    }
+    means = aggregate(articles.tones(weighted, lexicon, keep=["weight"]), ["fetch_id"], totals)
+    labels = searches.select("fetch_id", "run_at", "keyword", "source")
+    return labels.join(means, "fetch_id", "left").fillna(0, list(totals))
 
 
 def keyword_sentiment(searches: DataFrame) -> DataFrame:
     """The plain mean of ``search_sentiment`` for each run and keyword."""
-    return searches.groupBy("run_at", "keyword").agg(
-        F.count("*").cast("int").alias("searches"), F.avg("sentiment").alias("sentiment")
-    )
+    means = {"searches": "int(count(*))", "sentiment": "avg(sentiment)"}
+    return aggregate(searches, ["run_at", "keyword"], means)
+
+
+def run_sentiment(keywords: DataFrame) -> DataFrame:
+    """The cache entry that each run yields: the plain mean of its ``keyword_sentiment``."""
+    means = aggregate(keywords, ["run_at"], {"sentiment": "avg(sentiment)"})
+    return means.withColumnRenamed("run_at", "computed_at")
 
 
 def fresh_fetches(fetches: DataFrame, cached_at: datetime | None = None) -> DataFrame:
@@ -49,69 +53,45 @@ def fresh_fetches(fetches: DataFrame, cached_at: datetime | None = None) -> Data
     Which runs these are does not depend on any tone, so the other runs' texts are never scored.
     ``cached_at`` is the time of the value that the cache holds beforehand.
     """
-    runs = fetches.where(articles.has_articles()).select("run_at").distinct()
+    able = fetches.where(articles.HAS_ARTICLES)
     if cached_at is not None:
-        runs = runs.where(F.col("run_at") >= expiry(time_literal(cached_at)))
-    timed = runs.withColumns({"cache": F.lit("market"), "at": epoch_micros(F.col("run_at"))})
-    fresh = admitted_rows(timed, "cache", partial(Gate, CACHE_HOURS * MICROS_PER_HOUR))
-    return fetches.join(broadcast_if_small(fresh.select("run_at")), "run_at", "left_semi")
-
-
-def run_sentiment(fetches: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The cache entry that each run yields: the plain mean over its ``keywords``."""
-    return (
-        keyword_sentiment(search_sentiment(fetches, lexicon))
-        .groupBy(F.col("run_at").alias("computed_at"))
-        .agg(
-            F.avg("sentiment").alias("sentiment"),
-            F.sort_array(F.collect_list("keyword")).alias("keywords"),
-        )
-    )
+        able = able.where(F.col("run_at") >= time_literal(cached_at) + hours(CACHE_HOURS))
+    runs = able.select(F.lit("market").alias("cache"), epoch_micros("run_at").alias("at"), "run_at")
+    fresh = admitted_rows(runs, "cache", partial(Gate, CACHE_HOURS * MICROS_PER_HOUR))
+    return fetches.join(F.broadcast(fresh.select("run_at")), "run_at", "left_semi")
 
 
 def cache_history(fetches: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Every value that the cache has held, starting from an empty one."""
-    return run_sentiment(fresh_fetches(fetches), lexicon)
+    return run_sentiment(keyword_sentiment(search_sentiment(fresh_fetches(fetches), lexicon)))
 
 
 def latest_sentiment(history: DataFrame) -> float:
     """The cache's newest value, however old; 0 if it never had one."""
-    return history.agg(zero_if_null(F.max_by("sentiment", "computed_at"))).first()[0]
+    [(value,)] = history.selectExpr("coalesce(max_by(sentiment, computed_at), 0)").collect()
+    return value
 
 
 def with_known_sentiment(rows: DataFrame, history: DataFrame, time: str = "bar_ts") -> DataFrame:
     """Add the ``sentiment`` and ``computed_at`` that the cache held at each row's time, else 0.
 
-    Values never overlap, so a calendar day has a handful at most and one lookup by day suffices.
+    Values never overlap, so a row is compared only with the handful that reach into its day.
     """
-    computed_at = F.col("computed_at")
-    days_covered = F.sequence(day_of("computed_at"), expiry(computed_at).cast("date"))
-    by_day = (
-        history.withColumn("_day", F.explode(days_covered))
-        .groupBy("_day")
-        .agg(F.collect_list(F.struct(computed_at, "sentiment")).alias("_entries"))
+    expiry = f"computed_at + INTERVAL {CACHE_HOURS} HOURS"
+    by_day = history.selectExpr(
+        "computed_at", "sentiment", f"explode(sequence(date(computed_at), date({expiry}))) AS _day"
     )
-    joined = join_lookup(rows.withColumn("_day", day_of(time)), by_day, "_day", rows.columns)
-
-    def is_live(entry: Column) -> Column:
-        return (entry["computed_at"] <= F.col(time)) & (F.col(time) < expiry(entry["computed_at"]))
-
-    return joined.withColumn("_entry", F.get(F.filter("_entries", is_live), 0)).select(
-        *rows.columns, zero_if_null("_entry.sentiment").alias("sentiment"), "_entry.computed_at"
+    is_live = F.expr(f"date({time}) = _day AND {time} >= computed_at AND {time} < {expiry}")
+    return rows.join(F.broadcast(by_day), is_live, "left").selectExpr(
+        *rows.columns, "coalesce(sentiment, 0) AS sentiment", "computed_at"
     )
 
 
 def run_statuses(fetches: DataFrame, history: DataFrame) -> DataFrame:
-    """Each run's sentiment, and whether it was ``fresh``, ``cached`` or, for lack of news, ``neutral``."""
-    status = (
-        F.when(F.col("computed_at") == F.col("run_at"), "fresh")
-        .when(F.col("computed_at").isNotNull(), "cached")
-        .otherwise("neutral")
-    )
+    """Each run's sentiment, which is ``fresh``, ``cached`` or, for lack of news, ``neutral``."""
+    status = """CASE
+        WHEN computed_at = run_at THEN 'fresh'
+        WHEN computed_at < run_at THEN 'cached'
+        ELSE 'neutral' END"""
     runs = with_known_sentiment(fetches.select("run_at").distinct(), history, "run_at")
-    return runs.select("run_at", status.alias("status"), "sentiment", "computed_at")
-
-
-def expiry(computed_at: Column) -> Column:
-    """The first moment at which a value is too old."""
-    return computed_at + hours(CACHE_HOURS)
+    return runs.selectExpr("run_at", f"{status} AS status", "sentiment", "computed_at")

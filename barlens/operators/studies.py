@@ -1,115 +1,215 @@
-"""Evaluate any mix of per-bar studies in one ordered pass over the bars."""
+"""Evaluate any mix of per-bar studies in one ordered pass over the bars.
+
+Windows and running totals are plain Spark SQL. Exponential smoothing is the one step that a window
+frame cannot express; it is a streaming Arrow scan over the partitions that the windows have sorted.
+"""
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from itertools import zip_longest
+from string import Template
 
-from pyspark.sql import Column, DataFrame, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from barlens.operators.bars import BAR_KEY, ordered_bars
-from barlens.operators.recurrences import Layer, Recurrence, solve, terms_of
-from barlens.operators.segments import POSITION, Segments, segment_window
+from barlens.functions.formulas import Formulas, derive, named
+from barlens.kernels.decay import decaying_sums
+from barlens.operators.bars import BAR_KEY, hot_symbols, ordered_bars, recent_history
+from barlens.operators.segments import BORROWED, POSITION, Segments, segment_window
+from barlens.operators.skew import HotKeys
 
 BAR_NO = "bar_no"
+BY_BAR = segment_window("symbol", "bar_ts")
+
+_RESTART = "_restart"
+
+
+def earlier(value: str, bars: int = 1) -> str:
+    """The value so many bars ago, or ahead if negative."""
+    return f"lag({value}, {bars}) OVER ({BY_BAR})"
+
+
+def trailing(aggregate: str, period: int) -> str:
+    """An aggregate over this bar and the ``period - 1`` bars before it."""
+    return f"{aggregate} OVER ({BY_BAR} ROWS {period - 1} PRECEDING)"
+
+
+def from_bar(first: int, value: str) -> str:
+    """The value from bar number ``first`` on, and null during the warm-up before it."""
+    return f"if({BAR_NO} >= {first}, {value}, NULL)"
 
 
 @dataclass(frozen=True)
-class Study:
-    """Columns to compute for every bar.
+class Smoothing:
+    """``y = decay * previous y + term``, from zero and without decay up to bar ``seed_bar``."""
+
+    term: str
+    decay: float
+    seed_bar: int
+
+    @classmethod
+    def average(cls, value: str, period: int, weight: float, seed_bar: int) -> Smoothing:
+        """The mean of ``period`` values at ``seed_bar``, then moved by ``weight`` towards each."""
+        share = f"""CASE WHEN {BAR_NO} > {seed_bar} THEN {weight}D
+                         WHEN {BAR_NO} > {seed_bar - period} THEN 1 / {period} END"""
+        return cls(f"({value}) * {share}", 1 - weight, seed_bar)
+
+    @property
+    def memory(self) -> int:
+        """The number of bars after which a term's weight is below the smallest positive double."""
+        fading = math.log(math.ulp(0.0), self.decay) if self.decay else 0
+        return self.seed_bar + math.ceil(fading)
+
 
-    ``windows`` are evaluated first, layer by layer, and reach at most ``before`` bars back and
-    ``after`` bars ahead. ``recurrences`` follow; the terms of their first layer may be window
-    expressions too. ``outputs`` are row-wise formulas over the last window layer, the recurrences
-    and ``close``. All may use ``BAR_NO``, the bar's number within its symbol. Studies that give a
-    helper column the same name share it.
+@dataclass(frozen=True)
+class Study:
+    """Columns to compute for every bar. Studies are combined with ``+`` and share equal helpers.
+
+    Every formula may use the bar's columns and ``BAR_NO``, its number within the symbol. A layer
+    may also use the layers before it. A null term adds nothing.
+
+    Attributes:
+        outputs: The resulting columns, as row-wise formulas over any of the helpers below.
+        windows: Layers of window formulas.
+        totals: Terms, which may contain windows, to add up over the symbol's whole history.
+        smoothings: Layers of recurrences. Only the first layer's terms may contain windows.
+        before: How many bars the windows reach back.
+        after: How many bars the windows reach ahead.
     """
 
-    outputs: Mapping[str, Column]
-    windows: Sequence[Mapping[str, Column]] = ()
-    recurrences: Sequence[Layer] = ()
+    outputs: Formulas
+    windows: Sequence[Formulas] = ()
+    totals: Formulas = field(default_factory=dict)
+    smoothings: Sequence[Mapping[str, Smoothing]] = ()
     before: int = 0
     after: int = 0
 
     def __add__(self, other: Study) -> Study:
         return Study(
-            {**self.outputs, **other.outputs},
-            _merge_layers(self.windows[::-1], other.windows[::-1])[::-1],
-            _merge_layers(self.recurrences, other.recurrences),
+            _merge(self.outputs, other.outputs),
+            _merge_layers(self.windows, other.windows),
+            _merge(self.totals, other.totals),
+            _merge_layers(self.smoothings, other.smoothings),
             max(self.before, other.before),
             max(self.after, other.after),
         )
 
+    def then(self, formulas: Formulas) -> Study:
+        """A study with new outputs, in which ``$name`` stands for one of the present outputs."""
+        present = {name: f"({formula})" for name, formula in self.outputs.items()}
+        outputs = {name: Template(text).substitute(present) for name, text in formulas.items()}
+        return replace(self, outputs=outputs)
+
+    def only(self, *names: str) -> Study:
+        """The same study with just these outputs."""
+        return replace(self, outputs={name: self.outputs[name] for name in names})
+
+    def zero_filled(self) -> Study:
+        """The same study with 0 in place of null."""
+        return self.then({name: f"coalesce(${name}, 0)" for name in self.outputs})
+
     @property
-    def state_columns(self) -> list[str]:
-        """The running values from which the study can be continued."""
-        return [name for layer in self.recurrences for name in layer]
+    def history(self) -> int:
+        """How many earlier bars can show in a bar's windows and smoothings.
 
+        A segment that borrows so many needs no smoothed values from the segments before it.
+        """
+        memories = (max(each.memory for each in layer.values()) for layer in self.smoothings)
+        return self.before + sum(memories)
 
-def by_bar() -> WindowSpec:
-    """The window that a study's window expressions run over."""
-    return segment_window("symbol", "bar_ts")
+    @property
+    def names_used(self) -> set[str]:
+        """Every name that occurs in the formulas, among them the bar columns that they read."""
+        layers = (self.outputs, self.totals, *self.windows, *map(_terms, self.smoothings))
+        return _names_in(layers)
 
 
-def trailing(period: int) -> WindowSpec:
-    """This bar and the ``period - 1`` bars before it."""
-    return by_bar().rowsBetween(1 - period, 0)
+# ``is_last`` marks each symbol's latest bar.
+LAST_BAR = Study({"is_last": "_next_ts IS NULL"}, [{"_next_ts": earlier("bar_ts", -1)}], after=1)
 
 
-def earlier(value: Column | str, bars: int = 1) -> Column:
-    """The value so many bars ago, or ahead if negative."""
-    return F.lag(value, bars).over(by_bar())
+def compute(
+    bars: DataFrame, study: Study, keep: Sequence[str] = (), hot: HotKeys | None = None
+) -> DataFrame:
+    """The study's outputs for every bar, after the bar's key and its ``keep`` columns."""
+    return evaluate(series_for(bars, study, keep, hot), study, keep)
 
 
-def from_bar(first: int, value: Column) -> Column:
-    """The value from bar number ``first`` on, and null during the warm-up before it."""
-    return F.when(F.col(BAR_NO) >= first, value)
+def compute_latest(
+    bars: DataFrame, study: Study, keep: Sequence[str] = (), history: int | None = None
+) -> DataFrame:
+    """``compute`` for each symbol's last bar, skipping hot symbols' bars that cannot show in it.
+
+    A ``history`` shorter than the study's own skips more of them, at the price of a small error.
+    """
+    history = history or study.history
+    hot = hot_symbols(bars, history)
+    if hot.segments and not study.totals:
+        bars, hot = recent_history(bars, hot, history + 1), None
+    return compute(bars, study + LAST_BAR, keep, hot).where("is_last").drop("is_last")
 
 
-def smoothed(value: Column, period: int, weight: float, seed_bar: int) -> Recurrence:
-    """The mean of the last ``period`` values at ``seed_bar``, then moved by ``weight`` per bar."""
-    bar_no = F.col(BAR_NO)
-    share = F.when(bar_no > seed_bar, weight).when(bar_no > seed_bar - period, 1 / period)
-    return Recurrence(value * share, 1 - weight, seed_bar)
+def series_for(
+    bars: DataFrame, study: Study, keep: Sequence[str] = (), hot: HotKeys | None = None
+) -> Segments:
+    """The bars in time order, with the columns and the reach that the study needs."""
+    hot = hot or hot_symbols(bars, study.history + study.after)
+    return ordered_bars(bars, hot, {*study.names_used, *keep}, study.history, study.after)
 
 
-def compute(bars: DataFrame, study: Study, keep: Sequence[str] = ()) -> DataFrame:
-    """The study's outputs for every bar, after the bar's key and its ``keep`` columns."""
-    return evaluate(ordered_bars(bars, study.before, study.after), study, keep)
+def evaluate(
+    series: Segments, study: Study, keep: Sequence[str] = (), bar_no: str = POSITION
+) -> DataFrame:
+    """``compute`` on the result of ``series_for``, whose bars are numbered by ``bar_no``."""
+    first, *later = study.windows or [{}]
+    first = {**first, **{name: _or_zero(term) for name, term in study.totals.items()}}
+    if study.smoothings:
+        first |= _terms(study.smoothings[0]) | {_RESTART: f"{earlier('bar_ts')} IS NULL"}
+    series = series.derive({BAR_NO: bar_no}, first, *later).accumulate(study.totals)
+    if study.smoothings:
+        series = series.in_order().map(lambda rows: _smooth(rows, study, keep))
+    return series.rows().selectExpr(*BAR_KEY, *keep, *named(study.outputs))
+
+
+def _smooth(rows: DataFrame, study: Study, keep: Sequence[str]) -> DataFrame:
+    """Scan sorted rows, which bring the first layer's terms, once for each layer."""
+    for depth, layer in enumerate(study.smoothings):
+        if depth:
+            rows = derive(rows, _terms(layer))
+        # Catalyst cannot prune what passes through Python, so spent columns are left behind here.
+        needed = _names_in([study.outputs, *map(_terms, study.smoothings[depth + 1 :])])
+        needed |= {*BAR_KEY, *keep, *layer, BAR_NO, BORROWED, _RESTART}
+        rows = _scan(rows.selectExpr(*(name for name in rows.columns if name in needed)), layer)
+    return rows
+
+
+def _scan(rows: DataFrame, layer: Mapping[str, Smoothing]) -> DataFrame:
+    decays = {name: (each.decay, each.seed_bar) for name, each in layer.items()}
+    return rows.mapInArrow(
+        lambda batches: decaying_sums(batches, decays, BAR_NO, _RESTART), rows.schema
+    )
 
 
-def compute_latest(bars: DataFrame, study: Study, keep: Sequence[str] = ()) -> DataFrame:
-    """``compute``, for each symbol's last bar only."""
-    return only_last(compute(bars, study + last_bar_flag(), keep))
+def _terms(layer: Mapping[str, Smoothing]) -> dict[str, str]:
+    return {name: _or_zero(each.term) for name, each in layer.items()}
 
 
-def last_bar_flag() -> Study:
-    """``is_last`` marks each symbol's latest bar."""
-    has_no_next = {"_is_last": earlier("bar_ts", -1).isNull()}
-    return Study({"is_last": F.col("_is_last")}, [has_no_next], after=1)
+def _or_zero(term: str) -> str:
+    return f"coalesce({term}, 0D)"
 
 
-def only_last(rows: DataFrame) -> DataFrame:
-    """The rows that ``last_bar_flag`` marked."""
-    return rows.where("is_last").drop("is_last")
+def _names_in(layers: Iterable[Formulas]) -> set[str]:
+    return set(re.findall(r"\w+", " ".join(text for layer in layers for text in layer.values())))
 
 
-def evaluate(series: Segments, study: Study, keep: Sequence[str] = ()) -> DataFrame:
-    """``compute`` on bars that are already ordered, with at least the study's reach."""
-    if BAR_NO not in series.rows.columns:
-        series = series.with_columns({BAR_NO: F.col(POSITION)})
-    *helpers, last = study.windows or [{}]
-    last = {**last, **terms_of(study.recurrences[0])} if study.recurrences else last
-    for layer in (*helpers, last):
-        series = series.with_columns(layer)
-    # Catalyst cannot prune what passes through Python, so spent columns are left behind here.
-    series = series.narrowed_to(BAR_NO, "close", *keep, *last)
-    rows = solve(series, study.recurrences, BAR_NO).rows
-    outputs = (value.alias(name) for name, value in study.outputs.items())
-    return rows.select(*BAR_KEY, *keep, *outputs)
+def _merge(one: Mapping, other: Mapping) -> dict:
+    if clashes := [name for name in one if other.get(name, one[name]) != one[name]]:
+        raise ValueError(f"the studies define these differently: {', '.join(clashes)}")
+    return {**one, **other}
 
 
 def _merge_layers(first: Iterable[Mapping], second: Iterable[Mapping]) -> list[dict]:
-    return [{**one, **other} for one, other in zip_longest(first, second, fillvalue={})]
+    return [_merge(one, other) for one, other in zip_longest(first, second, fillvalue={})]

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from barlens.functions.formulas import aggregate, derive
 from barlens.functions.price_levels import cluster_ends, ranked_clusters, retracement_levels
 from barlens.functions.times import day_of
 from barlens.operators.bars import BAR_KEY, recent_bars
-from barlens.operators.studies import Study, by_bar, from_bar, trailing
+from barlens.operators.skew import HotKeys
+from barlens.operators.studies import BAR_NO, BY_BAR, Study, from_bar
 
 # A swing stands out from this many bars on either side.
 SWING_REACH = 2
@@ -20,118 +21,113 @@ RETRACEMENT_PERIOD = 20
 PRICE_ACTION_BARS = SWING_LOOKBACK + SWING_REACH
 
 SWINGS_OF_SIDE = {"support": "swing_low", "resistance": "swing_high"}
+SIDES = tuple(SWINGS_OF_SIDE)
 SWING_LEVELS = {
-    f"price_{side}_{place}": (side, place) for side in SWINGS_OF_SIDE for place in (1, 2, 3)
+    f"price_{side}_{place}": f"get({side}, {place - 1}).level"
+    for side in SIDES
+    for place in (1, 2, 3)
 }
 
+_BY_SYMBOL = "PARTITION BY symbol ORDER BY bar_ts"
+
 
 def swing_points() -> Study:
     """``swing_high`` and ``swing_low``: the bar's high or low if it is a strict extreme, else 0."""
-    swings = _swings(by_bar())
-    outputs = {name: F.col(name) for name in swings}
-    return Study(outputs, [swings], before=SWING_REACH, after=SWING_REACH)
+    swings = _swings(BY_BAR)
+    return Study({name: name for name in swings}, [swings], before=SWING_REACH, after=SWING_REACH)
 
 
 def retracements(period: int = RETRACEMENT_PERIOD) -> Study:
     """The trailing ``highest_high`` and ``lowest_low``, and the retracements between them."""
-    extremes = _extremes(trailing(period))
-    outputs = {name: from_bar(period, F.col(name)) for name in extremes}
-    return Study(outputs | retracement_levels(*outputs.values()), [extremes], before=period - 1)
+    extremes = _extremes(BY_BAR, period)
+    outputs = {name: name for name in extremes} | retracement_levels()
+    return Study(outputs, [extremes], before=period - 1)
 
 
-def price_action(bars: DataFrame) -> DataFrame:
+def price_action(bars: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Per symbol: its last bar, the trailing range there, and its recent swing prices, sorted."""
-    recency = F.col("recency")
-    has_range = F.count("*") >= RETRACEMENT_PERIOD
+    return summarise_recent(recent_bars(bars, PRICE_ACTION_BARS, hot))
 
-    def in_range(name: str) -> Column:
-        return F.when(recency <= RETRACEMENT_PERIOD, F.col(name))
 
-    # The oldest bars are here only as neighbours: they lack their own and are never swings.
-    recent = recent_bars(bars, PRICE_ACTION_BARS)
-    return (
-        recent.withColumns(_swings(Window.partitionBy("symbol").orderBy("bar_ts")))
-        .groupBy("symbol")
-        .agg(
-            *(F.min_by(name, recency).alias(name) for name in ("bar_ts", "high", "low", "close")),
-            F.when(has_range, F.max(in_range("high"))).alias("highest_high"),
-            F.when(has_range, F.min(in_range("low"))).alias("lowest_low"),
-            *(F.sort_array(_swing_list(side)).alias(f"{side}_swings") for side in SWINGS_OF_SIDE),
-        )
-    )
+def summarise_recent(recent: DataFrame, **more_aggregates: str) -> DataFrame:
+    """``price_action`` from each symbol's last ``PRICE_ACTION_BARS`` with their ``recency``.
+
+    The oldest of them are there only as neighbours: they lack their own and are never swings.
+    """
 
+    def over_range(extreme: str) -> str:
+        latest = f"{extreme} FILTER (WHERE recency <= {RETRACEMENT_PERIOD})"
+        return f"if(count(*) >= {RETRACEMENT_PERIOD}, {latest}, NULL)"
 
-def daily_price_action(bars: DataFrame) -> DataFrame:
+    last_bar = {name: f"min_by({name}, recency)" for name in ("bar_ts", "high", "low", "close")}
+    extremes = {"highest_high": over_range("max(high)"), "lowest_low": over_range("min(low)")}
+    aggregates = last_bar | extremes | _swing_lists() | more_aggregates
+    return aggregate(derive(recent, _swings(_BY_SYMBOL)), ["symbol"], aggregates)
+
+
+def daily_price_action(bars: DataFrame, hot: HotKeys) -> DataFrame:
     """``price_action`` as it stood at the end of each ``trade_day``, knowing no later bar.
 
     A bar that is not among the last ``PRICE_ACTION_BARS`` of its own day is too old at the end of
     every day. Without such bars, a symbol's rows are bounded by the calendar, however dense it is.
     """
     dated = bars.withColumn("trade_day", day_of("bar_ts"))
-    recent = recent_bars(dated, PRICE_ACTION_BARS, per=["trade_day"])
-    in_order = Window.partitionBy("symbol").orderBy("bar_ts")
-    place = F.row_number().over(in_order)
-    extremes = _extremes(in_order.rowsBetween(1 - RETRACEMENT_PERIOD, 0))
-    ranges = {name: F.when(place >= RETRACEMENT_PERIOD, value) for name, value in extremes.items()}
-    ends_day = F.col("recency") == 1
-    by_place = Window.partitionBy("symbol").orderBy("place")
-    confirmed = by_place.rangeBetween(1 - SWING_LOOKBACK, -SWING_REACH)
-    swings = {
-        f"{side}_swings": F.sort_array(_swing_list(side).over(confirmed)) for side in SWINGS_OF_SIDE
-    }
-    return (
-        recent.withColumns(_swings(in_order) | ranges | {"place": place})
-        .where(ends_day | (F.greatest(*SWINGS_OF_SIDE.values()) > 0))
-        .withColumns(swings)
-        .where(ends_day)
-        .select(*BAR_KEY, "trade_day", "high", "low", "close", *ranges, *swings)
+    extremes = _extremes(_BY_SYMBOL, RETRACEMENT_PERIOD)
+    marked = derive(
+        recent_bars(dated, PRICE_ACTION_BARS, hot, per=["trade_day"]),
+        {BAR_NO: f"row_number() OVER ({_BY_SYMBOL})"},
+        _swings(_BY_SYMBOL) | extremes,
     )
+    confirmed = _swing_lists(
+        f"""OVER (PARTITION BY symbol ORDER BY {BAR_NO}
+            RANGE BETWEEN {SWING_LOOKBACK - 1} PRECEDING AND {SWING_REACH} PRECEDING)"""
+    )
+    notable = marked.where("recency = 1 OR swing_high > 0 OR swing_low > 0")
+    day_ends = derive(notable, confirmed).where("recency = 1")
+    return day_ends.select(*BAR_KEY, "trade_day", "high", "low", "close", *extremes, *confirmed)
 
 
 def level_clusters(action: DataFrame) -> DataFrame:
     """One row per symbol, side and cluster of the swings in ``price_action``, with its rank."""
-    sides = F.map_from_arrays(F.lit(list(SWINGS_OF_SIDE)), F.array(*SWINGS_OF_SIDE))
     return (
         _with_clusters(action)
-        .select("symbol", F.explode(sides).alias("side", "clusters"))
-        .select("symbol", "side", F.posexplode("clusters").alias("index", "cluster"))
-        .select("symbol", "side", (F.col("index") + 1).alias("place"), "cluster.*")
+        .unpivot("symbol", list(SIDES), "side", "clusters")
+        .selectExpr("symbol", "side", "posexplode(clusters) AS (index, cluster)")
+        .selectExpr("symbol", "side", "index + 1 AS place", "cluster.*")
     )
 
 
 def with_swing_levels(action: DataFrame) -> DataFrame:
-    """Replace the swing prices of ``price_action`` by the most touched levels of each side."""
-    levels = {name: F.get(side, place - 1)["level"] for name, (side, place) in SWING_LEVELS.items()}
-    return _with_clusters(action).withColumns(levels).drop(*SWINGS_OF_SIDE)
+    """Add to ``price_action`` the ``SWING_LEVELS``, the most touched levels of each side."""
+    return derive(_with_clusters(action), SWING_LEVELS).drop(*SIDES)
 
 
 def _with_clusters(action: DataFrame) -> DataFrame:
-    for side in SWINGS_OF_SIDE:
-        prices = F.col(f"{side}_swings")
-        action = (
-            action.withColumn("_ends", cluster_ends(prices))
-            .withColumn(side, ranked_clusters(prices, F.col("_ends")))
-            .drop("_ends", f"{side}_swings")
-        )
-    return action
+    ends = {f"{side}_ends": cluster_ends(f"{side}_swings") for side in SIDES}
+    clusters = {side: ranked_clusters(f"{side}_swings", f"{side}_ends") for side in SIDES}
+    return derive(action, ends, clusters).drop(*ends)
 
 
-def _swings(in_order: WindowSpec) -> dict[str, Column]:
+def _swings(window: str) -> dict[str, str]:
     offsets = [offset for offset in range(-SWING_REACH, SWING_REACH + 1) if offset]
-    highs = [F.lag("high", offset).over(in_order) for offset in offsets]
-    lows = [F.lag("low", offset).over(in_order) for offset in offsets]
-    is_inner = highs[0].isNotNull() & highs[-1].isNotNull()
-    high, low = F.col("high"), F.col("low")
-    return {
-        "swing_high": F.when(is_inner & (high > F.greatest(*highs)), high).otherwise(0.0),
-        "swing_low": F.when(is_inner & (low < F.least(*lows)), low).otherwise(0.0),
-    }
 
+    def swing(price: str, beats: str) -> str:
+        wins = (f"{price} {beats} lag({price}, {offset}) OVER ({window})" for offset in offsets)
+        return f"if({' AND '.join(wins)}, {price}, 0)"
 
-def _swing_list(side: str) -> Column:
-    price = F.col(SWINGS_OF_SIDE[side])
-    return F.collect_list(F.when(price > 0, price))
+    return {"swing_high": swing("high", ">"), "swing_low": swing("low", "<")}
 
 
-def _extremes(frame: WindowSpec) -> dict[str, Column]:
-    return {"highest_high": F.max("high").over(frame), "lowest_low": F.min("low").over(frame)}
+def _swing_lists(over: str = "") -> dict[str, str]:
+    return {
+        f"{side}_swings": f"sort_array(collect_list(if({price} > 0, {price}, NULL)) {over})"
+        for side, price in SWINGS_OF_SIDE.items()
+    }
+
+
+def _extremes(window: str, period: int) -> dict[str, str]:
+    frame = f"OVER ({window} ROWS {period - 1} PRECEDING)"
+    return {
+        "highest_high": from_bar(period, f"max(high) {frame}"),
+        "lowest_low": from_bar(period, f"min(low) {frame}"),
+    }

@@ -1,26 +1,41 @@
 """Find the rows that a gate lets through, when each one shuts the gate for a while.
 
-Which row gets through depends on the one before it, so the choice is sequential. But few rows do
-get through, and they can be found without showing the others to any single task. Spark condenses
-alike rows into spans of time, the gate walks over the spans, and only the spans in which it opens
-are divided further. This repeats until the walk meets no such span; it is then exact.
+The sentiment cache and the cool-down between trades are such gates. Which row gets through depends
+on the one before it, so the choice is sequential. But few rows do get through, and they can be
+found without showing the others to any single task:
+
+1. Spark condenses alike rows into spans of time, each represented by its first row.
+2. The gate walks over the spans. It is unsure only of those in the middle of which it opens.
+3. Spark divides just those spans, and the walk is repeated. Once none is unsure, it is exact.
+
+Rows have their time in ``at``, as microseconds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from barlens.functions.formulas import aggregate, derive
 from barlens.kernels.gates import CHOSEN, UNSURE, Gate, walk_spans
-from barlens.operators.segments import find_hot_keys
-from barlens.settings import segment_rows
-from barlens.sources.workspace import broadcast_if_small, pin
+from barlens.operators.skew import HotKeys, broadcast_if_small
+from barlens.sources.workspace import pin
+
+# A span with more rows than this is cut into at most so many parts, a smaller one into moments.
+MAX_PARTS = 1_000
 
 
-def admitted_rows(
+def admitted_rows(rows: DataFrame, key: str, new_gate: Callable[[], Gate]) -> DataFrame:
+    """The rows that each key's gate admits. Without hot keys, every row is a span of its own."""
+    if HotKeys.find(rows, key).segments:
+        return admitted_hot_rows(rows, key, new_gate)
+    spans = _walk(derive(rows, {"last_at": "at"}), key, new_gate)
+    return spans.where(f"verdict = '{CHOSEN}'").select(*rows.columns)
+
+
+def admitted_hot_rows(
     rows: DataFrame,
     key: str,
     new_gate: Callable[[], Gate],
@@ -31,64 +46,41 @@ def admitted_rows(
 
     The gate must admit or refuse in the same way rows that agree in the non-null ``alike`` columns.
     """
-
-    def walk(spans: DataFrame) -> DataFrame:
-        in_order = spans.repartition(key).sortWithinPartitions(key, "at", *tie_break)
-        schema = StructType(list(spans.schema)).add("verdict", "string")
-        return in_order.mapInArrow(lambda batches: walk_spans(batches, key, new_gate), schema)
-
-    def chosen(spans: DataFrame) -> DataFrame:
-        return spans.where(F.col("verdict") == CHOSEN).select(*rows.columns)
-
-    if find_hot_keys(rows, key) is None:
-        return chosen(walk(rows.withColumn("last_at", F.col("at"))))
-
-    # A span never outlasts the gap, so at most one of its rows can get through.
-    slotted = pin(rows.withColumn("_slot", _floor_to(F.lit(new_gate().gap))))
+    # A span lies within a slot as long as the gap, so at most one of its rows can get through.
+    slotted = pin(derive(rows, {"_slot": f"at - pmod(at, {new_gate().gap})"}))
     slot = [key, *alike, "_slot"]
-    spans = _condense(slotted, slot, F.lit(0), tie_break)
+    fields = [name for name in dict.fromkeys(["at", *tie_break, *rows.columns]) if name not in slot]
+    spans = _condense(slotted, slot, "0", fields)
     while True:
-        spans = pin(walk(spans))
-        unsure = spans.where(F.col("verdict") == UNSURE)
+        spans = pin(_walk(spans, key, new_gate, tie_break))
+        unsure = spans.where(f"verdict = '{UNSURE}'")
         if unsure.isEmpty():
-            return chosen(spans)
-        settled = spans.where(F.col("verdict") != UNSURE).drop("verdict")
-        spans = settled.unionByName(_divide(unsure, slotted, slot, tie_break))
+            return spans.where(f"verdict = '{CHOSEN}'").select(*rows.columns)
+        settled = spans.where(f"verdict != '{UNSURE}'").drop("verdict")
+        spans = settled.unionByName(_divide(unsure, slotted, slot, fields))
 
 
-def _floor_to(width: Column) -> Column:
-    return F.col("at") - F.pmod("at", width)
+def _walk(
+    spans: DataFrame, key: str, new_gate: Callable[[], Gate], tie_break: Sequence[str] = ()
+) -> DataFrame:
+    in_order = spans.repartition(key).sortWithinPartitions(key, "at", *tie_break)
+    schema = StructType(list(spans.schema)).add("verdict", "string")
+    return in_order.mapInArrow(lambda batches: walk_spans(batches, key, new_gate), schema)
 
 
-def _condense(
-    rows: DataFrame, slot: Sequence[str], part: Column, tie_break: Sequence[str]
-) -> DataFrame:
+def _condense(rows: DataFrame, slot: Sequence[str], part: str, fields: Sequence[str]) -> DataFrame:
     """One span per slot and part: its first row, the time of its last, and its size."""
-    fields = [n for n in dict.fromkeys(["at", *tie_break, *rows.columns]) if n not in slot]
-    return (
-        rows.groupBy(*slot, part.alias("_part"))
-        .agg(
-            F.min(F.struct(*fields)).alias("_first"),
-            F.max("at").alias("last_at"),
-            F.count("*").alias("_rows"),
-        )
-        .select(*slot, "_first.*", "last_at", "_rows")
-    )
+    span = {"_first": f"min(struct({', '.join(fields)}))", "last_at": "max(at)", "_size": "count(*)"}
+    spans = aggregate(derive(rows, {"_part": part}), [*slot, "_part"], span)
+    return spans.selectExpr(*slot, "_first.*", "last_at", "_size")
 
 
 def _divide(
-    spans: DataFrame, rows: DataFrame, slot: Sequence[str], tie_break: Sequence[str]
+    spans: DataFrame, rows: DataFrame, slot: Sequence[str], fields: Sequence[str]
 ) -> DataFrame:
-    """Cut large spans into a bounded number of parts, and small ones into single moments."""
-    most_parts = max(4, segment_rows(rows.sparkSession) // 100)
-    parts = F.least(F.ceil(4 * F.col("_rows") / most_parts), F.lit(most_parts))
-    width = F.ceil((F.col("last_at") - F.col("at")) / parts)
-    cuts = spans.select(
-        *slot,
-        F.col("at").alias("_from"),
-        F.col("last_at").alias("_to"),
-        F.when(F.col("_rows") > most_parts, width).otherwise(1).alias("_width"),
-    )
-    inside = rows.join(broadcast_if_small(cuts), list(slot)).where("at between _from and _to")
-    divided = _condense(inside, slot, _floor_to(F.col("_width")), tie_break)
-    return divided.drop("_from", "_to", "_width")
+    """Cut spans into parts. Those aim at a quarter of the size at which a span is fully resolved."""
+    parts = f"least(ceil(4 * _size / {MAX_PARTS}), {MAX_PARTS})"
+    width = f"if(_size > {MAX_PARTS}, ceil((last_at - at) / {parts}), 1)"
+    cuts = spans.selectExpr(*slot, "at AS _from", "last_at AS _to", f"{width} AS _width")
+    inside = rows.join(broadcast_if_small(cuts), list(slot)).where("at BETWEEN _from AND _to")
+    return _condense(inside, slot, "at - pmod(at, _width)", fields)

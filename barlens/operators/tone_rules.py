@@ -8,19 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlens.functions.numeric import add_up, finite_or, ratio_or_zero, zero_if_null
+from barlens.functions.formulas import aggregate, derive, named, ratio_or_zero
 from barlens.functions.text import written_words
 from barlens.operators.articles import (
     ARTICLE_KEY,
+    IN_ARTICLE,
     NEGATION,
     compound,
-    in_article,
-    modify,
-    valence,
-    word_before,
+    usable_entries,
+    with_modifiers,
 )
 
 # The method's published constants.
@@ -33,7 +32,7 @@ PER_QUESTION, MANY_QUESTIONS = 0.18, 0.96
 
 # Two-word phrases that weaken what follows.
 HEDGES = ("just enough", "kind of", "sort of")
-# Phrases of up to three words whose valence is not that of their words.
+# Phrases of two or three words whose valence is not that of their words.
 IDIOMS = {
     "bad ass": 1.5,
     "broken heart": -2.9,
@@ -45,154 +44,120 @@ IDIOMS = {
     "yeah right": -2.0,
 }
 
+_OVER_ARTICLE = f"OVER ({IN_ARTICLE} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+
 
 def full_tones(
     articles: DataFrame, lexicon: DataFrame, idioms: Mapping[str, float] = IDIOMS
 ) -> DataFrame:
-    """Each article's ``compound`` tone and its ``positive``, ``neutral`` and ``negative`` shares."""
+    """Each article's ``compound`` tone and its positive, neutral and negative shares."""
     words = _with_phrases(_words(articles, lexicon), idioms)
-    return _totals(_with_contrast(_with_modifiers(_with_capitals(words))))
+    return _totals(_with_contrast(with_modifiers(_with_capitals(words))))
 
 
 def _words(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
     """One row per written word. A word without a valence of its own takes that of its lemma."""
-    entries = lexicon.select(
-        "word", "lemma", valence().alias("own"), finite_or("boost").alias("boost"), "negates"
-    )
-    base_forms = lexicon.select(F.col("word").alias("lemma"), valence().alias("of_lemma"))
-    written = F.col("written")
-    return (
-        articles.withColumn("emphasis", _punctuation_emphasis(F.col("description")))
-        .select(
-            *ARTICLE_KEY,
-            "emphasis",
-            F.posexplode_outer(written_words(F.col("description"))).alias("word_no", "written"),
-        )
-        .withColumn("word", F.replace(F.lower(written), F.lit("’"), F.lit("'")))
+    entries = usable_entries(lexicon)
+    base_forms = entries.selectExpr("word AS lemma", "valence AS lemma_valence")
+    written = F.posexplode_outer(written_words("description")).alias("word_no", "written")
+    words = _with_emphasis(articles).select(*ARTICLE_KEY, "emphasis", written)
+    looked_up = (
+        derive(words, {"word": """replace(lower(written), '’', chr(39))"""})
         .join(entries, "word", "left")
         .join(base_forms, "lemma", "left")
-        .select(
-            *ARTICLE_KEY,
-            "emphasis",
-            "word_no",
-            "word",
-            "boost",
-            F.coalesce("own", "of_lemma").alias("valence"),
-            (F.col("negates") | F.col("word").endswith("n't")).alias("negates"),
-            (written.rlike(r"\p{Lu}.*\p{Lu}") & ~written.rlike(r"\p{Ll}")).alias("is_capitals"),
-        )
     )
+    meanings = {
+        "valence": "coalesce(valence, lemma_valence)",
+        "negates": r"negates OR endswith(word, 'n\'t')",
+        "is_capitals": r"written RLIKE r'\p{Lu}.*\p{Lu}' AND written NOT RLIKE r'\p{Ll}'",
+    }
+    kept = (*ARTICLE_KEY, "emphasis", "word_no", "word", "boost")
+    return looked_up.selectExpr(*kept, *named(meanings))
 
 
-def _punctuation_emphasis(text: Column) -> Column:
-    exclamations = F.least(F.regexp_count(text, F.lit("!")), F.lit(MAX_EXCLAMATIONS))
-    questions = F.regexp_count(text, F.lit(r"\?"))
-    doubt = F.when(questions > 3, MANY_QUESTIONS).when(questions > 1, questions * PER_QUESTION)
-    return exclamations * PER_EXCLAMATION + zero_if_null(doubt)
+def _with_emphasis(articles: DataFrame) -> DataFrame:
+    """What exclamation marks and repeated question marks add to an article's tone."""
+    marks = {
+        "exclamations": "regexp_count(description, '!')",
+        "questions": "regexp_count(description, '[?]')",
+    }
+    emphasis = f"""least(exclamations, {MAX_EXCLAMATIONS}) * {PER_EXCLAMATION}D + CASE
+        WHEN questions > 3 THEN {MANY_QUESTIONS}D
+        WHEN questions > 1 THEN questions * {PER_QUESTION}D
+        ELSE 0 END"""
+    return derive(articles, marks, {"emphasis": emphasis})
 
 
 def _with_phrases(words: DataFrame, idioms: Mapping[str, float]) -> DataFrame:
     """Let the last word of a phrase stand for it, and settle the ``factor`` of each negation."""
-    word, before, after = F.col("word"), F.col("before"), F.col("after")
-    pair, triple = F.concat_ws(" ", before, word), F.concat_ws(" ", "two_before", before, word)
-    table = F.map_from_arrays(
-        F.lit(list(idioms)).cast("array<string>"), F.lit(list(idioms.values())).cast("array<double>")
-    )
+
+    def at(offset: int, name: str) -> str:
+        return f"lead({name}, {offset}) OVER ({IN_ARTICLE})"
+
     neighbours = {
-        "two_before": word_before("word", 2),
-        "before": word_before("word", 1),
-        "after": word_before("word", -1),
-        "two_after": word_before("word", -2),
+        "pair": f"{at(-1, 'word')} || ' ' || word",
+        "triple": f"{at(-2, 'word')} || ' ' || {at(-1, 'word')} || ' ' || word",
+        "next_pair": f"word || ' ' || {at(1, 'word')}",
+        "next_triple": f"word || ' ' || {at(1, 'word')} || ' ' || {at(2, 'word')}",
     }
-    is_no_doubt = (word == "doubt") & ((before == "without") | (triple == "without a doubt"))
     phrases = {
-        "long_idiom": F.when(F.col("word_no") > 1, F.try_element_at(table, triple)),
-        "short_idiom": F.try_element_at(table, pair),
-        "ends_hedge": pair.isin(*HEDGES),
+        "long_idiom": "try_element_at(idioms, triple)",
+        "short_idiom": "try_element_at(idioms, pair)",
+        "ends_hedge": f"pair IN {HEDGES}",
     }
-    leads_into_phrase = (
-        F.coalesce(
-            word_before("long_idiom", -1),
-            word_before("long_idiom", -2),
-            word_before("short_idiom", -1),
-        ).isNotNull()
-        | word_before("ends_hedge", -1)
-    )
-    negates_next = F.col("negates") & word_before("valence", -1).isNotNull()
-    is_silent = leads_into_phrase | negates_next | is_no_doubt | F.col("boost").isNotNull()
-    upcoming = F.concat_ws(" ", after, "two_after")
-    factor = (
-        F.when((word == "never") & after.isin("so", "this"), NEVER_SO)
-        .when((word == "without") & ((after == "doubt") | (upcoming == "a doubt")), 1.0)
-        .when((word == "least") & before.isin("at", "very"), 1.0)
-        .when(F.col("negates") | (word == "least"), NEGATION)
-    )
-    spoken = F.when(~is_silent.eqNullSafe(True), F.col("valence"))
+    is_silent = f"""boost IS NOT NULL
+        OR {at(1, "ends_hedge")}
+        OR coalesce({at(1, "short_idiom")}, {at(1, "long_idiom")}, {at(2, "long_idiom")}) IS NOT NULL
+        OR negates AND {at(1, "valence")} IS NOT NULL
+        OR pair = 'without doubt' OR triple = 'without a doubt'"""
     settled = {
-        "valence": F.coalesce("long_idiom", "short_idiom", spoken),
-        "boost": F.when(F.col("ends_hedge"), HEDGE_BOOST).otherwise(F.col("boost")),
-        "factor": factor,
+        "valence": "coalesce(long_idiom, short_idiom, if(is_silent, NULL, valence))",
+        "boost": f"if(ends_hedge, {HEDGE_BOOST}, boost)",
+        "factor": f"""CASE
+            WHEN next_pair IN ('never so', 'never this') THEN {NEVER_SO}
+            WHEN next_pair = 'without doubt' OR next_triple = 'without a doubt' THEN 1
+            WHEN pair IN ('at least', 'very least') THEN 1
+            WHEN negates OR word = 'least' THEN {NEGATION}
+            ELSE 1D END""",
     }
-    return words.withColumns(neighbours).withColumns(phrases).withColumns(settled)
+    entries = [F.lit(part) for entry in idioms.items() for part in entry]
+    words = words.withColumn("idioms", F.create_map(entries).cast("map<string, double>"))
+    return derive(words, neighbours, phrases, {"is_silent": is_silent}, settled)
 
 
 def _with_capitals(words: DataFrame) -> DataFrame:
     """Strengthen words in capitals, unless the whole text is."""
-    is_ordinary = ~F.col("is_capitals") & F.col("word").rlike(r"\p{Ll}.*\p{Ll}")
-    stands_out = F.col("is_capitals") & _over_article(F.bool_or(is_ordinary))
-    extra = F.when(stands_out, CAPITALS_BOOST).otherwise(0.0)
-    return words.withColumn("extra", extra).withColumns(
-        {name: F.col(name) + F.signum(name) * F.col("extra") for name in ("valence", "boost")}
-    )
-
-
-def _with_modifiers(words: DataFrame) -> DataFrame:
-    """Apply the boosters and negations among the three unscored words before each word."""
-    modifier = F.when(F.col("valence").isNull(), F.struct("boost", "factor"))
-    names = {distance: f"modifier_{distance}" for distance in (1, 2, 3)}
-    words = words.withColumn("modifier", modifier).withColumns(
-        {name: word_before("modifier", distance) for distance, name in names.items()}
-    )
-    for distance, name in names.items():
-        modified = modify(distance, F.col(name)["boost"], F.col(name)["factor"])
-        words = words.withColumn("valence", modified)
-    return words
+    is_ordinary = r"NOT is_capitals AND word RLIKE r'\p{Ll}.*\p{Ll}'"
+    extra = f"if(is_capitals AND max({is_ordinary}) {_OVER_ARTICLE}, {CAPITALS_BOOST}, 0D)"
+    stronger = {name: f"{name} + sign({name}) * extra" for name in ("valence", "boost")}
+    return derive(words, {"extra": extra}, stronger)
 
 
 def _with_contrast(words: DataFrame) -> DataFrame:
     """Shift the weight to what follows the first "but"."""
-    word_no, turn = F.col("word_no"), F.col("turn")
-    weight = F.when(word_no < turn, BEFORE_CONTRAST).when(word_no > turn, AFTER_CONTRAST)
-    first_but = _over_article(F.min(F.when(F.col("word") == "but", word_no)))
-    return words.withColumn("turn", first_but).withColumn(
-        "valence", F.col("valence") * weight.otherwise(1.0)
-    )
+    turn = f"min(if(word = 'but', word_no, NULL)) {_OVER_ARTICLE}"
+    weight = f"""CASE
+        WHEN word_no < turn THEN {BEFORE_CONTRAST}
+        WHEN word_no > turn THEN {AFTER_CONTRAST}
+        ELSE 1D END"""
+    return derive(words, {"turn": turn}, {"valence": f"valence * {weight}"})
 
 
 def _totals(words: DataFrame) -> DataFrame:
     """Add up each article. Punctuation strengthens whichever side prevails."""
-    value = F.col("valence")
-    sums = words.groupBy(*ARTICLE_KEY, "emphasis").agg(
-        F.count(value).cast("int").alias("scored_words"),
-        zero_if_null(F.sum(value)).alias("total"),
-        zero_if_null(F.sum(F.when(value > 0, 1 + value))).alias("good"),
-        zero_if_null(F.sum(F.when(value < 0, 1 - value))).alias("bad"),
-        F.count_if(F.col("word").isNotNull() & (zero_if_null(value) == 0)).alias("plain"),
-    )
-    total, good, bad, emphasis = map(F.col, ("total", "good", "bad", "emphasis"))
+    sums = {
+        "scored_words": "int(count(valence))",
+        "total": "coalesce(sum(valence), 0)",
+        "good": "sum(if(valence > 0, 1 + valence, 0))",
+        "bad": "sum(if(valence < 0, 1 - valence, 0))",
+        "plain": "count_if(word IS NOT NULL AND coalesce(valence, 0) = 0)",
+    }
     masses = {
-        "positive": F.when(good > bad, good + emphasis).otherwise(good),
-        "neutral": F.col("plain"),
-        "negative": F.when(bad > good, bad + emphasis).otherwise(bad),
+        "positive": "good + if(good > bad, emphasis, 0)",
+        "neutral": "plain",
+        "negative": "bad + if(bad > good, emphasis, 0)",
     }
-    return sums.select(
-        *ARTICLE_KEY,
-        "scored_words",
-        compound(total + F.signum(total) * emphasis).alias("compound"),
-        *(ratio_or_zero(mass, add_up(masses.values())).alias(name) for name, mass in masses.items()),
-    )
-
-
-def _over_article(aggregate: Column) -> Column:
-    whole = in_article().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return aggregate.over(whole)
+    scores = {"compound": compound("total + sign(total) * emphasis")}
+    scores |= {name: ratio_or_zero(mass, " + ".join(masses.values())) for name, mass in masses.items()}
+    totals = aggregate(words, [*ARTICLE_KEY, "emphasis"], sums)
+    return totals.selectExpr(*ARTICLE_KEY, "scored_words", *named(scores))

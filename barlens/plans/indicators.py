@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barlens.functions.times import hours
 from barlens.jobs.indicator_store import IndicatorStore
 from barlens.operators import indicators, signals
-from barlens.operators.bars import BAR_KEY, recent_history
+from barlens.operators.bars import BAR_KEY
 from barlens.operators.studies import compute, compute_latest
 from barlens.plans.inputs import read_bars
 from barlens.sources.tables import read_table
@@ -93,8 +93,7 @@ def market_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's current smoothed indicators, ignoring bars too old to carry any weight."""
     study = indicators.ema([20, 200]) + indicators.atr() + indicators.rsi() + indicators.adx()
-    bars = recent_history(read_bars(spark, data_dir), MEMORY_BARS)
-    return compute_latest(bars, study, keep=["close"]).drop("natr")
+    return compute_latest(read_bars(spark, data_dir), study, ["close"], MEMORY_BARS).drop("natr")
 
 
 def incremental_indicator_refresh(

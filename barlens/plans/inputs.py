@@ -5,19 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barlens.ml.dataset import TrainingSet
-from barlens.operators.bars import usable_bars
 from barlens.operators.sentiment import cache_history
+from barlens.operators.skew import broadcast_if_small
 from barlens.sources.tables import read_table
 
 
 def read_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable deliveries of ``price_bars``."""
-    return usable_bars(read_table(spark, data_dir, "price_bars"))
+    """The bars as delivered, whenever that was."""
+    return read_table(spark, data_dir, "price_bars").drop("loaded_at")
+
+
+def read_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lexicon, marked for broadcast if its size allows."""
+    return broadcast_if_small(read_table(spark, data_dir, "word_lexicon"))
 
 
 def read_news(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The news fetches and the lexicon."""
-    return read_table(spark, data_dir, "news_fetches"), read_table(spark, data_dir, "word_lexicon")
+    return read_table(spark, data_dir, "news_fetches"), read_lexicon(spark, data_dir)
 
 
 def read_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from barlens.operators import feeds, levels, pivots, signals, swings
 from barlens.operators import volume_profile as profile
-from barlens.operators.bars import BAR_KEY, salted_bars
 from barlens.operators.studies import compute
 from barlens.plans.inputs import read_bars
 from barlens.sources.stored import KeyedTable
@@ -33,6 +32,11 @@ def daily_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels.daily_levels(read_bars(spark, data_dir))
 
 
+def level_hold_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each day's levels held on the next trading day, to show what strength is worth."""
+    return levels.hold_rates(read_bars(spark, data_dir))
+
+
 def fallback_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Composite levels from the bars of each symbol's best available price source alone."""
     fetches, files = (read_table(spark, data_dir, f"price_{kind}") for kind in ("fetches", "files"))
@@ -44,11 +48,12 @@ def fallback_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def level_proximity_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 symbols nearest to their support and the 20 nearest to their resistance."""
     bars = read_bars(spark, data_dir)
-    nearest = pin(levels.nearest_to_levels(pin(levels.composite_levels(bars)), SCREEN_SIZE))
+    nearest = pin(levels.nearest_to_levels(levels.composite_levels(bars), SCREEN_SIZE))
     # The screen has a fixed size, and only its symbols need a trend.
     listed = bars.join(F.broadcast(nearest.select("symbol")), "symbol", "left_semi")
     screen = nearest.join(signals.market_state(listed).select("symbol", "trend"), "symbol")
-    return screen.select("side", "place", "symbol", "close", "level", "distance", "strength", "trend")
+    details = ("close", "level", "distance", "strength", "trend")
+    return screen.select("side", "place", "symbol", *details)
 
 
 def pivot_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +63,7 @@ def pivot_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_pivots(spark: SparkSession, data_dir: str) -> DataFrame:
     """On every bar, the pivot, first support and first resistance of its own whole week."""
-    weekly = pivots.with_weekly_pivots(salted_bars(read_bars(spark, data_dir)))
-    return weekly.result().select(*BAR_KEY, *pivots.WEEKLY_LEVELS)
+    return pivots.weekly_pivots(read_bars(spark, data_dir))
 
 
 def prior_period_pivots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +94,10 @@ def fibonacci_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's bars and volume in ten equal bands between its lowest and highest close."""
-    return profile.band_rows(profile.profiles(salted_bars(read_bars(spark, data_dir))))
+    return profile.band_rows(profile.profiles(read_bars(spark, data_dir)))
 
 
 def volume_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The middles of each symbol's two most traded price bands."""
-    return profile.volume_levels(profile.profiles(salted_bars(read_bars(spark, data_dir))), "symbol")
+    profiles = profile.profiles(read_bars(spark, data_dir))
+    return profile.with_volume_levels(profiles).select("symbol", *profile.VOLUME_LEVELS)

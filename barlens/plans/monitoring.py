@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from barlens.jobs.model_build import MetricsLog
 from barlens.jobs.monitoring import HealthBoard
-from barlens.operators import evaluation, feeds, health, ranks
+from barlens.operators import deliveries, evaluation, feeds, health
 from barlens.settings import DEFAULT_RULES, TradingRules
-from barlens.sources.responses import with_response
+from barlens.sources.responses import with_envelope
 from barlens.sources.tables import read_table
 from barlens.sources.workspace import store_or_new
 
@@ -44,11 +44,16 @@ def model_evaluation(
     return saved.select("model_id", *evaluation.METRICS)
 
 
+def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's stated probabilities against the share of up-moves that followed, in tenths."""
+    return evaluation.calibration(read_table(spark, data_dir, "model_scores"))
+
+
 def feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fresh and complete each symbol's cached snapshot is, as of the latest fetch."""
     fetches = read_table(spark, data_dir, "price_fetches")
     now = fetches.agg(F.max("fetched_at")).scalar()
-    return health.feed_quality(feeds.snapshots(with_response(fetches)), now)
+    return health.feed_quality(feeds.snapshots(with_envelope(fetches)), now)
 
 
 def api_availability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,4 +72,9 @@ def trading_performance(
 
 def approx_feed_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched per day: how many symbols were delivered, and how late their bars came."""
-    return ranks.approximate_feed_lag(read_table(spark, data_dir, "price_bars"))
+    return deliveries.approximate_lag(read_table(spark, data_dir, "price_bars"))
+
+
+def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, the repeated and unusable deliveries and the corrected and suspect bars."""
+    return deliveries.quality_report(read_table(spark, data_dir, "price_bars"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlens.jobs.news import NewsArchive, SentimentCache
 from barlens.operators import articles, sentiment, tone_rules
-from barlens.operators.bars import BAR_KEY
+from barlens.operators.bars import bar_times
 from barlens.plans.inputs import read_bars, read_news, read_sentiment
 from barlens.sources.tables import read_table
 from barlens.sources.workspace import store_or_new
@@ -63,7 +63,7 @@ def keyword_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """On every bar, the market sentiment that was known and still fresh when it closed."""
-    times = read_bars(spark, data_dir).select(*BAR_KEY).distinct()
+    times = bar_times(read_bars(spark, data_dir))
     return sentiment.with_known_sentiment(times, read_sentiment(spark, data_dir))
 
 

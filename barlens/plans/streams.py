@@ -14,7 +14,7 @@ from barlens.jobs.price_feed import PriceFeed
 from barlens.operators import indicators, risk, signals
 from barlens.operators.sentiment import latest_sentiment
 from barlens.operators.studies import BAR_NO
-from barlens.plans.inputs import read_bars, read_sentiment
+from barlens.plans.inputs import read_bars, read_lexicon, read_sentiment
 from barlens.settings import DEFAULT_RULES, TradingRules
 from barlens.sources.tables import read_table, stream_table
 from barlens.sources.workspace import store_or_new
@@ -69,7 +69,7 @@ def stream_keyword_sentiment(
 ) -> DataFrame:
     """The current tone of each keyword from a stream of news; tones expire after six hours."""
     store = store_or_new(spark, store)
-    job = KeywordCache(spark, store, read_table(spark, data_dir, "word_lexicon"))
+    job = KeywordCache(spark, store, read_lexicon(spark, data_dir))
     runner.catch_up(stream_table(spark, data_dir, "news_fetches"), job, f"{store}/progress/news")
     return job.tones.read()
 

@@ -8,8 +8,14 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-SEGMENT_ROWS_SETTING = "spark.barlens.segmentRows"
-BROADCAST_ROWS_SETTING = "spark.barlens.broadcastRows"
+MIN_SEGMENT_ROWS = "spark.barlens.minSegmentRows"
+MAX_BROADCAST_BYTES = "spark.barlens.maxBroadcastBytes"
+MAX_BATCH_BYTES = "spark.barlens.maxBatchBytes"
+
+_PARTITION_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
 
 
 @dataclass(frozen=True)
@@ -30,11 +36,13 @@ class TradingRules:
     take_profit: float = 1.0
     max_drawdown: float = 2.0
     min_f1: float = 0.75
+    max_feature_shift: float = 0.1
     retrain_after_days: int = 3
 
     def __post_init__(self) -> None:
-        if self.cool_down_seconds < 1:
-            raise ValueError("cool_down_seconds must be at least 1")
+        for name in ("cool_down_seconds", "take_profit", "max_drawdown", "min_f1"):
+            if getattr(self, name) <= 0:
+                raise ValueError(f"{name} must be positive")
 
     @classmethod
     def from_json(cls, path: str) -> TradingRules:
@@ -45,11 +53,26 @@ class TradingRules:
 DEFAULT_RULES = TradingRules()
 
 
-def segment_rows(spark: SparkSession) -> int:
-    """Rows per segment when one symbol's or account's rows are spread over several tasks."""
-    return int(spark.conf.get(SEGMENT_ROWS_SETTING, "100000"))
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    configured = (int(spark.conf.get(name) or 0) for name in _PARTITION_SETTINGS)
+    return max(spark.sparkContext.defaultParallelism, *configured)
+
+
+def min_segment_rows(spark: SparkSession, overlap: int = 0) -> int:
+    """The fewest rows of one key that are worth a task of their own.
+
+    By default the ``overlap``, the rows that a segment borrows from its neighbours, adds at most a
+    quarter to its work.
+    """
+    return int(spark.conf.get(MIN_SEGMENT_ROWS, None) or max(50_000, 4 * overlap))
+
+
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The largest measured size at which a lookup table is broadcast."""
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, None) or 64 * 2**20)
 
 
-def broadcast_rows(spark: SparkSession) -> int:
-    """The most rows that a derived lookup table may have and still be broadcast."""
-    return int(spark.conf.get(BROADCAST_ROWS_SETTING, "500000"))
+def max_batch_bytes(spark: SparkSession) -> int:
+    """About how many bytes of new files a streaming job takes in one batch."""
+    return int(spark.conf.get(MAX_BATCH_BYTES, None) or task_count(spark) * 2**30)

@@ -12,19 +12,18 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlens.operators.latest import latest_per
-from barlens.sources.workspace import matching_paths
+from barlens.sources.workspace import glob_in, matching_paths
 
 REVISION = "revision"
 
-# A keyed table is rewritten with one row per key once it has this many revisions.
-COMPACT_AFTER_REVISIONS = 64
-
 _FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"},
@@ -32,6 +31,15 @@ _FORMAT_OPTIONS = {
 }
 
 
+class _Write(NamedTuple):
+    generation: int
+    revision: int
+
+    @property
+    def folder(self) -> str:
+        return f"generation={self.generation}/{REVISION}={self.revision}"
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table with a declared schema, to append to or to replace as a whole."""
@@ -49,7 +57,7 @@ class Table:
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as stored."""
         live = self._live()
-        return self._write(rows, live[0][0] if live else None)
+        return self._write(rows, live[0].generation if live else None)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows, which may be derived from the table itself, its whole content."""
@@ -63,22 +71,24 @@ class Table:
         """Every row written since the last ``replace``, with the number of the write."""
         return self._load(self._live())
 
-    def _live(self) -> list[tuple[int, int]]:
-        finished = self._list("/_SUCCESS")
-        return [folder for folder in finished if folder[0] == finished[-1][0]]
+    @cached_property
+    def _types(self) -> dict[str, str]:
+        fields = StructType.fromDDL(self.schema)
+        return {field.name: field.dataType.simpleString() for field in fields}
 
-    def _list(self, suffix: str = "") -> list[tuple[int, int]]:
-        paths = matching_paths(self.spark, self._folder("*", "*") + suffix)
-        numbers = (re.search(rf"generation=(\d+)/revision=(\d+){suffix}$", path) for path in paths)
-        return sorted((int(found[1]), int(found[2])) for found in numbers if found)
+    def _live(self) -> list[_Write]:
+        finished = self._list("/_SUCCESS")
+        return [write for write in finished if write.generation == finished[-1].generation]
 
-    def _folder(self, generation: int | str, revision: int | str) -> str:
-        return f"{self.path}/generation={generation}/{REVISION}={revision}"
+    def _list(self, marker: str = "") -> list[_Write]:
+        paths = matching_paths(self.spark, glob_in(self.path, f"generation=*/revision=*{marker}"))
+        numbers = (re.search(rf"generation=(\d+)/revision=(\d+){marker}$", path) for path in paths)
+        return sorted(_Write(int(found[1]), int(found[2])) for found in numbers if found)
 
     def _write(self, rows: DataFrame, generation: int | None) -> DataFrame:
-        revision = 1 + max((revision for _, revision in self._list()), default=0)
-        folder = (generation or revision, revision)
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._fields()))
+        revision = 1 + max((write.revision for write in self._list()), default=0)
+        write = _Write(generation or revision, revision)
+        rows = rows.selectExpr(*(f"cast({n} AS {kind}) AS {n}" for n, kind in self._types.items()))
         if self.partition_by:
             # Few files per partition value, while large values are still split over tasks.
             rows = rows.hint("rebalance", *self.partition_by)
@@ -87,24 +97,21 @@ class Table:
             .options(**_FORMAT_OPTIONS[self.file_format])
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*self.partition_by)
-            .save(self._folder(*folder))
+            .save(f"{self.path}/{write.folder}")
         )
-        return self._load([folder]).drop(REVISION)
+        return self._load([write]).drop(REVISION)
 
-    def _fields(self) -> StructType:
-        return StructType.fromDDL(self.schema)
-
-    def _load(self, folders: list[tuple[int, int]]) -> DataFrame:
-        schema = self._fields().add(REVISION, "long")
-        if not folders:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(0).select(*nulls).limit(0)
+    def _load(self, writes: Sequence[_Write]) -> DataFrame:
+        types = self._types | {REVISION: "bigint"}
+        if not writes:
+            nulls = (f"cast(NULL AS {kind}) AS {name}" for name, kind in types.items())
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
         return (
             self.spark.read.format(self.file_format)
-            .schema(schema)
+            .schema(f"{self.schema}, {REVISION} bigint")
             .options(basePath=self.path, **_FORMAT_OPTIONS[self.file_format])
-            .load([self._folder(*folder) for folder in folders])
-            .select(*schema.names)
+            .load([glob_in(self.path, write.folder) for write in writes])
+            .selectExpr(*types)
         )
 
 
@@ -112,18 +119,19 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per key, maintained by upserts and merged when it is read.
 
-    Of a key's rows the one with the greatest ``newest`` columns wins, and among equals the one
-    written last. Repeating an upsert therefore changes nothing. Compaction sorts by ``keys``, so
-    a time should come first among them.
+    Keys are never null. Of a key's rows the one with the greatest ``newest`` columns wins, and
+    among equals the one written last. Repeating an upsert therefore changes nothing. After
+    ``compact_after`` writes the table is rewritten in key order, so a time should be the first key.
     """
 
     keys: Sequence[str]
     newest: Sequence[str] = ()
+    compact_after: int = 64
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Merge in rows that have distinct keys, and return them as stored."""
         written = self.append(rows)
-        if len(self._live()) >= COMPACT_AFTER_REVISIONS:
+        if len(self._live()) >= self.compact_after:
             self.replace(self.read().orderBy(*self.keys))
         return written
 
@@ -145,12 +153,20 @@ class KeyedTable(Table):
         rows = self._load(live)
         if narrow:
             rows = narrow(rows)
-        if len(live) > 1:
-            rows = latest_per(rows, self.keys, [*self.newest, REVISION])
-        return rows.drop(REVISION)
+        if len(live) <= 1:
+            return rows.drop(REVISION)
+        if narrow or self.newest:
+            return self._merged(rows)
+        # The first write is usually most of the table, and this spares it the shuffle.
+        is_first = F.col(REVISION) == live[0].revision
+        first, later = rows.where(is_first).drop(REVISION), rows.where(~is_first)
+        return self._merged(later).unionByName(first.join(later, list(self.keys), "left_anti"))
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return latest_per(rows, self.keys, [*self.newest, REVISION]).drop(REVISION)
 
 
 def within_span_of(batch: DataFrame, time: str) -> Column:
     """A constant filter for the times that a batch spans, by which Parquet skips older files."""
-    bounds = batch.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
+    [bounds] = batch.selectExpr(f"string(min({time}))", f"string(max({time}))").collect()
     return F.col(time).between(*(F.lit(text).cast(batch.schema[time].dataType) for text in bounds))

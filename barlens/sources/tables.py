@@ -7,10 +7,11 @@ delivered at least once: rows that share their first column are copies. In the t
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
+from barlens.settings import max_batch_bytes
+from barlens.sources.workspace import glob_in
+
 OHLCV = ("open", "high", "low", "close", "volume")
 OHLCV_SCHEMA = ", ".join(f"{name} double" for name in OHLCV)
 BAR_SCHEMA = f"symbol string, bar_ts timestamp_ntz, {OHLCV_SCHEMA}"
@@ -48,16 +49,12 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table against its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(glob_in(data_dir, f"{name}.parquet"))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read one input table as a stream of the files that land in it."""
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one input table as a stream of the files that land in it, in batches of bounded size."""
     reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file, as well as a folder, only when given as a pattern.
-    literal_dir = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(data_dir))
-    return reader.parquet(f"{literal_dir}/{{{name}}}.parquet")
+    pattern = glob_in(data_dir, f"{{{name}}}.parquet")
+    return reader.option("maxBytesPerTrigger", max_batch_bytes(spark)).parquet(pattern)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
@@ -9,11 +10,8 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barlens.settings import broadcast_rows
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made the session's checkpoint folder.
@@ -31,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def store_or_new(spark: SparkSession, store: str | None) -> str:
+def store_or_new(spark: SparkSession, store: str | None = None) -> str:
     """The given folder for a job's tables, or a new one inside the shared folder."""
     return store or f"{shared_folder(spark)}/barlens-{uuid.uuid4().hex}"
 
@@ -52,36 +50,31 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan out over all cores, if it has too few partitions to occupy them.
 
     Text compresses so well that one file split can hold minutes of parsing.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
-
-
-def is_small(pinned: DataFrame) -> bool:
-    """Whether the rows are few enough to broadcast."""
-    return pinned.count() <= broadcast_rows(pinned.sparkSession)
-
-
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Pin a lookup table and, if its row count allows, mark it for broadcast."""
-    lookup = pin(lookup)
-    return F.broadcast(lookup) if is_small(lookup) else lookup
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few local rows as a single partition. Arrow spares the Python workers a list would start."""
+    """A few local rows as one partition. Arrow spares the Python workers that a list would start."""
     fields = StructType.fromDDL(schema)
     rows = list(rows)
     columns = {name: [row[index] for row in rows] for index, name in enumerate(fields.names)}
     return spark.createDataFrame(pa.table(columns), fields).coalesce(1)
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, on whichever file system the pattern names."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+def glob_in(folder: str, pattern: str) -> str:
+    """A glob for ``pattern`` inside a folder whose own name is taken literally."""
+    literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", str(folder))
+    return f"{literal}/{pattern}"
+
+
+def matching_paths(spark: SparkSession, glob: str) -> list[str]:
+    """The paths that match a glob, on whichever file system it names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(glob)
     statuses = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
     return [status.getPath().toString() for status in statuses or ()]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlens.functions.times import time_literal
+from barlens.functions.times import hours, time_literal
 from barlens.operators import sentiment
 from barlens.operators.latest import latest_per
 from barlens.sources.stored import Table
@@ -37,7 +37,7 @@ class KeywordCache:
         now = self.clock.replace(times.agg(F.max("run_at").alias("run_at"))).first().run_at
         if now is None:
             return
-        expires_at = sentiment.expiry(F.col("run_at"))
+        expires_at = F.col("run_at") + hours(sentiment.CACHE_HOURS)
         is_live = expires_at > time_literal(now)
         kept = self.searches.read().where(is_live)
         new = sentiment.search_sentiment(batch.where(is_live), self.lexicon).select(*kept.columns)

@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlens.operators import volume_profile
-from barlens.operators.bars import BAR_KEY, VERSION, salted_bars, usable_bars
-from barlens.operators.latest import latest_per, most_recent
-from barlens.operators.levels import LEVEL_COLUMNS, LEVEL_SCHEMA, all_levels
-from barlens.operators.segments import join_lookup
-from barlens.operators.swings import PRICE_ACTION_BARS
+from barlens.functions.formulas import aggregate, derive
+from barlens.operators import levels, swings, volume_profile
+from barlens.operators.bars import BAR_COLUMNS, BAR_KEY, VERSION, recent_bars, usable_bars
+from barlens.operators.latest import latest_per
+from barlens.operators.skew import join_lookup
 from barlens.sources.stored import REVISION, KeyedTable, within_span_of
 from barlens.sources.tables import BAR_SCHEMA
 from barlens.sources.workspace import pin
 
-_RANGE = ("lowest", "highest", "floor", "width")
+_VERSIONED_BAR = (*BAR_COLUMNS, VERSION)
+_RANGE = ("lowest", "highest", "base", "width")
 _PROFILE = ("symbol", *_RANGE, "counts", "volumes")
 
 
@@ -35,84 +35,71 @@ class LiveLevels:
         self.state = KeyedTable(
             spark,
             f"{store}/live_levels",
-            f"""{LEVEL_SCHEMA}, lowest double, highest double, floor double, width double,
-                counts array<bigint>, volumes array<double>, recent array<struct<{bar_schema}>>,
+            f"""{levels.LEVEL_SCHEMA}, lowest double, highest double, base double, width double,
+                counts array<bigint>, volumes array<double>, last_bars array<struct<{bar_schema}>>,
                 batch_id bigint""",
             keys=["symbol"],
         )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        new = pin(latest_per(usable_bars(batch), BAR_KEY, [VERSION]))
+        new = pin(latest_per(usable_bars(batch).select(*_VERSIONED_BAR), BAR_KEY, [VERSION]))
+        if not self.state.exists():
+            self._store(new, volume_profile.profiles(new.drop(VERSION)), batch_id)
         # Adding to a profile is not idempotent, so a repeated batch skips that step.
-        if self.state.revisions().where(F.col("batch_id") == batch_id).isEmpty():
-            self.state.upsert(self._updated(new).withColumn("batch_id", F.lit(batch_id)))
+        elif self.state.revisions().where(f"batch_id = {batch_id}").isEmpty():
+            symbols = new.select("symbol").distinct()
+            held = pin(self.state.read(lambda rows: rows.join(symbols, "symbol", "left_semi")))
+            profiles = self._updated_profiles(new, symbols, held.select(*_PROFILE))
+            self._store(new.unionByName(held.select(F.inline("last_bars"))), profiles, batch_id)
         self.bars.upsert(new)
 
     def levels(self) -> DataFrame:
         """The current levels."""
-        return self.state.read().select(*LEVEL_COLUMNS)
+        return self.state.read().select(*levels.LEVEL_COLUMNS)
 
-    def _updated(self, new: DataFrame) -> DataFrame:
-        if self.state.exists():
-            symbols = new.select("symbol").distinct()
-            state = pin(self.state.read(lambda rows: rows.join(symbols, "symbol", "left_semi")))
-            candidates = new.unionByName(state.select(F.inline("recent")))
-            profiles = self._updated_profiles(new, symbols, state.select(*_PROFILE))
-        else:
-            candidates, profiles = new, volume_profile.profiles(salted_bars(new.drop(VERSION)))
-        recent = most_recent(candidates, ["symbol"], "bar_ts", PRICE_ACTION_BARS, [VERSION])
-        recent = pin(recent.drop("recency"))
-        packed = recent.groupBy("symbol").agg(F.collect_list(F.struct(*new.columns)).alias("recent"))
-        profiles = pin(profiles)
-        return all_levels(recent.drop(VERSION), profiles).join(profiles, "symbol").join(packed, "symbol")
+    def _store(self, candidates: DataFrame, profiles: DataFrame, batch_id: int) -> None:
+        """Write the state of the touched symbols, whose last bars are among the ``candidates``."""
+        packed = candidates.withColumn("bar", F.struct(*_VERSIONED_BAR))
+        recent = recent_bars(packed, swings.PRICE_ACTION_BARS)
+        action = swings.summarise_recent(recent, last_bars="collect_list(bar)")
+        state = levels.blend(action.join(profiles, "symbol"))
+        self.state.upsert(state.withColumn("batch_id", F.lit(batch_id)))
 
     def _updated_profiles(self, new: DataFrame, symbols: DataFrame, held: DataFrame) -> DataFrame:
         history = self.bars.revisions().drop(REVISION)
         adjusted = pin(_adjusted(held, _changes(new, history)))
         moved = symbols.join(adjusted, "symbol", "left_anti")
-        bars = join_lookup(history.unionByName(new), moved, "symbol", ["bar_ts"], how="inner")
-        return adjusted.unionByName(volume_profile.profiles(salted_bars(bars)))
+        bars = pin(join_lookup(history.unionByName(new), moved, "symbol", ["bar_ts"], how="inner"))
+        return adjusted.unionByName(volume_profile.profiles(bars))
 
 
 def _changes(new: DataFrame, history: DataFrame) -> DataFrame:
     """The bars that come into force, with ``sign`` 1, and those that they replace, with -1."""
     nearby = history.where(within_span_of(new, "bar_ts")).join(new, list(BAR_KEY), "left_semi")
-    old = latest_per(nearby, BAR_KEY, [VERSION]).select(
-        *BAR_KEY, F.struct(VERSION, "close", "volume").alias("old")
-    )
-    added = F.struct("close", "volume", F.lit(1).alias("sign"))
-    removed = F.struct("old.close", "old.volume", F.lit(-1).alias("sign"))
+    old = latest_per(nearby, BAR_KEY, [VERSION]).selectExpr(*BAR_KEY, "struct(*) AS old")
+    in_and_out = "stack(2, close, volume, 1, old.close, old.volume, -1) AS (close, volume, sign)"
     return (
         new.join(old, list(BAR_KEY), "left")
-        .where(F.col("old").isNull() | (F.col(VERSION) > F.col("old")[VERSION]))
-        .select("symbol", F.inline(F.array(added, removed)))
-        .where(F.col("close").isNotNull())
+        .where(f"old IS NULL OR {VERSION} > old.{VERSION}")
+        .selectExpr(*BAR_KEY, in_and_out)
+        .where("close IS NOT NULL")
     )
 
 
 def _adjusted(held: DataFrame, changes: DataFrame) -> DataFrame:
     """The held profiles with the changes applied, for the symbols whose range stays as it is."""
-    close, sign, lowest, highest = map(F.col, ("close", "sign", "lowest", "highest"))
-    moves_range = F.when(sign > 0, ~close.between(lowest, highest)).otherwise(close.isin(lowest, highest))
-    steps = (
-        join_lookup(changes, held.select("symbol", *_RANGE), "symbol", ["close", "volume"], "inner")
-        .withColumn("band", volume_profile.band_of_close())
-        .groupBy("symbol")
-        .agg(
-            F.bool_or(moves_range).alias("moved"),
-            volume_profile.sum_by_band(sign).alias("more_counts"),
-            volume_profile.sum_by_band(sign * F.col("volume")).alias("more_volumes"),
-        )
-    )
+    ranged = join_lookup(changes, held.select("symbol", *_RANGE), "symbol", ["bar_ts"], "inner")
+    moves_range = "if(sign > 0, close < lowest OR close > highest, close IN (lowest, highest))"
+    effects = {
+        "moved": f"bool_or({moves_range})",
+        "more_counts": volume_profile.sum_by_band("sign"),
+        "more_volumes": volume_profile.sum_by_band("sign * volume"),
+    }
+    steps = aggregate(derive(ranged, {"band": volume_profile.BAND_OF_CLOSE}), ["symbol"], effects)
     totals = {
-        name: F.coalesce(F.zip_with(name, f"more_{name}", lambda a, b: a + b), name)
+        name: f"coalesce(zip_with({name}, more_{name}, (held, more) -> held + more), {name})"
         for name in ("counts", "volumes")
     }
-    exact_if_empty = F.zip_with("counts", "volumes", lambda n, v: F.when(n > 0, v).otherwise(0.0))
-    return (
-        held.join(steps, "symbol", "left")
-        .where(~F.col("moved").eqNullSafe(True))
-        .withColumns(totals)
-        .withColumn("volumes", exact_if_empty)
-        .select(*_PROFILE)
-    )
+    exact_if_empty = {"volumes": "zip_with(counts, volumes, (n, total) -> if(n > 0, total, 0))"}
+    steady = held.join(steps, "symbol", "left").where("moved IS NOT TRUE")
+    return derive(steady, totals, exact_if_empty).select(*_PROFILE)

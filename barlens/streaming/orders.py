@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from barlens.functions.times import time_literal
 from barlens.operators import risk
-from barlens.operators.segments import join_lookup
+from barlens.operators.skew import broadcast_if_small, join_lookup
 from barlens.settings import DEFAULT_RULES, TradingRules
 from barlens.sources.stored import KeyedTable
 from barlens.sources.tables import SCHEMAS
-from barlens.sources.workspace import broadcast_if_small, pin
+from barlens.sources.workspace import pin
 
 
 class OrderGate:
@@ -23,7 +23,9 @@ class OrderGate:
     decisions are final.
     """
 
-    def __init__(self, store: str, accounts: DataFrame, rules: TradingRules = DEFAULT_RULES) -> None:
+    def __init__(
+        self, store: str, accounts: DataFrame, rules: TradingRules = DEFAULT_RULES
+    ) -> None:
         self.accounts, self.rules = accounts, rules
         self.decisions = KeyedTable(
             accounts.sparkSession,
@@ -48,10 +50,9 @@ class OrderGate:
     def _holdings_before(self, starts: DataFrame) -> DataFrame:
         """Merge only the few orders that were ever accepted, to see which of them still are."""
         once_accepted = _with_start(risk.accepted_only(self.decisions.revisions()), starts)
-        ids = once_accepted.where("placed_at < start").select("order_id")
-        return risk.holdings_after(
-            self.decisions.read(lambda rows: rows.join(broadcast_if_small(ids), "order_id", "left_semi"))
-        )
+        ids = broadcast_if_small(pin(once_accepted.where("placed_at < start").select("order_id")))
+        current = self.decisions.read(lambda rows: rows.join(ids, "order_id", "left_semi"))
+        return risk.holdings_after(current)
 
 
 def _with_start(orders: DataFrame, starts: DataFrame) -> DataFrame:

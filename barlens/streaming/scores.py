@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlens.operators import evaluation, signals
+from barlens.operators.skew import broadcast_if_small
 from barlens.settings import DEFAULT_RULES, TradingRules
 from barlens.sources.stored import KeyedTable
-from barlens.sources.workspace import broadcast_if_small, pin
+from barlens.sources.workspace import pin
 
 
 class ModelDrift:
     """Each model's metrics by day. A late outcome revises the day of its score."""
 
-    def __init__(self, spark: SparkSession, store: str, rules: TradingRules = DEFAULT_RULES) -> None:
+    def __init__(
+        self, spark: SparkSession, store: str, rules: TradingRules = DEFAULT_RULES
+    ) -> None:
         self.rules = rules
         self.outcomes = KeyedTable(
             spark,
@@ -51,7 +54,8 @@ class LiveSignals:
         rules: TradingRules = DEFAULT_RULES,
     ) -> None:
         spark = accounts.sparkSession
-        self.accounts, self.state, self.sentiment, self.rules = accounts, pin(state), sentiment, rules
+        self.accounts, self.rules = accounts, rules
+        self.state, self.sentiment = pin(state), sentiment
         self.drift = ModelDrift(spark, f"{store}/signal_drift", rules)
         self.scores = KeyedTable(
             spark,
@@ -68,7 +72,7 @@ class LiveSignals:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.drift(batch, batch_id)
         written = self.scores.upsert(signals.latest_scores(batch))
-        models = broadcast_if_small(written.select("model_id").distinct())
+        models = broadcast_if_small(pin(written.select("model_id").distinct()))
 
         def mentioned(rows: DataFrame) -> DataFrame:
             return rows.join(models, "model_id", "left_semi")
