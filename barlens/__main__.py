@@ -5,50 +5,77 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
 
 from barlens.plans.catalog import PLANS
 from barlens.session import build_session
 from barlens.settings import TradingRules
+from barlens.sources import landing
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """List the plans, or run one and show or write its result."""
+    """List the plans, run one, or load raw files into an input table."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("barlens").setLevel(logging.INFO)
     parser = _parser()
     options = parser.parse_args(arguments)
-    if options.command == "list":
-        for name, plan in PLANS.items():
-            print(f"{name:30} {inspect.getdoc(plan).splitlines()[0]}")
-        return
-    if options.plan not in PLANS:
-        parser.error(f"there is no plan called {options.plan}; see the list command")
-    plan = PLANS[options.plan]
+    try:
+        options.command(options)
+    except argparse.ArgumentError as error:
+        parser.error(str(error))
+
+
+def _list_plans(options: argparse.Namespace) -> None:
+    for name, plan in PLANS.items():
+        print(f"{name:30} {inspect.getdoc(plan).splitlines()[0]}")
+
+
+def _run_plan(options: argparse.Namespace) -> None:
     extras = {name: getattr(options, name) for name in ("store", "rules") if getattr(options, name)}
-    for name in extras.keys() - inspect.signature(plan).parameters.keys():
-        parser.error(f"{options.plan} takes no --{name}")
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("barlens").setLevel(logging.INFO)
-    result = plan(build_session(options.master), options.data_dir, **extras)
+    if unknown := extras.keys() - inspect.signature(options.plan).parameters.keys():
+        raise argparse.ArgumentError(None, f"{options.plan.__name__} takes no --{min(unknown)}")
+    result = options.plan(build_session(options.master), options.data_dir, **extras)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(truncate=False)
 
 
+def _load_files(options: argparse.Namespace) -> None:
+    rows = landing.READERS[options.table](build_session(options.master), options.landing_dir)
+    rows.write.mode("append").parquet(f"{options.data_dir}/{options.table}.parquet")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barlens", description="Price-bar analytics on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the plans")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help="list the plans").set_defaults(command=_list_plans)
+
     run = commands.add_parser("run", help="run a plan")
-    run.add_argument("plan", help="a name from the list command")
+    run.set_defaults(command=_run_plan)
+    run.add_argument("plan", type=_plan, help="a name from the list command")
     run.add_argument("data_dir", help="the folder with the input tables")
     run.add_argument("--store", help="the folder for the plan's tables; reuse it to go on")
     run.add_argument("--rules", type=_rules, help="a JSON file with trading rules")
     run.add_argument("--output", help="a new folder to write the result to, as Parquet")
-    run.add_argument("--master", help="the Spark master, unless spark-submit names it")
+
+    load = commands.add_parser("load", help="append saved JSON or CSV files to an input table")
+    load.set_defaults(command=_load_files)
+    load.add_argument("table", choices=landing.READERS)
+    load.add_argument("landing_dir", help="the folder with the saved files")
+    load.add_argument("data_dir", help="the folder with the input tables")
     return parser
 
 
+def _plan(name: str) -> Callable[..., DataFrame]:
+    if name not in PLANS:
+        raise argparse.ArgumentTypeError(f"there is no plan called {name}; see the list command")
+    return PLANS[name]
+
+
 def _rules(path: str) -> TradingRules:
     try:
         return TradingRules.from_json(path)

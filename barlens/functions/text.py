@@ -6,14 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ALPHANUMERIC = r"[\p{L}\p{N}]"
-_NOT_SPACE = r"\P{IsWhite_Space}"
+_SPACE, _NOT_SPACE = r"\p{IsWhite_Space}", r"\P{IsWhite_Space}"
 _PUNCTUATION = r"[^\p{L}\p{N}\p{IsWhite_Space}]"
 
 
 def plain_words(text: Column | str) -> Column:
     """The pieces between white space that are all letters and numbers within their punctuation."""
-    piece = f"{_PUNCTUATION}*+({_ALPHANUMERIC}++){_PUNCTUATION}*+"
-    return F.regexp_extract_all(text, F.lit(f"(?<!{_NOT_SPACE}){piece}(?!{_NOT_SPACE})"), 1)
+    piece = f"{_SPACE}{_PUNCTUATION}*+({_ALPHANUMERIC}++){_PUNCTUATION}*+(?!{_NOT_SPACE})"
+    return F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(piece), 1)
 
 
 def written_words(text: Column | str) -> Column:

@@ -18,10 +18,9 @@ AVERAGE_PERIODS = (5, 10, 20, 50, 100, 200)
 # Spark adds up a sliding frame anew for every row, so long sums are built from blocks of this size.
 _BLOCK = 20
 
-_LAST_CLOSE = earlier("close")
-_TRUE_RANGE = from_bar(
-    2, f"greatest(high - low, abs(high - {_LAST_CLOSE}), abs(low - {_LAST_CLOSE}))"
-)
+# Studies that add this one can use the previous bar's prices.
+_PREVIOUS = Study({}, [{f"_last_{p}": earlier(p) for p in ("high", "low", "close")}], before=1)
+_TRUE_RANGE = from_bar(2, "greatest(high - low, abs(high - _last_close), abs(low - _last_close))")
 
 
 def sma(periods: Sequence[int] = AVERAGE_PERIODS) -> Study:
@@ -61,11 +60,11 @@ def rsi(period: int = 14) -> Study:
     """``rsi``: smoothed gains as a percentage of smoothed gains and losses; 0 without either."""
     gain, loss = f"_gain_{period}", f"_loss_{period}"
     averages = {
-        gain: _wilder(f"greatest(close - {_LAST_CLOSE}, 0)", period, period + 1),
-        loss: _wilder(f"greatest({_LAST_CLOSE} - close, 0)", period, period + 1),
+        gain: _wilder("greatest(close - _last_close, 0)", period, period + 1),
+        loss: _wilder("greatest(_last_close - close, 0)", period, period + 1),
     }
-    share = ratio_or_zero(gain, f"{gain} + {loss}")
-    return Study({"rsi": from_bar(period + 1, f"100 * {share}")}, smoothings=[averages], before=1)
+    index = "100 * " + ratio_or_zero(gain, f"{gain} + {loss}")
+    return _PREVIOUS + Study({"rsi": from_bar(period + 1, index)}, smoothings=[averages])
 
 
 def macd(fast: int = 12, slow: int = 26, signal: int = 9) -> Study:
@@ -93,8 +92,8 @@ def momentum(period: int = 10) -> Study:
 
 def obv() -> Study:
     """``obv``: running volume, signed by the direction of the close."""
-    flow = f"volume * if({BAR_NO} = 1, 1, sign(close - {_LAST_CLOSE}))"
-    return Study({"obv": "_obv"}, totals={"_obv": flow}, before=1)
+    flow = f"volume * if({BAR_NO} = 1, 1, sign(close - _last_close))"
+    return _PREVIOUS + Study({"obv": "_obv"}, totals={"_obv": flow})
 
 
 def accumulation() -> Study:
@@ -111,7 +110,7 @@ def atr(period: int = 14) -> Study:
         "natr": from_bar(period + 1, ratio_or_zero(f"100 * {average}", "close")),
     }
     layer = {average: _wilder(_TRUE_RANGE, period, period + 1)}
-    return Study(outputs, smoothings=[layer], before=1)
+    return _PREVIOUS + Study(outputs, smoothings=[layer])
 
 
 def adx(period: int = 14) -> Study:
@@ -121,7 +120,7 @@ def adx(period: int = 14) -> Study:
     it as 0 is thus the same as skipping it.
     """
     plus, minus, ranges, index = (f"_{part}_{period}" for part in ("plus", "minus", "range", "adx"))
-    up, down = f"high - {earlier('high')}", f"{earlier('low')} - low"
+    up, down = "high - _last_high", "_last_low - low"
     moves = {
         plus: f"if({up} > greatest({down}, 0), {up}, 0)",
         minus: f"if({down} > greatest({up}, 0), {down}, 0)",
@@ -132,7 +131,7 @@ def adx(period: int = 14) -> Study:
         {name: Smoothing(move, 1 - 1 / period, period) for name, move in moves.items()},
         {index: _wilder(imbalance, period, 2 * period)},
     ]
-    return Study({"adx": from_bar(2 * period, index)}, smoothings=layers, before=1)
+    return _PREVIOUS + Study({"adx": from_bar(2 * period, index)}, smoothings=layers)
 
 
 def cci(period: int = 14) -> Study:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from barlens.functions.formulas import Formulas, aggregate, derive
 from barlens.operators.latest import latest_per
 from barlens.operators.skew import SEGMENT, HotKeys, broadcast_if_small
+from barlens.settings import task_count
 from barlens.sources.workspace import pin
 
 POSITION = "_position"
@@ -108,20 +109,23 @@ class Segments:
         return replace(self, whole=step(self.whole), hot=hot)
 
     def derive(self, *layers: Formulas) -> Segments:
-        """Add or replace columns; windows must be over ``segment_window``."""
+        """Add or replace columns row by row."""
         return self.map(lambda rows: derive(rows, *layers))
 
+    def with_windows(self, *layers: Formulas) -> Segments:
+        """``derive`` for formulas with windows over ``segment_window``."""
+        return self._gathered().derive(*layers)
+
     def in_order(self) -> Segments:
         """Lay out each segment as one sorted stretch of one partition, to be scanned in Python.
 
         After a window over the segments they lie that way already, and Spark skips both steps.
         """
-
-        def lay_out(rows: DataFrame, *group: str) -> DataFrame:
-            return rows.repartition(*group).sortWithinPartitions(*group, *self.order)
-
-        hot = None if self.hot is None else lay_out(self.hot, self.key, SEGMENT)
-        return replace(self, whole=lay_out(self.whole, self.key), hot=hot)
+        whole = self.whole.repartition(self.key).sortWithinPartitions(self.key, *self.order)
+        if self.hot is None:
+            return replace(self, whole=whole)
+        hot = self._gathered().hot.sortWithinPartitions(self.key, SEGMENT, *self.order)
+        return replace(self, whole=whole, hot=hot)
 
     def rows(self) -> DataFrame:
         """Every row once, with its ``SEGMENT``."""
@@ -166,8 +170,8 @@ class Segments:
         Theirs is the same aggregate, run over one summary row for each.
         """
         so_far = f"OVER ({segment_window(self.key, *self.order)} {_SO_FAR})"
-        local = self.derive({name: f"{kind.in_window(name)} {so_far}" for name in names})
-        if self.hot is None or not names:
+        local = self.with_windows({name: f"{kind.in_window(name)} {so_far}" for name in names})
+        if self.hot is None:
             return local
         group, carries = [self.key, SEGMENT], {f"_before_{name}": name for name in names}
         earlier = f"OVER (PARTITION BY {self.key} ORDER BY {SEGMENT} {_BEFORE})"
@@ -180,6 +184,13 @@ class Segments:
         hot = derive(local.hot.join(F.broadcast(carried), group, "left"), merged)
         return replace(local, hot=hot.drop(*carries))
 
+    def _gathered(self) -> Segments:
+        """Shuffle hot segments to a stated number of tasks, which AQE will not merge again."""
+        if self.hot is None:
+            return self
+        tasks = max(2 * sum(self.hot_keys.segments.values()), task_count(self.hot.sparkSession))
+        return replace(self, hot=self.hot.repartition(tasks, self.key, SEGMENT))
+
     def _own_hot_rows(self) -> DataFrame:
         if BORROWED in self.hot.columns:
             return self.hot.where(f"NOT {BORROWED}").drop(BORROWED)

@@ -68,14 +68,14 @@ class Smoothing:
 class Study:
     """Columns to compute for every bar. Studies are combined with ``+`` and share equal helpers.
 
-    Every formula may use the bar's columns and ``BAR_NO``, its number within the symbol. A layer
-    may also use the layers before it. A null term adds nothing.
+    Windows, totals, smoothings and outputs are evaluated in this order. Every formula may use the
+    bar's columns, its number ``BAR_NO`` within the symbol, and whatever was evaluated before it.
 
     Attributes:
-        outputs: The resulting columns, as row-wise formulas over any of the helpers below.
-        windows: Layers of window formulas.
-        totals: Terms, which may contain windows, to add up over the symbol's whole history.
-        smoothings: Layers of recurrences. Only the first layer's terms may contain windows.
+        outputs: The resulting columns, as row-wise formulas.
+        windows: Layers of helper columns, made with ``earlier`` and ``trailing``.
+        totals: Terms to add up over the symbol's whole history. A null term adds nothing.
+        smoothings: Layers of recurrences over the symbol's whole history.
         before: How many bars the windows reach back.
         after: How many bars the windows reach ahead.
     """
@@ -164,21 +164,21 @@ def evaluate(
     series: Segments, study: Study, keep: Sequence[str] = (), bar_no: str = POSITION
 ) -> DataFrame:
     """``compute`` on the result of ``series_for``, whose bars are numbered by ``bar_no``."""
-    first, *later = study.windows or [{}]
-    first = {**first, **{name: _or_zero(term) for name, term in study.totals.items()}}
     if study.smoothings:
-        first |= _terms(study.smoothings[0]) | {_RESTART: f"{earlier('bar_ts')} IS NULL"}
-    series = series.derive({BAR_NO: bar_no}, first, *later).accumulate(study.totals)
+        study += Study({}, [{_RESTART: f"{earlier('bar_ts')} IS NULL"}])
+    series = series.with_windows({BAR_NO: bar_no}, *study.windows)
+    if study.totals:
+        terms = {name: _or_zero(term) for name, term in study.totals.items()}
+        series = series.derive(terms).accumulate(terms)
     if study.smoothings:
         series = series.in_order().map(lambda rows: _smooth(rows, study, keep))
     return series.rows().selectExpr(*BAR_KEY, *keep, *named(study.outputs))
 
 
 def _smooth(rows: DataFrame, study: Study, keep: Sequence[str]) -> DataFrame:
-    """Scan sorted rows, which bring the first layer's terms, once for each layer."""
+    """Scan sorted rows once for each layer of smoothings."""
     for depth, layer in enumerate(study.smoothings):
-        if depth:
-            rows = derive(rows, _terms(layer))
+        rows = derive(rows, _terms(layer))
         # Catalyst cannot prune what passes through Python, so spent columns are left behind here.
         needed = _names_in([study.outputs, *map(_terms, study.smoothings[depth + 1 :])])
         needed |= {*BAR_KEY, *keep, *layer, BAR_NO, BORROWED, _RESTART}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -40,6 +41,9 @@ class TradingRules:
     retrain_after_days: int = 3
 
     def __post_init__(self) -> None:
+        for name, value in vars(self).items():
+            if type(value) not in (int, float) or not math.isfinite(value):
+                raise ValueError(f"{name} must be a finite number")
         for name in ("cool_down_seconds", "take_profit", "max_drawdown", "min_f1"):
             if getattr(self, name) <= 0:
                 raise ValueError(f"{name} must be positive")

@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from barlens.plans import sql
+from barlens.sources.stored import Table
 from barlens.sources.tables import SCHEMAS
 
 
 class Definitions:
     """The SQL definitions over one data folder, each evaluated once."""
 
-    def __init__(self, data_dir: str) -> None:
+    def __init__(self, data_dir: str | Path) -> None:
         self.db = duckdb.connect()
-        self.db.execute("SET TimeZone = 'UTC'")
+        self.db.execute("SET TimeZone = 'UTC'; SET threads = 1")
         for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             if path.exists():
@@ -36,42 +43,95 @@ class Definitions:
         return pa.table(self.db.sql(text))
 
 
+class Outage(Exception):
+    """A job was stopped on purpose."""
+
+
+class WriteMonitor:
+    """Counts the table writes under each watched folder, and can make one of them fail."""
+
+    def __init__(self, patch: pytest.MonkeyPatch) -> None:
+        self.writes: Counter[str] = Counter()
+        self._failing: dict[str, int | None] = {}
+        write = Table._write
+
+        def monitored(table: Table, *arguments: object) -> DataFrame:
+            for folder in filter(table.path.startswith, list(self._failing)):
+                self.writes[folder] += 1
+                if self.writes[folder] == self._failing[folder]:
+                    raise Outage(f"outage before writing {table.path}")
+            return write(table, *arguments)
+
+        patch.setattr(Table, "_write", monitored)
+
+    def watch(self, folder: str, fail_at: int | None = None) -> None:
+        self.writes[folder], self._failing[folder] = 0, fail_at
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """Another session on the same context, with its own settings."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, str(value))
+    return session
+
+
+def arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
+    """Rows in the schema of an input table."""
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def frame(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame:
+    """``arrow_table`` as a DataFrame."""
+    return spark.createDataFrame(arrow_table(name, rows), StructType.fromDDL(SCHEMAS[name]))
+
+
+def write_table(folder: Path, name: str, rows: Iterable[Sequence]) -> None:
+    """Add a file with these rows to an input table."""
+    table = folder / f"{name}.parquet"
+    table.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+
+
 @contextmanager
-def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
-    """Change session settings for a while."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def run_ahead(
+    request: pytest.FixtureRequest, work: Callable[[str], object]
+) -> Iterator[dict[str, Future]]:
+    """Start ``work`` for the ``name`` of every selected test of a module.
+
+    On small inputs Spark mostly waits for its own planning, so overlapping jobs saves minutes.
+    """
+    cases = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(item.callspec.params["name"] for item in cases)
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(work, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns, types and rows, in any row order; doubles may differ by rounding noise."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
-    assert _signature(actual) == _signature(expected)
-    assert actual.num_rows == expected.num_rows
-    order = [(name, "ascending") for name, kind in _signature(actual) if kind not in ("double", "list")]
+    kinds = _kinds(actual)
+    assert list(kinds.items()) == list(_kinds(expected).items()), (kinds, _kinds(expected))
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
+    sortable = sorted((n for n in kinds if kinds[n] != "list"), key=lambda n: kinds[n] == "double")
+    order = [(name, "ascending") for name in sortable]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
-    for name, kind in _signature(actual):
-        got, wanted = actual[name], expected[name]
-        if kind == "double":
-            close = np.isclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-10, atol=1e-6, equal_nan=True)
-            agrees = close & (got.is_null().to_numpy() == wanted.is_null().to_numpy())
-        else:
-            agrees = np.array([a == b for a, b in zip(got.to_pylist(), wanted.to_pylist())], bool)
-        wrong = np.flatnonzero(~agrees)
+    for name in kinds:
+        wrong = np.flatnonzero(~_agreement(actual[name], expected[name]))
         assert not wrong.size, (
-            f"{name} differs in {wrong.size} rows, first in "
-            f"{actual.take(wrong[:1]).to_pylist()}, expected {expected.take(wrong[:1]).to_pylist()}"
+            f"{name} differs in {wrong.size} rows, first in {actual.take(wrong[:1]).to_pylist()}, "
+            f"expected {expected.take(wrong[:1]).to_pylist()}"
         )
 
 
-def _signature(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type).removeprefix("large_").split("<")[0]) for field in table.schema]
+def _kinds(table: pa.Table) -> dict[str, str]:
+    return {f.name: str(f.type).removeprefix("large_").split("<")[0] for f in table.schema}
+
+
+def _agreement(got: pa.ChunkedArray, wanted: pa.ChunkedArray) -> np.ndarray:
+    if got.type != pa.float64():
+        return np.array([a == b for a, b in zip(got.to_pylist(), wanted.to_pylist())], bool)
+    close = np.isclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-10, atol=1e-6, equal_nan=True)
+    return close & (got.is_null().to_numpy() == wanted.is_null().to_numpy())
