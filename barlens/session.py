@@ -9,9 +9,12 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-    "spark.sql.windowExec.buffer.in.memory.threshold": "250000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM does not compile longer methods, which the wide tables would otherwise generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Tree training makes thousands of tiny broadcasts, and each allocates a whole block.
+    "spark.broadcast.blockSize": "512k",
+    # Recording a call site for every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
