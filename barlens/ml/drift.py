@@ -17,7 +17,8 @@ _SMOOTHING = 0.5
 
 def feature_shifts(training: TrainingSet, rules: TradingRules = DEFAULT_RULES) -> DataFrame:
     """Each feature's population stability index from training to test rows, as ``shift``."""
-    scaled = derive(training.with_split(), Scaling.fit(training.train, training.features).formulas())
+    scaling = Scaling.fit(training.train, training.features)
+    scaled = derive(training.with_split(), scaling.formulas())
     values = scaled.unpivot("split", list(training.features), "feature", "value")
     sizes = {part: f"count_if(split = '{part}') + {_SMOOTHING}D" for part in ("train", "test")}
     shares = {part: f"{part} / sum({part}) OVER (PARTITION BY feature)" for part in sizes}

@@ -67,7 +67,8 @@ def ordered_bars(
     bars: DataFrame, hot: HotKeys, columns: Collection[str], before: int = 0, after: int = 0
 ) -> Segments:
     """Some ``columns`` of the current bars in time order, ready for windows of the given reach."""
-    return Segments.ordered(_narrowed(bars, columns), hot, ["bar_ts"], _version(bars), before, after)
+    narrow = _narrowed(bars, columns)
+    return Segments.ordered(narrow, hot, ["bar_ts"], _version(bars), before, after)
 
 
 def salted_bars(bars: DataFrame, hot: HotKeys, columns: Collection[str]) -> Segments:

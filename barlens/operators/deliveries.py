@@ -22,7 +22,7 @@ MARKET_HOURS = (time(9, 15), time(15, 30))
 
 
 def approximate_lag(deliveries: DataFrame) -> DataFrame:
-    """Per load day: deliveries, an estimate of the symbols, and percentiles of the lag (seconds)."""
+    """Per load day: deliveries, estimated symbols, and percentiles of the lag in seconds."""
     lag = seconds_between(F.col("bar_ts"), F.col("loaded_at"))
     timed = deliveries.where("bar_ts IS NOT NULL").select(
         day_of("loaded_at").alias("load_day"), "symbol", lag.alias("lag")

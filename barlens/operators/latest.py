@@ -40,8 +40,8 @@ def most_recent(
     """The last ``count`` rows of each key and ``per`` group, with ``recency`` 1 on the latest.
 
     Of the rows that share a time, the highest ``version`` counts. Spark applies a rank filter
-    before the shuffle too, so older rows never leave the task that read them. Hot keys are first
-    ranked task by task, which also thins out any number of copies before they meet.
+    before the shuffle too, so older rows never leave the task that read them. Hot keys with
+    versions are first ranked task by task, which thins out any number of copies before they meet.
     """
 
     def last_of(candidates: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -50,7 +50,7 @@ def most_recent(
         return latest_per(recent, [*group, time], [version]) if version else recent
 
     keys = [hot_keys.column, *per]
-    if hot_keys.segments:
+    if version and hot_keys.segments:
         by_task = rows.withColumn("_task", F.when(hot_keys.is_hot(), F.spark_partition_id()))
         rows = last_of(by_task, [*keys, "_task"]).drop("_task", "recency")
     return last_of(rows, keys)

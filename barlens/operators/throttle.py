@@ -70,7 +70,8 @@ def _walk(
 
 def _condense(rows: DataFrame, slot: Sequence[str], part: str, fields: Sequence[str]) -> DataFrame:
     """One span per slot and part: its first row, the time of its last, and its size."""
-    span = {"_first": f"min(struct({', '.join(fields)}))", "last_at": "max(at)", "_size": "count(*)"}
+    first_row = f"min(struct({', '.join(fields)}))"
+    span = {"_first": first_row, "last_at": "max(at)", "_size": "count(*)"}
     spans = aggregate(derive(rows, {"_part": part}), [*slot, "_part"], span)
     return spans.selectExpr(*slot, "_first.*", "last_at", "_size")
 
@@ -78,7 +79,7 @@ def _condense(rows: DataFrame, slot: Sequence[str], part: str, fields: Sequence[
 def _divide(
     spans: DataFrame, rows: DataFrame, slot: Sequence[str], fields: Sequence[str]
 ) -> DataFrame:
-    """Cut spans into parts. Those aim at a quarter of the size at which a span is fully resolved."""
+    """Cut spans into parts that are, if possible, well below the size of ``MAX_PARTS`` rows."""
     parts = f"least(ceil(4 * _size / {MAX_PARTS}), {MAX_PARTS})"
     width = f"if(_size > {MAX_PARTS}, ceil((last_at - at) / {parts}), 1)"
     cuts = spans.selectExpr(*slot, "at AS _from", "last_at AS _to", f"{width} AS _width")

@@ -62,7 +62,7 @@ def _words(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
     written = F.posexplode_outer(written_words("description")).alias("word_no", "written")
     words = _with_emphasis(articles).select(*ARTICLE_KEY, "emphasis", written)
     looked_up = (
-        derive(words, {"word": """replace(lower(written), '’', chr(39))"""})
+        derive(words, {"word": r"replace(lower(written), '’', '\'')"})
         .join(entries, "word", "left")
         .join(base_forms, "lemma", "left")
     )
@@ -107,7 +107,8 @@ def _with_phrases(words: DataFrame, idioms: Mapping[str, float]) -> DataFrame:
     }
     is_silent = f"""boost IS NOT NULL
         OR {at(1, "ends_hedge")}
-        OR coalesce({at(1, "short_idiom")}, {at(1, "long_idiom")}, {at(2, "long_idiom")}) IS NOT NULL
+        OR {at(1, "short_idiom")} IS NOT NULL
+        OR coalesce({at(1, "long_idiom")}, {at(2, "long_idiom")}) IS NOT NULL
         OR negates AND {at(1, "valence")} IS NOT NULL
         OR pair = 'without doubt' OR triple = 'without a doubt'"""
     settled = {
@@ -157,7 +158,8 @@ def _totals(words: DataFrame) -> DataFrame:
         "neutral": "plain",
         "negative": "bad + if(bad > good, emphasis, 0)",
     }
+    all_mass = " + ".join(masses.values())
     scores = {"compound": compound("total + sign(total) * emphasis")}
-    scores |= {name: ratio_or_zero(mass, " + ".join(masses.values())) for name, mass in masses.items()}
+    scores |= {name: ratio_or_zero(mass, all_mass) for name, mass in masses.items()}
     totals = aggregate(words, [*ARTICLE_KEY, "emphasis"], sums)
     return totals.selectExpr(*ARTICLE_KEY, "scored_words", *named(scores))

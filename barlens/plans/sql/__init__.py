@@ -28,5 +28,6 @@ def prerequisites(name: str) -> list[str]:
 
 def statement(name: str) -> str:
     """One self-contained query over the input tables."""
-    steps = (f"{step} AS MATERIALIZED (\n{definition(step)})" for step in (*prerequisites(name), name))
+    names = (*prerequisites(name), name)
+    steps = (f"{step} AS MATERIALIZED (\n{definition(step)})" for step in names)
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

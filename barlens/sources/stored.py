@@ -92,15 +92,19 @@ class Table:
         if self.partition_by:
             # Few files per partition value, while large values are still split over tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        (
-            rows.write.format(self.file_format)
-            .options(**_FORMAT_OPTIONS[self.file_format])
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(*self.partition_by)
-            .save(f"{self.path}/{write.folder}")
-        )
+        writer = rows.write.format(self.file_format).options(**self._write_options())
+        writer.partitionBy(*self.partition_by).save(f"{self.path}/{write.folder}")
         return self._load([write]).drop(REVISION)
 
+    def _write_options(self) -> dict[str, str]:
+        # Computed doubles hardly repeat, and trying a dictionary on them triples the time to write.
+        doubles = (name for name, kind in self._types.items() if kind == "double")
+        return {
+            **_FORMAT_OPTIONS[self.file_format],
+            **{f"parquet.enable.dictionary#{name}": "false" for name in doubles},
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+        }
+
     def _load(self, writes: Sequence[_Write]) -> DataFrame:
         types = self._types | {REVISION: "bigint"}
         if not writes:

@@ -60,7 +60,7 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few local rows as one partition. Arrow spares the Python workers that a list would start."""
+    """A few local rows as one partition. Going through Arrow starts no Python worker."""
     fields = StructType.fromDDL(schema)
     rows = list(rows)
     columns = {name: [row[index] for row in rows] for index, name in enumerate(fields.names)}

@@ -103,7 +103,7 @@ def _bars(random: Random) -> Iterator[tuple]:
         time = START + timedelta(days=index - 55)
         yield "FLAT", time, 0.1, 0.1, 0.1, 0.1, 0.0, time
         yield "ZERO", time, 0.0, 0.0, 0.0, 0.0, 5.0, time
-        yield "NEGATIVE", time, -5.0, -4.0 + index % 3, -7.0 - index % 4, -5.0 - index % 5, 1.0, time
+        yield "MINUS", time, -5.0, -4.0 + index % 3, -7.0 - index % 4, -5.0 - index % 5, 1.0, time
     yield "BIG", None, 1.0, 1.0, 1.0, 1.0, 1.0, START
     yield "BROKEN", START, 1.0, 1.0, 1.0, 1.0, None, START
 
@@ -113,8 +113,8 @@ def _ticks(random: Random) -> Iterator[tuple]:
         time = START + timedelta(minutes=15 * random.randrange(16))
         delay = timedelta(minutes=random.choice([0, 1, 75, 120, 121, 300]))
         price = random.choice([99.0, 100.0, 101.0, 102.5, 0.0, NAN, None])
-        quantity = random.choice([1, 30, None])
-        yield random.choice(SYMBOLS), random.choice([time] * 9 + [None]), price, quantity, time + delay
+        quantity, traded_at = random.choice([1, 30, None]), random.choice([time] * 9 + [None])
+        yield random.choice(SYMBOLS), traded_at, price, quantity, time + delay
 
 
 def _written_time(random: Random) -> str:
@@ -170,7 +170,7 @@ def _files(random: Random) -> Iterator[tuple]:
 
 def _article(random: Random) -> dict | None:
     words = [entry[0] for entry in LEXICON] + ["GOOD!", "(bad)", "year-end", "don't", "42", "…"]
-    text = random.choice([" ", "\t", " ", " \n"]).join(random.choices(words, k=12))
+    text = random.choice([" ", "\t", "\N{NO-BREAK SPACE}", " \n"]).join(random.choices(words, k=12))
     article = {
         "title": random.choice(["Supermarkets", "NIFTY falls", "Weather", "", None]),
         "description": random.choice([text] * 6 + [" ", "the", "", None]),

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from barlens.functions.formulas import derive
 from barlens.jobs.indicator_store import IndicatorStore
 from barlens.kernels.decay import linear_scan
 from barlens.operators import indicators, swings
@@ -96,8 +97,8 @@ def test_a_study_that_looks_ahead_cannot_be_stored(spark, store):
 def test_refresh_writes_only_from_the_corrected_bar_on(spark, odd_dir, store):
     bars, table = read_bars(spark, odd_dir), IndicatorStore(spark, store, indicators.sma([3]))
     table.refresh(bars)
-    corrected = table.rows.read().where("symbol = 'BIG' AND bar_no = 411")
-    correction = corrected.selectExpr("99999 AS load_id", *bars.columns[1:-2], "50D AS close", "volume")
+    stored_bar = table.rows.read().where("symbol = 'BIG' AND bar_no = 411").select(*bars.columns)
+    correction = derive(stored_bar, {"load_id": "99999", "close": "50D"})
     table.refresh(correction)
     written = table.rows.revisions().where("revision = 2").select("symbol", "bar_no")
     assert sorted(map(tuple, written.collect())) == [("BIG", n) for n in range(411, 421)]

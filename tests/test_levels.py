@@ -26,7 +26,8 @@ def levels_of(bars, folder) -> Definitions:
 def levels_by_day(odd_dir, tmp_path_factory):
     """Every symbol's history up to every day is treated as a symbol of its own."""
     histories = Definitions(odd_dir).query(
-        """SELECT b.* REPLACE (day || symbol AS symbol, rank() OVER (ORDER BY load_id, day) AS load_id)
+        """SELECT b.* REPLACE (day || symbol AS symbol,
+                              rank() OVER (ORDER BY load_id, day) AS load_id)
            FROM price_bars b JOIN (SELECT DISTINCT symbol, bar_ts::DATE AS day FROM price_bars)
            USING (symbol) WHERE bar_ts::DATE <= day"""
     )
@@ -38,7 +39,8 @@ def levels_by_day(odd_dir, tmp_path_factory):
 
 @pytest.mark.parametrize("session", ["spark", "strained"])
 def test_daily_levels_know_no_later_bar(request, session, odd_dir, levels_by_day):
-    assert_same(levels.daily_level_history(request.getfixturevalue(session), odd_dir), levels_by_day)
+    spark = request.getfixturevalue(session)
+    assert_same(levels.daily_level_history(spark, odd_dir), levels_by_day)
 
 
 def test_fallback_levels_use_the_chosen_bars_alone(spark, odd_dir, tmp_path):
@@ -60,9 +62,9 @@ def test_hold_rates_follow_the_next_trading_day(spark, odd_dir, levels_by_day):
         """SELECT symbol, bar_ts::DATE AS trade_day, max(high) AS high, min(low) AS low
            FROM bar_history_merge GROUP BY ALL"""
     )
-    days = levels_by_day.join(ranges, ["symbol", "trade_day"]).sort_by("trade_day").sort_by("symbol")
+    days = levels_by_day.join(ranges, ["symbol", "trade_day"]).sort_by("trade_day")
     expected = Counter()
-    for _, own_days in groupby(days.to_pylist(), itemgetter("symbol")):
+    for _, own_days in groupby(days.sort_by("symbol").to_pylist(), itemgetter("symbol")):
         for day, next_day in pairwise(own_days):
             for side, sign, extreme in (("support", 1, "low"), ("resistance", -1, "high")):
                 level, group = day[f"composite_{side}"], (side, day[f"{side}_strength"])

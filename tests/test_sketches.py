@@ -27,7 +27,8 @@ def test_fold_boundaries_are_near_their_ranks(spark, data_dir):
 
 def test_feed_lag_estimates_are_near_the_truth(spark, data_dir):
     deliveries = Definitions(data_dir).query(
-        """SELECT loaded_at::DATE AS day, symbol, (epoch_us(loaded_at) - epoch_us(bar_ts)) / 1e6 AS lag
+        """SELECT loaded_at::DATE AS day, symbol,
+                  (epoch_us(loaded_at) - epoch_us(bar_ts)) / 1e6 AS lag
            FROM price_bars WHERE bar_ts IS NOT NULL"""
     )
     days = dict(iter(deliveries.to_pandas().groupby("day")))

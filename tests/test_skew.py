@@ -84,7 +84,8 @@ def test_a_flood_of_copies_counts_once(strained):
 def test_salted_join_equals_plain_join(strained, rows, how):
     facts = rows.selectExpr("nullif(owner, -2) AS owner", "time")
     lookup = strained.range(400).selectExpr("id % 300 - 1 AS owner", "id AS detail")
-    assert_same(join_lookup(facts, lookup, "owner", ["time"], how), facts.join(lookup, "owner", how))
+    salted = join_lookup(facts, lookup, "owner", ["time"], how)
+    assert_same(salted, facts.join(lookup, "owner", how))
 
 
 def test_broadcast_check_counts_bytes_not_rows(spark):

@@ -71,7 +71,8 @@ def test_bad_responses_and_records_are_set_aside_with_a_reason(spark, store):
 
 
 def test_bad_files_and_lines_are_set_aside_with_a_reason(spark, store):
-    lines = ["", "2025-01-02,1", "soon,1,1,1,1,1", '2025-01-02,1,1,1,1,"1,000"', "2025-01-02,1,2,3,4,5"]
+    bad_lines = ["", "2025-01-02,1", "soon,1,1,1,1,1", '2025-01-02,1,1,1,1,"1,000"']
+    lines = [*bad_lines, "2025-01-02,1,2,3,4,5"]
     contents = [None, "date,open", f"{HEADER},open", "\r\n".join([HEADER, *lines, ""])]
     job = CsvImport(spark, store)
     job.load(frame(spark, "price_files", [(n, "A", NOON, text) for n, text in enumerate(contents)]))

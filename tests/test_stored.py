@@ -28,7 +28,7 @@ def test_a_table_that_was_never_written_is_empty(spark, store):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, f"{tmp_path}/odd [name]*", SCHEMA)
     table.append(small_frame(spark, [("a", 1, "kept")], SCHEMA))
-    failing = spark.range(1).selectExpr("'b' AS key", "1 AS version", "raise_error('lost') AS value")
+    failing = spark.sql("SELECT 'b' AS key, 1 AS version, raise_error('lost') AS value")
     with pytest.raises(PySparkException, match="lost"):
         table.replace(failing)
     table.append(small_frame(spark, [("c", 1, "added")], SCHEMA))
