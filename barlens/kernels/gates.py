@@ -19,7 +19,7 @@ _DAY = 86_400_000_000
 
 
 class Gate:
-    """Admits a row, then stays shut for ``gap``."""
+    """Admits a row, then stays shut for ``gap``. It sees the ``columns`` of a row as attributes."""
 
     columns: tuple[str, ...] = ()
 
@@ -37,7 +37,11 @@ class Gate:
 
 
 class RiskGate(Gate):
-    """One account's risk rules. Rows with a ``held_since`` restore a position held earlier."""
+    """One account's risk rules, with the cool-down as the gap.
+
+    A row with a ``held_since`` is not an order. It restores the account's last trade in a symbol
+    from an earlier batch, and always gets through.
+    """
 
     columns = (
         "symbol",
@@ -74,22 +78,26 @@ class RiskGate(Gate):
 
     def take(self, row: Any, at: int) -> None:
         if row.held_since is not None:
-            at, position, trades = row.held_since, row.held_position, row.held_day_trades
+            self._record(row.symbol, row.held_position, row.held_since, row.held_day_trades)
         else:
-            position, trades = self.position(row) - row.quantity, self._trades_on(at) + 1
-            if row.is_buy:
-                position = min(self.position(row) + row.quantity, row.max_position_size)
-        self.positions[row.symbol] = position
-        if at + self.gap > self.opens_at:
-            self.opens_at, self.day, self.day_trades = at + self.gap, at // _DAY, trades
+            self._record(row.symbol, self._position_after(row), at, self._trades_on(at) + 1)
 
     def position(self, order: Any) -> int:
         """The account's position in the order's symbol."""
         return self.positions.get(order.symbol, 0)
 
+    def _position_after(self, order: Any) -> int:
+        if order.is_buy:
+            return min(self.position(order) + order.quantity, order.max_position_size)
+        return self.position(order) - order.quantity
+
     def _trades_on(self, at: int) -> int:
         return self.day_trades if at // _DAY == self.day else 0
 
+    def _record(self, symbol: str, position: int, at: int, day_trades: int) -> None:
+        self.positions[symbol] = position
+        self.opens_at, self.day, self.day_trades = at + self.gap, at // _DAY, day_trades
+
 
 def judge_orders(
     batches: Iterable[pa.RecordBatch], group: Sequence[str], cool_down: int
@@ -119,19 +127,20 @@ def walk_spans(
     """Append a ``verdict`` to sorted spans of alike rows, each given by its first row.
 
     A span is unsure if the gate opens between its first row and its ``last_at``. The walk then
-    goes on as if a row had come at that very moment, so that it finds the later unsure spans too.
+    guesses that one of its rows came at that very moment, so that it finds the later unsure spans
+    too. A walk without unsure spans has guessed nothing.
     """
-    waiting_gate, guess = None, None
+    guessing_gate, guess = None, None
     for batch, spans in _with_gates(batches, [key], ["at", "last_at"], new_gate):
         verdicts = []
         for gate, span in spans:
-            if gate is waiting_gate and span.at >= gate.opens_at:
+            if gate is guessing_gate and span.at >= gate.opens_at:
                 gate.take(guess, gate.opens_at)
-                waiting_gate = None
+                guessing_gate = None
             if span.at < gate.opens_at <= span.last_at:
                 verdicts.append(UNSURE)
                 if gate.admits(span, gate.opens_at):
-                    waiting_gate, guess = gate, span
+                    guessing_gate, guess = gate, span
             elif gate.admits(span, span.at):
                 verdicts.append(CHOSEN)
                 gate.take(span, span.at)
@@ -159,4 +168,5 @@ def _with_gates(
 
 
 def _tuples(batch: pa.RecordBatch, names: Sequence[str]) -> Iterator[tuple]:
+    """Rows as Python values. Going through pandas is many times faster than ``to_pylist``."""
     return zip(*(batch[name].to_pandas(integer_object_nulls=True).tolist() for name in names))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import cached_property
 from typing import NamedTuple
 
@@ -19,7 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barlens.functions.times import time_literal
 from barlens.operators.latest import latest_per
+from barlens.operators.skew import join_lookup
 from barlens.sources.workspace import glob_in, matching_paths
 
 REVISION = "revision"
@@ -71,6 +74,15 @@ class Table:
         """Every row written since the last ``replace``, with the number of the write."""
         return self._load(self._live())
 
+    def revisions_since(self, starts: DataFrame, key: str, time: str) -> DataFrame:
+        """The ``revisions`` of the keys in ``starts``, each from its own ``start`` time on.
+
+        The earliest start becomes a constant filter, by which Parquet skips older files.
+        """
+        earliest = starts.agg(F.min("start")).first()[0] or datetime.max
+        recent = self.revisions().where(F.col(time) >= time_literal(earliest))
+        return join_lookup(recent, starts, key, [time], how="inner").where(f"{time} >= start")
+
     @cached_property
     def _types(self) -> dict[str, str]:
         fields = StructType.fromDDL(self.schema)

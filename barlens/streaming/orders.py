@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from barlens.functions.times import time_literal
+from barlens.functions.formulas import aggregate
 from barlens.operators import risk
-from barlens.operators.skew import broadcast_if_small, join_lookup
 from barlens.settings import DEFAULT_RULES, TradingRules
 from barlens.sources.stored import KeyedTable
 from barlens.sources.tables import SCHEMAS
@@ -17,43 +15,37 @@ from barlens.sources.workspace import pin
 class OrderGate:
     """One decision per order, as if all orders had arrived in the order they were placed.
 
-    An account's state between batches is its stored accepted orders. A batch rewinds each account
-    that it mentions to that account's earliest order in the batch, and judges again from there. So
-    a late order can overturn later decisions; ``jobs.trading.OrderDesk`` is the variant whose
-    decisions are final.
+    An account's state between batches is in ``fills``: the few orders that were ever accepted, each
+    with its present decision and the position and daily count after it. A batch rewinds each
+    account that it mentions to that account's earliest order in the batch, and judges again from
+    there. So a late order can overturn later decisions; ``jobs.trading.OrderDesk`` is the variant
+    whose decisions are final.
     """
 
     def __init__(
         self, store: str, accounts: DataFrame, rules: TradingRules = DEFAULT_RULES
     ) -> None:
         self.accounts, self.rules = accounts, rules
-        self.decisions = KeyedTable(
-            accounts.sparkSession,
-            f"{store}/gate_decisions",
-            f"{SCHEMAS['order_requests']}, {risk.VERDICT_SCHEMA}",
-            keys=["placed_at", "order_id"],
-        )
+        spark, keys = accounts.sparkSession, ["placed_at", "order_id"]
+        schema = f"{SCHEMAS['order_requests']}, {risk.VERDICT_SCHEMA}"
+        self.decisions = KeyedTable(spark, f"{store}/gate_decisions", schema, keys=keys)
+        self.fills = KeyedTable(spark, f"{store}/gate_fills", schema, keys=keys)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        orders, holdings = batch, None
-        if self.decisions.exists() and not batch.isEmpty():
-            starts = pin(batch.groupBy("account_id").agg(F.min("placed_at").alias("start")))
-            orders = pin(batch.union(self._orders_from(starts).select(*batch.columns)))
-            holdings = pin(self._holdings_before(starts))
-        self.decisions.upsert(risk.gate_orders(orders, self.accounts, holdings, self.rules))
-
-    def _orders_from(self, starts: DataFrame) -> DataFrame:
-        earliest = time_literal(starts.agg(F.min("start")).first()[0])
-        recent = self.decisions.revisions().where(F.col("placed_at") >= earliest)
-        return _with_start(recent, starts).where("placed_at >= start")
-
-    def _holdings_before(self, starts: DataFrame) -> DataFrame:
-        """Merge only the few orders that were ever accepted, to see which of them still are."""
-        once_accepted = _with_start(risk.accepted_only(self.decisions.revisions()), starts)
-        ids = broadcast_if_small(pin(once_accepted.where("placed_at < start").select("order_id")))
-        current = self.decisions.read(lambda rows: rows.join(ids, "order_id", "left_semi"))
-        return risk.holdings_after(current)
-
-
-def _with_start(orders: DataFrame, starts: DataFrame) -> DataFrame:
-    return join_lookup(orders, starts, "account_id", spread_by=["order_id"], how="inner")
+        if self.fills.exists():
+            self._rewind_and_judge(batch)
+        else:
+            self.fills.upsert(risk.accepted_only(self._judge(batch)))
+
+    def _judge(self, orders: DataFrame, holdings: DataFrame | None = None) -> DataFrame:
+        return self.decisions.upsert(risk.gate_orders(orders, self.accounts, holdings, self.rules))
+
+    def _rewind_and_judge(self, batch: DataFrame) -> None:
+        starts = pin(aggregate(batch, ["account_id"], {"start": "min(placed_at)"}))
+        later = self.decisions.revisions_since(starts, "account_id", "placed_at")
+        # The cool-down bounds an account's fills by the calendar, so this join has no hot key.
+        fills = pin(self.fills.read(lambda rows: rows.join(starts, "account_id")))
+        holdings = risk.holdings_after(fills.where("placed_at < start"))
+        judged = self._judge(pin(batch.union(later.select(*batch.columns))), holdings)
+        rejudged = judged.join(fills.where("placed_at >= start"), "order_id", "left_semi")
+        self.fills.upsert(risk.accepted_only(judged).unionByName(rejudged).distinct())
