@@ -7,7 +7,7 @@ rather than in several calls per operator.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,11 @@ Formulas = Mapping[str, str]
 NOISE = 1e-9
 
 
+def unchanged(names: Iterable[str]) -> dict[str, str]:
+    """Formulas that pass columns on as they are."""
+    return {name: name for name in names}
+
+
 def named(formulas: Formulas) -> list[str]:
     """The formulas as arguments for ``selectExpr``."""
     return [f"{formula} AS `{name}`" for name, formula in formulas.items()]

@@ -7,15 +7,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from barlens.functions.formulas import derive, named, ratio_or_zero
+from barlens.functions.formulas import derive, named, ratio_or_zero, unchanged
 from barlens.functions.price_levels import RETRACEMENTS, pivot_levels
 from barlens.operators import indicators, swings, volume_profile
-from barlens.operators.bars import BAR_KEY, hot_symbols, salted_bars
-from barlens.operators.levels import COMPOSITES, all_levels
-from barlens.operators.pivots import WEEKLY_LEVELS, with_weekly_pivots
+from barlens.operators.bars import BAR_KEY, hot_symbols, recent_bars, salted_bars
+from barlens.operators.levels import COMPOSITES, all_levels, blend
+from barlens.operators.pivots import WEEKLY_LEVELS, latest_weekly_pivots, with_weekly_pivots
 from barlens.operators.sentiment import with_known_sentiment
-from barlens.operators.studies import LAST_BAR, Study, earlier, evaluate, series_for
+from barlens.operators.studies import Study, compute_latest_apart, earlier, evaluate, series_for
 from barlens.sources.tables import OHLCV
+from barlens.sources.workspace import pin
 
 # Added to divisors that may well be 0.
 EPSILON = 1e-6
@@ -98,9 +99,17 @@ def feature_table(bars: DataFrame, sentiment: DataFrame) -> DataFrame:
 
 
 def latest_features(bars: DataFrame, sentiment: DataFrame) -> DataFrame:
-    """Each symbol's last row of ``feature_table``."""
-    rows = _wide_table(bars, _per_bar() + _derived() + LAST_BAR)
-    return _with_context(rows.where("is_last").drop("is_last"), sentiment)
+    """Each symbol's last row of ``feature_table``, without computing the other rows."""
+    study, hot = _per_bar() + _derived(), hot_symbols(bars)
+    recent = pin(recent_bars(bars, max(study.before + 1, swings.PRICE_ACTION_BARS), hot))
+    action = swings.summarise_recent(recent.where(f"recency <= {swings.PRICE_ACTION_BARS}"))
+    levels = blend(action.join(volume_profile.profiles(bars, hot), "symbol"))
+    rows = (
+        compute_latest_apart(bars, recent, study)
+        .join(latest_weekly_pivots(bars), "symbol")
+        .join(levels.selectExpr("symbol", *SYMBOL_LEVELS), "symbol")
+    )
+    return _with_context(rows.fillna(0.0, [*WEEKLY_LEVELS, *SYMBOL_LEVELS]), sentiment)
 
 
 def _wide_table(bars: DataFrame, study: Study) -> DataFrame:
@@ -108,7 +117,7 @@ def _wide_table(bars: DataFrame, study: Study) -> DataFrame:
     hot = hot_symbols(bars, study.history + study.after)
     levels = all_levels(bars, hot).selectExpr("symbol", *SYMBOL_LEVELS)
     series = with_weekly_pivots(series_for(bars, study, OHLCV, hot)).attach(levels)
-    attached = Study({name: name for name in (*WEEKLY_LEVELS, *SYMBOL_LEVELS)})
+    attached = Study(unchanged([*WEEKLY_LEVELS, *SYMBOL_LEVELS]))
     return evaluate(series, study + attached.zero_filled(), keep=OHLCV)
 
 

@@ -15,11 +15,12 @@ from string import Template
 
 from pyspark.sql import DataFrame
 
-from barlens.functions.formulas import Formulas, derive, named
+from barlens.functions.formulas import Formulas, derive, named, unchanged
 from barlens.kernels.decay import decaying_sums
 from barlens.operators.bars import BAR_KEY, hot_symbols, ordered_bars, recent_history
 from barlens.operators.segments import BORROWED, POSITION, Segments, segment_window
 from barlens.operators.skew import HotKeys
+from barlens.sources.tables import OHLCV
 
 BAR_NO = "bar_no"
 BY_BAR = segment_window("symbol", "bar_ts")
@@ -111,6 +112,11 @@ class Study:
         """The same study with 0 in place of null."""
         return self.then({name: f"coalesce(${name}, 0)" for name in self.outputs})
 
+    @property
+    def running_values(self) -> list[str]:
+        """The helpers that depend on a symbol's whole history: its totals and smoothings."""
+        return [name for layer in (self.totals, *self.smoothings) for name in layer]
+
     @property
     def history(self) -> int:
         """How many earlier bars can show in a bar's windows and smoothings.
@@ -152,6 +158,18 @@ def compute_latest(
     return compute(bars, study + LAST_BAR, keep, hot).where("is_last").drop("is_last")
 
 
+def compute_latest_apart(bars: DataFrame, recent: DataFrame, study: Study) -> DataFrame:
+    """``compute_latest`` for a study with many windows, which run on the ``recent`` bars alone.
+
+    Those are the result of ``recent_bars`` for more than ``study.before`` bars.
+    """
+    helpers = [*OHLCV, *(name for layer in study.windows for name in layer)]
+    framed = Study(unchanged(helpers), study.windows, before=study.before, after=study.after)
+    running = replace(study, outputs=unchanged([BAR_NO, *study.running_values]))
+    last = compute_latest(recent, framed).join(compute_latest(bars, running), list(BAR_KEY))
+    return last.selectExpr(*BAR_KEY, *OHLCV, *named(study.outputs))
+
+
 def series_for(
     bars: DataFrame, study: Study, keep: Sequence[str] = (), hot: HotKeys | None = None
 ) -> Segments:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from barlens.functions.formulas import aggregate, derive
+from barlens.functions.formulas import aggregate, derive, unchanged
 from barlens.functions.price_levels import cluster_ends, ranked_clusters, retracement_levels
 from barlens.operators.bars import BAR_KEY, recent_bars
 from barlens.operators.latest import most_recent
@@ -34,14 +34,13 @@ _BY_SYMBOL = "PARTITION BY symbol ORDER BY bar_ts"
 def swing_points() -> Study:
     """``swing_high`` and ``swing_low``: the bar's high or low if it is a strict extreme, else 0."""
     swings = _swings(BY_BAR)
-    return Study({name: name for name in swings}, [swings], before=SWING_REACH, after=SWING_REACH)
+    return Study(unchanged(swings), [swings], before=SWING_REACH, after=SWING_REACH)
 
 
 def retracements(period: int = RETRACEMENT_PERIOD) -> Study:
     """The trailing ``highest_high`` and ``lowest_low``, and the retracements between them."""
     extremes = _extremes(BY_BAR, period)
-    outputs = {name: name for name in extremes} | retracement_levels()
-    return Study(outputs, [extremes], before=period - 1)
+    return Study(unchanged(extremes) | retracement_levels(), [extremes], before=period - 1)
 
 
 def price_action(bars: DataFrame, hot: HotKeys | None = None) -> DataFrame:

@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM does not compile longer methods, which the wide tables would otherwise generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Each window frame is a generated class; with too small a cache every task compiles them anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Tree training makes thousands of tiny broadcasts, and each allocates a whole block.
     "spark.broadcast.blockSize": "512k",
     # Recording a call site for every column expression makes plans several times slower to build.

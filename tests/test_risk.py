@@ -16,6 +16,7 @@ from barlens.operators import risk
 from barlens.operators.throttle import MAX_PARTS, admitted_rows
 from barlens.settings import TradingRules
 from barlens.sources.workspace import pin, small_frame
+from barlens.streaming.orders import OrderGate
 from tests.odd_tables import as_log
 from tests.support import frame
 
@@ -91,13 +92,24 @@ def test_the_throttle_is_exact_when_spans_hold_thousands_of_rows(strained):
     assert sorted(row.at for row in admitted.collect()) == expected
 
 
-def test_a_late_order_cannot_overturn_an_executed_one(spark, store):
-    def buy(order_id: int, seconds: int):
-        order = (order_id, 1, MIDNIGHT + timedelta(seconds=seconds), "A", "BUY", 1, 9.5, 1.0)
-        return frame(spark, "order_requests", [order])
+def single_buys(spark, *seconds: int):
+    """One batch for each time, holding an order whose id counts from 1."""
+    for order_id, second in enumerate(seconds, start=1):
+        order = (order_id, 1, MIDNIGHT + timedelta(seconds=second), "A", "BUY", 1, 9.5, 1.0)
+        yield frame(spark, "order_requests", [order])
+
+
+def test_in_the_stream_a_late_order_overturns_a_later_one_for_good(spark, store):
+    gate = OrderGate(store, frame(spark, "trading_accounts", []), RULES)
+    for batch_id, orders in enumerate(single_buys(spark, 100, 50, 480)):
+        gate(orders, batch_id)
+    expected = {1: ("cool_down", 0, 1), 2: ("accepted", 1, 1), 3: ("accepted", 1, 2)}
+    assert verdicts_of(gate.decisions.read()) == expected
 
+
+def test_a_late_order_cannot_overturn_an_executed_one(spark, store):
     desk = OrderDesk(spark, store, RULES)
-    for orders in (buy(1, seconds=100), buy(2, seconds=50)):
+    for orders in single_buys(spark, 100, 50):
         desk.execute(orders, frame(spark, "trading_accounts", []), frame(spark, "price_bars", []))
     assert verdicts_of(desk.decisions.read()) == {1: ("accepted", 1, 1), 2: ("cool_down", 0, 1)}
     assert desk.trades().select("order_id", "price").collect() == [(1, 9.5)]
