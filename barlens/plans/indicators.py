@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlens.functions.times import hours
+from barlens.functions.times import time_literal
 from barlens.jobs.indicator_store import IndicatorStore
 from barlens.operators import indicators, signals
 from barlens.operators.bars import BAR_KEY
 from barlens.operators.studies import compute, compute_latest
 from barlens.plans.inputs import read_bars
+from barlens.sources.loads import new_loads
 from barlens.sources.tables import read_table
 from barlens.sources.workspace import store_or_new
 
 # After this many bars a bar's weight is below 1e-50 in the slowest average. In the 14-bar ones it
 # is below the smallest double, so not even their ratios across a long halt depend on older bars.
 MEMORY_BARS = 12_000
-BACKFILL_AGE_DAYS = 7
+BACKFILL_AGE = timedelta(days=7)
 
 
 def simple_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,11 +102,20 @@ def approx_latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_indicator_refresh(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
-    """Stored indicators, backfilled from older loads and then refreshed with the last week's."""
+    """Stored indicators, brought up to date with new, late and corrected bars.
+
+    An empty store is first backfilled from the older deliveries, then given the last week's.
+    """
     study = indicators.ema([20, 200]) + indicators.rsi() + indicators.atr() + indicators.obv()
-    table = IndicatorStore(spark, store_or_new(spark, store), study)
-    loads = read_table(spark, data_dir, "price_bars")
-    week_start = loads.agg(F.max("loaded_at") - hours(24 * BACKFILL_AGE_DAYS)).scalar()
-    table.refresh(loads.where(F.col("loaded_at") < week_start))
-    table.refresh(loads.where(F.col("loaded_at") >= week_start))
+    store = store_or_new(spark, store)
+    table = IndicatorStore(spark, store, study)
+    for load in new_loads(read_table(spark, data_dir, "price_bars"), f"{store}/progress/refresh"):
+        for part in [load] if table.rows.exists() else _backfill_and_rest(load):
+            table.refresh(part)
     return table.rows.read().select(*BAR_KEY, "close", "ema_20", "ema_200", "rsi", "atr", "obv")
+
+
+def _backfill_and_rest(deliveries: DataFrame) -> list[DataFrame]:
+    newest = deliveries.agg(F.max("loaded_at")).first()[0]
+    is_old = F.col("loaded_at") < time_literal(newest - BACKFILL_AGE)
+    return [deliveries.where(is_old), deliveries.where(~is_old)]

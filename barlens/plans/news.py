@@ -8,6 +8,7 @@ from barlens.jobs.news import NewsArchive, SentimentCache
 from barlens.operators import articles, sentiment, tone_rules
 from barlens.operators.bars import bar_times
 from barlens.plans.inputs import read_bars, read_news, read_sentiment
+from barlens.sources.loads import new_loads
 from barlens.sources.tables import read_table
 from barlens.sources.workspace import store_or_new
 
@@ -22,8 +23,10 @@ def market_sentiment(spark: SparkSession, data_dir: str, store: str | None = Non
 
 def news_article_archive(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each day's latest articles per keyword and source, as archived for offline analysis."""
-    archive = NewsArchive(spark, store_or_new(spark, store))
-    archive.add(read_table(spark, data_dir, "news_fetches"))
+    store = store_or_new(spark, store)
+    archive, fetches = NewsArchive(spark, store), read_table(spark, data_dir, "news_fetches")
+    for load in new_loads(fetches, f"{store}/progress/news_archive"):
+        archive.add(load)
     return archive.articles()
 
 

@@ -10,6 +10,7 @@ from barlens.jobs.price_files import CsvImport, PriceSources
 from barlens.operators import bars, feeds
 from barlens.plans.inputs import read_bars
 from barlens.sources import csv_files
+from barlens.sources.loads import new_loads
 from barlens.sources.tables import OHLCV, read_table
 from barlens.sources.workspace import store_or_new
 
@@ -19,8 +20,10 @@ def price_feed_ingest(spark: SparkSession, data_dir: str, store: str | None = No
 
     Also stores each symbol's snapshot with its fetch time, and sets bad responses aside.
     """
-    feed = PriceFeed(spark, store_or_new(spark, store))
-    feed.ingest(read_table(spark, data_dir, "price_fetches"))
+    store = store_or_new(spark, store)
+    feed, fetches = PriceFeed(spark, store), read_table(spark, data_dir, "price_fetches")
+    for load in new_loads(fetches, f"{store}/progress/price_feed"):
+        feed.ingest(load)
     return feed.live_bars()
 
 
@@ -28,8 +31,10 @@ def snapshot_cache_upsert(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
     """Each symbol's last successful response, kept as a fallback for when the service is down."""
-    feed = PriceFeed(spark, store_or_new(spark, store))
-    feed.update_snapshots(read_table(spark, data_dir, "price_fetches"))
+    store = store_or_new(spark, store)
+    feed, fetches = PriceFeed(spark, store), read_table(spark, data_dir, "price_fetches")
+    for load in new_loads(fetches, f"{store}/progress/snapshots"):
+        feed.update_snapshots(load)
     return feed.snapshots.read()
 
 
@@ -40,8 +45,10 @@ def fetch_health_trail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_bar_import(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Typed bars from CSV files with varying headers; bad files and lines are set aside."""
-    job = CsvImport(spark, store_or_new(spark, store))
-    job.load(read_table(spark, data_dir, "price_files"))
+    store = store_or_new(spark, store)
+    job, files = CsvImport(spark, store), read_table(spark, data_dir, "price_files")
+    for load in new_loads(files, f"{store}/progress/csv_import"):
+        job.load(load)
     return job.bars.read()
 
 
@@ -60,8 +67,10 @@ def price_source_fallback(
 
 def bar_history_merge(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The stored history, one row per bar, after merging in late, repeated and corrected bars."""
-    history = BarHistory(spark, store_or_new(spark, store))
-    history.merge(read_table(spark, data_dir, "price_bars"))
+    store = store_or_new(spark, store)
+    history, deliveries = BarHistory(spark, store), read_table(spark, data_dir, "price_bars")
+    for load in new_loads(deliveries, f"{store}/progress/bar_history"):
+        history.merge(load)
     return history.bars.read()
 
 

@@ -78,5 +78,5 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
 
 
 def max_batch_bytes(spark: SparkSession) -> int:
-    """About how many bytes of new files a streaming job takes in one batch."""
+    """About how many bytes of new files a job takes in one load or batch."""
     return int(spark.conf.get(MAX_BATCH_BYTES, None) or task_count(spark) * 2**30)

@@ -54,7 +54,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table as a stream of the files that land in it, in batches of bounded size."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark would skip a file that is a week older than the newest one.
+    options = {"maxBytesPerTrigger": max_batch_bytes(spark), "maxFileAge": "36500d"}
     # The file source takes a single file, as well as a folder, only when given as a pattern.
     pattern = glob_in(data_dir, f"{{{name}}}.parquet")
-    return reader.option("maxBytesPerTrigger", max_batch_bytes(spark)).parquet(pattern)
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)

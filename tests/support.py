@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -43,29 +44,42 @@ class Definitions:
         return pa.table(self.db.sql(text))
 
 
-class Outage(Exception):
-    """A job was stopped on purpose."""
+@dataclass
+class Outage:
+    """Strikes when a job has no writes left."""
 
+    writes_left: int
+    happened: bool = False
 
-class WriteMonitor:
-    """Counts the table writes under each watched folder, and can make one of them fail."""
+
+class Outages:
+    """Stops jobs just before a chosen write to the tables in their folder."""
 
     def __init__(self, patch: pytest.MonkeyPatch) -> None:
-        self.writes: Counter[str] = Counter()
-        self._failing: dict[str, int | None] = {}
+        self._planned: dict[str, Outage] = {}
         write = Table._write
 
-        def monitored(table: Table, *arguments: object) -> DataFrame:
-            for folder in filter(table.path.startswith, list(self._failing)):
-                self.writes[folder] += 1
-                if self.writes[folder] == self._failing[folder]:
-                    raise Outage(f"outage before writing {table.path}")
+        def write_or_stop(table: Table, *arguments: object) -> DataFrame:
+            for folder, outage in list(self._planned.items()):
+                if table.path.startswith(folder):
+                    outage.writes_left -= 1
+                    if outage.writes_left < 0:
+                        outage.happened = True
+                        raise InterruptedError(f"stopped before writing {table.path}")
             return write(table, *arguments)
 
-        patch.setattr(Table, "_write", monitored)
-
-    def watch(self, folder: str, fail_at: int | None = None) -> None:
-        self.writes[folder], self._failing[folder] = 0, fail_at
+        patch.setattr(Table, "_write", write_or_stop)
+
+    @contextmanager
+    def before_write(self, number: int, folder: str) -> Iterator[Outage]:
+        outage = self._planned[folder] = Outage(writes_left=number - 1)
+        try:
+            yield outage
+        except (InterruptedError, StreamingQueryException):
+            if not outage.happened:
+                raise
+        finally:
+            del self._planned[folder]
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:

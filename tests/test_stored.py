@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from itertools import islice
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
+from barlens.settings import MAX_BATCH_BYTES
+from barlens.sources.loads import new_loads
 from barlens.sources.stored import KeyedTable, Table
+from barlens.sources.tables import read_table
 from barlens.sources.workspace import shared_folder, small_frame, store_or_new
-from tests.support import session_with
+from tests.support import session_with, write_table
 
 SCHEMA = "key string, version int, value string"
 
@@ -53,6 +57,20 @@ def test_upserts_keep_one_row_per_key_through_compaction(spark, store, newest, w
     assert table.revisions().count() == 3
 
 
+def test_each_file_is_loaded_once_unless_its_load_was_cut_short(spark, tmp_path, store):
+    session, folder = session_with(spark, {MAX_BATCH_BYTES: 1}), tmp_path / "odd [name]"
+
+    def loads():
+        accounts = read_table(session, str(folder), "trading_accounts")
+        return ([row.account_id for row in load.collect()] for load in new_loads(accounts, store))
+
+    for account_id in range(3):
+        write_table(folder, "trading_accounts", [(account_id, None, None, None)])
+    assert list(islice(loads(), 2)) == [[0], [1]]
+    assert list(loads()) == [[1], [2]]
+    assert list(loads()) == []
+
+
 def test_new_stores_go_to_the_configured_shared_folder(spark, tmp_path):
     settings = {
         "spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false",
