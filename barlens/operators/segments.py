@@ -3,7 +3,7 @@
 A window partitioned by symbol sends a symbol's whole history to one task. ``Segments`` leaves
 ordinary keys whole and cuts hot keys into segments, so that windows can be partitioned by key and
 segment. What a segment needs to know about the rest of its key reaches it as rows borrowed from its
-neighbours, or as one broadcast summary row. Results do not depend on whether or where a key is cut.
+neighbours, or as one broadcast summary row. Cuts change no result beyond the rounding of sums.
 """
 
 from __future__ import annotations

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -123,6 +124,12 @@ def run_ahead(
         pool.shutdown(cancel_futures=True)
 
 
+def area_under_curve(scores: pd.Series, targets: pd.Series) -> float:
+    """The chance that a row with target 1 scores higher than a row with target 0."""
+    ups, downs = targets.sum(), (1 - targets).sum()
+    return (scores.rank()[targets == 1].sum() - ups * (ups + 1) / 2) / (ups * downs)
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns, types and rows, in any row order; doubles may differ by rounding noise."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
