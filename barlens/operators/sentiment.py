@@ -53,10 +53,11 @@ def fresh_fetches(fetches: DataFrame, cached_at: datetime | None = None) -> Data
     Which runs these are does not depend on any tone, so the other runs' texts are never scored.
     ``cached_at`` is the time of the value that the cache holds beforehand.
     """
-    able = fetches.where(articles.HAS_ARTICLES)
     if cached_at is not None:
-        able = able.where(F.col("run_at") >= time_literal(cached_at) + hours(CACHE_HOURS))
-    runs = able.select(F.lit("market").alias("cache"), epoch_micros("run_at").alias("at"), "run_at")
+        fetches = fetches.where(F.col("run_at") >= time_literal(cached_at) + hours(CACHE_HOURS))
+    runs = fetches.where(articles.HAS_ARTICLES).select(
+        F.lit("market").alias("cache"), epoch_micros("run_at").alias("at"), "run_at"
+    )
     fresh = admitted_rows(runs, "cache", partial(Gate, CACHE_HOURS * MICROS_PER_HOUR))
     return fetches.join(F.broadcast(fresh.select("run_at")), "run_at", "left_semi")
 

@@ -108,7 +108,7 @@ def incremental_indicator_refresh(
     """
     study = indicators.ema([20, 200]) + indicators.rsi() + indicators.atr() + indicators.obv()
     store = store_or_new(spark, store)
-    table = IndicatorStore(spark, store, study)
+    table = IndicatorStore(spark, f"{store}/refreshed", study)
     for load in new_loads(read_table(spark, data_dir, "price_bars"), f"{store}/progress/refresh"):
         for part in [load] if table.rows.exists() else _backfill_and_rest(load):
             table.refresh(part)
