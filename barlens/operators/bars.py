@@ -58,9 +58,9 @@ def bar_times(bars: DataFrame) -> DataFrame:
     return usable_bars(bars).select(*BAR_KEY).distinct()
 
 
-def hot_symbols(bars: DataFrame, overlap: int = 0) -> HotKeys:
-    """The symbols that are too long for one task."""
-    return HotKeys.find(bars, "symbol", overlap)
+def hot_symbols(bars: DataFrame, reach: int = 0) -> HotKeys:
+    """The symbols that are too long for one task, if windows span ``reach`` bars."""
+    return HotKeys.find(bars, "symbol", overhead=reach)
 
 
 def ordered_bars(

@@ -25,20 +25,7 @@ _TRUE_RANGE = from_bar(2, "greatest(high - low, abs(high - _last_close), abs(low
 
 def sma(periods: Sequence[int] = AVERAGE_PERIODS) -> Study:
     """``sma_<n>``: the mean of the last n closes."""
-    short_sums, long_sums = {}, {}
-
-    def short_sum(count: int) -> str:
-        short_sums[f"_sum_{count}"] = trailing("sum(close)", count)
-        return f"_sum_{count}"
-
-    for period in periods:
-        newest = period % _BLOCK or _BLOCK
-        parts = [short_sum(newest)]
-        parts += (earlier(short_sum(_BLOCK), back) for back in range(newest, period, _BLOCK))
-        if period > _BLOCK:
-            long_sums[f"_sum_{period}"] = " + ".join(parts)
-    outputs = {f"sma_{n}": from_bar(n, f"_sum_{n} / {n}") for n in periods}
-    return Study(outputs, [short_sums, long_sums], before=max(periods) - 1)
+    return sum(map(_simple, periods), Study({}))
 
 
 def ema(periods: Sequence[int] = AVERAGE_PERIODS) -> Study:
@@ -191,6 +178,16 @@ def all_indicators() -> Study:
     return oscillators + obv() + accumulation() + atr() + adx() + averages
 
 
+def _simple(period: int) -> Study:
+    """The newest few closes, plus the whole blocks of closes before them."""
+    newest, total = period % _BLOCK or _BLOCK, f"_total_{period}"
+    sums = {f"_sum_{n}": trailing("sum(close)", n) for n in (newest, min(period, _BLOCK))}
+    blocks = (earlier(f"_sum_{_BLOCK}", back) for back in range(newest, period, _BLOCK))
+    layers = [sums, {total: " + ".join([f"_sum_{newest}", *blocks])}]
+    mean = from_bar(period, f"{total} / {period}")
+    return Study({f"sma_{period}": mean}, layers, before=period - 1)
+
+
 def _exponential(value: str, period: int, seed_bar: int) -> Smoothing:
     return Smoothing.average(value, period, 2 / (period + 1), seed_bar)
 

@@ -35,13 +35,13 @@ class HotKeys:
     segment_rows: int
 
     @classmethod
-    def find(cls, rows: DataFrame, column: str, overlap: int = 0) -> HotKeys:
+    def find(cls, rows: DataFrame, column: str, overhead: int = 0) -> HotKeys:
         """Count rows per key, reading that column alone. A key is hot if it exceeds two segments.
 
         Every other key is small, or holds at most half of one task's even share of the rows.
-        ``overlap`` is the number of rows that each segment will borrow from its neighbours.
+        ``overhead`` is a segment's extra work in rows, such as those borrowed from its neighbours.
         """
-        smallest = min_segment_rows(rows.sparkSession, overlap)
+        smallest = min_segment_rows(rows.sparkSession, overhead)
         budget = SEGMENTS_PER_TASK * task_count(rows.sparkSession)
         sizes = rows.groupBy(column).count()
         large = sizes.where(f"{column} IS NOT NULL AND count > {2 * smallest}")

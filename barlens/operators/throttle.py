@@ -25,11 +25,13 @@ from barlens.sources.workspace import pin
 
 # A span with more rows than this is cut into at most so many parts, a smaller one into moments.
 MAX_PARTS = 1_000
+# The repeated walks take about as long as so many more rows in every segment would.
+WALK_OVERHEAD_ROWS = 50_000
 
 
 def admitted_rows(rows: DataFrame, key: str, new_gate: Callable[[], Gate]) -> DataFrame:
     """The rows that each key's gate admits. Without hot keys, every row is a span of its own."""
-    if HotKeys.find(rows, key).segments:
+    if HotKeys.find(rows, key, WALK_OVERHEAD_ROWS).segments:
         return admitted_hot_rows(rows, key, new_gate)
     spans = _walk(derive(rows, {"last_at": "at"}), key, new_gate)
     return spans.where(f"verdict = '{CHOSEN}'").select(*rows.columns)

@@ -1,3 +1,4 @@
+-- The runs that refill the six-hour cache, each with its market sentiment.
 WITH RECURSIVE refills AS (
     SELECT min(run_at) AS computed_at FROM keyword_sentiment
     UNION ALL

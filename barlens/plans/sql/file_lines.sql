@@ -1,3 +1,4 @@
+-- Every line of every CSV file, split into unquoted fields.
 WITH lines AS (
     SELECT file_id, symbol, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
     FROM (SELECT DISTINCT *, regexp_split_to_array(coalesce(content, ''), '\r?\n') AS lines

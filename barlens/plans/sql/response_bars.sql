@@ -1,3 +1,4 @@
+-- The usable bars of every successful response, one per fetch and time.
 WITH elements AS (
     SELECT fetch_id, symbol, n, unnest(prices) AS element, generate_subscripts(prices, 1) AS place
     FROM (SELECT *, json_extract(response, '$.prices[*]') AS prices FROM checked_fetches)

@@ -1,3 +1,4 @@
+-- Classification metrics per model and day, and per model with a null day.
 WITH counts AS (
     SELECT model_id, score_day,
            count(*) FILTER (says_up AND outcome = 1) AS tp, count(*) FILTER (says_up AND outcome = 0) AS fp,

@@ -1,3 +1,4 @@
+-- The labelled bars in time order, with the first four fifths marked for training.
 WITH labelled AS (
     SELECT *, row_number() OVER (ORDER BY bar_ts, symbol) AS place
     FROM forward_targets

@@ -1,3 +1,4 @@
+-- The 14-bar smoothed gains, losses, ranges and directional moves, one bar at a time.
 WITH RECURSIVE moves AS (
     SELECT symbol, bar_ts, n, close, close - lag(close) OVER w AS change,
            high - lag(high) OVER w AS up, lag(low) OVER w - low AS down,

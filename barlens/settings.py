@@ -63,13 +63,12 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, *configured)
 
 
-def min_segment_rows(spark: SparkSession, overlap: int = 0) -> int:
+def min_segment_rows(spark: SparkSession, overhead: int = 0) -> int:
     """The fewest rows of one key that are worth a task of their own.
 
-    By default the ``overlap``, the rows that a segment borrows from its neighbours, adds at most a
-    quarter to its work.
+    By default a segment's ``overhead``, counted in rows, adds at most a quarter to its work.
     """
-    return int(spark.conf.get(MIN_SEGMENT_ROWS, None) or max(50_000, 4 * overlap))
+    return int(spark.conf.get(MIN_SEGMENT_ROWS, None) or max(50_000, 4 * overhead))
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
