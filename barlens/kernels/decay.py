@@ -10,24 +10,26 @@ import pyarrow as pa
 
 def decaying_sums(
     batches: Iterable[pa.RecordBatch],
-    decays: Mapping[str, tuple[float, int]],
-    step_column: str,
+    decays: Mapping[str, tuple[float, str, int]],
     restart_column: str,
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each column in ``decays`` by its running sum, which fades with every row.
+    """Replace each column in ``decays`` by its running sum, which fades as a clock advances.
 
-    ``decays`` maps a column to its factor per row and to the step after which fading begins.
-    A sum starts anew on rows that have ``restart_column`` set. One batch is held at a time.
+    ``decays`` maps a column to its factor per step, the column that counts the steps, and the step
+    after which fading begins. A sum starts anew on rows that have ``restart_column`` set. One batch
+    is held at a time.
     """
-    carried = dict.fromkeys(decays, 0.0)
+    carried = dict.fromkeys(decays, (0.0, 0))
     for batch in filter(len, batches):
-        steps = batch[step_column].to_numpy()
         continues = ~batch[restart_column].to_numpy(zero_copy_only=False)
         columns = dict(zip(batch.schema.names, batch.columns))
-        for name, (decay, seed_step) in decays.items():
-            factors = continues * np.where(steps > seed_step, decay, 1.0)
-            sums = linear_scan(factors, batch[name].to_numpy(), carried[name])
-            columns[name], carried[name] = pa.array(sums), sums[-1]
+        for name, (decay, clock, seed_step) in decays.items():
+            last_sum, last_step = carried[name]
+            steps = np.maximum(batch[clock].fill_null(0).to_numpy(), seed_step)
+            gaps = np.diff(steps, prepend=last_step)
+            factors = np.power(decay, gaps, out=continues * decay, where=continues & (gaps != 1))
+            sums = linear_scan(factors, batch[name].to_numpy(), last_sum)
+            columns[name], carried[name] = pa.array(sums), (sums[-1], steps[-1])
         yield pa.RecordBatch.from_pydict(columns, schema=batch.schema)
 
 

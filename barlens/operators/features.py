@@ -114,7 +114,7 @@ def latest_features(bars: DataFrame, sentiment: DataFrame) -> DataFrame:
 
 def _wide_table(bars: DataFrame, study: Study) -> DataFrame:
     """Levels are joined while the bars are narrow and still partitioned by symbol."""
-    hot = hot_symbols(bars, study.history + study.after)
+    hot = hot_symbols(bars, study.before + study.after)
     levels = all_levels(bars, hot).selectExpr("symbol", *SYMBOL_LEVELS)
     series = with_weekly_pivots(series_for(bars, study, OHLCV, hot)).attach(levels)
     attached = Study(unchanged([*WEEKLY_LEVELS, *SYMBOL_LEVELS]))

@@ -8,10 +8,19 @@ Bollinger. Helper columns carry their period in their name, so different periods
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from barlens.functions.formulas import NOISE, above_sign, ratio_or_zero
 from barlens.functions.price_levels import typical_price
-from barlens.operators.studies import BAR_NO, Smoothing, Study, earlier, from_bar, trailing
+from barlens.operators.studies import (
+    BAR_NO,
+    Smoothing,
+    Study,
+    earlier,
+    from_bar,
+    marked_if,
+    trailing,
+)
 
 AVERAGE_PERIODS = (5, 10, 20, 50, 100, 200)
 
@@ -51,7 +60,11 @@ def rsi(period: int = 14) -> Study:
         loss: _wilder("greatest(_last_close - close, 0)", period, period + 1),
     }
     index = "100 * " + ratio_or_zero(gain, f"{gain} + {loss}")
-    return _PREVIOUS + Study({"rsi": from_bar(period + 1, index)}, smoothings=[averages])
+    return _PREVIOUS + Study(
+        {"rsi": from_bar(period + 1, index)},
+        marks={"_changed_at": marked_if("close != _last_close")},
+        smoothings=[{name: replace(each, clock="_changed_at") for name, each in averages.items()}],
+    )
 
 
 def macd(fast: int = 12, slow: int = 26, signal: int = 9) -> Study:
@@ -106,19 +119,23 @@ def adx(period: int = 14) -> Study:
     The imbalance is undefined only until prices first move, when its average is still 0. Counting
     it as 0 is thus the same as skipping it.
     """
-    plus, minus, ranges, index = (f"_{part}_{period}" for part in ("plus", "minus", "range", "adx"))
+    plus, minus, index = (f"_{part}_{period}" for part in ("plus", "minus", "adx"))
     up, down = "high - _last_high", "_last_low - low"
     moves = {
         plus: f"if({up} > greatest({down}, 0), {up}, 0)",
         minus: f"if({down} > greatest({up}, 0), {down}, 0)",
-        ranges: _TRUE_RANGE,
     }
-    imbalance = f"if({ranges} != 0, 100 * try_divide(abs({plus} - {minus}), {plus} + {minus}), 0)"
+    marks = {
+        "_moved_at": marked_if(f"{moves[plus]} + {moves[minus]} > 0"),
+        "_ranged_at": marked_if(f"{_TRUE_RANGE} > 0"),
+    }
+    imbalance = f"if(_ranged_at > 0, 100 * try_divide(abs({plus} - {minus}), {plus} + {minus}), 0)"
+    decay = 1 - 1 / period
     layers = [
-        {name: Smoothing(move, 1 - 1 / period, period) for name, move in moves.items()},
+        {name: Smoothing(move, decay, period, "_moved_at") for name, move in moves.items()},
         {index: _wilder(imbalance, period, 2 * period)},
     ]
-    return _PREVIOUS + Study({"adx": from_bar(2 * period, index)}, smoothings=layers)
+    return _PREVIOUS + Study({"adx": from_bar(2 * period, index)}, marks=marks, smoothings=layers)
 
 
 def cci(period: int = 14) -> Study:

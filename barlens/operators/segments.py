@@ -127,6 +127,10 @@ class Segments:
         hot = self._gathered().hot.sortWithinPartitions(self.key, SEGMENT, *self.order)
         return replace(self, whole=whole, hot=hot)
 
+    def without_borrowed(self) -> Segments:
+        """The same segments with only their own rows, once no window needs the others."""
+        return self if self.hot is None else replace(self, hot=self._own_hot_rows())
+
     def rows(self) -> DataFrame:
         """Every row once, with its ``SEGMENT``."""
         return self.whole if self.hot is None else self.whole.unionByName(self._own_hot_rows())
@@ -160,9 +164,9 @@ class Segments:
         terms = self if self.hot is None else replace(self, hot=derive(self.hot, own_terms))
         return terms._running(_SUM, names)
 
-    def fill_forward(self, name: str) -> Segments:
-        """Replace a column's nulls by the key's closest earlier value (ordered segments only)."""
-        return self._running(_LAST_VALUE, [name])
+    def fill_forward(self, *names: str) -> Segments:
+        """Replace columns' nulls by the key's closest earlier value (ordered segments only)."""
+        return self._running(_LAST_VALUE, names)
 
     def _running(self, kind: _Running, names: Collection[str]) -> Segments:
         """Run an aggregate within each segment, and merge it with that of the earlier segments.

@@ -2,25 +2,29 @@
 
 Windows and running totals are plain Spark SQL. Exponential smoothing is the one step that a window
 frame cannot express; it is a streaming Arrow scan over the partitions that the windows have sorted.
+Each segment of a hot symbol is scanned alone, and then takes over the state of those before it.
 """
 
 from __future__ import annotations
 
-import math
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 from itertools import zip_longest
 from string import Template
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barlens.functions.formulas import Formulas, derive, named, unchanged
 from barlens.kernels.decay import decaying_sums
 from barlens.operators.bars import BAR_KEY, hot_symbols, ordered_bars, recent_history
-from barlens.operators.segments import BORROWED, POSITION, Segments, segment_window
-from barlens.operators.skew import HotKeys
+from barlens.operators.latest import latest_per
+from barlens.operators.segments import POSITION, Segments, segment_window
+from barlens.operators.skew import SEGMENT, HotKeys
 from barlens.sources.tables import OHLCV
+from barlens.sources.workspace import pin
 
 BAR_NO = "bar_no"
 BY_BAR = segment_window("symbol", "bar_ts")
@@ -43,13 +47,23 @@ def from_bar(first: int, value: str) -> str:
     return f"if({BAR_NO} >= {first}, {value}, NULL)"
 
 
+def marked_if(condition: str) -> str:
+    """A mark that holds the number of the latest bar to meet the condition."""
+    return f"if({condition}, {BAR_NO}, NULL)"
+
+
 @dataclass(frozen=True)
 class Smoothing:
-    """``y = decay * previous y + term``, from zero and without decay up to bar ``seed_bar``."""
+    """``y = decay * previous y + term``, from zero and without decay up to bar ``seed_bar``.
+
+    With a mark as its ``clock``, the value is that of the last marked bar, and terms of other bars
+    must be 0. Values on one clock keep their true ratio, but cannot fade to nothing during a halt.
+    """
 
     term: str
     decay: float
     seed_bar: int
+    clock: str = BAR_NO
 
     @classmethod
     def average(cls, value: str, period: int, weight: float, seed_bar: int) -> Smoothing:
@@ -58,24 +72,25 @@ class Smoothing:
                          WHEN {BAR_NO} > {seed_bar - period} THEN 1 / {period} END"""
         return cls(f"({value}) * {share}", 1 - weight, seed_bar)
 
-    @property
-    def memory(self) -> int:
-        """The number of bars after which a term's weight is below the smallest positive double."""
-        fading = math.log(math.ulp(0.0), self.decay) if self.decay else 0
-        return self.seed_bar + math.ceil(fading)
+    def fading_since(self, earlier_row: str) -> str:
+        """The share of its value in an earlier row, given as a struct, that is left in this one."""
+        clocks = (self.clock, f"{earlier_row}.{self.clock}")
+        now, then = (f"greatest({clock}, {self.seed_bar})" for clock in clocks)
+        return f"pow({self.decay}D, {now} - {then})"
 
 
 @dataclass(frozen=True)
 class Study:
     """Columns to compute for every bar. Studies are combined with ``+`` and share equal helpers.
 
-    Windows, totals, smoothings and outputs are evaluated in this order. Every formula may use the
-    bar's columns, its number ``BAR_NO`` within the symbol, and whatever was evaluated before it.
+    Windows, totals, marks, smoothings and outputs are evaluated in this order. Every formula may
+    use the bar's columns, its number ``BAR_NO`` within the symbol, and whatever came before it.
 
     Attributes:
         outputs: The resulting columns, as row-wise formulas.
         windows: Layers of helper columns, made with ``earlier`` and ``trailing``.
         totals: Terms to add up over the symbol's whole history. A null term adds nothing.
+        marks: Values made with ``marked_if``, which stay in force until the next one.
         smoothings: Layers of recurrences over the symbol's whole history.
         before: How many bars the windows reach back.
         after: How many bars the windows reach ahead.
@@ -84,6 +99,7 @@ class Study:
     outputs: Formulas
     windows: Sequence[Formulas] = ()
     totals: Formulas = field(default_factory=dict)
+    marks: Formulas = field(default_factory=dict)
     smoothings: Sequence[Mapping[str, Smoothing]] = ()
     before: int = 0
     after: int = 0
@@ -93,6 +109,7 @@ class Study:
             _merge(self.outputs, other.outputs),
             _merge_layers(self.windows, other.windows),
             _merge(self.totals, other.totals),
+            _merge(self.marks, other.marks),
             _merge_layers(self.smoothings, other.smoothings),
             max(self.before, other.before),
             max(self.after, other.after),
@@ -114,23 +131,14 @@ class Study:
 
     @property
     def running_values(self) -> list[str]:
-        """The helpers that depend on a symbol's whole history: its totals and smoothings."""
-        return [name for layer in (self.totals, *self.smoothings) for name in layer]
-
-    @property
-    def history(self) -> int:
-        """How many earlier bars can show in a bar's windows and smoothings.
-
-        A segment that borrows so many needs no smoothed values from the segments before it.
-        """
-        memories = (max(each.memory for each in layer.values()) for layer in self.smoothings)
-        return self.before + sum(memories)
+        """The helpers that depend on a symbol's whole history: totals, marks and smoothings."""
+        return [name for layer in (self.totals, self.marks, *self.smoothings) for name in layer]
 
     @property
     def names_used(self) -> set[str]:
         """Every name that occurs in the formulas, among them the bar columns that they read."""
-        layers = (self.outputs, self.totals, *self.windows, *map(_terms, self.smoothings))
-        return _names_in(layers)
+        terms = map(_terms, self.smoothings)
+        return _names_in([self.outputs, self.totals, self.marks, *self.windows, *terms])
 
 
 # ``is_last`` marks each symbol's latest bar.
@@ -144,18 +152,31 @@ def compute(
     return evaluate(series_for(bars, study, keep, hot), study, keep)
 
 
-def compute_latest(
-    bars: DataFrame, study: Study, keep: Sequence[str] = (), history: int | None = None
+def compute_latest(bars: DataFrame, study: Study, keep: Sequence[str] = ()) -> DataFrame:
+    """``compute`` for each symbol's last bar."""
+    return compute(bars, study + LAST_BAR, keep).where("is_last").drop("is_last")
+
+
+def estimate_latest(
+    bars: DataFrame, study: Study, memory: int, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """``compute`` for each symbol's last bar, skipping hot symbols' bars that cannot show in it.
+    """``compute_latest`` for a study whose smoothings forget all but the last ``memory`` bars.
 
-    A ``history`` shorter than the study's own skips more of them, at the price of a small error.
+    Hot symbols are computed from twice as many recent bars. One that has stood still for the later
+    half of them still shows what came before, so its whole history is used after all.
     """
-    history = history or study.history
-    hot = hot_symbols(bars, history)
-    if hot.segments and not study.totals:
-        bars, hot = recent_history(bars, hot, history + 1), None
-    return compute(bars, study + LAST_BAR, keep, hot).where("is_last").drop("is_last")
+    if study.totals:
+        raise ValueError("totals depend on the whole history")
+    hot = hot_symbols(bars, memory)
+    if not hot.segments:
+        return compute_latest(bars, study, keep)
+    moving = " AND ".join(["true", *(f"{mark} > {memory}" for mark in study.marks)])
+    checked = study + Study({"_halted": f"({moving}) IS NOT TRUE"})
+    latest = pin(compute_latest(recent_history(bars, hot, 2 * memory), checked, keep))
+    halted = [row.symbol for row in latest.where(hot.is_hot() & F.col("_halted")).collect()]
+    again = F.col("symbol").isin(halted)
+    estimates = latest.where(~again).drop("_halted")
+    return estimates.union(compute_latest(bars.where(again), study, keep)) if halted else estimates
 
 
 def compute_latest_apart(bars: DataFrame, recent: DataFrame, study: Study) -> DataFrame:
@@ -174,41 +195,61 @@ def series_for(
     bars: DataFrame, study: Study, keep: Sequence[str] = (), hot: HotKeys | None = None
 ) -> Segments:
     """The bars in time order, with the columns and the reach that the study needs."""
-    hot = hot or hot_symbols(bars, study.history + study.after)
-    return ordered_bars(bars, hot, {*study.names_used, *keep}, study.history, study.after)
+    hot = hot or hot_symbols(bars, study.before + study.after)
+    return ordered_bars(bars, hot, {*study.names_used, *keep}, study.before, study.after)
 
 
 def evaluate(
     series: Segments, study: Study, keep: Sequence[str] = (), bar_no: str = POSITION
 ) -> DataFrame:
     """``compute`` on the result of ``series_for``, whose bars are numbered by ``bar_no``."""
-    if study.smoothings:
-        study += Study({}, [{_RESTART: f"{earlier('bar_ts')} IS NULL"}])
     series = series.with_windows({BAR_NO: bar_no}, *study.windows)
     if study.totals:
         terms = {name: _or_zero(term) for name, term in study.totals.items()}
         series = series.derive(terms).accumulate(terms)
+    if study.marks:
+        series = series.derive(study.marks).fill_forward(*study.marks)
     if study.smoothings:
-        series = series.in_order().map(lambda rows: _smooth(rows, study, keep))
+        series = _smooth(series, study, keep)
     return series.rows().selectExpr(*BAR_KEY, *keep, *named(study.outputs))
 
 
-def _smooth(rows: DataFrame, study: Study, keep: Sequence[str]) -> DataFrame:
+def _smooth(series: Segments, study: Study, keep: Sequence[str]) -> Segments:
     """Scan sorted rows once for each layer of smoothings."""
+    opens_segment = f"{POSITION} = {SEGMENT} * {series.hot_keys.segment_rows} + 1"
+    series = series.without_borrowed().derive({_RESTART: opens_segment}).in_order()
     for depth, layer in enumerate(study.smoothings):
-        rows = derive(rows, _terms(layer))
+        if depth:
+            series = replace(series, hot=series.in_order().hot)
         # Catalyst cannot prune what passes through Python, so spent columns are left behind here.
         needed = _names_in([study.outputs, *map(_terms, study.smoothings[depth + 1 :])])
-        needed |= {*BAR_KEY, *keep, *layer, BAR_NO, BORROWED, _RESTART}
-        rows = _scan(rows.selectExpr(*(name for name in rows.columns if name in needed)), layer)
-    return rows
+        needed |= {*BAR_KEY, *keep, *layer, *study.marks, BAR_NO, SEGMENT, _RESTART}
+        series = series.derive(_terms(layer)).map(partial(_scan, layer=layer, columns=needed))
+        if series.hot is not None:
+            series = replace(series, hot=_with_carried_state(pin(series.hot), layer))
+    return series
 
 
-def _scan(rows: DataFrame, layer: Mapping[str, Smoothing]) -> DataFrame:
-    decays = {name: (each.decay, each.seed_bar) for name, each in layer.items()}
-    return rows.mapInArrow(
-        lambda batches: decaying_sums(batches, decays, BAR_NO, _RESTART), rows.schema
-    )
+def _scan(rows: DataFrame, layer: Mapping[str, Smoothing], columns: Collection[str]) -> DataFrame:
+    rows = rows.selectExpr(*(name for name in rows.columns if name in columns))
+    decays = {name: (each.decay, each.clock, each.seed_bar) for name, each in layer.items()}
+    return rows.mapInArrow(lambda batches: decaying_sums(batches, decays, _RESTART), rows.schema)
+
+
+def _with_carried_state(scanned: DataFrame, layer: Mapping[str, Smoothing]) -> DataFrame:
+    """Add to segments that were scanned from zero what is left of all the segments before them.
+
+    The same scan over each segment's last row gives the true state at its end.
+    """
+    segment = ["symbol", SEGMENT]
+    ends = derive(latest_per(scanned, segment, ["bar_ts"]), {_RESTART: f"{SEGMENT} = 0"})
+    states = _scan(ends.repartition("symbol").sortWithinPartitions(*segment), layer, ends.columns)
+    handed_on = states.selectExpr("symbol", f"{SEGMENT} + 1 AS {SEGMENT}", "struct(*) AS _state")
+    totals = {
+        name: f"{name} + coalesce(_state.{name} * {each.fading_since('_state')}, 0)"
+        for name, each in layer.items()
+    }
+    return derive(scanned.join(F.broadcast(handed_on), segment, "left"), totals).drop("_state")
 
 
 def _terms(layer: Mapping[str, Smoothing]) -> dict[str, str]:

@@ -11,15 +11,14 @@ from barlens.functions.times import time_literal
 from barlens.jobs.indicator_store import IndicatorStore
 from barlens.operators import indicators, signals
 from barlens.operators.bars import BAR_KEY
-from barlens.operators.studies import compute, compute_latest
+from barlens.operators.studies import compute, estimate_latest
 from barlens.plans.inputs import read_bars
 from barlens.sources.loads import new_loads
 from barlens.sources.tables import read_table
 from barlens.sources.workspace import store_or_new
 
-# After this many bars a bar's weight is below 1e-50 in the slowest average. In the 14-bar ones it
-# is below the smallest double, so not even their ratios across a long halt depend on older bars.
-MEMORY_BARS = 12_000
+# After this many bars a bar's weight is below 1e-26 even in the slowest average.
+MEMORY_BARS = 6_000
 BACKFILL_AGE = timedelta(days=7)
 
 
@@ -96,7 +95,7 @@ def market_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's current smoothed indicators, ignoring bars too old to carry any weight."""
     study = indicators.ema([20, 200]) + indicators.atr() + indicators.rsi() + indicators.adx()
-    return compute_latest(read_bars(spark, data_dir), study, ["close"], MEMORY_BARS).drop("natr")
+    return estimate_latest(read_bars(spark, data_dir), study, MEMORY_BARS, ["close"]).drop("natr")
 
 
 def incremental_indicator_refresh(

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+from itertools import accumulate
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -14,7 +17,7 @@ from barlens.jobs.indicator_store import IndicatorStore
 from barlens.kernels.decay import linear_scan
 from barlens.operators import indicators, swings
 from barlens.operators.bars import hot_symbols, recent_history, repair_ranges
-from barlens.operators.studies import compute, compute_latest
+from barlens.operators.studies import compute, compute_latest, estimate_latest
 from barlens.plans.indicators import MEMORY_BARS
 from barlens.plans.inputs import read_bars
 from barlens.settings import MIN_SEGMENT_ROWS
@@ -31,12 +34,16 @@ def closes():
     return pd.Series(5_000 + steps.cumsum())
 
 
+def write_walk(path, closes) -> None:
+    times = pd.date_range("2024-01-01", periods=len(closes), freq="min", unit="us")
+    prices = {"open": closes, "high": closes + 1, "low": closes - 1, "close": closes}
+    pd.DataFrame({"symbol": "LONG", "bar_ts": times, **prices, "volume": 1.0}).to_parquet(path)
+
+
 @pytest.fixture(scope="module")
 def long_bars(spark, closes, tmp_path_factory):
-    times = pd.date_range("2024-01-01", periods=LENGTH, freq="min", unit="us")
-    prices = {"open": closes, "high": closes + 1, "low": closes - 1, "close": closes}
     path = tmp_path_factory.mktemp("long") / "bars.parquet"
-    pd.DataFrame({"symbol": "LONG", "bar_ts": times, **prices, "volume": 1.0}).to_parquet(path)
+    write_walk(path, closes)
     return session_with(spark, {MIN_SEGMENT_ROWS: SEGMENT_ROWS}).read.parquet(str(path))
 
 
@@ -50,23 +57,56 @@ def smoothed(values: pd.Series, period: int, weight: float, seed_bar: int) -> pd
 
 
 def test_segments_reproduce_one_loop_over_the_whole_history(long_bars, closes):
-    study = indicators.rsi() + indicators.macd() + indicators.obv()
-    assert hot_symbols(long_bars).segments and study.history < SEGMENT_ROWS
+    """The slow average still shows bars that lie three segments back."""
+    study = indicators.rsi() + indicators.macd() + indicators.obv() + indicators.ema([25_000])
+    assert hot_symbols(long_bars).segments
     change = closes.diff()
     gain, loss = (smoothed(move.clip(lower=0), 14, 1 / 14, 15) for move in (change, -change))
     line = smoothed(closes, 12, 2 / 13, 26) - smoothed(closes, 26, 2 / 27, 26)
     result = compute(long_bars, study).toPandas().sort_values("bar_ts")
     np.testing.assert_allclose(result.rsi, 100 * gain / (gain + loss), atol=1e-9)
     np.testing.assert_allclose(result.macd_signal, smoothed(line, 9, 0.2, 34), atol=1e-9)
+    np.testing.assert_allclose(result.ema_25000, smoothed(closes, 25_000, 2 / 25_001, 25_000))
     np.testing.assert_array_equal(result.obv, np.sign(change).fillna(1).cumsum())
 
 
 def test_latest_values_need_only_recent_history(long_bars):
-    kept = recent_history(long_bars.union(long_bars), hot_symbols(long_bars), MEMORY_BARS)
-    assert MEMORY_BARS <= kept.distinct().count() < 1.2 * MEMORY_BARS
+    kept = recent_history(long_bars.union(long_bars), hot_symbols(long_bars), 12_000)
+    assert 12_000 <= kept.distinct().count() < 1.2 * 12_000
     study = indicators.ema([200]) + indicators.rsi() + indicators.adx()
     exact = compute(long_bars, study).toArrow().sort_by("bar_ts")[-1:]
-    assert_same(compute_latest(long_bars, study, history=MEMORY_BARS), exact)
+    assert_same(estimate_latest(long_bars, study, MEMORY_BARS), exact)
+
+
+def wilder_in_decimals(values: list, seed_count: int) -> list[Decimal]:
+    """Wilder's average in numbers whose exponent, unlike a double's, does not run out."""
+    values = list(map(Decimal, values))
+    seed = sum(values[:seed_count]) / 14
+    return list(accumulate(values[seed_count:], lambda y, x: (13 * y + x) / 14, initial=seed))
+
+
+@pytest.mark.parametrize("segment_rows", [3_000, 50_000])
+def test_rsi_and_adx_hold_through_a_long_halt(spark, tmp_path, store, segment_rows):
+    steps = np.random.default_rng(2).integers(-3, 5, size=16_230).astype(float)
+    steps[200:-30] = 0
+    write_walk(tmp_path / "bars.parquet", 500 + steps.cumsum())
+    bars = session_with(spark, {MIN_SEGMENT_ROWS: segment_rows}).read.parquet(f"{tmp_path}/bars*")
+    moves = [(sign * steps[1:]).clip(min=0).tolist() for sign in (1, -1)]
+    rsi = [100 * g / (g + l) for g, l in zip(*(wilder_in_decimals(m, 14) for m in moves))]
+    dx = [100 * abs(p - m) / (p + m) for p, m in zip(*(wilder_in_decimals(m, 13) for m in moves))]
+    study = indicators.rsi() + indicators.adx()
+    result = compute(bars, study).toArrow().sort_by("bar_ts")
+    np.testing.assert_allclose(result["rsi"][14:], np.array(rsi, float))
+    np.testing.assert_allclose(result["adx"][27:], np.array(wilder_in_decimals(dx[1:], 14), float))
+
+    in_halt = result[16_000:16_001]
+    halted = bars.where(f"bar_ts <= TIMESTAMP_NTZ '{in_halt['bar_ts'][0]}'")
+    assert_same(compute_latest(halted, study), in_halt)
+    assert_same(estimate_latest(halted, study, MEMORY_BARS), in_halt)
+    table = IndicatorStore(bars.sparkSession, store, study)
+    for load in (halted, bars.subtract(halted)):
+        table.refresh(derive(load, {"load_id": "1L"}))
+    assert_same(table.rows.read().select(*result.column_names), result)
 
 
 def test_one_indicator_can_be_had_with_several_periods(long_bars, closes):

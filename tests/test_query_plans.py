@@ -49,10 +49,15 @@ def test_corrections_windows_and_smoothing_share_one_sort(explain):
 
 
 def test_hot_segments_are_gathered_once(explain, strained):
-    plan = explain("average_directional_index", strained)
+    plan = explain("commodity_channel_index", strained)
     assert len(re.findall(r"hashpartitioning\(symbol#\d+, _segment", plan)) == 1
 
 
+def test_state_reaches_later_segments_by_broadcast(explain, strained):
+    found = steps(explain("average_directional_index", strained))
+    assert found.count("BroadcastHashJoin") == 1 and "SortMergeJoin" not in found
+
+
 def test_old_bars_are_dropped_before_the_shuffle(explain):
     found = steps(explain("recent_bars"))
     assert found.index("WindowGroupLimit") < found.index("Exchange")
