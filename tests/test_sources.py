@@ -15,11 +15,12 @@ from barlens.functions.times import parse_iso_time
 from barlens.jobs.bar_history import BarHistory
 from barlens.jobs.price_feed import PriceFeed
 from barlens.jobs.price_files import CsvImport, PriceSources
-from barlens.plans.prices import price_source_fallback
+from barlens.plans.prices import fetch_health_trail, price_feed_ingest, price_source_fallback
+from barlens.plans.streams import stream_price_ingest
 from barlens.sources import landing
 from barlens.sources.tables import read_table
 from barlens.sources.workspace import small_frame
-from tests.support import frame
+from tests.support import frame, write_table
 
 NOON = datetime(2025, 1, 2, 12)
 RECORD = {"date": "2025-01-02", "open": 1, "high": 2.5, "low": 0, "close": 2, "volume": 1e3}
@@ -125,3 +126,14 @@ def test_landed_files_become_rows_of_the_input_tables(strained, tmp_path):
         rows = read(strained, str(tmp_path / name))
         assert rows.dtypes == frame(strained, name, []).dtypes
         assert [row[1:] for row in rows.collect()] == [expected[name]]
+
+
+def test_a_repeated_field_name_spoils_nothing_in_any_session(spark, tmp_path):
+    bar = json.dumps(RECORD)
+    bodies = [f'{{"note":1,"note":2,"prices":[{bar}]}}', f'{{"prices":[{bar},{{"x":1,"x":2}}]}}']
+    rows = [(n, f"S{n}", NOON, 200, None, body) for n, body in enumerate(bodies)]
+    write_table(tmp_path, "price_fetches", rows)
+    for plan in (price_feed_ingest, stream_price_ingest):
+        assert [row.close for row in plan(spark.newSession(), str(tmp_path)).collect()] == [2, 2]
+    trail = fetch_health_trail(spark.newSession(), str(tmp_path))
+    assert [row.outcome for row in trail.collect()] == ["ok", "ok"]
