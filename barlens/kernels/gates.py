@@ -10,12 +10,13 @@ from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 
 CHOSEN, UNSURE, PASSED = "chosen", "unsure", "passed"
 ACCEPTED = "accepted"
 
-_DAY = 86_400_000_000
+DAY = 86_400_000_000
 
 
 class Gate:
@@ -61,20 +62,12 @@ class RiskGate(Gate):
         self.positions: dict[str, int] = {}
         self.day, self.day_trades = None, 0
 
-    def decide(self, order: Any, at: int) -> str:
-        """The first rule that stops the order, or ``ACCEPTED``."""
-        if not order.is_valid:
-            return "invalid"
-        if self._trades_on(at) >= order.max_trades_per_day:
-            return "daily_limit"
-        if not order.is_healthy:
-            return "circuit_breaker"
-        if order.is_buy and self.position(order) >= order.max_position_size:
-            return "position_limit"
-        return ACCEPTED if at >= self.opens_at else "cool_down"
-
     def admits(self, row: Any, at: int) -> bool:
-        return row.held_since is not None or self.decide(row, at) == ACCEPTED
+        if row.held_since is not None:
+            return True
+        has_room = not row.is_buy or self.position(row) < row.max_position_size
+        is_open = at >= self.opens_at and self._trades_on(at) < row.max_trades_per_day
+        return row.is_valid and row.is_healthy and has_room and is_open
 
     def take(self, row: Any, at: int) -> None:
         if row.held_since is not None:
@@ -92,33 +85,22 @@ class RiskGate(Gate):
         return self.position(order) - order.quantity
 
     def _trades_on(self, at: int) -> int:
-        return self.day_trades if at // _DAY == self.day else 0
+        return self.day_trades if at // DAY == self.day else 0
 
     def _record(self, symbol: str, position: int, at: int, day_trades: int) -> None:
         self.positions[symbol] = position
-        self.opens_at, self.day, self.day_trades = at + self.gap, at // _DAY, day_trades
+        self.opens_at, self.day, self.day_trades = at + self.gap, at // DAY, day_trades
 
 
-def judge_orders(
-    batches: Iterable[pa.RecordBatch], group: Sequence[str], cool_down: int
-) -> Iterator[pa.RecordBatch]:
-    """Append ``decision``, ``filled``, ``position_after`` and ``day_trades`` to sorted orders."""
-    for batch, orders in _with_gates(batches, group, ["at"], lambda: RiskGate(cool_down)):
-        decisions, fills, positions, counts = [], [], [], []
-        for gate, order in orders:
-            decision, before = gate.decide(order, order.at), gate.position(order)
-            if decision == ACCEPTED or order.held_since is not None:
-                gate.take(order, order.at)
-            decisions.append(decision)
-            fills.append(abs(gate.position(order) - before))
-            positions.append(gate.position(order) if order.is_valid else None)
-            counts.append(gate.day_trades)
-        yield (
-            batch.append_column("decision", pa.array(decisions, pa.string()))
-            .append_column("filled", pa.array(fills, pa.int64()))
-            .append_column("position_after", pa.array(positions, pa.int64()))
-            .append_column("day_trades", pa.array(counts, pa.int64()))
-        )
+def spaced_times(batches: Iterable[pa.RecordBatch], gap: int) -> Iterator[pa.RecordBatch]:
+    """The sorted rows that a plain ``Gate`` admits, found by jumping from one to the next."""
+    opens_at = np.iinfo(np.int64).min
+    for batch in batches:
+        times, chosen = batch["at"].to_numpy(), []
+        while (place := np.searchsorted(times, opens_at)) < len(times):
+            chosen.append(place)
+            opens_at = times[place] + gap
+        yield batch.take(pa.array(chosen, pa.int64()))
 
 
 def walk_spans(

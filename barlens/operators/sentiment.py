@@ -1,25 +1,28 @@
 """From article tones to one cached sentiment for the whole market.
 
-The cache is refilled at most once in ``CACHE_HOURS``. Its history therefore has no more than four
-rows per calendar day, however much news there is, which is what makes it safe to broadcast.
+The cache is refilled at most once in its lifetime, which is a whole number of hours. Its history
+therefore has at most 24 rows per calendar day, however much news there is, which is what makes it
+safe to broadcast. A lifetime of 0 turns the cache off, and then nothing is broadcast.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlens.functions.formulas import aggregate
 from barlens.functions.times import MICROS_PER_HOUR, epoch_micros, hours, time_literal
-from barlens.kernels.gates import Gate
 from barlens.operators import articles
-from barlens.operators.throttle import admitted_rows
+from barlens.operators.skew import join_lookup
+from barlens.operators.throttle import admitted_times
+from barlens.sources.workspace import pin
 
 # A sentiment value is reused until it is this old.
 CACHE_HOURS = 6
+MARKET_KEYWORDS = ("market", "stocks", "finance", "economy")
 
 
 def search_sentiment(fetches: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -47,18 +50,20 @@ def run_sentiment(keywords: DataFrame) -> DataFrame:
     return means.withColumnRenamed("run_at", "computed_at")
 
 
-def fresh_fetches(fetches: DataFrame, cached_at: datetime | None = None) -> DataFrame:
+def fresh_fetches(
+    fetches: DataFrame, cached_at: datetime | None = None, cache_hours: int = CACHE_HOURS
+) -> DataFrame:
     """The fetches of those runs that find the cache expired and have articles to refill it.
 
     Which runs these are does not depend on any tone, so the other runs' texts are never scored.
     ``cached_at`` is the time of the value that the cache holds beforehand.
     """
     if cached_at is not None:
-        fetches = fetches.where(F.col("run_at") >= time_literal(cached_at) + hours(CACHE_HOURS))
-    runs = fetches.where(articles.HAS_ARTICLES).select(
-        F.lit("market").alias("cache"), epoch_micros("run_at").alias("at"), "run_at"
-    )
-    fresh = admitted_rows(runs, "cache", partial(Gate, CACHE_HOURS * MICROS_PER_HOUR))
+        fetches = fetches.where(F.col("run_at") >= time_literal(cached_at) + hours(cache_hours))
+    if not cache_hours:
+        return fetches
+    runs = fetches.where(articles.HAS_ARTICLES).select(epoch_micros("run_at").alias("at"), "run_at")
+    fresh = admitted_times(runs, cache_hours * MICROS_PER_HOUR)
     return fetches.join(F.broadcast(fresh.select("run_at")), "run_at", "left_semi")
 
 
@@ -73,26 +78,63 @@ def latest_sentiment(history: DataFrame) -> float:
     return value
 
 
-def with_known_sentiment(rows: DataFrame, history: DataFrame, time: str = "bar_ts") -> DataFrame:
+def with_known_sentiment(
+    rows: DataFrame, history: DataFrame, time: str = "bar_ts", cache_hours: int = CACHE_HOURS
+) -> DataFrame:
     """Add the ``sentiment`` and ``computed_at`` that the cache held at each row's time, else 0.
 
     Values never overlap, so a row is compared only with the handful that reach into its day.
     """
-    expiry = f"computed_at + INTERVAL {CACHE_HOURS} HOURS"
+    columns = (*rows.columns, "coalesce(sentiment, 0) AS sentiment", "computed_at")
+    if not cache_hours:
+        return rows.join(history, F.col(time) == F.col("computed_at"), "left").selectExpr(*columns)
+    expiry = f"computed_at + INTERVAL {cache_hours:d} HOURS"
     by_day = history.selectExpr(
         "computed_at", "sentiment", f"explode(sequence(date(computed_at), date({expiry}))) AS _day"
     )
     is_live = F.expr(f"date({time}) = _day AND {time} >= computed_at AND {time} < {expiry}")
-    return rows.join(F.broadcast(by_day), is_live, "left").selectExpr(
-        *rows.columns, "coalesce(sentiment, 0) AS sentiment", "computed_at"
-    )
+    return rows.join(F.broadcast(by_day), is_live, "left").selectExpr(*columns)
 
 
-def run_statuses(fetches: DataFrame, history: DataFrame) -> DataFrame:
+def run_statuses(
+    fetches: DataFrame, history: DataFrame, cache_hours: int = CACHE_HOURS
+) -> DataFrame:
     """Each run's sentiment, which is ``fresh``, ``cached`` or, for lack of news, ``neutral``."""
     status = """CASE
         WHEN computed_at = run_at THEN 'fresh'
         WHEN computed_at < run_at THEN 'cached'
         ELSE 'neutral' END"""
-    runs = with_known_sentiment(fetches.select("run_at").distinct(), history, "run_at")
+    runs = with_known_sentiment(fetches.select("run_at").distinct(), history, "run_at", cache_hours)
     return runs.selectExpr("run_at", f"{status} AS status", "sentiment", "computed_at")
+
+
+def with_archive_fallback(
+    statuses: DataFrame, archive: DataFrame, lexicon: DataFrame, keywords: Sequence[str]
+) -> DataFrame:
+    """Let neutral runs take the tone of one search that was archived earlier on the same day.
+
+    That is the latest one of the first keyword and then the first source that have any. Such a run
+    gets the status ``archive`` and the search's ``fetch_id``. Articles are scored once, however many
+    runs use them, but weighted by their age at each run.
+    """
+    place = F.array_position(F.lit(list(keywords)), F.col("keyword"))
+    preference = F.struct(place, "source", -epoch_micros("run_at"), "fetch_id")
+    offers = archive.groupBy("run_at").agg(F.min(preference).alias("offer"))
+    best = "(min(offer) OVER (PARTITION BY date(run_at) ORDER BY run_at)).fetch_id"
+    runs = pin(
+        statuses.join(offers, "run_at", "left").selectExpr(
+            *statuses.columns, f"if(status = 'neutral', {best}, NULL) AS fetch_id"
+        )
+    )
+    failed = runs.where("fetch_id IS NOT NULL").select("run_at", "fetch_id")
+    described = articles.described_articles(archive.join(failed, "fetch_id", "left_semi"))
+    tones = articles.tones(described, lexicon, keep=["title", "published_at"])
+    weighted = articles.with_weights(join_lookup(failed, tones, "fetch_id", ["run_at"], "inner"))
+    means = aggregate(weighted, ["run_at"], {"tone": "sum(compound * weight) / sum(weight)"})
+    return runs.join(means, "run_at", "left").selectExpr(
+        "run_at",
+        "if(fetch_id IS NULL, status, 'archive') AS status",
+        "coalesce(tone, sentiment) AS sentiment",
+        "if(fetch_id IS NULL, computed_at, run_at) AS computed_at",
+        "fetch_id",
+    )

@@ -14,12 +14,13 @@ Rows have their time in ``at``, as microseconds.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from barlens.functions.formulas import aggregate, derive
-from barlens.kernels.gates import CHOSEN, UNSURE, Gate, walk_spans
+from barlens.kernels.gates import CHOSEN, UNSURE, Gate, spaced_times, walk_spans
 from barlens.operators.skew import HotKeys, broadcast_if_small
 from barlens.sources.workspace import pin
 
@@ -29,12 +30,16 @@ MAX_PARTS = 1_000
 WALK_OVERHEAD_ROWS = 50_000
 
 
-def admitted_rows(rows: DataFrame, key: str, new_gate: Callable[[], Gate]) -> DataFrame:
-    """The rows that each key's gate admits. Without hot keys, every row is a span of its own."""
-    if HotKeys.find(rows, key, WALK_OVERHEAD_ROWS).segments:
-        return admitted_hot_rows(rows, key, new_gate)
-    spans = _walk(derive(rows, {"last_at": "at"}), key, new_gate)
-    return spans.where(f"verdict = '{CHOSEN}'").select(*rows.columns)
+def admitted_times(times: DataFrame, gap: int) -> DataFrame:
+    """The distinct rows that one plain gate admits. Rows with the same ``at`` must be copies.
+
+    One task takes the distinct times if they are few enough for it, and otherwise only their spans.
+    """
+    keyed = derive(times.distinct(), {"_gate": "0"})
+    if HotKeys.find(keyed, "_gate", WALK_OVERHEAD_ROWS).segments:
+        return admitted_hot_rows(keyed, "_gate", partial(Gate, gap)).drop("_gate")
+    in_order = times.distinct().repartition(1).sortWithinPartitions("at")
+    return in_order.mapInArrow(lambda batches: spaced_times(batches, gap), times.schema)
 
 
 def admitted_hot_rows(

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barlens.jobs.news import NewsArchive, SentimentCache
@@ -13,12 +16,47 @@ from barlens.sources.tables import read_table
 from barlens.sources.workspace import store_or_new
 
 
-def market_sentiment(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """One market sentiment for each news run; a computed value is cached for six hours."""
+def market_sentiment(
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    keywords: Sequence[str] = (),
+    cache_hours: int = sentiment.CACHE_HOURS,
+) -> DataFrame:
+    """One market sentiment for each news run; a computed value is cached for six hours.
+
+    All searches count, unless ``keywords`` are given.
+    """
     fetches, lexicon = read_news(spark, data_dir)
-    cache = SentimentCache(spark, store_or_new(spark, store))
+    cache = SentimentCache(spark, store_or_new(spark, store), keywords, cache_hours)
     cache.update(fetches, lexicon)
-    return sentiment.run_statuses(fetches, cache.history.read())
+    return sentiment.run_statuses(fetches, cache.history.read(), cache_hours)
+
+
+def sentiment_archive_fallback(
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    keywords: Sequence[str] = sentiment.MARKET_KEYWORDS,
+    lifetimes: Sequence[int] = (sentiment.CACHE_HOURS, 0),
+) -> DataFrame:
+    """Market sentiment for chosen keywords, from the day's archived articles when a run fails.
+
+    There is one row per run and cache lifetime in hours; 0 means no cache.
+    """
+    if not keywords or not lifetimes:
+        raise ValueError("give at least one keyword and one lifetime")
+    store, (fetches, lexicon) = store_or_new(spark, store), read_news(spark, data_dir)
+
+    def runs(cache_hours: int) -> DataFrame:
+        cache = SentimentCache(spark, f"{store}/cache_{cache_hours}h", keywords, cache_hours)
+        cache.update(fetches, lexicon)
+        statuses = sentiment.run_statuses(fetches, cache.history.read(), cache_hours)
+        archive = cache.archive.searches.read()
+        rows = sentiment.with_archive_fallback(statuses, archive, lexicon, keywords)
+        return rows.selectExpr(f"{cache_hours} AS cache_hours", "*")
+
+    return reduce(DataFrame.union, map(runs, lifetimes))
 
 
 def news_article_archive(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

@@ -71,3 +71,9 @@ def test_filters_and_column_lists_reach_the_scan(explain):
     plan = explain("model_calibration")
     assert re.search(r"PushedFilters: .*In\(outcome", plan)
     assert "symbol" not in re.search("ReadSchema: .*", plan)[0]
+
+
+def test_only_distinct_run_times_reach_the_task_that_follows_the_cache(explain):
+    plan = explain("bar_sentiment")
+    before_single_task = steps(plan[: plan.index("Arguments: SinglePartition")])
+    assert before_single_task[-4:] == ["HashAggregate", "Exchange", "HashAggregate", "Exchange"]

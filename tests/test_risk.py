@@ -4,16 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import datetime, timedelta
-from functools import partial
 from operator import itemgetter
 from random import Random
 
 import pytest
 
 from barlens.jobs.trading import OrderDesk
-from barlens.kernels.gates import Gate
 from barlens.operators import risk
-from barlens.operators.throttle import MAX_PARTS, admitted_rows
+from barlens.operators.throttle import MAX_PARTS, admitted_times
 from barlens.settings import TradingRules
 from barlens.sources.workspace import pin, small_frame
 from barlens.streaming.orders import OrderGate
@@ -69,8 +67,15 @@ def burst():
     )
 
 
-def test_a_hot_account_is_judged_as_if_in_sequence_across_batches(strained, burst):
-    orders = frame(strained, "order_requests", burst)
+@pytest.fixture(params=["whole", "split"])
+def session(request, spark, strained):
+    """Either way, one key's rows reach Python in many small batches."""
+    small_batches = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 61})
+    return strained if request.param == "split" else small_batches
+
+
+def test_a_hot_account_is_judged_as_if_in_sequence_across_batches(session, burst):
+    orders = frame(session, "order_requests", burst)
     is_early = "placed_at < TIMESTAMP_NTZ '2025-01-02 23:20:00'"
     first = pin(risk.gate_orders(orders.where(is_early), rules=RULES))
     holdings = risk.holdings_after(first)
@@ -80,15 +85,14 @@ def test_a_hot_account_is_judged_as_if_in_sequence_across_batches(strained, burs
     assert verdicts_of(first.union(second)) == expected
 
 
-def test_the_throttle_is_exact_when_spans_hold_thousands_of_rows(strained):
+def test_the_throttle_is_exact_when_spans_hold_thousands_of_rows(session):
     gap, random = 1_000_000, Random(4)
     times = [random.randrange(-3 * gap, 3 * gap) for _ in range(30 * MAX_PARTS)]
     expected = [min(times)]
     for time in sorted(times):
         if time >= expected[-1] + gap:
             expected.append(time)
-    rows = small_frame(strained, [("only", time) for time in times], "key string, at bigint")
-    admitted = admitted_rows(rows, "key", partial(Gate, gap))
+    admitted = admitted_times(small_frame(session, zip(times), "at bigint"), gap)
     assert sorted(row.at for row in admitted.collect()) == expected
 
 
