@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlens.functions.formulas import aggregate
 from barlens.operators.bars import BAR_KEY, VERSION, delivery_problem, usable_bars
+from barlens.sources.layout import Layout
 from barlens.sources.stored import KeyedTable, Table, within_span_of
 from barlens.sources.tables import BAR_SCHEMA, OHLCV, SCHEMAS
 
@@ -20,7 +21,12 @@ class BarHistory:
             f"{BAR_SCHEMA}, load_id bigint, versions bigint",
             keys=["bar_ts", "symbol"],
         )
-        self.ledger = Table(spark, f"{store}/bar_ledger", f"{BAR_SCHEMA}, load_id bigint")
+        self.ledger = Table(
+            spark,
+            f"{store}/bar_ledger",
+            f"{BAR_SCHEMA}, load_id bigint",
+            layout=Layout("bar_ts", "symbol"),
+        )
         self.rejects = KeyedTable(
             spark,
             f"{store}/rejected_bars",
@@ -35,7 +41,7 @@ class BarHistory:
         had_loads = self.ledger.exists()
         versions = load = self.ledger.append(usable_bars(deliveries))
         if had_loads:
-            nearby = self.ledger.read().where(within_span_of(load, "bar_ts"))
+            nearby = self.ledger.around(load).read().where(within_span_of(load, "bar_ts"))
             versions = nearby.join(load.select(*BAR_KEY).distinct(), list(BAR_KEY), "left_semi")
         newest = {name: f"max_by({name}, {VERSION})" for name in OHLCV}
         counts = {VERSION: f"max({VERSION})", "versions": f"count(DISTINCT {VERSION})"}

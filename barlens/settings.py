@@ -12,6 +12,11 @@ from pyspark.sql import SparkSession
 MIN_SEGMENT_ROWS = "spark.barlens.minSegmentRows"
 MAX_BROADCAST_BYTES = "spark.barlens.maxBroadcastBytes"
 MAX_BATCH_BYTES = "spark.barlens.maxBatchBytes"
+PARTITION_DAYS = "spark.barlens.partitionDays"
+KEY_BUCKETS = "spark.barlens.keyBuckets"
+
+# From so many tasks on, tables are taken to be large enough for fine partitions.
+_MANY_TASKS = 256
 
 _PARTITION_SETTINGS = (
     "spark.sql.shuffle.partitions",
@@ -79,3 +84,14 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
 def max_batch_bytes(spark: SparkSession) -> int:
     """About how many bytes of new files a job takes in one load or batch."""
     return int(spark.conf.get(MAX_BATCH_BYTES, None) or task_count(spark) * 2**30)
+
+
+def partition_days(spark: SparkSession) -> int:
+    """How many days share a partition of a stored table."""
+    usual = 1 if task_count(spark) >= _MANY_TASKS else 32
+    return int(spark.conf.get(PARTITION_DAYS, None) or usual)
+
+
+def key_buckets(spark: SparkSession) -> int:
+    """Over how many partitions the keys of one period of a stored table are spread."""
+    return int(spark.conf.get(KEY_BUCKETS, None) or max(1, task_count(spark) // _MANY_TASKS))

@@ -1,29 +1,31 @@
 """Tables that jobs write: plain Parquet, JSON or CSV folders that are only ever added to.
 
-Each write goes to a new folder, ``generation=<g>/revision=<r>``, and counts once Spark has put its
-``_SUCCESS`` marker there. A job that stops halfway thus leaves the table as it was, and a write
-costs what the batch costs, however large the table. ``replace`` opens a new generation, and readers
-see only the newest one. Nothing is deleted: older generations are left to the owner's retention
-policy. A table has one writer at a time.
+Each write goes to a new folder, ``replaces_from=<f>/revision=<r>``, and counts once Spark has put
+its ``_SUCCESS`` marker there. A job that stops halfway thus leaves the table as it was, and a write
+costs what the batch costs, however large the table. A write hides the earlier ones from revision
+``f`` on: none if it appends, all if it replaces the table, and the latest few if it compacts them.
+Nothing is deleted; ``hidden_folders`` tells the owner what can go. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import cached_property
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barlens.functions.formulas import derive
 from barlens.functions.times import time_literal
 from barlens.operators.latest import latest_per
 from barlens.operators.skew import join_lookup
-from barlens.sources.workspace import glob_in, matching_paths
+from barlens.sources.layout import PARTITION_COLUMNS, Layout
+from barlens.sources.workspace import folder_bytes, glob_in, matching_paths
 
 REVISION = "revision"
 
@@ -35,23 +37,28 @@ _FORMAT_OPTIONS = {
 
 
 class _Write(NamedTuple):
-    generation: int
     revision: int
+    replaces_from: int
 
     @property
     def folder(self) -> str:
-        return f"generation={self.generation}/{REVISION}={self.revision}"
+        return f"replaces_from={self.replaces_from}/{REVISION}={self.revision}"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table with a declared schema, to append to or to replace as a whole."""
+    """A stored table with a declared schema, to append to or to replace as a whole.
+
+    With a ``layout``, reads can be restricted to the partitions that a batch touches.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
+    layout: Layout | None = None
+    _partitions: Column | None = field(default=None, compare=False)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -59,12 +66,11 @@ class Table:
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as stored."""
-        live = self._live()
-        return self._write(rows, live[0].generation if live else None)
+        return self._write(rows, None)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows, which may be derived from the table itself, its whole content."""
-        return self._write(rows, None)
+        return self._write(rows, 0)
 
     def read(self) -> DataFrame:
         """The table's content."""
@@ -74,38 +80,58 @@ class Table:
         """Every row written since the last ``replace``, with the number of the write."""
         return self._load(self._live())
 
-    def revisions_since(self, starts: DataFrame, key: str, time: str) -> DataFrame:
-        """The ``revisions`` of the keys in ``starts``, each from its own ``start`` time on.
+    def around(self, batch: DataFrame) -> Self:
+        """The table for reading only the partitions that hold the days and keys of a batch."""
+        return replace(self, _partitions=self.layout.around(batch))
 
-        The earliest start becomes a constant filter, by which Parquet skips older files.
-        """
+    def of_keys(self, keys: DataFrame) -> Self:
+        """The table for reading only the partitions that hold these keys."""
+        return replace(self, _partitions=self.layout.of_keys(keys))
+
+    def revisions_since(self, starts: DataFrame) -> DataFrame:
+        """The ``revisions`` of the keys in ``starts``, each from its own ``start`` time on."""
+        key, time = self.layout.key, self.layout.time
         earliest = starts.agg(F.min("start")).first()[0] or datetime.max
-        recent = self.revisions().where(F.col(time) >= time_literal(earliest))
+        nearby = replace(self, _partitions=self.layout.since(starts)).revisions()
+        recent = nearby.where(F.col(time) >= time_literal(earliest))
         return join_lookup(recent, starts, key, [time], how="inner").where(f"{time} >= start")
 
+    def hidden_folders(self) -> list[str]:
+        """The replaced and the abandoned writes, which can be removed once nobody reads them."""
+        live = self._live()
+        older = (write for write in self._list() if live and write < live[-1])
+        return [f"{self.path}/{write.folder}" for write in older if write not in live]
+
     @cached_property
     def _types(self) -> dict[str, str]:
         fields = StructType.fromDDL(self.schema)
         return {field.name: field.dataType.simpleString() for field in fields}
 
     def _live(self) -> list[_Write]:
-        finished = self._list("/_SUCCESS")
-        return [write for write in finished if write.generation == finished[-1].generation]
+        live: list[_Write] = []
+        for write in self._list("/_SUCCESS"):
+            while live and live[-1].revision >= write.replaces_from:
+                live.pop()
+            live.append(write)
+        return live
 
     def _list(self, marker: str = "") -> list[_Write]:
-        paths = matching_paths(self.spark, glob_in(self.path, f"generation=*/revision=*{marker}"))
-        numbers = (re.search(rf"generation=(\d+)/revision=(\d+){marker}$", path) for path in paths)
-        return sorted(_Write(int(found[1]), int(found[2])) for found in numbers if found)
+        glob = glob_in(self.path, f"replaces_from=*/revision=*{marker}")
+        pattern = re.compile(rf"replaces_from=(\d+)/revision=(\d+){marker}$")
+        numbers = map(pattern.search, matching_paths(self.spark, glob))
+        return sorted(_Write(int(found[2]), int(found[1])) for found in numbers if found)
 
-    def _write(self, rows: DataFrame, generation: int | None) -> DataFrame:
+    def _write(self, rows: DataFrame, replaces_from: int | None) -> DataFrame:
         revision = 1 + max((write.revision for write in self._list()), default=0)
-        write = _Write(generation or revision, revision)
+        write = _Write(revision, revision if replaces_from is None else replaces_from)
         rows = rows.selectExpr(*(f"cast({n} AS {kind}) AS {n}" for n, kind in self._types.items()))
-        if self.partition_by:
+        placed = self.layout.formulas(self.spark) if self.layout else {}
+        folders = [*self.partition_by, *placed]
+        if folders:
             # Few files per partition value, while large values are still split over tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = derive(rows, placed).hint("rebalance", *folders)
         writer = rows.write.format(self.file_format).options(**self._write_options())
-        writer.partitionBy(*self.partition_by).save(f"{self.path}/{write.folder}")
+        writer.partitionBy(*folders).save(f"{self.path}/{write.folder}")
         return self._load([write]).drop(REVISION)
 
     def _write_options(self) -> dict[str, str]:
@@ -122,13 +148,16 @@ class Table:
         if not writes:
             nulls = (f"cast(NULL AS {kind}) AS {name}" for name, kind in types.items())
             return self.spark.range(0).selectExpr(*nulls).limit(0)
-        return (
+        placed = [f"{name} int" for name in PARTITION_COLUMNS if self.layout]
+        rows = (
             self.spark.read.format(self.file_format)
-            .schema(f"{self.schema}, {REVISION} bigint")
+            .schema(", ".join([self.schema, f"{REVISION} bigint", *placed]))
             .options(basePath=self.path, **_FORMAT_OPTIONS[self.file_format])
             .load([glob_in(self.path, write.folder) for write in writes])
-            .selectExpr(*types)
         )
+        if self._partitions is not None:
+            rows = rows.where(self._partitions)
+        return rows.selectExpr(*types)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -136,8 +165,9 @@ class KeyedTable(Table):
     """A table with one row per key, maintained by upserts and merged when it is read.
 
     Keys are never null. Of a key's rows the one with the greatest ``newest`` columns wins, and
-    among equals the one written last. Repeating an upsert therefore changes nothing. After
-    ``compact_after`` writes the table is rewritten in key order, so a time should be the first key.
+    among equals the one written last. Repeating an upsert therefore changes nothing. Once there
+    are ``compact_after`` writes the latest are merged. A write joins them only if it is no larger
+    than all later ones together, so the bulk of a table is left alone until it has doubled.
     """
 
     keys: Sequence[str]
@@ -147,21 +177,22 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Merge in rows that have distinct keys, and return them as stored."""
         written = self.append(rows)
-        if len(self._live()) >= self.compact_after:
-            self.replace(self.read().orderBy(*self.keys))
+        if len(live := self._live()) >= self.compact_after:
+            self._compact(live)
         return written
 
     def upsert_and_regroup(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
         """Upsert, and return all current rows of the groups that were touched.
 
-        ``group`` is a part of the key that starts with a time.
+        ``group`` is a part of the key that holds the time and the key of the layout.
         """
         was_empty = not self.exists()
         written = self.upsert(rows)
         if was_empty:
             return written
-        span, touched = within_span_of(written, group[0]), written.select(*group).distinct()
-        return self.read(lambda stored: stored.where(span).join(touched, list(group), "left_semi"))
+        span, touched = within_span_of(written, self.layout.time), written.select(*group).distinct()
+        nearby = self.around(written)
+        return nearby.read(lambda rows: rows.where(span).join(touched, list(group), "left_semi"))
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current row of every key, or of the keys that ``narrow`` keeps before the merge."""
@@ -178,6 +209,13 @@ class KeyedTable(Table):
         first, later = rows.where(is_first).drop(REVISION), rows.where(~is_first)
         return self._merged(later).unionByName(first.join(later, list(self.keys), "left_anti"))
 
+    def _compact(self, live: Sequence[_Write]) -> None:
+        sizes = [folder_bytes(self.spark, f"{self.path}/{write.folder}") for write in live]
+        for place, size in enumerate(sizes[:-1]):
+            if size <= sum(sizes[place + 1 :]):
+                self._write(self._merged(self._load(live[place:])), live[place].revision)
+                return
+
     def _merged(self, rows: DataFrame) -> DataFrame:
         return latest_per(rows, self.keys, [*self.newest, REVISION]).drop(REVISION)
 

@@ -67,10 +67,20 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.table(columns), fields).coalesce(1)
 
 
+def literal_path(path: str) -> str:
+    """A glob that matches exactly this path."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", str(path))
+
+
 def glob_in(folder: str, pattern: str) -> str:
     """A glob for ``pattern`` inside a folder whose own name is taken literally."""
-    literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", str(folder))
-    return f"{literal}/{pattern}"
+    return f"{literal_path(folder)}/{pattern}"
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder, on whichever file system it lies."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
 
 
 def matching_paths(spark: SparkSession, glob: str) -> list[str]:

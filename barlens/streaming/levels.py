@@ -10,6 +10,7 @@ from barlens.operators import levels, swings, volume_profile
 from barlens.operators.bars import BAR_COLUMNS, BAR_KEY, VERSION, recent_bars, usable_bars
 from barlens.operators.latest import latest_per
 from barlens.operators.skew import join_lookup
+from barlens.sources.layout import Layout
 from barlens.sources.stored import REVISION, KeyedTable, within_span_of
 from barlens.sources.tables import BAR_SCHEMA
 from barlens.sources.workspace import pin
@@ -28,9 +29,14 @@ class LiveLevels:
     """
 
     def __init__(self, spark: SparkSession, store: str) -> None:
-        bar_schema = f"{BAR_SCHEMA}, {VERSION} bigint"
+        bar_schema, key = f"{BAR_SCHEMA}, {VERSION} bigint", ["bar_ts", "symbol"]
         self.bars = KeyedTable(
-            spark, f"{store}/level_bars", bar_schema, keys=["bar_ts", "symbol"], newest=[VERSION]
+            spark,
+            f"{store}/level_bars",
+            bar_schema,
+            layout=Layout(*key),
+            keys=key,
+            newest=[VERSION],
         )
         self.state = KeyedTable(
             spark,
@@ -66,9 +72,10 @@ class LiveLevels:
         self.state.upsert(state.withColumn("batch_id", F.lit(batch_id)))
 
     def _updated_profiles(self, new: DataFrame, symbols: DataFrame, held: DataFrame) -> DataFrame:
-        history = self.bars.revisions().drop(REVISION)
-        adjusted = pin(_adjusted(held, _changes(new, history)))
+        nearby = self.bars.around(new).revisions().drop(REVISION)
+        adjusted = pin(_adjusted(held, _changes(new, nearby)))
         moved = symbols.join(adjusted, "symbol", "left_anti")
+        history = self.bars.of_keys(moved).revisions().drop(REVISION)
         bars = pin(join_lookup(history.unionByName(new), moved, "symbol", ["bar_ts"], how="inner"))
         return adjusted.unionByName(volume_profile.profiles(bars))
 

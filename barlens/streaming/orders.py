@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from barlens.functions.formulas import aggregate
 from barlens.operators import risk
 from barlens.settings import DEFAULT_RULES, TradingRules
+from barlens.sources.layout import Layout
 from barlens.sources.stored import KeyedTable
 from barlens.sources.tables import SCHEMAS
 from barlens.sources.workspace import pin
@@ -26,10 +27,16 @@ class OrderGate:
         self, store: str, accounts: DataFrame, rules: TradingRules = DEFAULT_RULES
     ) -> None:
         self.accounts, self.rules = accounts, rules
-        spark, keys = accounts.sparkSession, ["placed_at", "order_id"]
-        schema = f"{SCHEMAS['order_requests']}, {risk.VERDICT_SCHEMA}"
-        self.decisions = KeyedTable(spark, f"{store}/gate_decisions", schema, keys=keys)
-        self.fills = KeyedTable(spark, f"{store}/gate_fills", schema, keys=keys)
+        self.decisions, self.fills = (
+            KeyedTable(
+                accounts.sparkSession,
+                f"{store}/{name}",
+                f"{SCHEMAS['order_requests']}, {risk.VERDICT_SCHEMA}",
+                layout=Layout("placed_at", "account_id"),
+                keys=["placed_at", "order_id"],
+            )
+            for name in ("gate_decisions", "gate_fills")
+        )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.fills.exists():
@@ -42,9 +49,9 @@ class OrderGate:
 
     def _rewind_and_judge(self, batch: DataFrame) -> None:
         starts = pin(aggregate(batch, ["account_id"], {"start": "min(placed_at)"}))
-        later = self.decisions.revisions_since(starts, "account_id", "placed_at")
+        later = self.decisions.revisions_since(starts)
         # The cool-down bounds an account's fills by the calendar, so this join has no hot key.
-        fills = pin(self.fills.read(lambda rows: rows.join(starts, "account_id")))
+        fills = pin(self.fills.of_keys(starts).read(lambda rows: rows.join(starts, "account_id")))
         holdings = risk.holdings_after(fills.where("placed_at < start"))
         judged = self._judge(pin(batch.union(later.select(*batch.columns))), holdings)
         rejudged = judged.join(fills.where("placed_at >= start"), "order_id", "left_semi")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barlens.operators import evaluation, signals
 from barlens.operators.skew import broadcast_if_small
 from barlens.settings import DEFAULT_RULES, TradingRules
+from barlens.sources.layout import Layout
 from barlens.sources.stored import KeyedTable
 from barlens.sources.workspace import pin
 
@@ -23,6 +24,7 @@ class ModelDrift:
             spark,
             f"{store}/outcomes",
             "model_id bigint, score_day date, score_id bigint, prediction int, target int",
+            layout=Layout("score_day", "model_id"),
             keys=["score_day", "model_id", "score_id"],
         )
         self.daily = KeyedTable(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barlens.functions.times import hour_of, hours
 from barlens.operators.bars import hourly_bars, usable_ticks
+from barlens.sources.layout import Layout
 from barlens.sources.stored import KeyedTable
 
 # A trade counts if it is received at most this long after the end of its hour.
@@ -25,6 +26,7 @@ class TickBars:
             f"{store}/ticks",
             """symbol string, bar_start timestamp_ntz, tick_id bigint, tick_ts timestamp_ntz,
                 price double, quantity bigint""",
+            layout=Layout("bar_start", "symbol"),
             keys=["bar_start", "symbol", "tick_id"],
         )
         self.bars = KeyedTable(

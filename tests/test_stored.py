@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from itertools import islice
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,7 +10,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from barlens.settings import MAX_BATCH_BYTES
+from barlens.settings import KEY_BUCKETS, MAX_BATCH_BYTES, PARTITION_DAYS
+from barlens.sources.layout import Layout
 from barlens.sources.loads import new_loads
 from barlens.sources.stored import KeyedTable, Table
 from barlens.sources.tables import read_table
@@ -71,6 +73,62 @@ def test_each_file_is_loaded_once_unless_its_load_was_cut_short(spark, tmp_path,
     assert list(loads()) == []
 
 
+def spoil(files) -> None:
+    """Make files unreadable, so that opening one fails the test. Sizes and times stay the same."""
+    for file in files:
+        status = file.stat()
+        file.write_bytes(bytes(status.st_size))
+        os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
+def test_a_rerun_opens_no_file_that_it_has_seen(spark, tmp_path, store):
+    def loaded():
+        accounts = read_table(spark, str(tmp_path), "trading_accounts")
+        return [row.account_id for load in new_loads(accounts, store) for row in load.collect()]
+
+    write_table(tmp_path, "trading_accounts", [(1, None, None, None)])
+    assert loaded() == [1]
+    spoil((tmp_path / "trading_accounts.parquet").iterdir())
+    assert loaded() == []
+    write_table(tmp_path, "trading_accounts", [(2, None, None, None)])
+    assert loaded() == [2]
+
+
+def history_table(spark, store: str, days: int, buckets: int) -> KeyedTable:
+    session = session_with(spark, {PARTITION_DAYS: days, KEY_BUCKETS: buckets})
+    schema, key = "day date, name bigint, value double", ["day", "name"]
+    return KeyedTable(session, store, schema, layout=Layout(*key), keys=key, compact_after=4)
+
+
+def history(spark, condition: str = "true", value: str = "rand(1)"):
+    columns = ("date_from_unix_date(int(id % 30)) AS day", "id DIV 30 AS name", f"{value} AS value")
+    return spark.range(30_000).selectExpr(*columns).where(condition)
+
+
+def test_late_rows_and_compaction_touch_no_other_partition(spark, store):
+    table = history_table(spark, store, days=10, buckets=3)
+    table.upsert(history(spark))
+    late = "name = 7 AND unix_date(day) IN (2, 25)"
+    holding = spark.read.parquet(store).where(late).select("_metadata.file_path").collect()
+    files = set(Path(store).rglob("*.parquet"))
+    others = files - {Path(row.file_path.removeprefix("file:")) for row in holding}
+    assert (len(files), len(others)) == (9, 7)
+    spoil(others)
+    for value in range(7):
+        regrouped = table.upsert_and_regroup(history(spark, late, f"{value}D"), table.keys)
+        assert [row.value for row in regrouped.collect()] == [value, value]
+    assert table.hidden_folders() and not any(f.endswith("=1") for f in table.hidden_folders())
+
+
+def test_partitions_of_different_sizes_are_read_together(spark, store):
+    history_table(spark, store, days=10, buckets=3).upsert(history(spark, "name < 20", "1D"))
+    table = history_table(spark, store, days=7, buckets=2)
+    table.upsert(history(spark, "name BETWEEN 10 AND 30", "2D"))
+    starts = history(spark, "name IN (5, 15, 25) AND unix_date(day) = name")
+    rows = table.revisions_since(starts.selectExpr("name", "to_timestamp_ntz(day) AS start"))
+    assert dict(rows.groupBy("name").count().collect()) == {5: 25, 15: 2 * 15, 25: 5}
+
+
 def test_new_stores_go_to_the_configured_shared_folder(spark, tmp_path):
     settings = {
         "spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false",
