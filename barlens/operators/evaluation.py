@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from barlens.functions.formulas import aggregate, derive, ratio_or_zero
+from barlens.operators.segments import Segments
+from barlens.operators.skew import HotKeys
 from barlens.settings import DEFAULT_RULES, TradingRules
 
 DECISION_THRESHOLD = 0.5
@@ -58,9 +60,39 @@ def with_metrics(counts: DataFrame, rules: TradingRules = DEFAULT_RULES) -> Data
     return derive(counts, RATES, {"model_drift": f"double(f1 < {rules.min_f1})"})
 
 
-def evaluate_models(scores: DataFrame, rules: TradingRules = DEFAULT_RULES) -> DataFrame:
+def evaluate_models(
+    scores: DataFrame, rules: TradingRules = DEFAULT_RULES, threshold: float = DECISION_THRESHOLD
+) -> DataFrame:
     """The ``METRICS`` of every model that has settled scores."""
-    return with_metrics(confusion_counts(settled_predictions(scores), "model_id"), rules)
+    return with_metrics(confusion_counts(settled_predictions(scores, threshold), "model_id"), rules)
+
+
+def tuned_thresholds(scores: DataFrame, rules: TradingRules = DEFAULT_RULES) -> DataFrame:
+    """Each model's ``threshold`` with the best F1, its ``METRICS`` there, and its ``default_f1``.
+
+    Every distinct score is a candidate. Ties go to the default threshold, else to the highest. The
+    counts of all candidates are running sums from the top score down, with hot models in segments.
+    """
+    default = f"{DECISION_THRESHOLD}D"
+    candidates = settled_predictions(scores).selectExpr(
+        "model_id", f"stack(2, -up_prob, target, -{default}, NULL) AS (negated, target)"
+    )
+    outcomes = {"tp": "count_if(target = 1)", "fp": "count_if(target = 0)"}
+    steps = aggregate(candidates, ["model_id", "negated"], outcomes)
+    counts = (
+        Segments.ordered(steps, HotKeys.find(scores, "model_id"), ["negated"])
+        .with_totals({"ups": "sum(tp)", "downs": "sum(fp)"})
+        .accumulate(list(outcomes))
+        .derive({"threshold": "abs(negated)", "fn": "ups - tp", "tn": "downs - fp"}, RATES)
+    )
+    choice = {
+        "best": f"max(struct(f1, threshold = {default}, threshold, {', '.join(CELLS)}))",
+        "default_f1": f"max(if(threshold = {default}, f1, NULL))",
+    }
+    best = aggregate(counts.rows(), ["model_id"], choice).selectExpr("*", "best.*")
+    return with_metrics(best, rules).select(
+        "model_id", "threshold", *CELLS, *RATES, "default_f1", "model_drift"
+    )
 
 
 def calibration(scores: DataFrame, bins: int = CALIBRATION_BINS) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from barlens.functions.formulas import aggregate, derive, unchanged
 from barlens.functions.price_levels import cluster_ends, ranked_clusters, retracement_levels
+from barlens.functions.times import day_of
 from barlens.operators.bars import BAR_KEY, recent_bars
-from barlens.operators.latest import most_recent
 from barlens.operators.skew import HotKeys
 from barlens.operators.studies import BAR_NO, BY_BAR, Study, from_bar
 
@@ -64,15 +64,16 @@ def summarise_recent(recent: DataFrame, **more_aggregates: str) -> DataFrame:
     return aggregate(derive(recent, _swings(_BY_SYMBOL)), ["symbol"], aggregates)
 
 
-def daily_price_action(current: DataFrame, hot: HotKeys) -> DataFrame:
-    """``price_action`` at the end of each ``trade_day`` of current bars, knowing no later bar.
+def daily_price_action(bars: DataFrame, hot: HotKeys) -> DataFrame:
+    """``price_action`` at the end of each ``trade_day``, knowing no later bar.
 
     A bar that is not among the last ``PRICE_ACTION_BARS`` of its own day is too old at the end of
     every day. Without such bars, a symbol's rows are bounded by the calendar, however dense it is.
     """
     extremes = _extremes(_BY_SYMBOL, RETRACEMENT_PERIOD)
+    dated = bars.withColumn("trade_day", day_of("bar_ts"))
     marked = derive(
-        most_recent(current, hot, "bar_ts", PRICE_ACTION_BARS, per=["trade_day"]),
+        recent_bars(dated, PRICE_ACTION_BARS, hot, per=["trade_day"]),
         {BAR_NO: f"row_number() OVER ({_BY_SYMBOL})"},
         _swings(_BY_SYMBOL) | extremes,
     )

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlens.operators import feeds, levels, pivots, signals, swings
+from barlens.operators import feeds, indicators, levels, pivots, signals, swings
 from barlens.operators import volume_profile as profile
-from barlens.operators.studies import compute
+from barlens.operators.bars import BAR_KEY
+from barlens.operators.features import forward_targets
+from barlens.operators.studies import Study, compute, earlier
 from barlens.plans.inputs import read_bars
 from barlens.sources.stored import KeyedTable
 from barlens.sources.tables import read_table
@@ -37,6 +39,16 @@ def level_hold_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels.hold_rates(read_bars(spark, data_dir))
 
 
+def level_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every close that breaks a level known from the day before, with its volume and what followed."""
+    bars = read_bars(spark, data_dir)
+    step = Study({"previous_close": "_last_close"}, [{"_last_close": earlier("close")}], before=1)
+    study = step + indicators.volume_trend() + forward_targets().only("future_return")
+    broken = levels.breakouts(compute(bars, study, keep=["close"]), levels.daily_levels(bars))
+    level = ("side", "based_on", "level", "strength")
+    return broken.select(*BAR_KEY, *level, "close", "volume_trend", "future_return")
+
+
 def fallback_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Composite levels from the bars of each symbol's best available price source alone."""
     fetches, files = (read_table(spark, data_dir, f"price_{kind}") for kind in ("fetches", "files"))

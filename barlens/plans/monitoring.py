@@ -11,7 +11,7 @@ from barlens.operators import deliveries, evaluation, feeds, health
 from barlens.settings import DEFAULT_RULES, TradingRules
 from barlens.sources.responses import with_envelope
 from barlens.sources.tables import read_table
-from barlens.sources.workspace import store_or_new
+from barlens.sources.workspace import pin, store_or_new
 
 
 def system_health(
@@ -37,13 +37,28 @@ def model_evaluation(
     data_dir: str,
     store: str | None = None,
     rules: TradingRules = DEFAULT_RULES,
+    threshold: float = evaluation.DECISION_THRESHOLD,
 ) -> DataFrame:
     """Each model's confusion matrix, quality and drift flag, as saved in today's metrics."""
-    metrics = evaluation.evaluate_models(read_table(spark, data_dir, "model_scores"), rules)
-    saved = MetricsLog(spark, store_or_new(spark, store)).record(metrics)
+    scores = read_table(spark, data_dir, "model_scores")
+    metrics = evaluation.evaluate_models(scores, rules, threshold)
+    saved = MetricsLog(spark, store_or_new(spark, store)).record(metrics, threshold=threshold)
     return saved.select("model_id", *evaluation.METRICS)
 
 
+def decision_threshold_tuning(
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    rules: TradingRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Each model's threshold with the best F1, and whether it has drifted even there; also saved."""
+    tuned = pin(evaluation.tuned_thresholds(read_table(spark, data_dir, "model_scores"), rules))
+    log = MetricsLog(spark, f"{store_or_new(spark, store)}/tuned_thresholds")
+    log.record(tuned, threshold=F.col("threshold"))
+    return tuned
+
+
 def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's stated probabilities against the share of up-moves that followed, in tenths."""
     return evaluation.calibration(read_table(spark, data_dir, "model_scores"))

@@ -224,7 +224,8 @@ def _trades(random: Random) -> Iterator[tuple]:
         numbers = random.choices([0.25, 1.5, -0.75, 3.0, None, NAN, -INF], k=3)
         time = START - timedelta(hours=7 * index, microseconds=index)
         symbol = random.choice([*SYMBOLS, 'line\nbreak "quoted"', None])
-        yield random.choice([0, 0, 1, 3, 77]), f"t{index % 7}", time, symbol, "BUY", None, *numbers
+        order = ("BUY", index % 3 or None)
+        yield random.choice([0, 0, 1, 3, 77]), f"t{index % 7}", time, symbol, *order, *numbers
 
 
 def _probes(random: Random) -> Iterator[tuple]:

@@ -9,8 +9,10 @@ from operator import itemgetter
 import pyarrow.parquet as pq
 import pytest
 
-from barlens.operators import swings
+from barlens.operators import swings, volume_profile
+from barlens.operators.bars import hot_symbols
 from barlens.plans import levels
+from barlens.plans.inputs import read_bars
 from barlens.sources.workspace import small_frame
 from tests.support import Definitions, assert_same
 
@@ -43,6 +45,35 @@ def test_daily_levels_know_no_later_bar(request, session, odd_dir, levels_by_day
     assert_same(levels.daily_level_history(spark, odd_dir), levels_by_day)
 
 
+def test_daily_profiles_do_not_depend_on_the_size_of_groups(spark, odd_dir):
+    bars = read_bars(spark, odd_dir)
+    assert_same(*(volume_profile.daily_profiles(bars, hot_symbols(bars), n) for n in (7, 10**6)))
+
+
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_breakouts_cross_the_levels_of_an_earlier_day(request, session, odd_dir, levels_by_day):
+    history = Definitions(odd_dir)
+    for name in ("volume_trend", "forward_targets"):
+        history.result(name)
+    history.db.register("daily", levels_by_day)
+    expected = history.query(
+        """WITH moves AS (
+               SELECT symbol, bar_ts, close, lag(close) OVER (PARTITION BY symbol ORDER BY bar_ts) AS last
+               FROM bar_history_merge
+           ), sides AS (
+               SELECT m.*, trade_day AS based_on, unnest(['support', 'resistance']) AS side,
+                      unnest([-1, 1]) AS sign, unnest([composite_support, composite_resistance]) AS level,
+                      unnest([support_strength, resistance_strength]) AS strength
+               FROM moves m ASOF JOIN daily d ON m.symbol = d.symbol AND m.bar_ts::DATE > trade_day
+           )
+           SELECT symbol, bar_ts, side, based_on, level, strength, close, volume_trend, future_return
+           FROM sides JOIN volume_trend USING (symbol, bar_ts) JOIN forward_targets USING (symbol, bar_ts)
+           WHERE sign * (close - level) > 1e-9 * abs(level) AND sign * (last - level) <= 1e-9 * abs(level)"""
+    )
+    assert set(expected["side"].to_pylist()) == {"support", "resistance"}
+    assert_same(levels.level_breakouts(request.getfixturevalue(session), odd_dir), expected)
+
+
 def test_fallback_levels_use_the_chosen_bars_alone(spark, odd_dir, tmp_path):
     sources = Definitions(odd_dir)
     sources.result("price_source_fallback")
