@@ -2,7 +2,8 @@
 
 The text is filler, since the classifier sees only counts and markup. Each part is written with a
 semantic tag, with a telling class name or as a bare ``div``, so that the tree learns to use such
-hints where they exist and word counts and link densities where they do not.
+hints where they exist and word counts and link densities where they do not. Articles may be
+nested in sections, or stand in the page without any element of their own.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlens.sources.workspace import small_frame
 
-EXAMPLE_PAGES = 300
+EXAMPLE_PAGES = 1000
 
 
 def example_pages(spark: SparkSession, pages: int = EXAMPLE_PAGES, seed: int = 0) -> DataFrame:
@@ -27,7 +28,8 @@ def example_pages(spark: SparkSession, pages: int = EXAMPLE_PAGES, seed: int = 0
 class _Page:
     def __init__(self, draw: random.Random) -> None:
         self._draw, self._serial, self._main = draw, count(), []
-        self._hinted_share = draw.choice((0.0, 0.6, 1.0))
+        self._hinted_share = draw.choice((0.0, 0.7, 1.0, 1.0))
+        self._is_flat = self._chance(0.2)
 
     def labelled(self) -> tuple[str, str]:
         before = self._some(self._notice, self._masthead, self._menu, self._advert, self._sidebar)
@@ -43,12 +45,19 @@ class _Page:
         title = self._main_block("h1", 1, 14) if self._chance(0.9) else ""
         if self._chance(0.25):
             title = self._part("header", "entry-header", f"{title}<p>{self._link(2, 3)}</p>")
-        usual = (self._paragraph, self._remark, self._section, self._items, self._quote, self._table)
-        kinds = self._draw.choices(
-            (*usual, self._inset, self._related), (24, 8, 3, 2, 1, 1, 2, 1), k=self._draw.randint(0, 12)
-        )
+        body = self._passage()
+        if self._chance(0.2):
+            body += self._several(lambda: f"<div>{self._section()}{self._passage()}</div>", 1, 2)
+        if self._chance(0.3):
+            body = self._part("section", "entry-content", body)
+        return title + body if self._is_flat else self._part("article", "post", title + body)
+
+    def _passage(self) -> str:
+        shares = {self._paragraph: 24, self._remark: 8, self._section: 3, self._items: 2}
+        shares |= {self._quote: 1, self._table: 1, self._inset: 2, self._related: 1}
+        kinds = self._draw.choices(list(shares), list(shares.values()), k=self._draw.randint(0, 9))
         opening = self._paragraph() if self._chance(0.85) else self._remark()
-        return self._part("article", "post", title + opening + "".join(kind() for kind in kinds))
+        return opening + "".join(kind() for kind in kinds)
 
     def _paragraph(self) -> str:
         return self._main_block("p", 12, 120, linked=self._draw.choice((0, 0, 0, 2, 5)))
@@ -69,7 +78,7 @@ class _Page:
         return f"<table><tr>{self._several(lambda: self._main_block('td', 1, 4), 2, 6)}</tr></table>"
 
     def _inset(self) -> str:
-        return f'<div class="promo">{self._words(1, 60)}</div>'
+        return f'<div class="promo">{self._words(1, 90)}</div>'
 
     def _masthead(self) -> str:
         tag = self._draw.choice(("h1", "div", "div"))
@@ -87,7 +96,7 @@ class _Page:
         return self._part("aside", "ad", f"{self._words(1, 25)} {self._link(0, 4)}")
 
     def _sidebar(self) -> str:
-        about = f"<h3>{self._words(1, 3)}</h3><p>{self._words(0, 60)}</p>"
+        about = f"<h3>{self._words(1, 3)}</h3><p>{self._words(0, 140)}</p>"
         return self._part("aside", "sidebar", about + self._link_list())
 
     def _related(self) -> str:
@@ -96,7 +105,7 @@ class _Page:
     def _comments(self) -> str:
         def comment() -> str:
             author = f"<div>{self._link(0, 2)} {self._words(1, 4)}</div>"
-            return f"<div>{author}<p>{self._words(3, 70)}</p>{self._link(0, 1)}</div>"
+            return f"<div>{author}<p>{self._words(3, 140)}</p>{self._link(0, 1)}</div>"
 
         thread = f"<h3>{self._words(1, 2)}</h3>{self._several(comment, 1, 4)}"
         return self._part("aside", "comments", thread)
@@ -131,7 +140,8 @@ class _Page:
         return "".join(part() for _ in range(self._draw.randint(least, most)))
 
     def _some(self, *parts: Callable[[], str]) -> str:
-        return "".join(part() for part in parts if self._chance(0.5))
+        share = self._draw.choice((0.0, 0.5, 0.5, 0.8))
+        return "".join(part() for part in parts if self._chance(share))
 
     def _chance(self, share: float) -> bool:
         return self._draw.random() < share

@@ -33,7 +33,7 @@ class Extractor:
         cls,
         labelled: DataFrame,
         max_pages: int = MAX_LABELLED_PAGES,
-        max_depth: int = 7,
+        max_depth: int = 8,
         min_leaf: int = 10,
     ) -> Extractor:
         """Learn from rows of ``html`` and its main ``text``, which has one block per line.

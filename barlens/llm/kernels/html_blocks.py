@@ -6,7 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from itertools import accumulate
 
 import pyarrow as pa
@@ -14,8 +14,8 @@ import pyarrow as pa
 from barlens.llm.kernels.batches import slices
 
 # "furniture": inside markup that names a menu, an advert or the like. "content": 1 inside markup
-# that names the article, -1 outside it, 0 if the page has none. "core": inside the element that
-# holds most prose.
+# that names the article, -1 outside it, 0 if the page has none. "core": 2 directly in the element
+# that holds most prose, 1 deeper inside it, 0 outside.
 FEATURES = (
     *("words", "link_density"),
     *("previous_words", "previous_link_density", "next_words", "next_link_density"),
@@ -33,9 +33,26 @@ _BLOCK = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav
     ol p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
+_WITHIN_PROSE = frozenset("blockquote dd dl figure li ol table tbody tfoot thead tr ul".split())
+_WHOLE_PAGE = ("", "html", "body")
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"(?=</{tag}[\s/>])|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
+}
 _CLOSED_BY_SIBLING = {"li": {"li"}, "tr": {"tr", "td", "th"}, "a": {"a"}}
 _CLOSED_BY_SIBLING |= {tag: pair for pair in ({"td", "th"}, {"dd", "dt"}) for tag in pair}
 
+# Markup that is cut off runs to the end of the page, so no input is scanned twice.
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:-->|\Z))
+    | <(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*+)(?P<rest>(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?
+    | <[!?/][^>]*+>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Python refuses to convert numbers with thousands of digits, and none of them is a character.
+_HUGE_REFERENCE = re.compile(r"&#\d{1000,};?")
+
 # Words in tag names, classes, ids and roles that tell page furniture from the article.
 _FURNITURE = frozenset(
     """ad ads adv advert advertisement advertising aside banner breadcrumb breadcrumbs comment comments
@@ -63,10 +80,14 @@ class Split:
 
 @dataclass(eq=False)
 class _Element:
-    """An element, which covers the blocks from ``start`` up to ``stop``."""
+    """An element, which covers the blocks from ``start`` up to ``stop``.
+
+    Lists, quotes and tables know the ``section`` whose prose they are part of.
+    """
 
     tag: str
     parent: _Element | None = None
+    section: _Element | None = None
     start: int = 0
     stop: int = 0
     own_blocks: int = 0
@@ -87,54 +108,70 @@ class _Block:
     def prose(self) -> float:
         return self.words * (1 - self.link_density)
 
+    @property
+    def holder(self) -> _Element:
+        around = self.owner if self.owner.own_blocks > 1 else self.owner.parent or self.owner
+        return around.section or around
+
 
-class _Flattener(HTMLParser):
+class _Flattener:
     """Cuts text at block elements and double line breaks. It never recurses, and mends open tags."""
 
     def __init__(self, html: str) -> None:
-        super().__init__()
         self.blocks: list[_Block] = []
         self.containers = [_Element("")]
         self._stack, self._owner, self._open = self.containers[:], self.containers[0], Counter()
         self._parts, self._linked_words, self._after_break = [], 0, False
-        self.feed(html)
-        self.close()
+        at = 0
+        while markup := _MARKUP.search(html, at):
+            self._text(html[at : markup.start()])
+            at, tag = markup.end(), (markup["tag"] or "").lower()
+            if markup["end"]:
+                self._close(tag)
+            elif tag in _UNSEEN and markup["rest"].endswith("/"):
+                continue
+            elif tag in _RAW_TEXT_ENDS:
+                at = _RAW_TEXT_ENDS[tag].search(html, at).start()
+            elif tag:
+                self._start(tag, markup["rest"])
+        self._text(html[at:])
         while self._stack:
             self._pop()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start(self, tag: str, rest: str) -> None:
         if tag == "br":
             self._line_break()
-        if tag in _BLOCK and not self._stack[-1].unseen:
+        if tag in _BLOCK and (self._stack[-1].tag == "p" or not self._stack[-1].unseen):
             self._end_block()
-            if self._owner.tag == "p":
-                self.handle_endtag("p")
+            self._close("p")
         while self._stack[-1].tag in _CLOSED_BY_SIBLING.get(tag, ()):
             self._pop()
         if tag not in _VOID:
-            self._push(tag, {name: value or "" for name, value in attrs})
+            pairs = _ATTRIBUTE.findall(rest)
+            self._push(tag, {name.lower(): value.strip("\"'") for name, value in pairs})
 
-    def handle_endtag(self, tag: str) -> None:
+    def _close(self, tag: str) -> None:
         if self._open[tag]:
             while self._pop().tag != tag:
                 pass
 
-    def handle_data(self, data: str) -> None:
-        if not self._stack[-1].unseen:
-            self._parts.append(data)
-            self._after_break = self._after_break and data.isspace()
+    def _text(self, written: str) -> None:
+        if written and not self._stack[-1].unseen:
+            self._parts.append(text := unescape(_HUGE_REFERENCE.sub("\ufffd", written)))
+            self._after_break = self._after_break and text.isspace()
             if self._stack[-1].link:
-                self._linked_words += len(data.split())
+                self._linked_words += len(text.split())
 
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
-        outer, element = self._stack[-1], _Element(tag, self._owner, len(self.blocks))
+        section = self._owner.section or self._owner if tag in _WITHIN_PROSE else None
+        outer, element = self._stack[-1], _Element(tag, self._owner, section, len(self.blocks))
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         element.unseen = outer.unseen or tag in _UNSEEN or (bool(hidden) and tag != "body")
         element.link = outer.link or (tag == "a" and "href" in attributes)
         if tag in _BLOCK and not element.unseen:
             names = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
             words = {tag, *map(str.lower, _NAME_WORDS.findall(_MODIFIERS.sub("", names)))}
-            if tag not in ("html", "body"):
+            if tag not in _WHOLE_PAGE:
                 element.furniture = tag != "main" and not words.isdisjoint(_FURNITURE)
                 element.content = not words.isdisjoint(_CONTENT)
             self.containers.append(element)
@@ -168,15 +205,16 @@ def text_blocks(html: str) -> list[tuple[str, tuple[float, ...]]]:
     """The visible text of each block in page order, with its values of ``FEATURES``."""
     page = _Flattener(html)
     _inherit_marks(page.containers, page.blocks)
-    core = _core(page.blocks) or page.containers[0]
+    densest, core = _core(page.blocks, page.containers[0])
     unmarked = -any(block.owner.content and not block.owner.furniture for block in page.blocks)
     shallow = [(0, 0.0), *((block.words, block.link_density) for block in page.blocks), (0, 0.0)]
 
-    def features(at: int, owner: _Element) -> tuple[float, ...]:
-        markup = (owner.tag == "h1", owner.furniture, owner.content or unmarked)
-        return (*shallow[at + 1], *shallow[at], *shallow[at + 2], *markup, core.start <= at < core.stop)
+    def features(at: int, block: _Block) -> tuple[float, ...]:
+        owner, place = block.owner, (core.start <= at < core.stop) + (block.holder in (core, densest))
+        markup = (owner.tag == "h1", owner.furniture, owner.content or unmarked, place)
+        return (*shallow[at + 1], *shallow[at], *shallow[at + 2], *markup)
 
-    return [(block.text, features(at, block.owner)) for at, block in enumerate(page.blocks)]
+    return [(block.text, features(at, block)) for at, block in enumerate(page.blocks)]
 
 
 def main_text(tree: Split | bool, html: str) -> str:
@@ -219,15 +257,19 @@ def _inherit_marks(containers: Sequence[_Element], blocks: Sequence[_Block]) ->
         element.content = parent.content or (element.content and not element.furniture)
 
 
-def _core(blocks: Sequence[_Block]) -> _Element | None:
-    """The element with most prose directly under it. Prose one level further down counts half."""
+def _core(blocks: Sequence[_Block], root: _Element) -> tuple[_Element, _Element]:
+    """The element with most prose directly under it, and the same or its parent with the title.
+
+    Prose one level further down counts half, and prose beside a title counts threefold.
+    """
     scores, titled = Counter(), set()
     for block in blocks:
-        owner = block.owner
+        owner, holder = block.owner, block.holder
+        if owner.tag == "h1" and block.prose:
+            titled.add(holder.parent if holder.furniture else holder)
         if not owner.furniture:
-            holder = owner if owner.own_blocks > 1 else owner.parent or owner
             scores[holder] += block.prose
             scores[holder.parent or holder] += block.prose / 2
-            if owner.tag == "h1":
-                titled.add(holder)
-    return max(scores, key=lambda each: scores[each] * (3 if each in titled else 1), default=None)
+    titled = {each for each in titled if each.tag not in _WHOLE_PAGE}
+    best = max(scores, key=lambda each: scores[each] * (3 if each in titled else 1), default=root)
+    return best, best.parent if best not in titled and best.parent in titled else best
