@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import batched, pairwise
+from itertools import batched, filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 CACHED_WORDS, CACHED_WORD_LENGTH = 1_000_000, 32
 
 _WORDS_AT_ONCE = 256
-_PROBE = " It's  two\twords,\r\nthen\x0b3 more\x0c. "
+_PROBE = " It's  two\twords,\r\nthen\x0b3 more\x0c. So: one; two! Three? Four.five... "
 
 
 class WordCache:
@@ -41,29 +42,59 @@ class WordCache:
 
 
 class TextEncoder:
-    """A tokenizer of the tokenizers library. If it ignores white space, words are cached."""
+    """A tokenizer of the tokenizers library.
+
+    If it ignores white space and keeps punctuation apart from letters, words are cached.
+    """
 
     def __init__(self, definition: bytes) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        by_word = b"".join(self._word_ids(_PROBE.split())) == self._text_ids(_PROBE)
-        self._cache = WordCache(self._word_ids) if by_word else None
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self._ends_word[[n for name, n in vocabulary.items() if name.endswith(suffix)]] = True
+        cache = WordCache(self._word_ids)
+        by_word = cache.joined_ids(_words(pa.array([_PROBE]))).to_pylist()
+        self._cache = cache if by_word == [self._text_ids(_PROBE).tobytes()] else None
 
     def encode(self, texts: pa.StringArray, end_id: int) -> pa.BinaryArray:
         """Each text's ids and then ``end_id``, as little-endian 32-bit integers."""
         if self._cache:
-            ids = self._cache.joined_ids(pc.ascii_split_whitespace(texts))
+            ids = self._cache.joined_ids(_words(texts))
         else:
-            ids = pa.array(map(self._text_ids, texts.to_pylist()), pa.binary())
+            ids = pa.array([self._text_ids(text).tobytes() for text in texts.to_pylist()])
         return pc.binary_join_element_wise(ids, end_id.to_bytes(4, "little"), b"")
 
-    def _text_ids(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def _text_ids(self, text: str) -> np.ndarray:
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, "<u4")
 
     def _word_ids(self, words: Sequence[str]) -> Iterator[bytes]:
-        for some in batched(words, _WORDS_AT_ONCE):
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            packed = np.array(encoding.ids, "<u4").tobytes()
-            bounds = 4 * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            yield from (packed[start:stop] for start, stop in pairwise(bounds.tolist()))
+        """Words of letters go apart from the others, so that they can take the quick way."""
+        plain, mixed = (self._in_groups(pick(str.isalpha, words)) for pick in (filter, filterfalse))
+        return (next(plain if word.isalpha() else mixed) for word in words)
+
+    def _in_groups(self, words: Iterable[str]) -> Iterator[bytes]:
+        for group in batched(words, _WORDS_AT_ONCE):
+            ids, ends = self._ids_and_word_ends(group)
+            packed = ids.tobytes()
+            yield from [packed[start:stop] for start, stop in pairwise([0, *(4 * ends).tolist()])]
+
+    def _ids_and_word_ends(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Having the library track words doubles its time, so its end-of-word marks go first."""
+        if self._ends_word.any() and "".join(words).isalpha():
+            ids = self._text_ids(" ".join(words))
+            if len(last_tokens := np.flatnonzero(self._ends_word[ids])) == len(words):
+                return ids, last_tokens + 1
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ends = np.searchsorted(encoding.word_ids, np.arange(len(words)), "right")
+        return np.array(encoding.ids, "<u4"), ends
+
+
+def _words(texts: pa.StringArray) -> pa.ListArray:
+    spaced = pc.replace_substring_regex(texts, "([a-z])([.,;:!?])", r"\1 \2")
+    return pc.ascii_split_whitespace(spaced)
