@@ -25,8 +25,8 @@ _HOLDING = ("account_id", "symbol")
 def equity_curves(trades: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per account and day from its first trade on: cash, value of positions, profit and drawdown.
 
-    A trading day is one with any trade or bar. Accounts start flat and pay no fees. A symbol without
-    a close so far is valued at the account's own latest price for it.
+    A trading day is one with any trade or bar. Accounts start flat and pay no fees. A symbol
+    without a close so far is valued at the account's own latest price for it.
     """
     closing = {"close": f"max_by(close, struct(bar_ts, {VERSION}))"}
     dated = usable_bars(deliveries).withColumn("day", day_of("bar_ts"))

@@ -114,8 +114,8 @@ def with_archive_fallback(
     """Let neutral runs take the tone of one search that was archived earlier on the same day.
 
     That is the latest one of the first keyword and then the first source that have any. Such a run
-    gets the status ``archive`` and the search's ``fetch_id``. Articles are scored once, however many
-    runs use them, but weighted by their age at each run.
+    gets the status ``archive`` and the search's ``fetch_id``. Articles are scored once, however
+    many runs use them, but weighted by their age at each run.
     """
     place = F.array_position(F.lit(list(keywords)), F.col("keyword"))
     preference = F.struct(place, "source", -epoch_micros("run_at"), "fetch_id")

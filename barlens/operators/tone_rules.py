@@ -6,12 +6,11 @@ punctuation, contractions and stop words such as "not" and "but" all carry meani
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlens.functions.formulas import aggregate, derive, named, ratio_or_zero
+from barlens.functions.numeric import is_finite
 from barlens.functions.text import written_words
 from barlens.operators.articles import (
     ARTICLE_KEY,
@@ -21,6 +20,8 @@ from barlens.operators.articles import (
     usable_entries,
     with_modifiers,
 )
+from barlens.operators.skew import broadcast_if_small
+from barlens.sources.workspace import pin, small_frame
 
 # The method's published constants.
 CAPITALS_BOOST = 0.733
@@ -48,10 +49,20 @@ _OVER_ARTICLE = f"OVER ({IN_ARTICLE} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUN
 
 
 def full_tones(
-    articles: DataFrame, lexicon: DataFrame, idioms: Mapping[str, float] = IDIOMS
+    articles: DataFrame, lexicon: DataFrame, more_idioms: DataFrame | None = None
 ) -> DataFrame:
-    """Each article's ``compound`` tone and its positive, neutral and negative shares."""
-    words = _with_phrases(_words(articles, lexicon), idioms)
+    """Each article's ``compound`` tone and its positive, neutral and negative shares.
+
+    ``more_idioms`` has a ``phrase`` and its ``valence``, and takes precedence over ``IDIOMS``. Case
+    and extra blanks do not matter. As in the method, only phrases of two or three words are found.
+    """
+    idioms = small_frame(articles.sparkSession, IDIOMS.items(), "phrase string, valence double")
+    if more_idioms is not None:
+        plain = {"phrase": r"trim(regexp_replace(lower(phrase), r'\s+', ' '))"}
+        usable = derive(more_idioms.where(is_finite("valence")), plain)
+        given = aggregate(usable, ["phrase"], {"valence": "avg(valence)"})
+        idioms = pin(given.union(idioms.join(given, "phrase", "left_anti")))
+    words = _with_phrases(_words(articles, lexicon), broadcast_if_small(idioms))
     return _totals(_with_contrast(with_modifiers(_with_capitals(words))))
 
 
@@ -88,7 +99,7 @@ def _with_emphasis(articles: DataFrame) -> DataFrame:
     return derive(articles, marks, {"emphasis": emphasis})
 
 
-def _with_phrases(words: DataFrame, idioms: Mapping[str, float]) -> DataFrame:
+def _with_phrases(words: DataFrame, idioms: DataFrame) -> DataFrame:
     """Let the last word of a phrase stand for it, and settle the ``factor`` of each negation."""
 
     def at(offset: int, name: str) -> str:
@@ -100,11 +111,6 @@ def _with_phrases(words: DataFrame, idioms: Mapping[str, float]) -> DataFrame:
         "next_pair": f"word || ' ' || {at(1, 'word')}",
         "next_triple": f"word || ' ' || {at(1, 'word')} || ' ' || {at(2, 'word')}",
     }
-    phrases = {
-        "long_idiom": "try_element_at(idioms, triple)",
-        "short_idiom": "try_element_at(idioms, pair)",
-        "ends_hedge": f"pair IN {HEDGES}",
-    }
     is_silent = f"""boost IS NOT NULL
         OR {at(1, "ends_hedge")}
         OR {at(1, "short_idiom")} IS NOT NULL
@@ -121,9 +127,12 @@ def _with_phrases(words: DataFrame, idioms: Mapping[str, float]) -> DataFrame:
             WHEN negates OR word = 'least' THEN {NEGATION}
             ELSE 1D END""",
     }
-    entries = [F.lit(part) for entry in idioms.items() for part in entry]
-    words = words.withColumn("idioms", F.create_map(entries).cast("map<string, double>"))
-    return derive(words, neighbours, phrases, {"is_silent": is_silent}, settled)
+    phrases = (
+        derive(words, neighbours, {"ends_hedge": f"pair IN {HEDGES}"})
+        .join(idioms.toDF("triple", "long_idiom"), "triple", "left")
+        .join(idioms.toDF("pair", "short_idiom"), "pair", "left")
+    )
+    return derive(phrases, {"is_silent": is_silent}, settled)
 
 
 def _with_capitals(words: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def level_hold_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def level_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every close that breaks a level known from the day before, with its volume and what followed."""
+    """Every close that breaks a level of the day before, with its volume and what followed."""
     bars = read_bars(spark, data_dir)
     step = Study({"previous_close": "_last_close"}, [{"_last_close": earlier("close")}], before=1)
     study = step + indicators.volume_trend() + forward_targets().only("future_return")

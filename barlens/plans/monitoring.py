@@ -52,7 +52,7 @@ def decision_threshold_tuning(
     store: str | None = None,
     rules: TradingRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Each model's threshold with the best F1, and whether it has drifted even there; also saved."""
+    """Find and save each model's threshold with the best F1, and flag drift even there."""
     tuned = pin(evaluation.tuned_thresholds(read_table(spark, data_dir, "model_scores"), rules))
     log = MetricsLog(spark, f"{store_or_new(spark, store)}/tuned_thresholds")
     log.record(tuned, threshold=F.col("threshold"))

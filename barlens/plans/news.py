@@ -12,7 +12,7 @@ from barlens.operators import articles, sentiment, tone_rules
 from barlens.operators.bars import bar_times
 from barlens.plans.inputs import read_bars, read_news, read_sentiment
 from barlens.sources.loads import new_loads
-from barlens.sources.tables import read_table
+from barlens.sources.tables import has_table, read_table
 from barlens.sources.workspace import store_or_new
 
 
@@ -83,7 +83,9 @@ def article_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def article_sentiment_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tone of each description as written, with idioms, contrast, capitals and punctuation."""
     fetches, lexicon = read_news(spark, data_dir)
-    return tone_rules.full_tones(_articles(fetches), lexicon)
+    table = (spark, data_dir, "idiom_lexicon")
+    idioms = read_table(*table) if has_table(*table) else None
+    return tone_rules.full_tones(_articles(fetches), lexicon, idioms)
 
 
 def article_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ Each write goes to a new folder, ``replaces_from=<f>/revision=<r>``, and counts
 its ``_SUCCESS`` marker there. A job that stops halfway thus leaves the table as it was, and a write
 costs what the batch costs, however large the table. A write hides the earlier ones from revision
 ``f`` on: none if it appends, all if it replaces the table, and the latest few if it compacts them.
-Nothing is deleted; ``hidden_folders`` tells the owner what can go. A table has one writer at a time.
+Nothing is deleted; ``hidden_folders`` tells the owner what can go. A table has one writer at a
+time.
 """
 
 from __future__ import annotations

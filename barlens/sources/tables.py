@@ -1,8 +1,9 @@
 """The input tables and their declared schemas.
 
 Each table is a Parquet file or folder named ``<table>.parquet`` in one data folder. The logs are
-delivered at least once: rows that share their first column are copies. In the three lookups
-(``word_lexicon``, ``model_registry`` and ``trading_accounts``) the first column is unique.
+delivered at least once: rows that share their first column are copies. In the lookups (lexicons,
+models, accounts and watch lists) the first column is unique. ``account_symbols`` and
+``idiom_lexicon`` are optional.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barlens.settings import max_batch_bytes
-from barlens.sources.workspace import glob_in
+from barlens.sources.workspace import glob_in, matching_paths
 
 OHLCV = ("open", "high", "low", "close", "volume")
 OHLCV_SCHEMA = ", ".join(f"{name} double" for name in OHLCV)
@@ -44,9 +45,16 @@ SCHEMAS = {
         profit double, drawdown double""",
     "api_probes": """probe_id bigint, account_id bigint, endpoint string, probed_at timestamp_ntz,
         http_status int""",
+    "account_symbols": "watch_id bigint, account_id bigint, symbol string",
+    "idiom_lexicon": "phrase string, valence double",
 }
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder holds this table."""
+    return bool(matching_paths(spark, glob_in(data_dir, f"{name}.parquet")))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table against its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(glob_in(data_dir, f"{name}.parquet"))

@@ -58,17 +58,21 @@ def test_breakouts_cross_the_levels_of_an_earlier_day(request, session, odd_dir,
     history.db.register("daily", levels_by_day)
     expected = history.query(
         """WITH moves AS (
-               SELECT symbol, bar_ts, close, lag(close) OVER (PARTITION BY symbol ORDER BY bar_ts) AS last
+               SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY bar_ts) AS last
                FROM bar_history_merge
            ), sides AS (
-               SELECT m.*, trade_day AS based_on, unnest(['support', 'resistance']) AS side,
-                      unnest([-1, 1]) AS sign, unnest([composite_support, composite_resistance]) AS level,
+               SELECT m.*, trade_day AS based_on, unnest([-1, 1]) AS sign,
+                      unnest(['support', 'resistance']) AS side,
+                      unnest([composite_support, composite_resistance]) AS level,
                       unnest([support_strength, resistance_strength]) AS strength
                FROM moves m ASOF JOIN daily d ON m.symbol = d.symbol AND m.bar_ts::DATE > trade_day
            )
-           SELECT symbol, bar_ts, side, based_on, level, strength, close, volume_trend, future_return
-           FROM sides JOIN volume_trend USING (symbol, bar_ts) JOIN forward_targets USING (symbol, bar_ts)
-           WHERE sign * (close - level) > 1e-9 * abs(level) AND sign * (last - level) <= 1e-9 * abs(level)"""
+           SELECT symbol, bar_ts, side, based_on, level, strength, close, volume_trend,
+                  future_return
+           FROM sides JOIN volume_trend USING (symbol, bar_ts)
+           JOIN forward_targets USING (symbol, bar_ts)
+           WHERE sign * (close - level) > 1e-9 * abs(level)
+             AND sign * (last - level) <= 1e-9 * abs(level)"""
     )
     assert set(expected["side"].to_pylist()) == {"support", "resistance"}
     assert_same(levels.level_breakouts(request.getfixturevalue(session), odd_dir), expected)

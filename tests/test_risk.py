@@ -16,7 +16,7 @@ from barlens.settings import TradingRules
 from barlens.sources.workspace import pin, small_frame
 from barlens.streaming.orders import OrderGate
 from tests.odd_tables import as_log
-from tests.support import frame
+from tests.support import frame, session_with
 
 RULES = TradingRules(max_position_size=3, max_trades_per_day=8, cool_down_seconds=420)
 MIDNIGHT = datetime(2025, 1, 3)
