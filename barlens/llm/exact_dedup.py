@@ -48,8 +48,8 @@ def exact_duplicates(docs: DataFrame, counters: int | None = None) -> DataFrame:
     """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     The smallest ``doc_id`` of a text is kept. Null and empty texts are equal. Repeated rows all
-    count towards ``group_size`` and get the same result. A null ``doc_id`` loses to every other, and
-    is kept only if its text has no other. Further columns are ignored.
+    count towards ``group_size`` and get the same result. A null ``doc_id`` loses to every other,
+    and is kept only if its text has no other. Further columns are ignored.
     """
     digests = pin(_digests(docs))
     winners = F.broadcast(heavy_hitters(digests, counters))

@@ -37,9 +37,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def widen(so_far: Column, power: Column) -> Column:
         reach = F.pow(2, power).cast("int")
-        return F.transform(
-            so_far, lambda value, at: combine(value, F.coalesce(F.get(so_far, at - reach), F.lit(0)))
-        )
+        earlier = F.transform(so_far, lambda _, at: F.coalesce(F.get(so_far, at - reach), F.lit(0)))
+        return F.zip_with(so_far, earlier, lambda own, other: combine(own, other))
 
     def scan(bound: Column) -> Column:
         powers = F.sequence(F.lit(0), F.log2(F.size(bound) + 1).cast("int"))

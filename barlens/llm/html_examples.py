@@ -63,7 +63,9 @@ class _Page:
         return self._main_block("p", 12, 120, linked=self._draw.choice((0, 0, 0, 2, 5)))
 
     def _remark(self) -> str:
-        return self._main_block("p", 1, 11) if self._chance(0.8) else self._main_block("p", 6, 12, 3)
+        if self._chance(0.8):
+            return self._main_block("p", 1, 11)
+        return self._main_block("p", 6, 12, linked=3)
 
     def _section(self) -> str:
         return self._main_block("h2", 1, 8) + self._paragraph()
@@ -75,7 +77,8 @@ class _Page:
         return f"<blockquote>{self._main_block('p', 5, 50)}</blockquote>"
 
     def _table(self) -> str:
-        return f"<table><tr>{self._several(lambda: self._main_block('td', 1, 4), 2, 6)}</tr></table>"
+        cells = self._several(lambda: self._main_block("td", 1, 4), 2, 6)
+        return f"<table><tr>{cells}</tr></table>"
 
     def _inset(self) -> str:
         return f'<div class="promo">{self._words(1, 90)}</div>'
@@ -114,7 +117,8 @@ class _Page:
         return f"<form><p>{self._words(2, 25)}</p><label>{self._words(1, 3)}</label><input></form>"
 
     def _footer(self) -> str:
-        return self._part("footer", "footer", f"<p>{self._words(3, 40)}</p><p>{self._link(0, 6)}</p>")
+        small_print = f"<p>{self._words(3, 40)}</p><p>{self._link(0, 6)}</p>"
+        return self._part("footer", "footer", small_print)
 
     def _link_list(self) -> str:
         items = self._several(lambda: f"<li>{self._link(3, 10)} {self._words(0, 1)}</li>", 2, 5)
@@ -123,7 +127,8 @@ class _Page:
     def _main_block(self, tag: str, least: int, most: int, linked: int = 0) -> str:
         self._main.append(self._words(least, most))
         words = self._main[-1].split()
-        return f'<{tag}><a href="/">{" ".join(words[:linked])}</a> {" ".join(words[linked:])}</{tag}>'
+        link, rest = " ".join(words[:linked]), " ".join(words[linked:])
+        return f'<{tag}><a href="/">{link}</a> {rest}</{tag}>'
 
     def _part(self, tag: str, name: str, inner: str) -> str:
         if not self._chance(self._hinted_share):

@@ -30,8 +30,8 @@ _UNSEEN = frozenset(
 )
 _BLOCK = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
-    figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav
-    ol p pre section summary table tbody td tfoot th thead tr ul""".split()
+    figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu
+    nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
 _WITHIN_PROSE = frozenset("blockquote dd dl figure li ol table tbody tfoot thead tr ul".split())
 _WHOLE_PAGE = ("", "html", "body")
@@ -55,11 +55,11 @@ _HUGE_REFERENCE = re.compile(r"&#\d{1000,};?")
 
 # Words in tag names, classes, ids and roles that tell page furniture from the article.
 _FURNITURE = frozenset(
-    """ad ads adv advert advertisement advertising aside banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer
-    form gdpr header legal login masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo recommended related replies reply respond share sharing side sidebar signup
-    social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adv advert advertisement advertising aside banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion
+    foot footer form gdpr header legal login masthead menu modal nav navbar navigation newsletter
+    notice pager pagination popup promo recommended related replies reply respond share sharing side
+    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 _CONTENT = frozenset("article content entry main post story".split())
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -115,7 +115,7 @@ class _Block:
 
 
 class _Flattener:
-    """Cuts text at block elements and double line breaks. It never recurses, and mends open tags."""
+    """Cuts text at block elements and double line breaks, and closes tags that were left open."""
 
     def __init__(self, html: str) -> None:
         self.blocks: list[_Block] = []
@@ -210,7 +210,8 @@ def text_blocks(html: str) -> list[tuple[str, tuple[float, ...]]]:
     shallow = [(0, 0.0), *((block.words, block.link_density) for block in page.blocks), (0, 0.0)]
 
     def features(at: int, block: _Block) -> tuple[float, ...]:
-        owner, place = block.owner, (core.start <= at < core.stop) + (block.holder in (core, densest))
+        owner, inside = block.owner, core.start <= at < core.stop
+        place = inside + (block.holder in (core, densest))
         markup = (owner.tag == "h1", owner.furniture, owner.content or unmarked, place)
         return (*shallow[at + 1], *shallow[at], *shallow[at + 2], *markup)
 
@@ -237,7 +238,7 @@ def main_texts(tree: Split | bool, batches: Iterable[pa.RecordBatch]) -> Iterato
 
 
 def labelled_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ``features`` of the blocks of each ``html``; the ``label`` is 1 for lines of its ``text``."""
+    """The ``features`` of each block of ``html``, with a ``label`` of 1 if it is in ``text``."""
     for page in (page for batch in batches for page in batch.to_pylist()):
         wanted = set(page["text"].split("\n"))
         if blocks := text_blocks(page["html"]):
@@ -247,7 +248,7 @@ def labelled_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _inherit_marks(containers: Sequence[_Element], blocks: Sequence[_Block]) -> None:
-    """Pass marks down. Whatever holds the title and most of the prose is a wrapper, not furniture."""
+    """Pass marks down. What holds the title and most of the prose is a wrapper, not furniture."""
     prose = [0, *accumulate(block.prose * (block.owner.tag != "h1") for block in blocks)]
     titles = [0, *accumulate(block.owner.tag == "h1" for block in blocks)]
     for element in containers[1:]:

@@ -50,7 +50,8 @@ class Hyperspace:
     ) -> Iterator[pa.RecordBatch]:
         """The language whose prototype has the highest cosine with each text, and that cosine."""
         known = dict(sorted(prototypes.items())) or {UNDETERMINED: [0] * self.dimensions}
-        names, directions = np.array(list(known), object), _unit(np.array(list(known.values()), float))
+        names = np.array(list(known), object)
+        directions = _unit(np.array(list(known.values()), float))
         for batch in _few_texts(batches):
             profiles = self.profiles(batch["text"].to_pylist())
             cosines = _unit(profiles) @ directions.T

@@ -58,7 +58,8 @@ class PieceCodec:
         if self._within_words:
             # Normalised text has no spaces left, so one is put before each run of marks.
             marked = (text.replace("▁", " ▁").replace("▁ ", "▁") for text in marked)
-        return id_lists(self._words.joined_ids(pc.split_pattern(pa.array(marked, pa.string()), " ")))
+        words = pc.split_pattern(pa.array(marked, pa.string()), " ")
+        return id_lists(self._words.joined_ids(words))
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids. A byte that is not valid UTF-8 becomes U+FFFD."""
@@ -118,7 +119,8 @@ class PieceCodec:
             byte = int(piece[1:-1], 16)
             self._ids[byte] = number.to_bytes(4, "little")
             return bytes([min(byte, _CONTROL[0] - 1)])
-        self._ids[piece], self._scores[piece] = number.to_bytes(4, "little"), model.get_score(number)
+        self._ids[piece] = number.to_bytes(4, "little")
+        self._scores[piece] = model.get_score(number)
         return piece.replace(SPACE_MARK, " ").encode()
 
     def _longest_prefix(self, piece: str) -> str:

@@ -17,7 +17,7 @@ from barlens.llm.corpus import text_of, texts
 from barlens.llm.kernels.hypervectors import Hyperspace
 
 DEFAULT_SPACE = Hyperspace()
-# Prototypes are sent to every task. More labels than this mean that the column holds something else.
+# Prototypes go to every task. More labels than this mean that the column holds something else.
 MAX_LANGUAGES = 2000
 
 

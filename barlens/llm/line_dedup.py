@@ -1,9 +1,9 @@
 """Delete the later copies of repeated runs of lines, found with a suffix array.
 
-Each distinct line gets an id, which turns a document into a sequence of ids. A line that occurs once
-cannot be part of a repeat, so it only ends a sequence. The suffixes of all sequences are sorted by
-prefix doubling. Each LCP interval is then a run of lines that cannot be extended in all its
-occurrences; the first occurrence stays and the others go.
+Each distinct line gets an id, which turns a document into a sequence of ids. A line that occurs
+once cannot be part of a repeat, so it only ends a sequence. The suffixes of all sequences are
+sorted by prefix doubling. Each LCP interval is then a run of lines that cannot be extended in all
+its occurrences; the first occurrence stays and the others go.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """All rows and columns with the text cut down, plus ``n_removed_lines`` and ``removed_runs``.
 
-    A line goes if it lies in a run that also starts earlier in the corpus, by ``doc_id`` and then by
-    line, and has at least ``min_lines`` lines or ``min_chars`` characters. So a short line that
+    A line goes if it lies in a run that also starts earlier in the corpus, by ``doc_id`` and then
+    by line, and has at least ``min_lines`` lines or ``min_chars`` characters. So a short line that
     recurs alone stays, as does the first occurrence of every line. Lines are compared without the
     white space around them. Blank lines belong to the line before them and are not counted in
     ``removed_runs``, an array of ``first_line`` (from 0) and ``n_lines``.

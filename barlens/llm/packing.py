@@ -58,12 +58,13 @@ def plan_batches(
     """
     if not 0 < max_length <= token_budget or buckets < 1:
         raise ValueError("max_length must be from 1 to token_budget, and buckets positive")
-    sequences = pin(
-        lengths.selectExpr("bigint(doc_id) AS doc_id", "bigint(n_tokens) AS total")
-    ).where("total > 0")
-    sequences = sequences.selectExpr(
-        "*", f"explode(sequence(0L, total - 1, {max_length})) AS first_token"
-    ).selectExpr("doc_id", "first_token", f"least(total - first_token, {max_length}) AS n_tokens")
+    totals = pin(lengths.selectExpr("bigint(doc_id) AS doc_id", "bigint(n_tokens) AS total"))
+    sequences = (
+        totals.where("total > 0")
+        .selectExpr("*", f"explode(sequence(0L, total - 1, {max_length})) AS first_token")
+        .withColumn("n_tokens", F.expr(f"least(total - first_token, {max_length})"))
+        .drop("total")
+    )
     histogram = dict(sequences.groupBy("n_tokens").count().collect())
     layout = small_frame(
         lengths.sparkSession,
@@ -83,8 +84,8 @@ def plan_batches(
 def fill_batches(plan: DataFrame, tokens: DataFrame, pad_id: int) -> DataFrame:
     """One row per batch of a plan: ``batch_id``, ``doc_ids``, ``lengths`` and padded ``input_ids``.
 
-    ``tokens`` has the ``ids`` of each ``doc_id``. Where it has several rows the smallest list counts,
-    and where it has none the slot is all padding with a length of 0.
+    ``tokens`` has the ``ids`` of each ``doc_id``. Where it has several rows the smallest list
+    counts, and where it has none the slot is all padding with a length of 0.
     """
     wanted = plan.groupBy("doc_id").agg(F.collect_list(F.struct(*plan.columns)).alias("sequences"))
     ids = tokens.groupBy("doc_id").agg(F.min("ids").alias("ids"))
@@ -109,7 +110,7 @@ def fill_batches(plan: DataFrame, tokens: DataFrame, pad_id: int) -> DataFrame:
 def _layout(
     histogram: Mapping[int, int], boundaries: Sequence[int], token_budget: int
 ) -> Iterator[tuple[int, ...]]:
-    """Per length: its bucket, padded length and batch size, and the sequences and batches before."""
+    """Per length: its bucket, padded length and batch size; the sequences and batches before."""
     skipped = first_batch = 0
     for bucket, padded_length in enumerate(boundaries):
         members = [length for length in histogram if bisect_left(boundaries, length) == bucket]

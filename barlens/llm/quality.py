@@ -71,7 +71,7 @@ def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Colum
             "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _words_in_repeated_windows(words),
-            "n_stop_words": count_where(words, lambda word: F.lower(word).isin(*sorted(stop_words))),
+            "n_stop_words": count_where(words, lambda word: F.lower(word).isin(*stop_words)),
             "n_letterless_words": count_where(words, lambda word: ~word.rlike(r"\p{L}")),
             "n_lines": F.size(lines),
             "n_bullet_lines": count_where(lines, lambda line: line.rlike(r"^\s*[-*•‣◦▪]")),
@@ -102,7 +102,7 @@ def quality_report(
     docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS
 ) -> DataFrame:
     """Per row: ``doc_id``, every count, ``base_failed``, ``kept`` and ``broken_rules``."""
-    judged = texts(docs).select("doc_id", verdict(F.col("text"), rules, stop_words).alias("verdict"))
+    judged = texts(docs).withColumn("verdict", verdict(F.col("text"), rules, stop_words))
     broken = F.col("verdict.broken_rules")
     return judged.select(
         "doc_id",

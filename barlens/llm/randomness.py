@@ -1,4 +1,4 @@
-"""Whether a string looks drawn at random from the alphabet of its encoding, as Spark expressions."""
+"""Spark expressions that tell whether a string looks drawn at random from its alphabet."""
 
 from __future__ import annotations
 

@@ -17,8 +17,9 @@ class Scratch:
 
     A written table outlives executors and cuts lineage, as a checkpoint does. It also resets
     Spark's size estimates, which otherwise multiply with every join of a loop, and it lets adaptive
-    execution split the hot keys of a join, which it cannot do against an aggregate in the same plan.
-    Within the block, shuffle files are released as soon as the table that they feed is written.
+    execution split the hot keys of a join, which it cannot do against an aggregate in the same
+    plan. Within the block, shuffle files are released as soon as the table that they feed is
+    written.
     """
 
     def __init__(self, spark: SparkSession) -> None:

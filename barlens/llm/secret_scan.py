@@ -135,7 +135,8 @@ def _matches(text: Column, regex: str) -> Column:
     """``value``, ``start`` and ``end`` of each match. Offsets add up from the gaps between them."""
 
     def located(values: Column) -> Column:
-        gaps = F.slice(F.split(F.when(F.size(values) > 0, text).otherwise(""), regex), 1, F.size(values))
+        worth_splitting = F.when(F.size(values) > 0, text).otherwise("")
+        gaps = F.slice(F.split(worth_splitting, regex), 1, F.size(values))
         steps = F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value))
         return F.zip_with(
             values,
@@ -180,8 +181,8 @@ def _replaced(text: Column, spans: Column, placeholder: str) -> Column:
     def cut(wide: Column, reach: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             # The decoder drops one byte order mark, which must not be a character of the text.
-            marked = F.concat(F.unhex(F.lit("0000FEFF")), wide.substr(4 * start + 1, 4 * (end - start)))
-            return F.decode(marked, "UTF-32")
+            piece = wide.substr(4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.unhex(F.lit("0000FEFF")), piece), "UTF-32")
 
         def up_to(span: Column, at: Column) -> Column:
             done = F.coalesce(F.get(reach, at - 1), F.lit(0))

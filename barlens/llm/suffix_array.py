@@ -1,8 +1,8 @@
 """A suffix array with longest common prefixes over many sequences, in DataFrame operations.
 
-The input has one row per symbol: its ``position``, the ``end`` of its sequence and the ``symbol``, a
-non-negative integer. Positions are unique and consecutive within a sequence, and ``end`` is one past
-the last. No suffix or common prefix runs past the end of its sequence.
+The input has one row per symbol: its ``position``, the ``end`` of its sequence and the ``symbol``,
+a non-negative integer. Positions are unique and consecutive within a sequence, and ``end`` is one
+past the last. No suffix or common prefix runs past the end of its sequence.
 
 Frequent symbols never meet in one task: they are counted before they are sorted, sorts are by range
 on unique keys, and adaptive execution splits the joins. Windows cover a sequence or a block.
@@ -44,7 +44,8 @@ def lcp_intervals(suffixes: DataFrame, max_depth: int, scratch: Scratch) -> Data
         "*", f"index DIV {block_rows} AS block", f"explode(sequence(1, {max_depth})) AS depth"
     )
     last_opening = F.max(F.when(F.col("lcp") < F.col("depth"), F.col("index")))
-    earlier = Window.partitionBy("depth").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    by_block = Window.partitionBy("depth").orderBy("block")
+    earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         entries.groupBy("depth", "block")
         .agg(last_opening.alias("opening"))
@@ -86,8 +87,8 @@ def _rank_by_doubling(symbols: DataFrame, scratch: Scratch) -> DataFrame:
     whole = _sequence().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     finished, span = [], 1
     while True:
-        ahead = {"next": F.lead("rank", span, -1).over(_sequence()), "busy": F.max("tied").over(whole)}
-        pairs = scratch.table(suffixes.withColumns(ahead))
+        ahead, any_tied = F.lead("rank", span, -1).over(_sequence()), F.max("tied").over(whole)
+        pairs = scratch.table(suffixes.withColumns({"next": ahead, "busy": any_tied}))
         finished.append(pairs.where("NOT busy").select("position", "end", "before", "ranks"))
         busy = pairs.where("busy")
         if busy.isEmpty():

@@ -73,7 +73,8 @@ class TokenStore:
                 start += size
 
         in_order = texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-        shards = pin(in_order.mapInArrow(written, _SHARDS).withColumn("part", F.spark_partition_id()))
+        files = in_order.mapInArrow(written, _SHARDS)
+        shards = pin(files.withColumn("part", F.spark_partition_id()))
         start = F.col("start") + partition_offset(shards, F.col("part"), F.col("n_tokens"))
         manifest = shards.withColumn("start", start).drop("part")
         manifest.hint("rebalance").write.parquet(f"{path}/manifest")
@@ -98,7 +99,7 @@ class TokenStore:
         return files.mapInArrow(read, "doc_id long, start long, ids array<int>, ids_crc32 long")
 
     def tokens_at(self, positions: DataFrame) -> DataFrame:
-        """Per row: its ``position`` in the corpus and the ``token`` there, or null if there is none."""
+        """Per row: its ``position`` in the corpus and the ``token`` there, null without one."""
         folder = f"{self.path}/shards"
 
         def looked_up(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -111,11 +112,12 @@ class TokenStore:
                     tokens = pa.array(found, pa.int32())
                     yield pa.record_batch({"position": rows["position"], "token": tokens})
 
-        # Files and positions meet on stretches of the corpus, which makes the range join an equi-join.
+        # Files and positions meet on stretches of the corpus, which makes this an equi-join.
         stretches = f"sequence(start DIV {SHARD_TOKENS}, (start + n_tokens - 1) DIV {SHARD_TOKENS})"
         files = self.manifest().selectExpr("*", f"explode({stretches}) AS stretch")
         place = F.col("position") - F.col("start")
-        inside = F.expr(f"position DIV {SHARD_TOKENS} = stretch") & place.between(0, files.n_tokens - 1)
+        same_stretch = F.expr(f"position DIV {SHARD_TOKENS} = stretch")
+        inside = same_stretch & place.between(0, F.col("n_tokens") - 1)
         return (
             positions.select(positions["position"].cast("long").alias("position"))
             .join(files, inside, "left")

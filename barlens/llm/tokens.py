@@ -37,7 +37,7 @@ def once_per_worker[T](
 def batch_tokenizer(
     spark: SparkSession, tokenizer_path: str | Path, end_id: int
 ) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
-    """A function for tasks that turns batches of ``doc_id`` and ``text`` into ``doc_id``, ``ids``."""
+    """A function for tasks that replaces the ``text`` of batches of documents by its ``ids``."""
     encoder = once_per_worker(spark, TextEncoder, tokenizer_path)
 
     def tokenized(batches: Batches) -> Iterator[pa.RecordBatch]:

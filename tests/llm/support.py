@@ -20,14 +20,15 @@ CLASHING = (
 
 _ODD_TEXTS = (
     *(None, "", " ", "\n\n", " \t\r\n\x0b\x0c", "one", "two words", "12 34 !?", "a\x00b\x1cc\x85d"),
-    *("Ünï çode İ ß 漢字 😀 é", "﻿marked ▁ <s> <|endoftext|>", "  padded  \r\n"),
+    *("Ünï çode İ ß 漢字 😀 é", "\ufeffmarked ▁ <s> <|endoftext|>", "  padded  \r\n"),
 )
 
 
 def prose(seed: int, words: int) -> str:
-    """Made-up words with a stop word in every fourth place. Different seeds share next to nothing."""
+    """Made-up words, every fourth a stop word. Different seeds share next to nothing."""
     draw = random.Random(seed)
-    made_up = ("".join(draw.choices("aeioubdgklmnprst", k=draw.randint(4, 8))) for _ in range(words))
+    letters = (draw.choices("aeioubdgklmnprst", k=draw.randint(4, 8)) for _ in range(words))
+    made_up = map("".join, letters)
     return " ".join("the" if place % 4 == 3 else word for place, word in enumerate(made_up))
 
 

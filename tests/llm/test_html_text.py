@@ -20,10 +20,12 @@ LAYOUTS = {
         <p>{prose(4, 400)}</p></article></section></main><aside><p>{ASIDE}</p></aside>
         <form><p>Sign up today</p><input></form><footer>{ASIDE}</footer>""",
     "class names": f"""<body class="has-sidebar"><div id="cookieNotice">{ASIDE}</div>
-        <div class="top-menu">{MENU}</div><div class="content-sidebar-wrap"><div class="post tag-social">
-        {ARTICLE}</div><div class="sidebar"><p>{ASIDE}</p></div></div><div id="footer">Legal</div>""",
+        <div class="top-menu">{MENU}</div><div class="content-sidebar-wrap">
+        <div class="post tag-social">{ARTICLE}</div><div class="sidebar"><p>{ASIDE}</p></div></div>
+        <div id="footer">Legal</div>""",
     "no hints": f"""<div class="x1"><ul>{MENU}</ul></div><div class="x2">{ARTICLE}</div>
-        <div class="x3"><h3>More</h3><ul>{MENU}</ul></div><div class="x4">All rights reserved</div>""",
+        <div class="x3"><h3>More</h3><ul>{MENU}</ul></div>
+        <div class="x4">All rights reserved</div>""",
     "tables in a form": f"""<form><table><tr><td>{MENU}<td>{ARTICLE}<tr><td>Copyright
         <a href="/">Site</a></table></form>""",
 }
@@ -39,7 +41,7 @@ def extractor(spark):
     [
         ("<p>a &amp;\n\t b&#33; <b>bo</b>ld&nbsp;&lt;p&gt;", ["a & b! bold <p>"]),
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>c -->seen', ["seen"]),
-        ("<p><b>open<br><p>next<ul><li>one<li>two</ul></i>tail", ["open", "next", "one", "two", "tail"]),
+        ("<p><b>open<br><p>next<ul><li>1<li>2</ul></i>tail", ["open", "next", "1", "2", "tail"]),
         ("one<br>line<br> <br/>two", ["one line", "two"]),
         ('<p hidden>no<p>yes<span style="display: none">no</span><select><option>no', ["yes"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
@@ -59,16 +61,19 @@ def test_blocks_know_their_neighbours():
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_only_the_article_is_kept(extractor, layout):
-    assert main_text(extractor.tree, LAYOUTS[layout]) == f"A title\n{FIRST}\nPart two\nShort.\n{SECOND}"
+    expected = f"A title\n{FIRST}\nPart two\nShort.\n{SECOND}"
+    assert main_text(extractor.tree, LAYOUTS[layout]) == expected
 
 
 def test_held_out_pages_are_classified_by_counts_as_well_as_markup(spark, extractor):
     def used(node):
-        is_split = isinstance(node, Split)
-        return {FEATURES[node.feature], *used(node.at_most), *used(node.above)} if is_split else set()
+        if not isinstance(node, Split):
+            return set()
+        return {FEATURES[node.feature], *used(node.at_most), *used(node.above)}
 
     pages = example_pages(spark, seed=1).collect()
-    lines = [(set(main_text(extractor.tree, html).split("\n")), set(text.split("\n"))) for html, text in pages]
+    texts = ((main_text(extractor.tree, html), text) for html, text in pages)
+    lines = [(set(found.split("\n")), set(wanted.split("\n"))) for found, wanted in texts]
     assert sum(len(a & b) for a, b in lines) > 0.95 * sum(len(a | b) for a, b in lines)
     assert len(used(extractor.tree) & set(FEATURES[:6])) >= 4
 
@@ -85,4 +90,5 @@ def test_odd_pages_and_further_columns(spark, extractor):
 
 
 def test_without_labelled_blocks_all_text_is_kept(spark):
-    assert Extractor.fit(small_frame(spark, [(None, None)], "html string, text string")).tree is True
+    blank = small_frame(spark, [(None, None)], "html string, text string")
+    assert Extractor.fit(blank).tree is True

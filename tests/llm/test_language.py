@@ -31,7 +31,10 @@ def test_a_profile_bundles_the_bound_and_rotated_letter_vectors():
         return np.roll(1 - 2 * np.random.default_rng([3, ord(char)]).integers(2, size=100), turn)
 
     grams = Counter(zip(text, text[1:], text[2:]))
-    bound = (round(n**0.5) * letter(a, 2) * letter(b, 1) * letter(c, 0) for (a, b, c), n in grams.items())
+    bound = (
+        round(count**0.5) * letter(a, 2) * letter(b, 1) * letter(c, 0)
+        for (a, b, c), count in grams.items()
+    )
     assert space.profiles(["", "AAAaaa, 12 NÉ\nb"]).tolist() == [[0] * 100, sum(bound).tolist()]
 
 

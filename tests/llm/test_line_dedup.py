@@ -40,7 +40,8 @@ def test_suffixes_are_sorted_with_their_common_prefixes(scattered):
 
 @pytest.mark.parametrize(("min_lines", "min_chars"), [(2, 12), (6, 17)])
 def test_exactly_the_later_copies_of_long_enough_runs_go(scattered, min_lines, min_chars):
-    documents = random_sequences(min_lines, [letter * (1 + n) for n, letter in enumerate("abcdefghijklm")])
+    alphabet = [letter * length for length, letter in enumerate("abcdefghijklm", start=1)]
+    documents = random_sequences(min_lines, alphabet)
     seen, expected = set(), []
     for doc_id, lines in enumerate(documents):
         gone = set()

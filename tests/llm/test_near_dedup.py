@@ -27,11 +27,13 @@ def smallest_reachable(links):
 def all_pairs_result(rows, width):
     def shingles(text):
         words = (text or "").encode().lower().split()
-        return {b" ".join(words[at : at + width]) for at in range(max(1, len(words) - width + 1))} - {b""}
+        starts = range(max(1, len(words) - width + 1))
+        return {b" ".join(words[at : at + width]) for at in starts if words}
 
     sets = [(doc_id, shingles(text)) for doc_id, text in rows]
     named = [(doc_id, found) for doc_id, found in sets if found and doc_id is not None]
-    links = [(a, b) for (a, x), (b, y) in combinations(named, 2) if 5 * len(x & y) >= 4 * len(x | y)]
+    pairs = combinations(named, 2)
+    links = [(a, b) for (a, x), (b, y) in pairs if 5 * len(x & y) >= 4 * len(x | y)]
     roots = smallest_reachable(links)
     return [(n, len(found), roots.get(n, n), roots.get(n, n) == n) for n, found in sets]
 
@@ -68,12 +70,13 @@ def test_groups_equal_those_of_all_pairs(scattered):
 
 
 def test_links_are_found_in_buckets_whose_first_member_is_unlike_the_rest(spark):
-    """Each shingle is also a document with a small id, so it comes first in every bucket it is in."""
+    """Each shingle is also a document with a small id, which comes first in all its buckets."""
     draw, base = random.Random(6), prose(1, 60)
     words = base.split()
     decoys = [" ".join(words[at : at + 5]) for at in range(len(words) - 4)]
     cuts = {(draw.randrange(25), draw.randrange(35, 61)) for _ in range(25)}
-    rows = list(enumerate([*decoys, *(" ".join(words[start:stop]) for start, stop in sorted(cuts))]))
+    excerpts = [" ".join(words[start:stop]) for start, stop in sorted(cuts)]
+    rows = list(enumerate(decoys + excerpts))
     expected = all_pairs_result(rows, 5)
     found = near_duplicates(corpus(spark, rows), MinHash(bands=16, rows=1), tile_shingles=4000)
     assert bag(found) == bag(expected) and sum(not kept for *_, kept in expected) > 10

@@ -21,13 +21,17 @@ def padded_size(histogram, boundaries):
     return sum(n * min(b for b in boundaries if b >= length) for length, n in histogram.items())
 
 
-@given(st.dictionaries(st.integers(1, 40), st.integers(1, 9), min_size=1, max_size=9), st.integers(1, 5))
+@given(
+    st.dictionaries(st.integers(1, 40), st.integers(1, 9), min_size=1, max_size=9),
+    st.integers(1, 5),
+)
 def test_no_other_boundaries_pad_less(histogram, buckets):
     *shorter, longest = sorted(histogram)
     choices = combinations(shorter, min(buckets - 1, len(shorter)))
     found = optimal_boundaries(histogram, buckets)
     assert len(found) <= buckets
-    assert padded_size(histogram, found) == min(padded_size(histogram, [*c, longest]) for c in choices)
+    least = min(padded_size(histogram, [*choice, longest]) for choice in choices)
+    assert padded_size(histogram, found) == least
 
 
 def test_every_token_is_placed_once_in_full_batches(spark, scattered):
@@ -37,7 +41,8 @@ def test_every_token_is_placed_once_in_full_batches(spark, scattered):
 
     def planned(session):
         lengths = small_frame(session, rows, LENGTHS).repartition(3)
-        return plan_batches(lengths.withColumns({"bucket": F.lit(0), "index": F.lit(0)}), 64, 200, 4)
+        clashing = lengths.withColumns({"bucket": F.lit(0), "index": F.lit(0)})
+        return plan_batches(clashing, max_length=64, token_budget=200, buckets=4)
 
     plan = planned(scattered).collect()
     assert bag(plan) == bag(planned(spark))

@@ -108,9 +108,11 @@ def test_secret_counts_and_digests(spark, data_dir, documents):
     assert len(found) == len(documents) and found.n_assign.any()
     for row in found.itertuples():
         spans = [":".join(map(str, span)) for span in pattern_spans(row.text)]
-        counts = [sum(span.startswith(kind) for span in spans) for kind in ("assign", "access", "hex")]
+        kinds = ("assign", "access", "hex")
+        counts = [sum(span.startswith(kind) for span in spans) for kind in kinds]
         assert [row.n_assign, row.n_access, row.n_hex] == counts
-        assert row.base_sha256 == digest(",".join(spans)) and set(spans) <= set(row.spans.split(","))
+        assert row.base_sha256 == digest(",".join(spans))
+        assert set(spans) <= set(row.spans.split(","))
 
 
 def test_every_line_survives_and_no_long_one_twice(spark, data_dir, documents):

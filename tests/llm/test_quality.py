@@ -17,7 +17,8 @@ def plain_counts(text):
     lines = [line for line in text.split("\n") if line.encode().split()]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeated = len({at + k for at, window in enumerate(windows) if seen[window] > 1 for k in range(3)})
+    starts = [at for at, window in enumerate(windows) if seen[window] > 1]
+    repeated = len({start + step for start in starts for step in range(3)})
     symbols = sum(text.count(symbol) for symbol in "#*$%&|<>")
     failed = len(words) < 50 or 2 * repeated > len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed

@@ -13,18 +13,22 @@ from barlens.llm.randomness import ALPHABETS, inferred_encoding, randomness_p_va
 from barlens.llm.secret_scan import RANDOM, clearing_cuts, find_secrets, redact_secrets
 from tests.llm.support import bag, corpus, odd_rows, plan_of, with_extras
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 KEY = "".join(random.Random(1).choices(ALPHABETS["base62"], k=32))
-NOT_SECRETS = (
-    *("internationalisations", "Donaudampfschifffahrtsgesellschaft", "state-of-the-art-results-2024"),
-    *("AbstractSingletonProxyFactoryBean", "MAX_RETRY_COUNT_PER_REQUEST", "1234567890123456789012"),
-    *("usr/local/lib/python3/site-packages", "123e4567-e89b-12d3-a456-426614174000"),
-    *("ABCDEFGHIJKLMNOPQRSTUVWXYZ012345", "xY1xY1xY1xY1xY1xY1xY1xY1", "getElementsByTagNameAndClass"),
-)
+NOT_SECRETS = """
+    internationalisations Donaudampfschifffahrtsgesellschaft state-of-the-art-results-2024
+    AbstractSingletonProxyFactoryBean MAX_RETRY_COUNT_PER_REQUEST 1234567890123456789012
+    usr/local/lib/python3/site-packages 123e4567-e89b-12d3-a456-426614174000
+    ABCDEFGHIJKLMNOPQRSTUVWXYZ012345 xY1xY1xY1xY1xY1xY1xY1xY1 getElementsByTagNameAndClass
+""".split()
 
 
 def pattern_spans(text):
-    kinds = (("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24))
+    kinds = (
+        ("assign", ASSIGN, 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    )
     found = [
         (match.start(), order, kind, match.end())
         for order, (kind, regex, group, least) in enumerate(kinds)
@@ -36,13 +40,14 @@ def pattern_spans(text):
 
 def random_keys(count, seed=0):
     draw, alphabets = random.Random(seed), list(ALPHABETS.values())
-    return ["".join(draw.choices(draw.choice(alphabets), k=draw.randint(24, 70))) for _ in range(count)]
+    keys = (draw.choices(draw.choice(alphabets), k=draw.randint(24, 70)) for _ in range(count))
+    return list(map("".join, keys))
 
 
 def test_known_patterns_are_found_where_python_finds_them(spark):
     draw = random.Random(2)
-    parts = ["token", "PassWd", "api_key", "ſecret", "=", ": ", '"', " ", "😀", "\n", "AKIA", "abc12"]
-    parts += ["0123456789abcdef", "ZXCVBNM12345", "token=token = abcdefg"]
+    parts = ["token", "PassWd", "api_key", "ſecret", "=", ": ", '"', " ", "😀", "\n", "AKIA"]
+    parts += ["abc12", "0123456789abcdef", "ZXCVBNM12345", "token=token = abcdefg"]
     rows = [(n, "".join(draw.choices(parts, k=40))) for n in range(200)] + odd_rows()
     rows.append((500, "é secret=abcdef " * 20_000))
     known = F.filter("spans", lambda span: span["kind"] != RANDOM)
@@ -72,7 +77,7 @@ def test_p_values_of_random_keys_are_about_uniform(spark):
 
 
 def test_cuts_are_those_of_benjamini_and_hochberg_for_each_length(spark):
-    tokens = [key + "a1" * (n % 9) + "a1" for n, key in enumerate(random_keys(600)) if key.isalnum()]
+    tokens = [key + "a1" * (1 + n % 9) for n, key in enumerate(random_keys(600)) if key.isalnum()]
     strata, rate = defaultdict(list), 0.1
     for token, encoding, p in p_values(spark, tokens):
         strata[f"{encoding}:{len(token).bit_length() - 1}"].append(p)
@@ -86,7 +91,7 @@ def test_cuts_are_those_of_benjamini_and_hochberg_for_each_length(spark):
 
 def test_redaction_replaces_secrets_and_nothing_else(spark):
     texts = {
-        f"﻿😀 token = {'ab12' * 8} é {KEY}.": "﻿😀 [SECRET] é [SECRET].",
+        f"\ufeff😀 token = {'ab12' * 8} é {KEY}.": "\ufeff😀 [SECRET] é [SECRET].",
         f"AKIA{'Q7' * 8}": "[SECRET]",
         "secret=abcdef " * 20_000: "[SECRET] " * 20_000,
     }

@@ -58,7 +58,8 @@ def test_a_corpus_with_odd_rows(spark, library):
 
 def test_missing_and_impossible_ids(spark, library):
     rows = [(1, None), (2, []), (3, [264, None, -1, 32_000])]
-    decoded = decode(small_frame(spark, rows, "doc_id long, ids array<int>"), tokenizer_file(PIECE_MODEL))
+    lists = small_frame(spark, rows, "doc_id long, ids array<int>")
+    decoded = decode(lists, tokenizer_file(PIECE_MODEL))
     assert bag(decoded) == bag([(1, ""), (2, ""), (3, library.decode([264, 0, 0, 0]))])
 
 

@@ -21,7 +21,8 @@ from barlens.llm.token_store import TokenStore
 from barlens.sources.workspace import small_frame
 from tests.llm.support import bag, corpus, odd_rows, prose
 
-TEXTS = st.text() | st.lists(st.sampled_from([*" \n\x0b\x1c ́Σa1.", "'s", "<|endoftext|>"])).map("".join)
+PARTS = [*" \n\x0b\x1c\xa0\N{COMBINING ACUTE ACCENT}Σa1.,?", "'s", "<|endoftext|>"]
+TEXTS = st.text() | st.lists(st.sampled_from(PARTS)).map("".join)
 
 
 def shard_of(folder, tokens):
