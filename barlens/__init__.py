@@ -1,3 +1,3 @@
 """Price-bar analytics on Spark: ingest, indicators, levels, sentiment, models and risk rules."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -1,4 +1,4 @@
-"""The few sequential steps that run in Python, on Arrow batches that Spark has cut and sorted.
+"""The few steps that run in Python, on Arrow batches that Spark has cut and sorted.
 
 These modules import nothing else from the package and are sent to executors by value, so the
 package need not be installed there.
