@@ -11,7 +11,7 @@ from barlens.functions.formulas import derive, named, ratio_or_zero, unchanged
 from barlens.functions.price_levels import RETRACEMENTS, pivot_levels
 from barlens.operators import indicators, swings, volume_profile
 from barlens.operators.bars import BAR_KEY, hot_symbols, recent_bars, salted_bars
-from barlens.operators.levels import COMPOSITES, all_levels, blend
+from barlens.operators.levels import COMPOSITES, all_levels, blend, series_levels
 from barlens.operators.pivots import WEEKLY_LEVELS, latest_weekly_pivots, with_weekly_pivots
 from barlens.operators.sentiment import with_known_sentiment
 from barlens.operators.studies import Study, compute_latest_apart, earlier, evaluate, series_for
@@ -114,9 +114,9 @@ def latest_features(bars: DataFrame, sentiment: DataFrame) -> DataFrame:
 
 def _wide_table(bars: DataFrame, study: Study) -> DataFrame:
     """Levels are joined while the bars are narrow and still partitioned by symbol."""
-    hot = hot_symbols(bars, study.before + study.after)
-    levels = all_levels(bars, hot).selectExpr("symbol", *SYMBOL_LEVELS)
-    series = with_weekly_pivots(series_for(bars, study, OHLCV, hot)).attach(levels)
+    ordered = series_for(bars.where("symbol IS NOT NULL"), study, OHLCV)
+    levels = series_levels(ordered).selectExpr("symbol", *SYMBOL_LEVELS)
+    series = with_weekly_pivots(ordered).attach(levels)
     attached = Study(unchanged([*WEEKLY_LEVELS, *SYMBOL_LEVELS]))
     return evaluate(series, study + attached.zero_filled(), keep=OHLCV)
 

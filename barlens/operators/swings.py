@@ -53,6 +53,11 @@ def summarise_recent(recent: DataFrame, **more_aggregates: str) -> DataFrame:
 
     The oldest of them are there only as neighbours: they lack their own and are never swings.
     """
+    return summarise_swings(derive(recent, _swings(_BY_SYMBOL)), **more_aggregates)
+
+
+def summarise_swings(marked: DataFrame, **more_aggregates: str) -> DataFrame:
+    """``price_action`` from bars with their ``recency`` and ``swing_points``, however many."""
 
     def over_range(extreme: str) -> str:
         latest = f"{extreme} FILTER (WHERE recency <= {RETRACEMENT_PERIOD})"
@@ -61,7 +66,8 @@ def summarise_recent(recent: DataFrame, **more_aggregates: str) -> DataFrame:
     last_bar = {name: f"min_by({name}, recency)" for name in ("bar_ts", "high", "low", "close")}
     extremes = {"highest_high": over_range("max(high)"), "lowest_low": over_range("min(low)")}
     aggregates = last_bar | extremes | _swing_lists() | more_aggregates
-    return aggregate(derive(recent, _swings(_BY_SYMBOL)), ["symbol"], aggregates)
+    recent = {s: f"if(recency <= {SWING_LOOKBACK}, {s}, 0)" for s in SWINGS_OF_SIDE.values()}
+    return aggregate(derive(marked, recent), ["symbol"], aggregates)
 
 
 def daily_price_action(bars: DataFrame, hot: HotKeys) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from barlens.plans.catalog import PLANS
+from tests.support import session_with
 
 # How often each plan shuffles when no key is hot.
 SHUFFLES = {
@@ -58,6 +59,20 @@ def test_state_reaches_later_segments_by_broadcast(explain, strained):
     assert found.count("BroadcastHashJoin") == 1 and "SortMergeJoin" not in found
 
 
+def test_indicators_and_levels_share_one_scan_and_one_shuffle(explain, spark):
+    """Adaptive plans show what they reuse only after they have run."""
+    session = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    found = steps(explain("indicator_table", session))
+    assert [found.count(step) for step in ("Scan", "Exchange", "ReusedExchange")] == [1, 1, 1]
+
+
+def test_daily_levels_pin_only_sums_and_scan_the_bars_once_more(explain):
+    plan = explain("daily_level_history")
+    pinned = re.findall(r"Scan ExistingRDD\nOutput \[\d+\]: (.*)", plan)
+    assert pinned and not any("bar_ts" in columns for columns in pinned)
+    assert plan.count("ReadSchema") == 1
+
+
 def test_old_bars_are_dropped_before_the_shuffle(explain):
     found = steps(explain("recent_bars"))
     assert found.index("WindowGroupLimit") < found.index("Exchange")
