@@ -19,7 +19,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     ``links`` has two integer columns. Direction, repeats, loops and links to null do not matter.
     """
     ordered = links.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    edges = scratch.table(ordered.where("high != low"))
+    edges = scratch.table(ordered.where("high != low").distinct())
     step, other_step = _large_star, _small_star
     while True:
         nodes = scratch.table(_smallest_neighbours(edges))

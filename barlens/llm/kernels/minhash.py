@@ -64,7 +64,8 @@ class MinHash:
         width = min(self.shingle_words, len(words))
         hashes = words[: len(words) - width + 1]
         for start in range(1, width):
-            hashes = (hashes ^ (hashes >> 29)) * _ODD_MULTIPLIER + words[start : start + len(hashes)]
+            mixed = (hashes ^ (hashes >> 29)) * _ODD_MULTIPLIER
+            hashes = mixed + words[start : start + len(hashes)]
         hashes = np.sort(hashes)
         return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
 
@@ -114,30 +115,47 @@ class MinHash:
             linked = [self.are_linked(shingles(a), shingles(b)) for a, b in pairs]
             yield batch.select(["a", "b"]).filter(pa.array(linked))
 
+    def likely_in_tile(self, tile: pa.Table) -> pa.Table:
+        """The members of a tile whose signature makes a link with another member likely."""
+        is_likely = np.zeros(len(tile), bool)
+        for member, others in self._likely_partners(tile, tile["component_id"].to_numpy()):
+            is_likely[member] = is_likely[others] = True
+        return tile.filter(is_likely)
+
     def links_in_tile(self, tile: pa.Table) -> pa.Table:
-        """Just enough links to join the components that are linked within a tile of one bucket.
+        """Just enough links to join the components that are linked within a tile.
+
+        Two members are compared only while their components are apart.
+        """
+        texts, component = _utf8(tile["text"]), tile["component_id"].to_numpy().copy()
+        shingles, links = cache(lambda member: self.shingles(texts[member])), []
+        for member, others in self._likely_partners(tile, component):
+            for other in others:
+                own, foreign = component[member], component[other]
+                if own != foreign and self.are_linked(shingles(member), shingles(other)):
+                    links.append((own, foreign))
+                    component[component == foreign] = own
+        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
+
+    def _likely_partners(
+        self, tile: pa.Table, component: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Members with those of other components whose signatures agree enough with theirs.
 
-        A tile holds one block, or two whose members are compared across. A pair is compared only in
-        the first band in which it agrees, and only while its components are apart.
+        A tile holds one block of a bucket, or two whose members are compared across. A pair that
+        shares several buckets is left to that of the first band in which it agrees.
         """
-        texts, block, band = _utf8(tile["text"]), tile["block"].to_numpy(), tile["band"].to_numpy()
-        component = tile["component_id"].to_numpy().copy()
+        block, band = tile["block"].to_numpy(), tile["band"].to_numpy()
         minima = np.frombuffer(b"".join(tile["signature"].to_pylist()), f"<u{MINIMUM_BYTES}")
         minima = minima.reshape(-1, self.bands, self.rows)
-        shingles = cache(lambda member: self.shingles(texts[member]))
-        low, high = tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
-        waiting, links = block == high, []
-        for member in np.flatnonzero(block == low):
+        waiting = block == tile["high_block"][0].as_py()
+        for member in np.flatnonzero(block == tile["low_block"][0].as_py()):
             waiting[member] = False
             others = np.flatnonzero(waiting & (component != component[member]))
             equal = minima[others] == minima[member]
             due_here = equal.all(axis=2).argmax(axis=1) == band[member]
-            for other in others[due_here & (equal.sum(axis=(1, 2)) >= self.least_agreement)]:
-                own, foreign = component[member], component[other]
-                if own != foreign and self.are_linked(shingles(member), shingles(other)):
-                    links.append((own, foreign))
-                    component[component == foreign] = own
-        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
+            if len(likely := others[due_here & (equal.sum(axis=(1, 2)) >= self.least_agreement)]):
+                yield member, likely
 
     @cached_property
     def _hash_functions(self) -> np.ndarray:

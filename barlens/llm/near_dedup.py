@@ -6,7 +6,8 @@
    and joins nearly all copies.
 3. A bucket that still spans several components may hide more links. A member can have one only if
    enough of its shingles occur in other components, which rules out texts that merely share a
-   passage. The others are compared across components, in tiles of bounded size.
+   passage. The others are compared across components in tiles of bounded size, again by
+   signature first.
 
 So no bucket is capped, and none is expanded into all its pairs. A link is lost only if its two
 signatures agree in no band: by default with a chance of 5e-8 at a similarity of 0.8.
@@ -29,6 +30,7 @@ DEFAULT_MINHASH = MinHash()
 TILE_SHINGLES, LEAST_WEIGHT = 200_000, 1000
 
 _LINKS = "a long, b long"
+_TILE = ("bucket", "low_block", "high_block")
 
 
 def near_duplicates(
@@ -53,24 +55,12 @@ def near_duplicates(
         members = _bucket_members(classes, minhash, scratch)
         signatures = scratch.table(_among(classes.select("doc_id", "signature"), members))
         candidates = scratch.table(_among(texts(docs), members).distinct())
-        links = _links_to_firsts(members, signatures, candidates, minhash, scratch)
+        links = _links_to_firsts(members, signatures, candidates, minhash)
         roots = connected_components(links.union(copies.select("doc_id", "first")), scratch)
 
         undecided = _undecided(members, roots, candidates, minhash, scratch)
-        tiles = _tiled(undecided, tile_shingles, scratch)
-        more_links = (
-            tiles.join(signatures, "doc_id")
-            .join(candidates, "doc_id")
-            .selectExpr("*", "explode(partners) AS partner")
-            .selectExpr(
-                "bucket",
-                "least(block, partner) AS low_block",
-                "greatest(block, partner) AS high_block",
-                *("block", "band", "component_id", "signature", "text"),
-            )
-            .groupBy("bucket", "low_block", "high_block")
-            .applyInArrow(lambda tile: minhash.links_in_tile(tile), _LINKS)
-        )
+        tiles = _tiled(undecided, signatures, tile_shingles, scratch)
+        more_links = _links_in_tiles(tiles, candidates, minhash)
         merged_roots = connected_components(more_links, scratch)
 
         alone = sketches.selectExpr("doc_id", "n_shingles", "doc_id AS component_id")
@@ -91,26 +81,23 @@ def _among(rows: DataFrame, chosen: DataFrame) -> DataFrame:
 
 def _moved_to_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     joined = rows.join(roots, F.col("component_id") == F.col("node"), "left")
-    return joined.withColumn("component_id", F.coalesce("root", "component_id")).drop("node", "root")
+    moved = joined.withColumn("component_id", F.coalesce("root", "component_id"))
+    return moved.drop("node", "root")
 
 
 def _bucket_members(classes: DataFrame, minhash: MinHash, scratch: Scratch) -> DataFrame:
     """The members of each shared ``bucket``, with its ``band``, ``size`` and ``first`` id."""
     width = MINIMUM_BYTES * minhash.rows
-    bands = classes.selectExpr("*", f"explode(sequence(0, {minhash.bands - 1})) AS band").selectExpr(
-        "doc_id", "band", f"xxhash64(band, substr(signature, band * {width} + 1, {width})) AS bucket"
-    )
+    bucket = f"xxhash64(band, substr(signature, band * {width} + 1, {width})) AS bucket"
+    each_band = classes.selectExpr("*", f"explode(sequence(0, {minhash.bands - 1})) AS band")
+    bands = each_band.selectExpr("doc_id", "band", bucket)
     summary = F.count("*").alias("size"), F.min("doc_id").alias("first")
     shared = scratch.table(bands.groupBy("bucket").agg(*summary).where("size > 1"))
     return scratch.table(bands.join(shared.hint("shuffle_hash"), "bucket"))
 
 
 def _links_to_firsts(
-    members: DataFrame,
-    signatures: DataFrame,
-    candidates: DataFrame,
-    minhash: MinHash,
-    scratch: Scratch,
+    members: DataFrame, signatures: DataFrame, candidates: DataFrame, minhash: MinHash
 ) -> DataFrame:
     """The confirmed links between the first document of each bucket and the others."""
 
@@ -124,8 +111,8 @@ def _links_to_firsts(
     pairs = members.where("doc_id != first").selectExpr("doc_id AS a", "first AS b").distinct()
     agreement = count_where(F.sequence(F.lit(0), F.lit(minhash.size - 1)), agrees)
     likely = with_both(pairs, signatures).where(agreement >= minhash.least_agreement)
-    verified = scratch.table(likely.select("a", "b"))
-    return with_both(verified, candidates).mapInArrow(minhash.confirmed_links, _LINKS)
+    with_texts = with_both(likely.select("a", "b"), candidates)
+    return with_texts.mapInArrow(minhash.confirmed_links, _LINKS)
 
 
 def _undecided(
@@ -141,7 +128,8 @@ def _undecided(
     labelled = scratch.table(_moved_to_roots(crowded.drop("size", "first"), roots))
     in_doubt = across_components(labelled, "bucket").select("doc_id", "component_id").distinct()
     schema = "doc_id long, component_id long, n_shingles long, shingle long"
-    shingles = scratch.table(in_doubt.join(candidates, "doc_id").mapInArrow(minhash.postings, schema))
+    postings = in_doubt.join(candidates, "doc_id").mapInArrow(minhash.postings, schema)
+    shingles = scratch.table(postings)
     possible = (
         across_components(shingles, "shingle")
         .groupBy("doc_id")
@@ -151,8 +139,10 @@ def _undecided(
     return scratch.table(labelled.join(possible.drop("shared"), "doc_id"))
 
 
-def _tiled(members: DataFrame, tile_shingles: int, scratch: Scratch) -> DataFrame:
-    """Deal each bucket's members into a ``block``, and list the ``partners`` that it has to meet.
+def _tiled(
+    members: DataFrame, signatures: DataFrame, tile_shingles: int, scratch: Scratch
+) -> DataFrame:
+    """Deal each bucket's members into a ``block``, and repeat them for each tile of that block.
 
     The blocks of a bucket's largest component do not meet each other, so a huge group of copies
     with a few outsiders costs in proportion to its size.
@@ -173,4 +163,20 @@ def _tiled(members: DataFrame, tile_shingles: int, scratch: Scratch) -> DataFram
     inside = F.col("component_id") == F.col("largest")
     block = F.when(inside, outer + F.pmod(scatter, inner)).otherwise(F.pmod(scatter, outer))
     partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
-    return members.join(layouts, "bucket").withColumns({"block": block, "partners": partners})
+    return (
+        members.join(layouts, "bucket")
+        .join(signatures, "doc_id")
+        .select("*", block.alias("block"), F.explode(partners).alias("partner"))
+        .selectExpr(
+            *("doc_id", "component_id", "signature", "band", "bucket", "block"),
+            "least(block, partner) AS low_block",
+            "greatest(block, partner) AS high_block",
+        )
+    )
+
+
+def _links_in_tiles(tiles: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """Links between components. A text goes only to the tiles where it has a likely partner."""
+    likely = tiles.groupBy(*_TILE).applyInArrow(lambda t: minhash.likely_in_tile(t), tiles.schema)
+    with_texts = likely.join(candidates, "doc_id").groupBy(*_TILE)
+    return with_texts.applyInArrow(lambda tile: minhash.links_in_tile(tile), _LINKS)
