@@ -11,35 +11,45 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# The cache starts afresh beyond so many words, and takes none longer: about 150 MB in all.
-CACHED_WORDS, CACHED_WORD_LENGTH = 1_000_000, 32
+# The cache starts afresh beyond this size, which is about a million words.
+CACHE_BYTES = 40 * 2**20
 
 _WORDS_AT_ONCE = 256
 _PROBE = " It's  two\twords,\r\nthen\x0b3 more\x0c. So: one; two! Three? Four.five... "
 
 
 class WordCache:
-    """Remembers the ids of words, as strings of little-endian 32-bit integers."""
+    """Remembers the ids of words, as strings of little-endian 32-bit integers.
+
+    Two Arrow arrays take a fifth of the memory of a dictionary, and are searched once per batch.
+    """
 
     def __init__(self, encode: Callable[[Sequence[str]], Iterable[bytes]]) -> None:
         self._encode = encode
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def joined_ids(self, texts: pa.ListArray) -> pa.BinaryArray:
         """The ids of each list of words."""
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
+        if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
+            self._words, self._ids = self._words[:0], self._ids[:0]
         coded = texts.values.dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._known.get, words))
-        new = [place for place, found in enumerate(ids) if found is None]
-        for place, encoded in zip(new, self._encode([words[place] for place in new]), strict=True):
-            ids[place] = encoded
-            if len(words[place]) <= CACHED_WORD_LENGTH:
-                self._known[words[place]] = encoded
-        in_order = pa.array(ids, pa.binary()).take(coded.indices)
+        entries = self._entries(coded.dictionary)
+        in_order = self._ids.take(entries).take(coded.indices)
         return pc.binary_join(pa.ListArray.from_arrays(texts.offsets, in_order), b"")
 
+    def _entries(self, distinct: pa.StringArray) -> np.ndarray:
+        """Where each word stands in the cache, after the new ones have been added."""
+        places = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        entries = np.full(len(distinct), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = distinct.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.array(self._encode(new.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, ids])
+        pa.default_memory_pool().release_unused()
+        return entries
+
 
 class TextEncoder:
     """A tokenizer of the tokenizers library.
