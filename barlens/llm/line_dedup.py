@@ -18,27 +18,37 @@ from barlens.llm.suffix_array import lcp_intervals, suffix_array
 from barlens.sources.workspace import pin
 
 MIN_LINES, MIN_CHARS = 2, 40
+MIN_DOCUMENTS = 5
+# By number of words, the share of documents in which a line such as "Yes." can stand by chance.
+CHANCE_SHARES = {1: 0.01, 2: 0.002}
 
 # The hash of the text keeps apart different texts that were given the same id.
 _DOCUMENT = ("doc_id", "text_hash")
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_chars: int = MIN_CHARS,
+    min_documents: int = MIN_DOCUMENTS,
 ) -> DataFrame:
     """All rows and columns with the text cut down, plus ``n_removed_lines`` and ``removed_runs``.
 
     A line goes if it lies in a run that also starts earlier in the corpus, by ``doc_id`` and then
-    by line, and has at least ``min_lines`` lines or ``min_chars`` characters. So a short line that
-    recurs alone stays, as does the first occurrence of every line. Lines are compared without the
-    white space around them. Blank lines belong to the line before them and are not counted in
-    ``removed_runs``, an array of ``first_line`` (from 0) and ``n_lines``.
+    by line, and has at least ``min_lines`` lines or ``min_chars`` characters. Boilerplate counts
+    as long enough however short it is: a line that ``min_documents`` documents hold and, if it has
+    only one or two words, at least their ``CHANCE_SHARES`` of all documents. So a short line that
+    recurs alone by chance stays, as does the first occurrence of every line.
+
+    Lines are compared without the white space around them. Blank lines belong to the line before
+    them and are not counted in ``removed_runs``, an array of ``first_line`` (from 0) and
+    ``n_lines``.
 
     A complete copy becomes empty. Null and empty texts stay as they are, as do rows without a
     ``doc_id``, which have no place in the order. Repeated rows are one document and get the same
     result; different texts under one ``doc_id`` are ordered by their hash.
     """
-    joined, removed = _with_removed_lines(docs, min_lines, min_chars)
+    joined, removed = _with_removed_lines(docs, min_lines, min_chars, min_documents)
     results = {
         "text": _without(docs["text"], removed),
         "n_removed_lines": F.size(removed).cast("long"),
@@ -48,23 +58,27 @@ def remove_repeated_lines(
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_chars: int = MIN_CHARS,
+    min_documents: int = MIN_DOCUMENTS,
 ) -> DataFrame:
     """As ``remove_repeated_lines``, but without added columns or documents that lost all words."""
-    joined, removed = _with_removed_lines(docs, min_lines, min_chars)
+    joined, removed = _with_removed_lines(docs, min_lines, min_chars, min_documents)
     text = _without(docs["text"], removed)
     left = joined.where((F.size(removed) == 0) | text.rlike(r"\S"))
     return recounted(left.select(passed_through(docs, {"text": text})))
 
 
 def _with_removed_lines(
-    docs: DataFrame, min_lines: int, min_chars: int
+    docs: DataFrame, min_lines: int, min_chars: int, min_documents: int
 ) -> tuple[DataFrame, Column]:
     """The documents joined with the numbers of the lines that they lose, and those numbers."""
-    if min_lines < 1 or min_chars < 1:
-        raise ValueError("min_lines and min_chars must be positive")
+    if min(min_lines, min_chars, min_documents) < 1:
+        raise ValueError("min_lines, min_chars and min_documents must be positive")
     with Scratch(docs.sparkSession) as scratch:
-        lines = scratch.table(_sequences(_repeated_lines(docs, scratch), min_lines, min_chars))
+        repeated = _repeated_lines(docs, min_chars, min_documents, scratch)
+        lines = scratch.table(_sequences(repeated, min_lines, min_chars))
         intervals = lcp_intervals(suffix_array(lines, scratch), min_lines, scratch)
         cuts = pin(_lines_in_later_copies(lines, intervals))
     same = (docs["doc_id"] == cuts["doc_id"]) & (F.xxhash64(text_of(docs)) == cuts["text_hash"])
@@ -76,20 +90,37 @@ def _lines(text: Column) -> Column:
     return F.split(text, r"\n(?=[^\S\n]*\S)")
 
 
-def _repeated_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """Every occurrence of the lines that occur more than once, with the line's id as ``symbol``."""
+def _repeated_lines(
+    docs: DataFrame, min_chars: int, min_documents: int, scratch: Scratch
+) -> DataFrame:
+    """Every occurrence of the lines that occur more than once, with the line's id as ``symbol``.
+
+    The ``chars`` of a short line are raised to ``min_chars`` if it is boilerplate.
+    """
     content = F.trim("content", F.lit(WHITE_SPACE))
     digest = F.unhex(F.substring(F.sha2(content, 256), 1, 32))
+    words = F.when(F.length(content) < min_chars, F.regexp_count(content, F.lit(r"\S+")))
+    measures = (F.length(content).alias("chars"), words.alias("words"), digest.alias("digest"))
     lines = scratch.table(
         texts(docs)
         .where("doc_id IS NOT NULL")
         .withColumn("text_hash", F.xxhash64("text"))
         .select(*_DOCUMENT, F.posexplode(_lines(F.col("text"))).alias("line", "content"))
-        .select(*_DOCUMENT, "line", F.length(content).alias("chars"), digest.alias("digest"))
+        .select(*_DOCUMENT, "line", *measures)
     ).where("chars > 0")
-    repeated = lines.groupBy("digest").count().where("count > 1").sortWithinPartitions("digest")
-    ids = scratch.table(repeated.select("digest", F.monotonically_increasing_id().alias("symbol")))
-    return lines.join(ids, "digest").drop("digest")
+    documents = lines.select(*_DOCUMENT).distinct().count()
+    shares = F.create_map(*(F.lit(part) for entry in CHANCE_SHARES.items() for part in entry))
+    holders = F.count_distinct(F.when(F.col("chars") < min_chars, F.struct(*_DOCUMENT)))
+    needed = F.greatest(F.lit(min_documents), shares[F.max("words")] * documents)
+    ids = scratch.table(
+        lines.groupBy("digest")
+        .agg(F.count("*").alias("count"), (holders >= needed).alias("boilerplate"))
+        .where("count > 1")
+        .sortWithinPartitions("digest")
+        .select("digest", "boilerplate", F.monotonically_increasing_id().alias("symbol"))
+    )
+    chars = f"if(boilerplate, {min_chars}, chars) AS chars"
+    return lines.join(ids, "digest").selectExpr(*_DOCUMENT, "line", chars, "symbol")
 
 
 def _sequences(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:

@@ -72,5 +72,20 @@ def test_blank_lines_odd_rows_and_further_columns(spark):
     assert bag(runs) == bag([(2, [(1, 1)]), (3, [(0, 3)]), (4, [(1, 2)])])
 
 
+def test_short_boilerplate_goes_and_chance_repeats_stay(spark):
+    boilerplate = {"All rights reserved.": 5, "Read more": 7, "Advertisement": 31}
+    by_chance = {"So it was.": 4, "Not yet.": 6, "Yes.": 30}
+    rows, expected = [], []
+    for line, holders in (boilerplate | by_chance).items():
+        for copy in range(holders):
+            doc_id, own = len(rows), prose(len(rows), 8)
+            rows.append((doc_id, f"{own}\n{line}"))
+            expected.append((doc_id, own) if copy and line in boilerplate else rows[-1])
+    refrain = (100, "\n".join(f"verse {number}\nand so on" for number in range(9)))
+    same = [*[refrain] * 6, *((doc_id, f"text {doc_id}") for doc_id in range(101, 3060))]
+    cut = remove_repeated_lines(corpus(spark, rows + same))
+    assert bag(cut.select("doc_id", "text")) == bag(expected + same)
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_lines(corpus(spark, [])).isEmpty()
