@@ -6,6 +6,7 @@ import math
 import re
 from string import ascii_lowercase, ascii_uppercase, digits
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +16,8 @@ from barlens.llm.expressions import count_where, let, record, total
 ALPHABETS = {
     "hex": digits + "abcdef",
     "upper_hex": digits + "ABCDEF",
+    "letters": ascii_lowercase,
+    "upper_letters": ascii_uppercase,
     "base32": "234567" + ascii_uppercase,
     "base36": digits + ascii_lowercase,
     "upper_base36": digits + ascii_uppercase,
@@ -23,6 +26,17 @@ ALPHABETS = {
     "url_base64": "-_" + digits + ascii_uppercase + ascii_lowercase,
 }
 
+# The commonest letters of English, German, French and Spanish, and what often follows each letter.
+_COMMON_LETTERS = "adehilnorstu"
+_FOLLOWERS = dict(
+    entry.split(":")
+    for entry in """
+        a:bcdgilmnprstuvy b:aeiloru c:aehiklortu d:aeiou e:acdefgilmnprstuvx f:aefioru g:aehioru
+        h:aeiot i:acdefglmnorstv j:a k:ei l:aeilotuy m:aeimopu n:acdeginost o:cdfilmnprstuw
+        p:aeflopru q:u r:aeiorstu s:acehiopstu t:aehiorstuy u:aeilmnrstx v:aeio w:aehio z:aeu
+    """.split()
+)
+
 
 def inferred_encoding(value: Column) -> Column:
     """The name of the first alphabet that holds every character of the value, or null."""
@@ -39,6 +53,9 @@ def randomness_p_value(value: Column, encoding: Column) -> Column:
     Four tests are combined by Fisher's method: chi-squared uniformity over single symbols and over
     the classes capital, small letter and other; the number of runs in the lower and upper half of
     the alphabet; and the correlation of each symbol with the next. Their tails are approximated.
+
+    Letters of one case are classed as common or rare instead. As that hardly tells a word from a
+    key, their spelling is tested too, and the smaller p-value counts, with Šidák's correction.
     """
     alphabets = F.create_map(*(F.lit(part) for entry in ALPHABETS.items() for part in entry))
 
@@ -52,7 +69,33 @@ def randomness_p_value(value: Column, encoding: Column) -> Column:
     def fisher(surprise: Column) -> Column:
         return F.exp(-surprise) * sum(F.pow(surprise, k) / math.factorial(k) for k in range(4))
 
-    return let(let(alphabets[encoding], battery), fisher)
+    def judged(alphabet: Column) -> Column:
+        def with_spelling(p: Column) -> Column:
+            smaller = F.least(p, F.exp(-_spelling(F.lower(value))))
+            return F.when(_has_one_class(alphabet), 1 - F.pow(1 - smaller, 2)).otherwise(p)
+
+        return let(let(battery(alphabet), fisher), with_spelling)
+
+    return let(alphabets[encoding], judged)
+
+
+def _has_one_class(alphabet: Column) -> Column:
+    return alphabet.isin(ascii_lowercase, ascii_uppercase)
+
+
+def _spelling(letters: Column) -> Column:
+    """A letter after the first scores 2 if it often follows the one before, and 1 if common."""
+    follows = [[b in _FOLLOWERS.get(a, "") for b in ascii_lowercase] for a in ascii_lowercase]
+    scores = 2 * np.array(follows) + [b in _COMMON_LETTERS for b in ascii_lowercase]
+    mean, variance = float(scores.mean()), float(scores.var())
+    # Neighbouring pairs share a letter, so their scores are not independent.
+    covariance = float((scores.mean(axis=0) * scores.mean(axis=1)).mean()) - mean**2
+    pair = F.lit("|".join(f"{letter}(?=[{after}])" for letter, after in _FOLLOWERS.items()))
+    common = F.lit(f"(?!^)[{_COMMON_LETTERS}]")
+    score = 2 * F.regexp_count(letters, pair) + F.regexp_count(letters, common)
+    steps = F.length(letters) - 1
+    deviation = F.sqrt(steps * variance + 2 * (steps - 1) * covariance)
+    return _upper_surprise((score - steps * mean) / deviation)
 
 
 def _neighbour_products(values: Column) -> Column:
@@ -76,7 +119,9 @@ def _class_uniformity(value: Column, alphabet: Column) -> Column:
         terms = F.transform(cells, lambda c: F.pow(c["seen"] - c["due"], 2) / c["due"])
         return _chi_squared_surprise(total(terms), F.size(cells) - 1)
 
-    classes = F.array(*(cell(F.lit(pattern)) for pattern in ("[A-Z]", "[a-z]", "[^A-Za-z]")))
+    by_use = F.lit([f"(?i)[{_COMMON_LETTERS}]", f"(?i)[^{_COMMON_LETTERS}]"])
+    by_case = F.lit(["[A-Z]", "[a-z]", "[^A-Za-z]"])
+    classes = F.transform(F.when(_has_one_class(alphabet), by_use).otherwise(by_case), cell)
     return let(F.filter(classes, lambda c: c["due"] > 0), surprise)
 
 
@@ -93,12 +138,17 @@ def _serial_correlation(products: Column, size: Column) -> Column:
 def _chi_squared_surprise(statistic: Column, degrees: Column) -> Column:
     """Minus the logarithm of the upper tail, by Wilson and Hilferty's cube root."""
     variance = 2 / (9 * degrees)
+    return _upper_surprise((F.cbrt(statistic / degrees) - 1 + variance) / F.sqrt(variance))
+
+
+def _upper_surprise(score: Column) -> Column:
+    """Minus the logarithm of the upper normal tail."""
 
     def upper_tail(z: Column) -> Column:
         beyond = _two_sided_surprise(z) + math.log(2)
         return F.when(z >= 0, beyond).otherwise(-F.log1p(-F.exp(-beyond)))
 
-    return let((F.cbrt(statistic / degrees) - 1 + variance) / F.sqrt(variance), upper_tail)
+    return let(score, upper_tail)
 
 
 def _two_sided_surprise(z: Column) -> Column:

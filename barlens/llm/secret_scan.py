@@ -1,7 +1,8 @@
 """Find and redact credentials, by known patterns and by tests of randomness.
 
-Besides the matches of ``PATTERNS``, every long token that is neither words nor a number is a
-candidate. It is cleared if the tests of ``randomness`` show that it is not random, and reported as
+Besides the matches of ``PATTERNS``, every token of 20 characters or more is a candidate, and from
+16 on if it is base32 or letters in one case. Only numbers and capitalised words are left out.
+A candidate is cleared if the tests of ``randomness`` show that it is not random, and reported as
 kind ``random`` otherwise. The cut is set by the Benjamini-Hochberg procedure over all candidates of
 the corpus, so that real keys make up at most ``rate`` of those cleared. The tests gain power with
 length, so each encoding and each doubling of length gets a cut of its own.
@@ -53,9 +54,15 @@ PATTERNS = {
     "hex": Pattern("[0-9a-f]{24,}", min_length=24),
 }
 
-_CANDIDATE = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}"
+_SHORTEST = 16
+_SYMBOL = "[A-Za-z0-9+/_-]"
+_CANDIDATE = (
+    f"(?<!{_SYMBOL})(?={_SYMBOL}{{{_SHORTEST}}})"
+    f"(?:{_SYMBOL}{{20,}}+|[A-Z2-7]++|[a-z2-7]++)(?!{_SYMBOL})={{0,2}}"
+)
 _VENDOR_PREFIX_OR_PADDING = "^([a-z]{2,8}[_-]){1,2}(?=[^=]{20})|=+$"
-_WORDS_OR_NUMBER = "^([A-Z]?[a-z+/_-]++|[A-Z+/_-]++|[0-9+/_-]++)$"
+_CAPITALISED_OR_NUMBER = "^([A-Z][a-z+/_-]++|[0-9+/_-]++)$"
+_ONE_CASE = "^([a-z+/_-]++|[A-Z+/_-]++)$"
 # P-values up to the rate are counted in so many equal steps.
 _STEPS = 1000
 
@@ -152,7 +159,12 @@ def _candidates(text: Column) -> Column:
 
     def stripped(match: Column) -> Column:
         body = F.regexp_replace(match["value"], _VENDOR_PREFIX_OR_PADDING, "")
-        return record(value=body, start=match["start"], end=match["end"])
+        value = F.when(body.rlike(_ONE_CASE), F.translate(body, "+/_-", "")).otherwise(body)
+        return record(value=value, start=match["start"], end=match["end"])
+
+    def might_be_key(token: Column) -> Column:
+        value = token["value"]
+        return (F.length(value) >= _SHORTEST) & ~value.rlike(_CAPITALISED_OR_NUMBER)
 
     def tested(token: Column) -> Column:
         value = token["value"]
@@ -167,7 +179,7 @@ def _candidates(text: Column) -> Column:
         )
 
     tokens = F.transform(_matches(text, _CANDIDATE), stripped)
-    return F.transform(F.filter(tokens, lambda t: ~t["value"].rlike(_WORDS_OR_NUMBER)), tested)
+    return F.transform(F.filter(tokens, might_be_key), tested)
 
 
 def _reach(spans: Column) -> Column:

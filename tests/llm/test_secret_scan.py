@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import defaultdict
+from string import ascii_lowercase, ascii_uppercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +65,21 @@ def test_random_keys_are_found_and_ordinary_tokens_left_alone(spark):
     assert not [text for doc_id, text in rows[len(keys) :] if spans[doc_id]]
 
 
+def test_short_seeds_and_one_case_keys_are_told_from_long_words(spark):
+    draw, alphabets = random.Random(3), (ALPHABETS["base32"], ascii_lowercase, ascii_uppercase)
+    shapes = [(alphabet, length) for alphabet in alphabets for length in (16, 20, 40)]
+    keys = ["".join(draw.choices(alphabet, k=length)) for alphabet, length in shapes * 40]
+    words = """
+        responsibilities MISUNDERSTANDING counterrevolutionaries anticonstitutionnellement
+        GESCHWINDIGKEITSBEGRENZUNG desafortunadamente once-in-a-lifetime-opportunity
+        aaaaaaaaaaaaaaaaaaaa ------------------------x
+    """.split()
+    redacted = redact_secrets(corpus(spark, list(enumerate(keys + words * 5))))
+    left = [row.text for row in redacted.collect() if row.text != "[SECRET]"]
+    assert sum(text in keys for text in left) <= 0.03 * len(keys)
+    assert sorted(text for text in left if text not in keys) == sorted(words * 5)
+
+
 def p_values(spark, tokens):
     encoding = inferred_encoding(F.col("text"))
     docs = corpus(spark, list(enumerate(tokens)))
