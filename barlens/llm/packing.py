@@ -17,10 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlens.llm.numbering import numbered
-from barlens.sources.workspace import pin, small_frame
+from barlens.sources.workspace import glob_in, pin, small_frame, store_or_new
 
 MAX_LENGTH, TOKEN_BUDGET, BUCKETS = 4096, 65_536, 16
 
+# Vocabularies up to this size are shuffled in two bytes an id.
+_NARROW_IDS = 1 << 16
+
 
 def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
     """At most ``buckets`` ascending lengths, such that padding up to the next one costs least."""
@@ -48,22 +51,24 @@ def plan_batches(
     token_budget: int = TOKEN_BUDGET,
     buckets: int = BUCKETS,
     seed: int = 42,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Place every token of rows of ``doc_id`` and ``n_tokens`` in a batch.
 
     Returns one row per sequence: ``doc_id``, its ``first_token`` and ``n_tokens``, its ``bucket``
     and ``padded_length``, and its ``batch_id`` and ``slot``. Batches are numbered from 0, and all
     but the last of a bucket are full. A length that is null or not positive gives no sequence.
-    Repeated rows and rows without a ``doc_id`` are placed like any other.
+    Repeated rows and rows without a ``doc_id`` are placed like any other. The columns in ``keep``
+    are passed on.
     """
     if not 0 < max_length <= token_budget or buckets < 1:
         raise ValueError("max_length must be from 1 to token_budget, and buckets positive")
-    totals = pin(lengths.selectExpr("bigint(doc_id) AS doc_id", "bigint(n_tokens) AS total"))
+    totals = pin(lengths.selectExpr("bigint(doc_id) AS doc_id", "bigint(n_tokens) AS total", *keep))
     sequences = (
         totals.where("total > 0")
         .selectExpr("*", f"explode(sequence(0L, total - 1, {max_length})) AS first_token")
         .withColumn("n_tokens", F.expr(f"least(total - first_token, {max_length})"))
-        .drop("total")
+        .select("doc_id", "first_token", "n_tokens", *keep)
     )
     histogram = dict(sequences.groupBy("n_tokens").count().collect())
     layout = small_frame(
@@ -81,18 +86,22 @@ def plan_batches(
     )
 
 
-def fill_batches(plan: DataFrame, tokens: DataFrame, pad_id: int) -> DataFrame:
+def fill_batches(
+    plan: DataFrame, tokens: DataFrame, pad_id: int, key: str = "doc_id", keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per batch of a plan: ``batch_id``, ``doc_ids``, ``lengths`` and padded ``input_ids``.
 
-    ``tokens`` has the ``ids`` of each ``doc_id``. Where it has several rows the smallest list
-    counts, and where it has none the slot is all padding with a length of 0.
+    ``tokens`` has the ``ids`` of each ``key``. Where it has several rows the smallest list
+    counts, and where it has none the slot is all padding with a length of 0. The plan's columns in
+    ``keep`` are passed on as arrays with an element per slot.
     """
-    wanted = plan.groupBy("doc_id").agg(F.collect_list(F.struct(*plan.columns)).alias("sequences"))
-    ids = tokens.groupBy("doc_id").agg(F.min("ids").alias("ids"))
-    padding = f"array_repeat({pad_id}, int(padded_length) - size(ids))"
-    slots = F.struct("slot", "doc_id", F.size("ids").alias("length"), "padded")
+    wanted = plan.groupBy(key).agg(F.collect_list(F.struct(*plan.columns)).alias("sequences"))
+    ids = tokens.groupBy(key).agg(F.min("ids").alias("ids"))
+    kind = tokens.schema["ids"].dataType.elementType.simpleString()
+    padding = f"array_repeat({kind}({pad_id}), int(padded_length) - size(ids))"
+    slots = F.struct("slot", "doc_id", F.size("ids").alias("length"), "padded", *keep)
     return (
-        wanted.join(ids, "doc_id", "left")
+        wanted.join(ids, key, "left")
         .selectExpr("coalesce(ids, array()) AS whole", "inline(sequences)")
         .withColumn("ids", F.expr("slice(whole, int(first_token) + 1, int(n_tokens))"))
         .withColumn("padded", F.expr(f"concat(ids, {padding})"))
@@ -103,10 +112,43 @@ def fill_batches(plan: DataFrame, tokens: DataFrame, pad_id: int) -> DataFrame:
             "slots.doc_id AS doc_ids",
             "slots.length AS lengths",
             "slots.padded AS input_ids",
+            *(f"slots.{name} AS {name}" for name in keep),
         )
     )
 
 
+def pack(tokens: DataFrame, pad_id: int, **settings: int) -> DataFrame:
+    """Plan and fill batches for rows of ``doc_id`` and ``ids``, and list them slot by slot.
+
+    Returns the rows of ``plan_batches``, which takes the ``settings``, with their padded
+    ``input_ids``. Rows that share a ``doc_id`` or have none keep their own ids. The tokens are
+    computed once, into a new folder inside ``spark.checkpoint.dir`` from which the result reads.
+    """
+    spark, folder = tokens.sparkSession, store_or_new(tokens.sparkSession)
+    owner = "struct(doc_id, xxhash64(ids) AS ids_hash) AS owner"
+    wide = f"array_min(ids) < 0 OR array_max(ids) >= {_NARROW_IDS} AS wide"
+    rows = tokens.selectExpr("doc_id", "ids", "size(ids) AS n_tokens", owner, wide)
+    rows.write.parquet(f"{folder}/ids", compression="zstd")
+    stored = spark.read.schema(rows.schema).parquet(glob_in(folder, "ids"))
+    plan = plan_batches(stored, keep=["owner"], **settings)
+    placed = ("first_token", "bucket", "padded_length")
+    narrow = 0 <= pad_id < _NARROW_IDS and stored.where("wide").isEmpty()
+    kind, shift = ("smallint", _NARROW_IDS // 2) if narrow else ("int", 0)
+    shifted = stored.selectExpr("owner", f"transform(ids, id -> {kind}(id - {shift})) AS ids")
+    batches = fill_batches(plan, shifted, pad_id - shift, "owner", placed)
+    slots = F.posexplode(F.arrays_zip("doc_ids", "lengths", "input_ids", *placed))
+    return batches.select("batch_id", slots.alias("slot", "held")).selectExpr(
+        "held.doc_ids AS doc_id",
+        "held.first_token",
+        "bigint(held.lengths) AS n_tokens",
+        "held.bucket",
+        "held.padded_length",
+        "batch_id",
+        "slot",
+        f"transform(held.input_ids, id -> int(id) + {shift}) AS input_ids",
+    )
+
+
 def _layout(
     histogram: Mapping[int, int], boundaries: Sequence[int], token_budget: int
 ) -> Iterator[tuple[int, ...]]:

@@ -15,7 +15,7 @@ from barlens.llm.kernels.minhash import MinHash
 from barlens.llm.language import LanguageModel
 from barlens.llm.line_dedup import remove_repeated_lines
 from barlens.llm.near_dedup import near_duplicates
-from barlens.llm.packing import plan_batches
+from barlens.llm.packing import pack
 from barlens.llm.quality import quality_report
 from barlens.llm.secret_scan import PATTERNS, RANDOM, find_secrets
 from barlens.llm.token_store import TokenStore
@@ -23,6 +23,8 @@ from barlens.llm.tokens import tokenize
 from barlens.sources.workspace import store_or_new
 
 WORD_TOKENIZER, END_ID = "word_bpe_49k.json", 1
+# A sequence's length tells its padding from its own end id.
+PAD_ID = END_ID
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
@@ -107,8 +109,9 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def length_buckets(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """The bucket, batch and slot of every sequence of tokens in the corpus."""
-    return batch_plan(read_documents(spark, data_dir), tokenizer_dir)
+    """Each sequence's bucket, batch and slot, with a checksum of its row in the filled batch."""
+    slots = filled_slots(read_documents(spark, data_dir), tokenizer_dir)
+    return slots.withColumn("ids_xxhash64", F.xxhash64("input_ids")).drop("input_ids")
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +119,7 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_documents(spark, data_dir))
 
 
-def batch_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Plan batches for documents, counting tokens as ``token_store`` writes them."""
+def filled_slots(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Padded batches of documents, a row per slot, with the ids that ``token_store`` writes."""
     tokens = tokenize(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), END_ID)
-    return plan_batches(tokens.selectExpr("doc_id", "size(ids) AS n_tokens"))
+    return pack(tokens, PAD_ID)

@@ -1,4 +1,4 @@
-"""From raw documents to a plan of training batches, in five stages.
+"""From raw documents to padded training batches, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return the columns of the documents, further ones included. No rows give no rows. Repeated
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barlens.llm.corpus import read_documents
 from barlens.llm.line_dedup import drop_repeated_lines
 from barlens.llm.near_dedup import drop_near_duplicates
-from barlens.llm.plans import batch_plan
+from barlens.llm.plans import filled_slots
 from barlens.llm.quality import drop_low_quality
 from barlens.llm.secret_scan import redact_secrets
 from barlens.sources.workspace import glob_in, matching_paths, store_or_new
@@ -41,8 +41,8 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every sequence of tokens its bucket, batch and slot. An empty text is one end id."""
-    return batch_plan(docs)
+    """Give every sequence its bucket, batch, slot and padded ids. An empty text is one end id."""
+    return filled_slots(docs)
 
 
 STAGES = [

@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from barlens.llm.packing import fill_batches, optimal_boundaries, plan_batches
+from barlens.llm.packing import fill_batches, optimal_boundaries, pack, plan_batches
 from barlens.sources.workspace import small_frame
 from tests.llm.support import bag
 
@@ -72,5 +72,23 @@ def test_batches_are_filled_with_the_ids_and_padding(spark):
     assert bag(slots) == bag([*short, *long, (1, 3, 0, [0, 0, 0, 0])])
 
 
+def test_packed_slots_hold_their_own_ids_whatever_the_doc_id(scattered):
+    rows = [(1, [11, 12, 13, 14, 15]), (2, [21, 22]), (2, [21, 22]), (2, [23, 24, 25])]
+    rows += [(None, [31, 32]), (None, [33, 34])]
+    tokens = small_frame(scattered, rows, "doc_id long, ids array<int>")
+    settings = {"max_length": 4, "token_budget": 8, "buckets": 2}
+    slots = pack(tokens, pad_id=0, **settings).collect()
+    expected = [(1, [11, 12, 13, 14]), (1, [15, 0]), *rows[1:3], (2, [23, 24, 25, 0]), *rows[4:]]
+    assert bag((slot.doc_id, slot.input_ids) for slot in slots) == bag(expected)
+    plan = plan_batches(tokens.selectExpr("doc_id", "size(ids) AS n_tokens"), **settings)
+    assert bag(slot[:-1] for slot in slots) == bag(plan)
+
+
+def test_ids_at_and_beyond_two_bytes_come_back_unchanged(spark):
+    for ids in ([0, 32_768, 65_535], [0, 65_536]):
+        tokens = small_frame(spark, [(1, ids)], "doc_id long, ids array<int>")
+        assert pack(tokens, pad_id=0).first().input_ids == ids
+
+
 def test_no_rows_give_no_batches(spark):
     assert plan_batches(small_frame(spark, [], LENGTHS)).isEmpty()

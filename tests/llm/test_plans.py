@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from barlens.llm import plans, sql
 from barlens.llm.corpus import tokenizer_file
+from barlens.sources.workspace import small_frame
 from tests.llm.support import bag
 from tests.llm.test_secret_scan import pattern_spans
 from tests.support import assert_same
@@ -94,6 +95,15 @@ def test_batches_hold_every_token_with_little_padding(spark, data_dir, token_ids
     assert plan.n_tokens.sum() > 0.88 * plan.padded_length.sum()
 
 
+def test_batch_checksums_are_those_of_the_padded_ids(spark, data_dir, documents, token_ids):
+    ids_of, rows = dict(zip(documents.doc_id, token_ids)), []
+    for slot in plans.length_buckets(spark, data_dir).collect():
+        ids = ids_of[slot.doc_id][slot.first_token :][: slot.n_tokens]
+        rows.append((slot.ids_xxhash64, ids + [plans.PAD_ID] * (slot.padded_length - len(ids))))
+    padded = small_frame(spark, rows, "checksum long, ids array<int>")
+    assert rows and padded.where("checksum != xxhash64(ids)").isEmpty()
+
+
 def test_piece_digests_are_those_of_the_library(spark, data_dir, documents):
     library = SentencePieceProcessor(model_file=str(tokenizer_file(plans.PIECE_MODEL)))
     expected = [
