@@ -54,7 +54,8 @@ def full_tones(
     """Each article's ``compound`` tone and its positive, neutral and negative shares.
 
     ``more_idioms`` has a ``phrase`` and its ``valence``, and takes precedence over ``IDIOMS``. Case
-    and extra blanks do not matter. As in the method, only phrases of two or three words are found.
+    and extra blanks do not matter. Phrases of any length are found, and one that lies inside a
+    longer match does not count. A phrase of one word replaces that word's valence.
     """
     idioms = small_frame(articles.sparkSession, IDIOMS.items(), "phrase string, valence double")
     if more_idioms is not None:
@@ -62,7 +63,7 @@ def full_tones(
         usable = derive(more_idioms.where(is_finite("valence")), plain)
         given = aggregate(usable, ["phrase"], {"valence": "avg(valence)"})
         idioms = pin(given.union(idioms.join(given, "phrase", "left_anti")))
-    words = _with_phrases(_words(articles, lexicon), broadcast_if_small(idioms))
+    words = _with_phrases(_with_idioms(_words(articles, lexicon), idioms))
     return _totals(_with_contrast(with_modifiers(_with_capitals(words))))
 
 
@@ -99,7 +100,29 @@ def _with_emphasis(articles: DataFrame) -> DataFrame:
     return derive(articles, marks, {"emphasis": emphasis})
 
 
-def _with_phrases(words: DataFrame, idioms: DataFrame) -> DataFrame:
+def _with_idioms(words: DataFrame, idioms: DataFrame) -> DataFrame:
+    """Add the valence of the longest ``idiom`` that ends at a word, unless a longer one holds it.
+
+    ``covered`` is how many words up to this one belong to an idiom that ends later.
+    """
+    sizes = idioms.selectExpr("size(split(phrase, ' '))").distinct().collect()
+    lengths = sorted((length for [length] in sizes), reverse=True)
+    before = [f"lag(word, {back}) OVER ({IN_ARTICLE})" for back in range(lengths[0] - 1, 0, -1)]
+    windows = {f"phrase_{n}": " || ' ' || ".join([*before, "word"][-n:]) for n in lengths}
+    matched, lookup = derive(words, windows), broadcast_if_small(idioms)
+    for n in lengths:
+        matched = matched.join(lookup.toDF(f"phrase_{n}", f"idiom_{n}"), f"phrase_{n}", "left")
+    longest = {
+        "idiom": f"coalesce({', '.join(f'idiom_{n}' for n in lengths if n > 1)})",
+        "span": f"CASE {' '.join(f'WHEN idiom_{n} IS NOT NULL THEN {n}' for n in lengths)} END",
+        "valence": "coalesce(idiom_1, valence)" if 1 in lengths else "valence",
+    }
+    later = (f"lead(span, {ahead}) OVER ({IN_ARTICLE}) - {ahead}" for ahead in range(1, lengths[0]))
+    found = derive(matched, longest, {"covered": f"greatest(0, {', '.join(later)})"})
+    return found.selectExpr(*words.columns, "covered", "if(span > covered, idiom, NULL) AS idiom")
+
+
+def _with_phrases(words: DataFrame) -> DataFrame:
     """Let the last word of a phrase stand for it, and settle the ``factor`` of each negation."""
 
     def at(offset: int, name: str) -> str:
@@ -113,12 +136,11 @@ def _with_phrases(words: DataFrame, idioms: DataFrame) -> DataFrame:
     }
     is_silent = f"""boost IS NOT NULL
         OR {at(1, "ends_hedge")}
-        OR {at(1, "short_idiom")} IS NOT NULL
-        OR coalesce({at(1, "long_idiom")}, {at(2, "long_idiom")}) IS NOT NULL
+        OR covered > 0
         OR negates AND {at(1, "valence")} IS NOT NULL
         OR pair = 'without doubt' OR triple = 'without a doubt'"""
     settled = {
-        "valence": "coalesce(long_idiom, short_idiom, if(is_silent, NULL, valence))",
+        "valence": "coalesce(idiom, if(is_silent, NULL, valence))",
         "boost": f"if(ends_hedge, {HEDGE_BOOST}, boost)",
         "factor": f"""CASE
             WHEN next_pair IN ('never so', 'never this') THEN {NEVER_SO}
@@ -127,11 +149,7 @@ def _with_phrases(words: DataFrame, idioms: DataFrame) -> DataFrame:
             WHEN negates OR word = 'least' THEN {NEGATION}
             ELSE 1D END""",
     }
-    phrases = (
-        derive(words, neighbours, {"ends_hedge": f"pair IN {HEDGES}"})
-        .join(idioms.toDF("triple", "long_idiom"), "triple", "left")
-        .join(idioms.toDF("pair", "short_idiom"), "pair", "left")
-    )
+    phrases = derive(words, neighbours, {"ends_hedge": f"pair IN {HEDGES}"})
     return derive(phrases, {"is_silent": is_silent}, settled)
 
 

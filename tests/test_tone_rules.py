@@ -61,6 +61,23 @@ def test_rule(tones, text, total):
     assert tones[text].compound == pytest.approx(total / math.sqrt(total**2 + 15))
 
 
+def test_idioms_of_any_length_count_and_the_longest_wins(spark):
+    idioms = {"upbeat": 1.0, "a good": 0.5, "good deal": 2.0, "a good deal worse": -3.0}
+    idioms |= {"deal worse": -1.0, "far from upbeat about the results": -1.5}
+    sums = {
+        "very upbeat": 1.0 + 0.293,
+        "no upbeat results": 1.0 * -0.74,
+        "good deal": 2.0,
+        "results were a good deal worse": -3.0,
+        "far from upbeat about the results": -1.5,
+        "far from upbeat about the": 1.0,
+    }
+    given = small_frame(spark, idioms.items(), "phrase string, valence double")
+    scored = full_tones(described(spark, sums), frame(spark, "word_lexicon", LEXICON), given)
+    expected = [total / math.sqrt(total**2 + 15) for total in sums.values()]
+    assert [tone.compound for tone in sorted(scored.collect())] == pytest.approx(expected)
+
+
 def test_shares_weigh_scored_words_against_plain_ones(tones):
     tone, masses = tones["good but bad"], [1 + GOOD * 0.5, 1, 1 - BAD * 1.5]
     shares = [mass / sum(masses) for mass in masses]
