@@ -61,3 +61,8 @@ def test_a_scan_answers_only_after_its_last_batch_has_arrived(monkeypatch):
     first = next(spooled)
     assert not list(arriving) and [first, *spooled] == batches
     assert not list(decay.read_ahead(arriving))
+
+
+def test_the_jvm_can_compile_all_code_of_the_feature_table(crowded, odd_dir, explain):
+    code = explain(PLANS["feature_table"](crowded, odd_dir), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8_000
