@@ -66,3 +66,11 @@ def test_a_scan_answers_only_after_its_last_batch_has_arrived(monkeypatch):
 def test_the_jvm_can_compile_all_code_of_the_feature_table(crowded, odd_dir, explain):
     code = explain(PLANS["feature_table"](crowded, odd_dir), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8_000
+
+
+def test_daily_levels_are_found_in_bounded_tasks(spark, crowded, odd_dir, tasks, explain):
+    history = PLANS["daily_level_history"](crowded, odd_dir)
+    plan = explain(history)
+    assert shuffle_sizes(plan, "symbol", "_segment") == {tasks}
+    assert tasks in shuffle_sizes(plan, "symbol") and ", Partial" not in plan
+    assert_same(history, PLANS["daily_level_history"](spark, odd_dir))
