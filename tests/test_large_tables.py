@@ -74,3 +74,9 @@ def test_daily_levels_are_found_in_bounded_tasks(spark, crowded, odd_dir, tasks,
     assert shuffle_sizes(plan, "symbol", "_segment") == {tasks}
     assert tasks in shuffle_sizes(plan, "symbol") and ", Partial" not in plan
     assert_same(history, PLANS["daily_level_history"](spark, odd_dir))
+
+
+def test_bars_meet_their_levels_in_bounded_tasks(spark, crowded, odd_dir, tasks, explain):
+    breakouts = PLANS["level_breakouts"](crowded, odd_dir)
+    assert shuffle_sizes(explain(breakouts), "_day", "_segment") == {tasks}
+    assert_same(breakouts, PLANS["level_breakouts"](spark, odd_dir))
