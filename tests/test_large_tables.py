@@ -80,3 +80,9 @@ def test_bars_meet_their_levels_in_bounded_tasks(spark, crowded, odd_dir, tasks,
     breakouts = PLANS["level_breakouts"](crowded, odd_dir)
     assert shuffle_sizes(explain(breakouts), "_day", "_segment") == {tasks}
     assert_same(breakouts, PLANS["level_breakouts"](spark, odd_dir))
+
+
+def test_corrections_are_applied_in_bounded_tasks(spark, crowded, odd_dir, tasks, explain):
+    rates = PLANS["level_hold_rates"](crowded, odd_dir)
+    assert shuffle_sizes(explain(rates), "symbol", "bar_ts") == {tasks}
+    assert_same(rates, PLANS["level_hold_rates"](spark, odd_dir))
