@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from barlens.kernels import decay
+from barlens.ml.dataset import labelled_bars, price_inputs
 from barlens.plans.catalog import PLANS
 from barlens.plans.inputs import read_bars
 from barlens.settings import TASK_ROWS
@@ -86,3 +87,9 @@ def test_corrections_are_applied_in_bounded_tasks(spark, crowded, odd_dir, tasks
     rates = PLANS["level_hold_rates"](crowded, odd_dir)
     assert shuffle_sizes(explain(rates), "symbol", "bar_ts") == {tasks}
     assert_same(rates, PLANS["level_hold_rates"](spark, odd_dir))
+
+
+def test_model_inputs_buffer_rows_once_for_totals_and_marks(crowded, odd_dir, tasks, explain):
+    plan = explain(labelled_bars(read_bars(crowded, odd_dir), price_inputs()))
+    assert shuffle_sizes(plan, "symbol") == {tasks}
+    assert any("sum(_obv" in line and "last(_moved_at" in line for line in plan.splitlines())
