@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barlens.functions.formulas import aggregate
 from barlens.functions.times import day_of, seconds_between
 from barlens.operators.bars import BAR_KEY, VERSION, delivery_problem
+from barlens.operators.skew import in_bounded_tasks
 
 LAG_PERCENTILES = {"lag_p50": 0.5, "lag_p95": 0.95, "lag_p99": 0.99}
 # Lag percentiles are off by at most the day's row count divided by this.
@@ -45,10 +46,13 @@ def quality_report(
     checked = deliveries.select(
         *BAR_KEY,
         VERSION,
+        # Rows without a time are versions of no bar, and need not meet in one task.
+        F.when(F.isnull("bar_ts"), F.col(VERSION)).alias("untimed"),
         delivery_problem().isNull().alias("is_usable"),
         F.expr("high < greatest(open, close) OR low > least(open, close) AS is_inconsistent"),
     )
-    loads = checked.groupBy(*checked.columns).count()
+    bar = (*BAR_KEY, "untimed")
+    loads = in_bounded_tasks(checked, deliveries.count(), *bar).groupBy(*checked.columns).count()
     of_bar = {
         "deliveries": "sum(count)",
         "loads": "count(*)",
@@ -64,4 +68,4 @@ def quality_report(
         "inconsistent": "count_if(is_inconsistent)",
         "off_hours": f"count_if(versions > 0 AND {clock} NOT BETWEEN {opens} AND {closes})",
     }
-    return aggregate(aggregate(loads, BAR_KEY, of_bar), ["symbol"], of_symbol)
+    return aggregate(aggregate(loads, bar, of_bar), ["symbol"], of_symbol)

@@ -93,3 +93,11 @@ def test_model_inputs_buffer_rows_once_for_totals_and_marks(crowded, odd_dir, ta
     plan = explain(labelled_bars(read_bars(crowded, odd_dir), price_inputs()))
     assert shuffle_sizes(plan, "symbol") == {tasks}
     assert any("sum(_obv" in line and "last(_moved_at" in line for line in plan.splitlines())
+
+
+def test_the_quality_report_shuffles_bars_once_to_bounded_tasks(crowded, odd_dir, tasks, explain):
+    report = PLANS["bar_quality_report"](crowded, odd_dir)
+    plan = explain(report)
+    assert shuffle_sizes(plan, "symbol", "bar_ts", "untimed") == {tasks}
+    assert plan.count("Exchange") == 2
+    assert_same(report, Definitions(odd_dir).result("bar_quality_report"))
