@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -101,3 +103,14 @@ def test_the_quality_report_shuffles_bars_once_to_bounded_tasks(crowded, odd_dir
     assert shuffle_sizes(plan, "symbol", "bar_ts", "untimed") == {tasks}
     assert plan.count("Exchange") == 2
     assert_same(report, Definitions(odd_dir).result("bar_quality_report"))
+
+
+def most_files_in_a_folder(store: str, revision: int) -> int:
+    files = Path(store).glob(f"*/indicators/*/revision={revision}/**/*.parquet")
+    return max(Counter(file.parent for file in files).values())
+
+
+def test_a_large_first_load_is_written_by_the_tasks_that_compute_it(crowded, odd_dir, store):
+    latest = PLANS["stream_indicators"](crowded, odd_dir, store)
+    assert_same(latest, Definitions(odd_dir).result("stream_indicators"))
+    assert most_files_in_a_folder(store, revision=1) > 1
