@@ -9,8 +9,10 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
+from barlens.jobs.indicator_store import IndicatorStore
 from barlens.kernels import decay
 from barlens.ml.dataset import labelled_bars, price_inputs
+from barlens.operators.indicators import obv
 from barlens.plans.catalog import PLANS
 from barlens.plans.inputs import read_bars
 from barlens.settings import TASK_ROWS
@@ -114,3 +116,12 @@ def test_a_large_first_load_is_written_by_the_tasks_that_compute_it(crowded, odd
     latest = PLANS["stream_indicators"](crowded, odd_dir, store)
     assert_same(latest, Definitions(odd_dir).result("stream_indicators"))
     assert most_files_in_a_folder(store, revision=1) > 1
+
+
+def test_a_large_revision_is_written_by_the_tasks_that_compute_it(crowded, odd_dir, store):
+    bars, table = read_bars(crowded, odd_dir), IndicatorStore(crowded, f"{store}/obv", obv())
+    for load in ("load_id % 5 > 0", "load_id % 5 = 0"):
+        table.refresh(bars.where(load))
+    expected = Definitions(odd_dir).result("on_balance_volume")
+    assert_same(table.rows.read().select(expected.column_names), expected)
+    assert most_files_in_a_folder(store, revision=2) > 1
