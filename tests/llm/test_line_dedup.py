@@ -42,19 +42,27 @@ def test_suffixes_are_sorted_with_their_common_prefixes(scattered):
 def test_exactly_the_later_copies_of_long_enough_runs_go(scattered, min_lines, min_chars):
     alphabet = [letter * length for length, letter in enumerate("abcdefghijklm", start=1)]
     documents = random_sequences(min_lines, alphabet)
-    seen, expected = set(), []
-    for doc_id, lines in enumerate(documents):
-        gone = set()
-        for start in range(len(lines)):
-            for run in (tuple(lines[start:stop]) for stop in range(start + 1, len(lines) + 1)):
-                if run in seen and (len(run) >= min_lines or len("".join(run)) >= min_chars):
-                    gone.update(range(start, start + len(run)))
-                seen.add(run)
-        left = "\n".join(line for at, line in enumerate(lines) if at not in gone)
-        expected.append((doc_id, left, len(gone)))
+
+    def expected(boilerplate):
+        seen, rows = set(), []
+        for doc_id, lines in enumerate(documents):
+            gone = set()
+            for start in range(len(lines)):
+                for run in (tuple(lines[start:stop]) for stop in range(start + 1, len(lines) + 1)):
+                    is_long = len(run) >= min_lines or len("".join(run)) >= min_chars
+                    if run in seen and (is_long or boilerplate.intersection(run)):
+                        gone.update(range(start, start + len(run)))
+                    seen.add(run)
+            left = "\n".join(line for at, line in enumerate(lines) if at not in gone)
+            rows.append((doc_id, left, len(gone)))
+        return bag(rows)
+
+    frequent = {line for line in alphabet if sum(line in lines for lines in documents) >= 5}
     docs = corpus(scattered, list(enumerate(map("\n".join, documents))))
     cut = remove_repeated_lines(docs, min_lines, min_chars)
-    assert bag(cut.select("doc_id", "text", "n_removed_lines")) == bag(expected)
+    assert bag(cut.select("doc_id", "text", "n_removed_lines")) == expected(frequent)
+    runs_only = remove_repeated_lines(docs, min_lines, min_chars, len(documents) + 1)
+    assert bag(runs_only.select("doc_id", "text", "n_removed_lines")) == expected(set())
 
 
 def test_blank_lines_odd_rows_and_further_columns(spark):
